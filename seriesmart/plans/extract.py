@@ -1,0 +1,50 @@
+"""Handing on new bronze rows by a high-water mark."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seriesmart.functions.dates import read_iso_date, utc_day, utc_midnight
+from seriesmart.operators.merge import apply_defaults
+from seriesmart.schemas import BRONZE, CHECKPOINTS, TableSpec
+from seriesmart.sources.warehouse import Warehouse
+
+SILVER_FLOW = "silver.upsert"
+
+
+def extract_spec(flow: str) -> TableSpec:
+    """The table that collects a flow's extracts. A row is handed on again when it is refetched."""
+    return replace(BRONZE, layer="extracts", name=flow, key=(*BRONZE.key, "ingested_at"))
+
+
+def read_mark(warehouse: Warehouse, flow: str) -> str | None:
+    """The last UTC day that a flow processed, as yyyy-MM-dd; None if no real date is stored."""
+    mark = F.col("checkpoint_val")
+    usable = (F.col("checkpoint_key") == flow) & read_iso_date(mark).isNotNull()
+    found = warehouse.read(CHECKPOINTS).where(usable).select(mark).first()
+    return found[0] if found else None
+
+
+def extract(warehouse: Warehouse, now: datetime, flow: str = SILVER_FLOW) -> DataFrame:
+    """Write out and return the bronze rows ingested after the flow's mark, then move the mark.
+
+    Without a usable mark all rows are extracted. Rows that an earlier attempt wrote before it
+    could move the mark aren't written again.
+    """
+    is_new = F.lit(True)
+    if mark := read_mark(warehouse, flow):
+        # Comparing the instant itself, not its day, lets the filter reach the Parquet scan.
+        is_new = F.col("ingested_at") >= utc_midnight(F.date_add(F.lit(mark).cast("date"), 1))
+    table = warehouse.table(extract_spec(flow))
+    table.insert_missing(warehouse.read(BRONZE).where(is_new))
+
+    extracted = table.read().where(is_new)
+    new_mark = extracted.groupBy(F.lit(flow).alias("checkpoint_key")).agg(
+        utc_day(F.max("ingested_at")).cast("string").alias("checkpoint_val")
+    )
+    warehouse.table(CHECKPOINTS).upsert(apply_defaults(new_mark, CHECKPOINTS, now))
+    return extracted

@@ -1,0 +1,32 @@
+"""What the queries share: their clock and their throwaway warehouse."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seriesmart.operators.responses import attach_requests
+from seriesmart.schemas import REQUESTS, RESPONSES, TableSpec
+from seriesmart.sources.files import scratch_folder
+from seriesmart.sources.snapshot import read_snapshot, read_spread
+from seriesmart.sources.warehouse import Warehouse
+
+# The default run time, 07:30 local time. It is fixed so that a query's result can be repeated.
+RUN_TIME = datetime(2025, 7, 1, 10, 30, tzinfo=UTC)
+
+
+def sandbox(spark: SparkSession, folder: str, *specs: TableSpec) -> Warehouse:
+    """A new warehouse in which ``specs`` start with the snapshot's rows and all else is empty."""
+    return Warehouse.from_snapshot(spark, scratch_folder(spark, "sandbox"), folder, specs)
+
+
+def sql_prefix(warehouse: Warehouse) -> str:
+    """A prefix that keeps a sandbox's SQL namespaces apart from all others."""
+    return warehouse.root.rpartition("/")[2] + "_"
+
+
+def landed_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot's responses, each paired with its request."""
+    requests = read_snapshot(spark, folder, REQUESTS)
+    return attach_requests(read_spread(spark, folder, RESPONSES), requests)
