@@ -13,6 +13,7 @@ from seriesmart.functions.dates import month_number, weekdays_before
 from seriesmart.functions.robust import MAD_TO_SD, clamp, frame_median, middle_sum, sorted_frame
 from seriesmart.functions.text import frequency_class
 from seriesmart.operators.timeseries import points
+from seriesmart.session import spread
 
 MONTHS_PER_PERIOD = {"monthly": 1, "quarterly": 3}
 
@@ -54,13 +55,13 @@ def adjust(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_traits(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Points with their series' ``frequency`` and ``is_rate``; both are null if it is unlisted."""
+    """Points, partitioned by series, with its ``frequency`` and ``is_rate``; null if unlisted."""
     traits = catalog.select(
         "series_id",
         frequency_class("frequency").alias("frequency"),
         F.col("unit").startswith("%").alias("is_rate"),
     )
-    return points(silver).join(traits, "series_id", "left")
+    return spread(points(silver).join(traits, "series_id", "left"), "series_id")
 
 
 def is_seasonal() -> Column:

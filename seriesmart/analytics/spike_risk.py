@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.changes import is_spike, percent_change
-from seriesmart.operators.timeseries import by_series, points, with_change
-from seriesmart.session import cached
+from seriesmart.operators.timeseries import by_series, points, with_trailing_sums
+from seriesmart.sources.files import materialize
 
 # A row is a case only once its series has this many earlier rows to judge it by.
 WARM_UP_ROWS = 20
@@ -29,31 +29,36 @@ FEATURES = (*(f"unrest_{rows}" for rows in MEMORIES), "unrest_ever", "last_move"
 def spike_cases(quotes: DataFrame) -> DataFrame:
     """Every row with a warmed-up history: its label ``is_spike``, and features of earlier rows."""
     window = by_series()
-    current, previous = F.col("value_num"), F.col("previous_value")
-    size = F.abs("pct_change")
-    from_two_back = F.abs(percent_change(current, F.lag(current, 2).over(window)))
-    moves = with_change(points(quotes)).withColumns(
+    past = window.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Features are made of these three values alone, so a row's own value can't reach them.
+    back_1, back_2, back_3 = (F.lag("value_num", rows).over(window) for rows in (1, 2, 3))
+    move = F.abs(percent_change(back_1, back_2))
+    after_error = (move > ERROR_MOVE) & (F.abs(percent_change(back_1, back_3)) > ERROR_MOVE)
+    moves = points(quotes).withColumns(
         {
-            "move": F.when(size > MOVE_CAP, MOVE_CAP).otherwise(size),
-            "is_error": (size > ERROR_MOVE) & (from_two_back > ERROR_MOVE),
-            "is_spike": is_spike(current, previous),
+            "is_spike": is_spike(F.col("value_num"), back_1),
+            "last_move": F.least(F.zeroifnull(move), F.lit(MOVE_CAP)),
+            "after_error": after_error.eqNullSafe(True).cast("double"),
+            "earlier_rows": F.row_number().over(window) - 1,
         }
     )
 
-    def unrest(start: int) -> Column:
-        return F.log(F.zeroifnull(F.avg("move").over(window.rowsBetween(start, -1))) + 0.05)
+    def unrest(total: Column, rows: Column) -> Column:
+        return F.log(total / F.greatest(rows, F.lit(1)) + 0.05)
 
-    past = window.rowsBetween(Window.unboundedPreceding, -1)
+    memories, known = {f"unrest_{rows}": rows for rows in MEMORIES}, F.col("earlier_rows") - 1
     features = {
-        **{f"unrest_{rows}": unrest(-rows) for rows in MEMORIES},
-        "unrest_ever": unrest(Window.unboundedPreceding),
-        "last_move": F.zeroifnull(F.lag("move").over(window)),
-        "after_error": F.lag("is_error").over(window).eqNullSafe(True).cast("double"),
-        "past_share": (F.count_if("is_spike").over(past) + 0.5) / F.row_number().over(window),
-        "place": F.row_number().over(window),
+        **{name: unrest(F.col(name), F.least(known, F.lit(n))) for name, n in memories.items()},
+        "unrest_ever": unrest(F.sum("last_move").over(so_far), known),
+        "past_share": (F.count_if("is_spike").over(past) + 0.5) / (F.col("earlier_rows") + 1),
     }
-    cases = moves.withColumns(features).where((F.col("place") > WARM_UP_ROWS) & (previous != 0))
-    return cases.select("series_id", "ref_date", "is_spike", "past_share", *FEATURES)
+    return (
+        with_trailing_sums(moves, memories, "last_move")
+        .withColumns(features)
+        .where((F.col("earlier_rows") >= WARM_UP_ROWS) & F.isnotnull("is_spike"))
+        .select("series_id", "ref_date", "is_spike", "past_share", *FEATURES)
+    )
 
 
 def fit_risk(cases: DataFrame) -> Column:
@@ -62,12 +67,11 @@ def fit_risk(cases: DataFrame) -> Column:
     Without cases of both labels there is nothing to learn, and each series' own past share of
     spikes stands in.
     """
+    if cases.select("is_spike").distinct().count() < 2:
+        return F.col("past_share")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    label = F.col("is_spike").cast("double").alias("label")
-    with cached(assembler.transform(cases).select("features", label)) as training:
-        if training.select("label").distinct().count() < 2:
-            return F.col("past_share")
-        model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
+    training = assembler.transform(cases).withColumn("label", F.col("is_spike").cast("double"))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
     weights = zip(FEATURES, model.coefficients.toArray().tolist())
     log_odds = sum(F.col(name) * weight for name, weight in weights) + model.intercept
     return 1 / (1 + F.exp(-log_odds))
@@ -75,7 +79,6 @@ def fit_risk(cases: DataFrame) -> Column:
 
 def spike_risk(quotes: DataFrame, train_before: date) -> DataFrame:
     """The ``risk`` of every case from ``train_before`` on, by a model of the cases before it."""
-    is_past = F.col("ref_date") < train_before
-    risk = fit_risk(spike_cases(quotes.where(is_past)))
-    later = spike_cases(quotes).where(~is_past)
-    return later.select("series_id", "ref_date", "is_spike", risk.alias("risk"))
+    cases, is_past = materialize(spike_cases(quotes)), F.col("ref_date") < train_before
+    risk = fit_risk(cases.where(is_past))
+    return cases.where(~is_past).select("series_id", "ref_date", "is_spike", risk.alias("risk"))

@@ -41,8 +41,10 @@ def read_dot_number(text: Column) -> Column:
 
 def is_out_of_range(text: Column) -> Column:
     """Whether decimal-comma text is a well-formed number that is too large to store."""
+    # Text that is short and has no exponent can't be, and needn't be read.
+    could_be = (F.octet_length(text) > 12) | text.contains("e") | text.contains("E")
     well_formed = trim_white_space(_with_decimal_dot(text)).rlike(_LITERAL)
-    return read_comma_number(text).isNull() & well_formed
+    return could_be & well_formed & read_comma_number(text).isNull()
 
 
 def _with_decimal_dot(text: Column) -> Column:

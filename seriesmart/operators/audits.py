@@ -12,6 +12,8 @@ from seriesmart.functions.changes import is_spike, spike_direction
 from seriesmart.functions.numbers import read_comma_number
 from seriesmart.functions.text import frequency_class, trim_white_space
 from seriesmart.operators.catalog import active_series, with_frequency
+from seriesmart.operators.merge import join_observations
+from seriesmart.operators.responses import plain_payload
 from seriesmart.operators.screening import keep_where
 from seriesmart.operators.timeseries import by_series, points, with_previous
 from seriesmart.schemas import OBSERVATION_KEY, TOTAL
@@ -97,13 +99,7 @@ def gaps(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def payload_problems(bronze: DataFrame) -> DataFrame:
     """The bronze rows that don't say what their stored payload says, with the ``problem``."""
     # Nearly every payload is spelled exactly as ingest writes it, and those need no parsing.
-    as_ingested = F.concat(
-        F.lit('{"data":"'),
-        dates.format_day_first("ref_date"),
-        F.lit('","valor":"'),
-        "value_raw",
-        F.lit('"}'),
-    )
+    as_ingested = plain_payload(dates.format_day_first("ref_date"), F.col("value_raw"))
     plainly_right = (
         F.col("payload_json").eqNullSafe(as_ingested)
         & F.col("value_raw").rlike(r"\A[0-9.,-]*+\z")
@@ -152,7 +148,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame, catalog: DataFrame) -> DataF
     in_bronze, in_silver = F.isnotnull("in_bronze"), value.isNotNull()
     revision = F.nullifzero(F.abs(raw_value - value))
     per_series = (
-        read.join(points(silver), list(OBSERVATION_KEY), "full_outer")
+        join_observations(read, points(silver), "full_outer")
         .groupBy("series_id")
         .agg(
             F.count_if(raw_value == value).alias("equal_rows"),
@@ -181,8 +177,7 @@ def event_verdicts(events: DataFrame, silver: DataFrame) -> DataFrame:
         .when(~current.eqNullSafe(F.col("event_value")), "value_differs")
         .otherwise("confirmed")
     )
-    return (
-        events.where(kind.isin("SPIKE_UP", "SPIKE_DOWN", "POLICY_CHANGE"))
-        .join(with_previous(points(silver)), list(OBSERVATION_KEY), "left")
-        .select("event_id", kind, current.alias("silver_value"), previous, verdict.alias("verdict"))
+    checked = events.where(kind.isin("SPIKE_UP", "SPIKE_DOWN", "POLICY_CHANGE"))
+    return join_observations(checked, with_previous(points(silver)), "left").select(
+        "event_id", kind, current.alias("silver_value"), previous, verdict.alias("verdict")
     )

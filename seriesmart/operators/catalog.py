@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmart import settings
 from seriesmart.functions import variants
 from seriesmart.functions.text import fill_blank_text, frequency_class
+from seriesmart.session import spread
 
 # The mart's series, which every catalog lists: id, name, unit and frequency.
 DEFAULT_SERIES = (
@@ -46,12 +47,14 @@ def fetchable_series(catalog: DataFrame) -> DataFrame:
     return active_series(catalog).where(usable).withColumn("frequency", frequency)
 
 
-def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows whose series occurs in ``series``.
+def of_series(rows: DataFrame, series: DataFrame | None) -> DataFrame:
+    """The rows whose series occurs in ``series``; all rows if that is None.
 
     The catalog grows with the data, so no join with it carries a broadcast hint: Spark broadcasts
     it while its size is under the threshold, and shuffles with skew handling beyond that.
     """
+    if series is None:
+        return rows
     return rows.join(series.select("series_id"), "series_id", "left_semi")
 
 
@@ -78,8 +81,8 @@ def unwrap_exports(exports: DataFrame) -> DataFrame:
         *(variants.items("document", path) for path in ("$", "$.rows", "$.data")),
         F.when(variants.is_object("document"), F.array("document")),
     )
-    lists = variants.with_document(exports, "body").withColumn("document", entries)
-    return variants.explode_items(lists, "entry")
+    lists = variants.with_document(spread(exports, "export_id"), "body")
+    return variants.explode_items(lists.withColumn("document", entries), "entry")
 
 
 def read_entries(exports: DataFrame) -> DataFrame:

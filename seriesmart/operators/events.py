@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart import settings
@@ -20,8 +20,8 @@ from seriesmart.operators.timeseries import (
     by_series,
     latest_with_previous,
     points,
-    trailing_sum,
     with_previous,
+    with_trailing_sums,
 )
 from seriesmart.schemas import VALUE
 from seriesmart.settings import PREVIEW_ROWS, SPIKE_THRESHOLD
@@ -75,12 +75,14 @@ def crossovers(rows: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
     as cross-multiplied sums, which is exact.
     """
     window = by_series()
-    gap = trailing_sum(short) * long - trailing_sum(long) * short
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    side = F.signum(F.col("short_sum") * long - F.col("long_sum") * short)
     sides = (
-        rows.withColumns({"gap": gap, "place": F.row_number().over(window)})
-        .where((F.col("place") >= long) & (F.col("gap") != 0))
-        .withColumn("direction", F.when(F.col("gap") > 0, "up").otherwise("down"))
-        .withColumn("crossed", F.col("direction") != F.lag("direction").over(window))
+        with_trailing_sums(rows, {"short_sum": short, "long_sum": long})
+        .withColumn("side", F.when(F.row_number().over(window) >= long, side))
+        .withColumn("direction", F.when(F.col("side") > 0, "up").when(F.col("side") < 0, "down"))
+        .withColumn("former", F.last("direction", ignorenulls=True).over(earlier))
+        .where(F.col("direction") != F.col("former"))
     )
     event = {
         "event_type": F.lit("CROSS_MM"),
@@ -88,7 +90,7 @@ def crossovers(rows: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
         "zscore": F.lit(None).cast(VALUE),
         "details": F.to_json(F.struct("direction")),
     }
-    return sides.where("crossed").withColumns(event).drop("gap", "place", "crossed")
+    return sides.select(*rows.columns, "direction").withColumns(event)
 
 
 def mart_alerts(

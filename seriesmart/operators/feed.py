@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmart.functions.dates import DateRange, utc_day
 from seriesmart.functions.numbers import read_comma_number
 from seriesmart.functions.text import fill_blank_text
+from seriesmart.operators.merge import join_observations
 from seriesmart.schemas import OBSERVATION_KEY
 from seriesmart.settings import DEFAULT_SOURCE
 
@@ -78,7 +79,7 @@ def classify_arrivals(
         .otherwise("same")
     )
     return (
-        settled.join(stored, list(OBSERVATION_KEY), "left")
+        join_observations(settled, stored, "left")
         .join(listed, "series_id", "left")
         .withColumn("arrived_value", read_comma_number(F.col("value_raw")))
         .withColumn("outcome", outcome)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmart.schemas import TableSpec
+from seriesmart.schemas import OBSERVATION_KEY, TableSpec
 
 ID_LANES = 4096
 
@@ -27,6 +27,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, key, order, F.min)
 
 
+def join_observations(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join two tables that both grow with the data, by series and date.
+
+    These keys compress so well that Spark, going by file sizes, would broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), list(OBSERVATION_KEY), how)
+
+
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:

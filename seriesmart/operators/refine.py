@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.functions.text import fill_blank_text
+from seriesmart.operators.merge import join_observations
 from seriesmart.schemas import OBSERVATION_KEY
 from seriesmart.settings import DEFAULT_SOURCE
 
@@ -15,23 +16,25 @@ UNLISTED, UNREADABLE = "unlisted", "unreadable"
 
 def new_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The bronze rows whose series and date silver lacks. Values aren't compared."""
-    return bronze.join(silver, list(OBSERVATION_KEY), "left_anti")
+    return join_observations(bronze, silver, "left_anti")
+
+
+def with_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the catalog's ``series_name`` and ``unit``, active or not; both null if unlisted."""
+    names = catalog.select("series_id", "series_name", fill_blank_text("unit", "").alias("unit"))
+    return rows.join(names, "series_id", "left")
 
 
 def type_rows(
     bronze: DataFrame, catalog: DataFrame, read_number: NumberReader = read_comma_number
 ) -> DataFrame:
-    """Bronze rows with ``value_num`` and the catalog's name and unit, active or not.
-
-    Rows of unlisted series and rows with unreadable text stay, with a ``reason``.
-    """
-    names = catalog.select("series_id", "series_name", fill_blank_text("unit", "").alias("unit"))
+    """Bronze rows with silver's columns, and a ``reason`` if they are unlisted or unreadable."""
     typed = {
         "value_num": read_number(F.col("value_raw")),
         "source": fill_blank_text("source", DEFAULT_SOURCE),
     }
     reason = F.when(F.isnull("series_name"), UNLISTED).when(F.isnull("value_num"), UNREADABLE)
-    return bronze.join(names, "series_id", "left").withColumns(typed).withColumn("reason", reason)
+    return with_names(bronze, catalog).withColumns(typed).withColumn("reason", reason)
 
 
 def silver_changes(typed: DataFrame, silver: DataFrame) -> DataFrame:
@@ -42,5 +45,5 @@ def silver_changes(typed: DataFrame, silver: DataFrame) -> DataFrame:
         "change_kind": F.when(F.isnull("stored"), "insert").otherwise("update"),
         "old_value": F.col("stored.value_num"),
     }
-    paired = typed.join(stored, list(OBSERVATION_KEY), "left")
+    paired = join_observations(typed, stored, "left")
     return paired.where(~content.eqNullSafe(F.col("stored"))).withColumns(change).drop("stored")

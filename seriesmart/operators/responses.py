@@ -7,17 +7,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions import variants
 from seriesmart.functions.dates import read_day_first_date
+from seriesmart.schemas import OBSERVATION_KEY
+from seriesmart.session import spread
 
 HTTP_OK = 200
 
 # Of two elements for one series and date, the later one in this order wins.
 ELEMENT_ORDER = ("fetched_at", "response_id", "element_pos")
 
+# Most values look like this. With its comma such text can only have been a JSON string, and it
+# needs no escaping, so the JSON writer can be spared.
+_PLAIN_VALUE = r"\A[-0-9.]*+,[0-9]*+\z"
+
 
 def attach_requests(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Answers: responses with the series and window that they answer, paired by request id.
@@ -33,18 +39,23 @@ def parse_elements(responses: DataFrame) -> DataFrame:
 
     A usable element has ``ref_date``, ``value_raw`` and ``payload_json``; any other row has a
     ``reason`` and its ``original_json``. A bad element never costs its siblings.
+
+    Parsing costs far more than moving the bodies, so they are first spread evenly, whatever series
+    or request they belong to.
     """
-    bodies = variants.with_document(responses.where(F.col("http_status") == HTTP_OK), "body")
+    successful = spread(responses.where(F.col("http_status") == HTTP_OK), "response_id")
+    bodies = variants.with_document(successful, "body")
     arrays = bodies.withColumn("document", variants.items("document"))
-    date, value = F.col("date"), F.col("value")
+    date, value = variants.member("element", "data"), variants.member("element", "valor")
+    text, is_plain = F.col("value_text"), F.col("is_plain")
     members = (
         variants.explode_items(arrays, "element")
-        .withColumn("date", variants.member("element", "data"))
-        .withColumn("value", variants.member("element", "valor"))
-        .withColumns({"date_text": date.try_cast("string"), "value_json": F.to_json(value)})
+        .withColumn("date_text", F.try_variant_get("element", "$.data", "string"))
+        .withColumn("value_text", F.try_variant_get("element", "$.valor", "string"))
         .withColumn("ref_date", read_day_first_date(F.col("date_text")))
+        .withColumn("is_plain", text.rlike(_PLAIN_VALUE))
+        .withColumn("is_usable", F.isnotnull("ref_date") & (text.isNotNull() | value.isNotNull()))
     )
-    rejected = F.isnull("ref_date") | value.isNull()
     reason = (
         F.when(F.col("element_pos") == variants.WHOLE_BODY, "bad_body")
         .when(~variants.is_object("element"), "not_object")
@@ -52,19 +63,38 @@ def parse_elements(responses: DataFrame) -> DataFrame:
         .when(value.isNull(), "no_value")
         .otherwise("bad_date")
     )
-    # A usable date is only digits and slashes, so it needs no escaping.
-    payload = F.concat(
-        F.lit('{"data":"'), "date_text", F.lit('","valor":'), "value_json", F.lit("}")
+    payload = F.when(is_plain, plain_payload(F.col("date_text"), text)).otherwise(
+        F.to_json(F.struct(date.alias("data"), value.alias("valor")))
     )
+    rejected = ~F.col("is_usable")
     return members.withColumns(
         {
-            "value_raw": variants.stringify(value, F.col("value_json")),
-            "payload_json": F.when(~rejected, payload),
+            "value_raw": F.when(is_plain, text).otherwise(variants.stringify(value)),
+            "payload_json": payload,
             "reason": F.when(rejected, reason),
             "date_text": F.when(rejected, variants.string_value(date)),
             "original_json": F.when(rejected, F.coalesce("bad_body", F.to_json("element"))),
         }
-    ).drop("http_status", "element", "date", "value", "value_json", "bad_body")
+    ).drop("http_status", "element", "value_text", "is_plain", "is_usable", "bad_body")
+
+
+def plain_payload(date_text: Column, value_text: Column) -> Column:
+    """An observation's JSON object, from two strings in which nothing needs escaping."""
+    return F.concat(F.lit('{"data":"'), date_text, F.lit('","valor":"'), value_text, F.lit('"}'))
+
+
+def condense(elements: DataFrame, apart: Column | None = None) -> DataFrame:
+    """The last usable element of each series and date, and all rejected ones, in a single pass.
+
+    ``elements`` tells how many elements a row stands for. Usable elements that differ in ``apart``
+    don't compete with each other.
+    """
+    on_its_own = F.when(F.isnotnull("reason"), F.concat_ws(":", "response_id", "element_pos"))
+    group = [*OBSERVATION_KEY, on_its_own, *([] if apart is None else [apart])]
+    rest = [name for name in elements.columns if name not in (*OBSERVATION_KEY, *ELEMENT_ORDER)]
+    last = F.max(F.struct(*ELEMENT_ORDER, *rest)).alias("last")
+    reduced = elements.groupBy(*group).agg(last, F.count("*").alias("elements"))
+    return reduced.select(*OBSERVATION_KEY, "last.*", "elements")
 
 
 def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ century. The data grows with the number of series, and every window here is part
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmart.functions.changes import percent_change
@@ -48,16 +50,19 @@ def with_change(rows: DataFrame) -> DataFrame:
     return with_previous(rows).withColumn("pct_change", change)
 
 
-def trailing_sum(size: int) -> Column:
-    """The exact sum of a row's value and those of the series' up to ``size - 1`` rows before.
+def with_trailing_sums(
+    rows: DataFrame, sizes: Mapping[str, int], column: str = "value_num"
+) -> DataFrame:
+    """Add, per name in ``sizes``, the sum of ``column`` over that many rows up to the current one.
 
-    As a difference of running totals it costs the same per row whatever the size, where a sliding
-    frame would add up all its rows again at every step.
+    As differences of one running total they cost the same per row whatever the size, where a
+    sliding frame would add up all its rows again at every step.
     """
-    window = by_series()
+    window, running = by_series(), F.col("running_total")
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum("value_num").over(so_far)
-    return running - F.lag(running, size, 0).over(window)
+    sums = {name: running - F.lag(running, size, 0).over(window) for name, size in sizes.items()}
+    totals = rows.withColumn("running_total", F.sum(column).over(so_far))
+    return totals.withColumns(sums).drop("running_total")
 
 
 def with_rolling_sum(rows: DataFrame, size: int = ROLLING_ROWS) -> DataFrame:
@@ -67,9 +72,9 @@ def with_rolling_sum(rows: DataFrame, size: int = ROLLING_ROWS) -> DataFrame:
     """
     window = by_series()
     first_date = F.first("ref_date").over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumns(
+    return with_trailing_sums(rows, {"rolling_sum": size}).withColumns(
         {
-            "rolling_sum": trailing_sum(size).cast(TOTAL),
+            "rolling_sum": F.col("rolling_sum").cast(TOTAL),
             "window_rows": F.least(F.row_number().over(window), F.lit(size)),
             "window_start": F.coalesce(F.lag("ref_date", size - 1).over(window), first_date),
         }

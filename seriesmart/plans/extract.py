@@ -40,7 +40,7 @@ def extract(warehouse: Warehouse, now: datetime, flow: str = SILVER_FLOW) -> Dat
         # Comparing the instant itself, not its day, lets the filter reach the Parquet scan.
         is_new = F.col("ingested_at") >= utc_midnight(F.date_add(F.lit(mark).cast("date"), 1))
     table = warehouse.table(extract_spec(flow))
-    table.insert_missing(warehouse.read(BRONZE).where(is_new))
+    table.insert_missing(warehouse.read(BRONZE).where(is_new), cache=False)
 
     extracted = table.read().where(is_new)
     new_mark = extracted.groupBy(F.lit(flow).alias("checkpoint_key")).agg(

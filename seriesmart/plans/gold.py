@@ -36,7 +36,7 @@ def refresh_mart(warehouse: Warehouse, silver: DataFrame, arrived: DataFrame, no
     """Upsert, and return, only the dates that the ``arrived`` part of ``silver`` adds or changes."""
     mart = warehouse.table(MART)
     changes = materialize(mart_changes(silver, arrived, mart.read()))
-    mart.upsert(apply_defaults(changes, MART, now))
+    mart.upsert(apply_defaults(changes, MART, now), cache=False)
     return changes
 
 

@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 from seriesmart.functions.dates import DateRange
 from seriesmart.operators.catalog import active_series, of_series
 from seriesmart.operators.feed import incomplete_arrivals, is_complete, settle
-from seriesmart.operators.merge import apply_defaults, last_per_key
-from seriesmart.operators.responses import ELEMENT_ORDER, parse_elements
-from seriesmart.operators.screening import accepted, rejected
+from seriesmart.operators.merge import apply_defaults
+from seriesmart.operators.responses import condense, parse_elements
+from seriesmart.operators.screening import accepted, keep_where, rejected
 from seriesmart.plans.run_log import StageCounts
-from seriesmart.schemas import (
-    BRONZE,
-    CATALOG,
-    OBSERVATION_KEY,
-    REJECTED_ARRIVALS,
-    REJECTED_ELEMENTS,
-    RESPONSES,
-)
+from seriesmart.schemas import BRONZE, CATALOG, REJECTED_ARRIVALS, REJECTED_ELEMENTS, RESPONSES
 from seriesmart.session import cached, concurrently
 from seriesmart.sources.warehouse import Warehouse
 
@@ -34,13 +27,16 @@ def ingest(
     Observations outside ``window`` are passed over, and unusable bodies and elements go to
     quarantine. The JSON is parsed once for both destinations.
     """
-    with cached(active_elements(warehouse, answers)) as elements:
-        read, refused = elements.agg(F.count("*"), F.count("reason")).first()
-        usable = accepted(elements) if window is None else accepted(elements).where(window.holds())
+    quarantine = warehouse.table(REJECTED_ELEMENTS)
+    elements = active_elements(warehouse, answers)
+    if window is not None:
+        elements = keep_where(elements, window.holds() | F.isnotnull("reason"))
+    with cached(condense(elements)) as rows:
+        read, refused = rows.agg(F.zeroifnull(F.sum("elements")), F.count("reason")).first()
         written, _ = concurrently(
             warehouse.spark,
-            lambda: upsert_bronze(warehouse, last_elements(usable), now),
-            lambda: warehouse.table(REJECTED_ELEMENTS).insert_missing(rejected(elements)),
+            lambda: upsert_bronze(warehouse, accepted(rows), now, cache=False),
+            lambda: quarantine.insert_missing(rejected(rows), cache=False),
         )
     return StageCounts(read, written, refused)
 
@@ -56,19 +52,15 @@ def ingest_feed(warehouse: Warehouse, feed: DataFrame, now: datetime) -> StageCo
     return StageCounts(read, written, refused)
 
 
-def upsert_bronze(warehouse: Warehouse, observations: DataFrame, now: datetime) -> int:
+def upsert_bronze(
+    warehouse: Warehouse, observations: DataFrame, now: datetime, cache: bool = True
+) -> int:
     """Store one text per series and date, stamped ``now``. A stored key keeps its source."""
     rows = apply_defaults(observations, BRONZE, now)
-    return warehouse.table(BRONZE).upsert(rows, keep=["source"])
+    return warehouse.table(BRONZE).upsert(rows, keep=["source"], cache=cache)
 
 
 def active_elements(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     """The parsed elements of the answers that belong to active catalog series."""
     wanted = of_series(answers, active_series(warehouse.read(CATALOG)))
     return parse_elements(wanted.select("series_id", *RESPONSES.columns))
-
-
-def last_elements(elements: DataFrame) -> DataFrame:
-    """The last of the usable elements of each series and date."""
-    needed = elements.select(*OBSERVATION_KEY, *ELEMENT_ORDER, "value_raw", "payload_json")
-    return last_per_key(needed, OBSERVATION_KEY, ELEMENT_ORDER)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from seriesmart.operators.catalog import PLACEHOLDER_URL, default_series
 from seriesmart.plans.catalog import add_series
@@ -27,15 +28,16 @@ def set_up(
     expose_tables(warehouse, LAYER_TABLES, prefix)
 
 
-def expose_tables(warehouse: Warehouse, specs: Iterable[TableSpec], prefix: str = "") -> None:
+def expose_tables(warehouse: Warehouse, specs: Sequence[TableSpec], prefix: str = "") -> None:
     """Make tables readable in SQL as ``<prefix><layer>.<table>``."""
     if not re.fullmatch(r"\w*", prefix, re.ASCII):
         raise ValueError(f"the prefix {prefix!r} may hold only letters, digits and underscores")
-    for spec in specs:
-        location = f"{warehouse.root}/{spec.layer}".replace("\\", "\\\\").replace("'", "\\'")
-        namespace = prefix + spec.layer
-        warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
-        warehouse.table(spec).expose(f"{namespace}.{spec.name}")
+    for layer in {spec.layer for spec in specs}:
+        location = f"{warehouse.root}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
+        warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{layer} LOCATION '{location}'")
+    names = {spec: f"{prefix}{spec.layer}.{spec.name}" for spec in specs}
+    exposures = (partial(warehouse.table(spec).expose, name) for spec, name in names.items())
+    concurrently(warehouse.spark, *exposures)
 
 
 def publish(warehouse: Warehouse, prefix: str = "") -> None:

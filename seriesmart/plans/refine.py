@@ -11,7 +11,7 @@ from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.operators.catalog import of_series
 from seriesmart.operators.feed import classify_arrivals, settle
-from seriesmart.operators.merge import apply_defaults
+from seriesmart.operators.merge import apply_defaults, join_observations
 from seriesmart.operators.refine import UNREADABLE, new_rows, silver_changes, type_rows
 from seriesmart.operators.screening import accepted, rejected
 from seriesmart.plans.ingest import upsert_bronze
@@ -33,17 +33,15 @@ def refine(
     Stored silver rows never change. Unreadable values and rows of unlisted series go to
     quarantine; the latter don't count as read. Both are tried again by every run.
     """
-    silver = warehouse.table(SILVER)
-    bronze = warehouse.read(BRONZE).drop("payload_json", "ingested_at")
-    if series is not None:
-        bronze = of_series(bronze, series)
-    pending = new_rows(bronze, silver.read())
+    silver, quarantine = warehouse.table(SILVER), warehouse.table(REJECTED_VALUES)
+    bronze = of_series(warehouse.read(BRONZE), series).drop("payload_json", "ingested_at")
+    pending = new_rows(bronze, of_series(silver.read(), series))
     with cached(type_rows(pending, warehouse.read(CATALOG), read_number)) as typed:
         unreadable = typed.where(F.col("reason") == UNREADABLE).count()
         written, _ = concurrently(
             warehouse.spark,
-            lambda: silver.append(apply_defaults(accepted(typed), SILVER, now)),
-            lambda: warehouse.table(REJECTED_VALUES).insert_missing(rejected(typed)),
+            lambda: silver.append(apply_defaults(accepted(typed), SILVER, now), cache=False),
+            lambda: quarantine.insert_missing(rejected(typed), cache=False),
         )
     return StageCounts(written + unreadable, written, unreadable)
 
@@ -59,13 +57,11 @@ def revise(
     Returns the rows that were written, with ``change_kind`` and ``old_value``. Rows that agree
     keep their load time, and unreadable text changes nothing.
     """
-    silver, bronze = warehouse.table(SILVER), warehouse.read(BRONZE)
-    if series is not None:
-        bronze = of_series(bronze, series)
+    silver, bronze = warehouse.table(SILVER), of_series(warehouse.read(BRONZE), series)
     typed = accepted(type_rows(bronze, warehouse.read(CATALOG), read_number))
     stamped = apply_defaults(silver_changes(typed, silver.read()), SILVER, now)
     changes = materialize(stamped.select(*SILVER.columns, "change_kind", "old_value"))
-    silver.upsert(changes)
+    silver.upsert(changes, cache=False)
     return changes
 
 
@@ -83,8 +79,10 @@ def absorb(warehouse: Warehouse, feed: DataFrame, now: datetime, window: DateRan
         )
     )
     outcome = F.col("outcome")
-    upsert_bronze(warehouse, arrivals.where(~outcome.isin("unlisted", "outside_window")), now)
-    new = arrivals.where(outcome == "new")
-    stored = warehouse.read(BRONZE).join(new, list(OBSERVATION_KEY), "left_semi")
-    silver.append(apply_defaults(type_rows(stored.where(window.holds()), catalog), SILVER, now))
+    admitted = arrivals.where(~outcome.isin("unlisted", "outside_window"))
+    upsert_bronze(warehouse, admitted, now, cache=False)
+    # Silver takes its source from bronze, where a stored key has kept its own.
+    stored = warehouse.table(BRONZE).scan([*OBSERVATION_KEY, "value_raw", "source"], window)
+    new = join_observations(stored, arrivals.where(outcome == "new"), "left_semi")
+    silver.append(apply_defaults(type_rows(new, catalog), SILVER, now))
     return arrivals.select(*OBSERVATION_KEY, "outcome", "arrived_value")

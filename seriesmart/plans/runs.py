@@ -110,14 +110,13 @@ def _load_stages(
     read_number: NumberReader,
     series: DataFrame | None = None,
 ) -> dict[str, Stage]:
-    def chosen(rows: DataFrame) -> DataFrame:
-        return rows if series is None else of_series(rows, series)
-
     def ingest_stage() -> StageCounts:
         if isinstance(source, DataFrame):
-            return ingest(warehouse, chosen(source), now, window)
-        requests = plan_requests(chosen(warehouse.read(CATALOG)), window)
-        return ingest(warehouse, fetch(warehouse, requests, source, now, run), now, window)
+            answers = of_series(source, series)
+        else:
+            requests = plan_requests(of_series(warehouse.read(CATALOG), series), window)
+            answers = fetch(warehouse, requests, source, now, run)
+        return ingest(warehouse, answers, now, window)
 
     return {
         "ingest": ingest_stage,

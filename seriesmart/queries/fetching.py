@@ -17,7 +17,7 @@ from seriesmart.plans.runs import plan_requests, run_name
 from seriesmart.queries.sandbox import RUN_TIME, landed_answers, sandbox
 from seriesmart.schemas import CATALOG, CHECKPOINTS, REJECTED_ELEMENTS, REQUESTS, RESPONSES
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
-from seriesmart.sources.snapshot import read_snapshot, read_spread
+from seriesmart.sources.snapshot import read_snapshot
 from seriesmart.sources.transports import Transport, recorded_transport
 
 # The evening before the default run: already 1 July in UTC, but still 30 June in local time.
@@ -67,7 +67,7 @@ def fetch_series(
 def match_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every request with its answer: whether it succeeded, failed, was empty or never came."""
     requests = read_snapshot(spark, folder, REQUESTS)
-    return request_outcomes(requests, read_spread(spark, folder, RESPONSES))
+    return request_outcomes(requests, read_snapshot(spark, folder, RESPONSES))
 
 
 def explode_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,5 +87,5 @@ def explode_observations(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside every body and element that ingest can't use, and list them with the reason."""
     quarantine = sandbox(spark, folder).table(REJECTED_ELEMENTS)
-    quarantine.insert_missing(rejected(parse_elements(read_spread(spark, folder, RESPONSES))))
+    quarantine.insert_missing(rejected(parse_elements(read_snapshot(spark, folder, RESPONSES))))
     return quarantine.read().drop("original_json")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import read_comma_number, read_dot_number
+from seriesmart.operators.merge import join_observations
 from seriesmart.operators.revisions import known_at, versions
 from seriesmart.plans.gold import rebuild_mart, refresh_mart
 from seriesmart.plans.ingest import ingest_feed
@@ -46,10 +47,9 @@ def absorb_late_data(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
     warehouse = sandbox(spark, folder, CATALOG, BRONZE, SILVER)
     feed = read_snapshot(spark, folder, FEED)
     outcomes = absorb(warehouse, feed, now, DateRange.lookback(now, LOOKBACK_DAYS))
-    key = list(OBSERVATION_KEY)
-    bronze = warehouse.read(BRONZE).select(*key, F.col("value_raw").alias("bronze_text"))
-    silver = warehouse.read(SILVER).select(*key, F.col("value_num").alias("silver_value"))
-    return outcomes.join(bronze, key, "left").join(silver, key, "left")
+    bronze = warehouse.read(BRONZE).selectExpr(*OBSERVATION_KEY, "value_raw AS bronze_text")
+    silver = warehouse.read(SILVER).selectExpr(*OBSERVATION_KEY, "value_num AS silver_value")
+    return join_observations(join_observations(outcomes, bronze, "left"), silver, "left")
 
 
 def apply_revisions(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:

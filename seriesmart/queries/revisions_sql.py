@@ -25,7 +25,7 @@ FROM batch LEFT JOIN series_raw USING (series_id, ref_date)
 
 ARRIVAL_OUTCOMES = f"""
 SELECT series_id, ref_date,
-    CASE WHEN series_id NOT IN (SELECT series_id FROM series_catalog) THEN 'unlisted'
+    CASE WHEN active IS NULL THEN 'unlisted'
         WHEN NOT {sql.LAST_YEAR} THEN 'outside_window'
         WHEN arrived_value IS NULL THEN 'unreadable'
         WHEN value_num IS NULL THEN 'new'
@@ -36,6 +36,7 @@ SELECT series_id, ref_date,
         ELSE batch.value_raw END AS bronze_text,
     CASE WHEN outcome = 'new' THEN arrived_value ELSE value_num END AS silver_value
 FROM (SELECT *, {sql.comma_number("value_raw")} AS arrived_value FROM {SETTLED_FEED}) batch
+LEFT JOIN series_catalog USING (series_id)
 LEFT JOIN series_raw USING (series_id, ref_date)
 LEFT JOIN series_daily USING (series_id, ref_date)
 """

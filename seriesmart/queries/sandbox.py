@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmart.operators.responses import attach_requests
 from seriesmart.schemas import REQUESTS, RESPONSES, TableSpec
 from seriesmart.sources.files import scratch_folder
-from seriesmart.sources.snapshot import read_snapshot, read_spread
+from seriesmart.sources.snapshot import read_snapshot
 from seriesmart.sources.warehouse import Warehouse
 
 # The default run time, 07:30 local time. It is fixed so that a query's result can be repeated.
@@ -29,4 +29,4 @@ def sql_prefix(warehouse: Warehouse) -> str:
 def landed_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot's responses, each paired with its request."""
     requests = read_snapshot(spark, folder, REQUESTS)
-    return attach_requests(read_spread(spark, folder, RESPONSES), requests)
+    return attach_requests(read_snapshot(spark, folder, RESPONSES), requests)

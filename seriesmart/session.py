@@ -37,6 +37,16 @@ def ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(seriesmart)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition ``rows`` by ``key`` ahead of work that is heavy for their size, such as parsing.
+
+    The width is stated, since adaptive execution goes by bytes and would leave cores idle.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are rebuilt."""

@@ -16,10 +16,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file unless it exists."""
+def touch(spark: SparkSession, file: str) -> bool:
+    """Create an empty file unless it exists. Returns whether it is new."""
     file_system, path = _resolve(spark, file)
-    file_system.createNewFile(path)
+    return file_system.createNewFile(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -8,14 +8,3 @@ from seriesmart.schemas import TableSpec
 def read_snapshot(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """One table of a snapshot, read with its declared schema."""
     return spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
-
-
-def read_spread(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """One table of a snapshot, for work that is heavy per row, such as parsing JSON.
-
-    JSON compresses so well that a few input splits can hold much work. A table with fewer splits
-    than there are cores is spread over them; a larger one is not shuffled.
-    """
-    rows = read_snapshot(spark, folder, spec)
-    cores = spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *spec.key)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from seriesmart.sources.versions import APPEND, FULL, YEAR_COLUMN, YEARS
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Table:
     """The table ``spec`` at ``path``.
@@ -26,6 +30,9 @@ class Table:
     along with its own change, so taking over existing data costs one pass instead of two. Opening
     rows are kept as they are; every row that comes later must satisfy the spec.
 
+    A checked write looks at its rows twice, so it caches them. Pass ``cache=False`` for rows that
+    come straight from a cache or from files.
+
     A DataFrame from ``read`` keeps showing the rows of that moment, whatever is written later.
     """
 
@@ -70,31 +77,32 @@ class Table:
             rows = self.opening.unionByName(rows.select(*self.spec.columns))
         self._write(APPEND, rows)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, cache: bool = True) -> int:
         """Check and add rows whose keys are known to be new. Returns their number."""
-        with cached(rows.select(*self.spec.columns)) as batch:
+        with self._batch(rows, cache) as batch:
             count = validate(batch, self.spec).rows
             if count or not self.exists():
-                self.load(batch)
+                # New rows are often a thin slice of many partitions, and would make tiny files.
+                self.load(batch.hint("rebalance", *self.spec.key))
         return count
 
-    def insert_missing(self, rows: DataFrame) -> int:
+    def insert_missing(self, rows: DataFrame, cache: bool = True) -> int:
         """Check and add the rows whose key isn't stored; stored rows win. Returns their number."""
-        if self.opening is not None or self.exists():
-            rows = rows.join(self.read(), list(self.spec.key), "left_anti")
-        return self.append(rows)
+        if self.opening is None and not self.exists():
+            return self.append(rows, cache)
+        return self.append(rows.join(self.read(), list(self.spec.key), "left_anti"))
 
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = ()) -> int:
+    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), cache: bool = True) -> int:
         """Check rows and add them or replace their stored forms, but for the ``keep`` columns."""
-        return self.merge(rows, lambda stored, batch: upsert(stored, batch, self.spec.key, keep))
+        return self.merge(rows, partial(upsert, key=self.spec.key, keep=keep), cache)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def merge(self, rows: DataFrame, combine: Combine, cache: bool = True) -> int:
         """Check ``rows`` and store ``combine(stored, rows)``. Returns the number of ``rows``.
 
         Only the years that occur in ``rows`` are read and rewritten. ``combine`` must return one
         row for every key of either side.
         """
-        with cached(rows.select(*self.spec.columns)) as batch:
+        with self._batch(rows, cache) as batch:
             summary = validate(batch, self.spec)
             if not self.exists():
                 self.replace(batch if self.opening is None else combine(self.opening, batch))
@@ -109,8 +117,9 @@ class Table:
             self.replace(stored.join(matches, matches.columns, "left_anti"))
 
     def compact(self) -> None:
-        """Rewrite the table as one version, after many small appends."""
-        self.replace(self.read())
+        """Rewrite the table into evenly sized files, each for a range of keys in one year."""
+        year = [F.year(self.spec.dated_by)] if self.spec.dated_by else []
+        self.replace(self.read().repartitionByRange(*year, *self.spec.key))
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never finished, for the storage's own clean-up."""
@@ -120,8 +129,13 @@ class Table:
 
     def expose(self, name: str) -> None:
         """Give the table a name in the SQL catalog, which every later write keeps current."""
-        files.touch(self.spark, f"{self.path}/_names/{name}")
-        self._point(name)
+        is_new = files.touch(self.spark, f"{self.path}/_names/{name}")
+        if is_new or not self.spark.catalog.tableExists(name):
+            self._point(name)
+
+    def _batch(self, rows: DataFrame, cache: bool) -> AbstractContextManager[DataFrame]:
+        batch = rows.select(*self.spec.columns)
+        return cached(batch) if cache else nullcontext(batch)
 
     def _parts(self) -> list[versions.Part] | None:
         """The folders that hold the rows, or None before the first write."""
@@ -142,14 +156,12 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet(*folders)
 
     def _write(self, kind: str, rows: DataFrame) -> None:
-        # Rebalancing splits large years and joins small ones, so files come out evenly sized.
         # Sorting by key lets readers skip row groups by their statistics.
-        rows, key = rows.select(*self.spec.columns), self.spec.key
+        rows, order = rows.select(*self.spec.columns), self.spec.key
         if self.spec.dated_by:
             rows = rows.withColumn(YEAR_COLUMN, F.zeroifnull(F.year(self.spec.dated_by)))
-            rows = rows.hint("rebalance", YEAR_COLUMN).sortWithinPartitions(YEAR_COLUMN, *key)
-        else:
-            rows = rows.hint("rebalance", *key).sortWithinPartitions(*key)
+            order = (YEAR_COLUMN, *order)
+        rows = rows.sortWithinPartitions(*order)
         self._save(rows, f"{self.path}/{versions.next_version(self.spark, self.path, kind)}")
         for name in files.find(self.spark, f"{self.path}/_names", "*"):
             if self.spark.catalog.tableExists(name):

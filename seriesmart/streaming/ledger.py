@@ -6,7 +6,6 @@ and however long the stream has run.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,17 +22,12 @@ def ledger_spec(name: str, *fields: T.StructField) -> TableSpec:
     return TableSpec("state", name, columns, key=("day", "batch_id"), dated_by="day")
 
 
-def days_of(rows: DataFrame) -> set[date]:
-    """The days that a batch touches. The calendar bounds their number."""
-    return set(rows.agg(F.collect_set("day")).first()[0])
+def remember(ledger: Table, batch: DataFrame, batch_id: int) -> set[date]:
+    """File a batch, unless an earlier attempt at it has done so, and return the days it touches.
 
-
-def recall(ledger: Table, days: Collection[date], batch_id: int) -> DataFrame:
-    """What the batches before ``batch_id`` brought for ``days``."""
-    return ledger.read_days(days).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def remember(ledger: Table, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
-    """File the rows of a batch, unless an earlier attempt at the same batch has done so."""
+    The calendar bounds the number of days, however large the batch is.
+    """
+    days = {day for (day,) in batch.select("day").distinct().collect()}
     if ledger.read_days(days).where(F.col("batch_id") == batch_id).isEmpty():
-        ledger.load(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        ledger.load(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    return days

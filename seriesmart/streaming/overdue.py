@@ -19,10 +19,9 @@ from seriesmart.schemas import (
     optional,
     required,
 )
-from seriesmart.session import cached, concurrently
 from seriesmart.sources.warehouse import Warehouse
 from seriesmart.streaming.landing import drain, read_landing
-from seriesmart.streaming.ledger import days_of, ledger_spec, recall, remember
+from seriesmart.streaming.ledger import ledger_spec, remember
 
 DEADLINE = timedelta(minutes=10)
 
@@ -74,21 +73,14 @@ def watch_requests(
     reach = [timedelta(days=count) for count in range(deadline.days + 2)]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            days = days_of(batch)
-            reopened = {day - step for day in days for step in reach}
-            needed = {day + step for day in reopened for step in reach}
-            seen = recall(ledger, needed, batch_id).unionByName(batch)
-            is_reopened = utc_day("requested_at").isin(*reopened)
-            verdicts = overdue_requests(
-                seen.where(is_reopened).select("request_id", "series_id", "requested_at"),
-                seen.dropna(subset="fetched_at").select("request_id", "http_status", "fetched_at"),
-                deadline,
-            )
-            concurrently(
-                spark,
-                lambda: overdue.replace(overdue.read().where(~is_reopened).unionByName(verdicts)),
-                lambda: remember(ledger, batch, days, batch_id),
-            )
+        reopened = {day - step for day in remember(ledger, batch, batch_id) for step in reach}
+        seen = ledger.read_days({day + step for day in reopened for step in reach})
+        is_reopened = utc_day("requested_at").isin(*reopened)
+        verdicts = overdue_requests(
+            seen.where(is_reopened).select("request_id", "series_id", "requested_at"),
+            seen.dropna(subset="fetched_at").select("request_id", "http_status", "fetched_at"),
+            deadline,
+        )
+        overdue.replace(overdue.read().where(~is_reopened).unionByName(verdicts))
 
     drain(warehouse, "overdue", traffic, handle)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.operators.events import mart_alerts
 from seriesmart.operators.mart import mart_changes
-from seriesmart.operators.merge import apply_defaults, upsert_newer
-from seriesmart.operators.refine import UNREADABLE, type_rows
-from seriesmart.operators.responses import ELEMENT_ORDER, attach_requests
+from seriesmart.operators.merge import apply_defaults, last_per_key, upsert_newer
+from seriesmart.operators.refine import UNREADABLE, with_names
+from seriesmart.operators.responses import ELEMENT_ORDER, attach_requests, condense
 from seriesmart.operators.screening import accepted, rejected
 from seriesmart.operators.timeseries import with_previous
 from seriesmart.plans.gold import record_events
-from seriesmart.plans.ingest import active_elements, last_elements
+from seriesmart.plans.ingest import active_elements
 from seriesmart.schemas import (
     BIGINT,
     BRONZE,
@@ -63,34 +63,33 @@ def refresh_layers(
     """
 
     def handle(responses: DataFrame, _batch_id: int) -> None:
-        parsed = active_elements(warehouse, attach_requests(responses, requests))
-        with cached(parsed.withColumn("value_num", read_number(F.col("value_raw")))) as elements:
-            if not elements.count():
-                return
-            usable = accepted(elements)
-            concurrently(
-                warehouse.spark,
-                lambda: _update_bronze(warehouse, usable, now),
-                lambda: _update_silver_and_gold(warehouse, usable, now, read_number),
-                lambda: _quarantine(warehouse, elements),
-            )
+        elements = active_elements(warehouse, attach_requests(responses, requests))
+        # Unreadable texts are kept apart, so that they can't displace a date's last readable one.
+        text = F.col("value_raw")
+        condensed = condense(elements, apart=F.when(read_number(text).isNull(), text))
+        stamped = apply_defaults(condensed, BRONZE, now).withColumn("value_num", read_number(text))
+        with cached(stamped) as rows:
+            if rows.count():
+                readable = accepted(rows).where(F.isnotnull("value_num"))
+                concurrently(
+                    warehouse.spark,
+                    lambda: _update_bronze(warehouse, accepted(rows)),
+                    lambda: _update_silver_and_gold(warehouse, readable, now),
+                    lambda: _quarantine(warehouse, rows),
+                )
 
     stream = read_landing(warehouse.spark, folder, RESPONSES, files_per_batch)
     drain(warehouse, "refresh", stream, handle)
 
 
-def _update_bronze(warehouse: Warehouse, usable: DataFrame, now: datetime) -> None:
-    rows = apply_defaults(last_elements(usable), BRONZE, now)
+def _update_bronze(warehouse: Warehouse, usable: DataFrame) -> None:
+    rows = last_per_key(usable.select(*TRACED_BRONZE.columns), OBSERVATION_KEY, ELEMENT_ORDER)
     warehouse.table(TRACED_BRONZE).merge(rows, _keep_newer)
 
 
-def _update_silver_and_gold(
-    warehouse: Warehouse, usable: DataFrame, now: datetime, read_number: NumberReader
-) -> None:
-    readable = usable.where(F.isnotnull("value_num"))
-    texts = apply_defaults(last_elements(readable), BRONZE, now)
-    typed = type_rows(texts, warehouse.read(CATALOG), read_number)
-    warehouse.table(TRACED_SILVER).merge(apply_defaults(typed, SILVER, now), _keep_newer)
+def _update_silver_and_gold(warehouse: Warehouse, readable: DataFrame, now: datetime) -> None:
+    rows = apply_defaults(with_names(readable, warehouse.read(CATALOG)), SILVER, now)
+    warehouse.table(TRACED_SILVER).merge(rows, _keep_newer, cache=False)
 
     mart = warehouse.table(MART)
     changes = mart_changes(warehouse.read(SILVER), readable, mart.read())
@@ -98,8 +97,7 @@ def _update_silver_and_gold(
     record_events(warehouse, mart_alerts(mart.read(), with_previous), now)
 
 
-def _quarantine(warehouse: Warehouse, elements: DataFrame) -> None:
-    warehouse.table(REJECTED_ELEMENTS).insert_missing(rejected(elements))
-    unreadable = accepted(elements).where(F.isnull("value_num"))
-    values = unreadable.withColumn("reason", F.lit(UNREADABLE)).select(*REJECTED_VALUES.columns)
-    warehouse.table(REJECTED_VALUES).insert_missing(values.distinct())
+def _quarantine(warehouse: Warehouse, rows: DataFrame) -> None:
+    warehouse.table(REJECTED_ELEMENTS).insert_missing(rejected(rows), cache=False)
+    unreadable = accepted(rows).where(F.isnull("value_num")).withColumn("reason", F.lit(UNREADABLE))
+    warehouse.table(REJECTED_VALUES).insert_missing(unreadable, cache=False)

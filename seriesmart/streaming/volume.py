@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from seriesmart.functions.dates import utc_day, utc_hour
 from seriesmart.operators.feed import is_complete
 from seriesmart.schemas import BIGINT, BOOLEAN, FEED, INSTANT, TableSpec, optional, required
-from seriesmart.session import cached, concurrently
 from seriesmart.settings import SHORT_LOOKBACK_DAYS
 from seriesmart.sources.warehouse import Warehouse
 from seriesmart.streaming.landing import drain, read_landing
-from seriesmart.streaming.ledger import days_of, ledger_spec, recall, remember
+from seriesmart.streaming.ledger import ledger_spec, remember
 
 FEED_HOURS = TableSpec(
     "etl",
@@ -33,7 +32,6 @@ SEEN_ARRIVALS = ledger_spec(
     required("arrival_id", BIGINT),
     required("is_incomplete", BOOLEAN),
     optional("is_old", BOOLEAN),
-    required("count", BIGINT),
 )
 
 
@@ -58,22 +56,16 @@ def watch_volume(
     ledger = warehouse.table(SEEN_ARRIVALS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*batch.columns).count()) as tally:
-            days = days_of(tally)
-            hours = _count_by_hour(recall(ledger, days, batch_id).unionByName(tally))
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.table(FEED_HOURS).upsert(hours),
-                lambda: remember(ledger, tally, days, batch_id),
-            )
+        days = remember(ledger, batch, batch_id)
+        warehouse.table(FEED_HOURS).upsert(_count_by_hour(ledger.read_days(days)))
 
     drain(warehouse, "volume", arrivals, handle)
 
 
-def _count_by_hour(tallies: DataFrame) -> DataFrame:
+def _count_by_hour(seen: DataFrame) -> DataFrame:
     return (
-        tallies.groupBy("hour_start", "arrival_id", "is_incomplete", "is_old")
-        .agg((F.sum("count") - 1).alias("copies"))
+        seen.groupBy("hour_start", "arrival_id", "is_incomplete", "is_old")
+        .agg((F.count("*") - 1).alias("copies"))
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("arrivals"),
