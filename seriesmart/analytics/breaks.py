@@ -52,7 +52,7 @@ def structural_breaks(silver: DataFrame, catalog: DataFrame, min_score: float =
     others = on_model_scale(rows.where(~is_seasonal().eqNullSafe(True)))
     lines = adjusted.select(*needed).unionByName(others.select(*needed)).dropna(subset="y")
 
-    scored = _with_volatility_shift(_with_level_shift(_despiked(lines)))
+    scored = _with_level_shift(_with_volatility_shift(_with_jumps(_despiked(lines))))
     candidates = scored.select(
         "series_id", "ref_date", "frequency", "place", F.inline(F.array("level", "volatility"))
     )
@@ -81,42 +81,24 @@ def _despiked(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_level_shift(lines: DataFrame) -> DataFrame:
-    """Add ``level``, the break in level that each row would be; no score if it doesn't last."""
-    window, whole = by_series(), _whole()
-    before, after = F.col("before"), F.col("after")
+def _with_jumps(lines: DataFrame) -> DataFrame:
+    """Add the means ``before`` and ``after`` each row, and their ``jump`` beyond the ``drift``."""
+    window = by_series()
     has_room = F.col("place").between(JUMP_ROWS + 1, F.col("length") - JUMP_ROWS + 1)
-    drift = frame_median(F.when(has_room, after - before), whole) / JUMP_ROWS
-    jump, relative = F.col("jump"), F.abs(F.try_divide("jump", "typical_step"))
-    usual = F.greatest(frame_median(relative, whole) * MAD_TO_SD, F.lit(_JUMP_NOISE))
-    measured = (
-        lines.withColumns(
-            {
-                "before": F.avg("y").over(window.rowsBetween(-JUMP_ROWS, -1)),
-                "after": F.avg("y").over(window.rowsBetween(0, JUMP_ROWS - 1)),
-                "typical_step": F.greatest("local_step", F.avg(F.abs("step")).over(whole)),
-            }
-        )
-        .withColumn("drift", drift)
-        .withColumns(
-            {
-                "jump": F.when(has_room, after - before - F.col("drift") * JUMP_ROWS),
-                "flat": F.col("y") - F.col("drift") * F.col("place"),
-            }
-        )
-        .withColumn("score", relative / usual)
+    rise = F.when(has_room, F.col("after") - F.col("before"))
+    means = {
+        "before": F.avg("y").over(window.rowsBetween(-JUMP_ROWS, -1)),
+        "after": F.avg("y").over(window.rowsBetween(0, JUMP_ROWS - 1)),
+    }
+    return (
+        lines.withColumns(means)
+        .withColumn("drift", frame_median(rise, _whole()) / JUMP_ROWS)
+        .withColumn("jump", rise - F.col("drift") * JUMP_ROWS)
     )
-    lasts = F.try_divide(F.col("ahead") - F.col("behind"), jump) >= LASTING_SHARE
-
-    def in_own_unit(level: Column) -> Column:
-        return F.when(F.col("in_logs"), F.exp(level)).otherwise(level)
-
-    shift = _shift("level", in_own_unit(before), in_own_unit(after), F.when(lasts, F.col("score")))
-    return _with_sides(measured, "flat", LEVEL_ROWS).withColumn("level", shift)
 
 
 def _with_volatility_shift(lines: DataFrame) -> DataFrame:
-    """Add ``volatility``, the break in step size that each row would be; no score if it is slight."""
+    """Add ``volatility``, the break in step size that each row would be, and ``typical_step``."""
     # Capping the steps keeps one jump in level from passing for a restless stretch.
     size = F.abs(F.coalesce(F.col("step") - F.col("drift"), "local_step"))
     sized = lines.withColumn("size", F.least(size, F.col("local_step") * WILD_STEPS))
@@ -129,8 +111,28 @@ def _with_volatility_shift(lines: DataFrame) -> DataFrame:
         & (F.least("rows_behind", "rows_ahead") * 2 >= _by_pace(VOLATILITY_ROWS, F.lit))
     )
     unit = F.when(F.col("in_logs"), F.exp("y")).otherwise(1.0)
-    shift = _shift("volatility", behind * unit, ahead * unit, F.when(counts, F.log(factor) / error))
-    return _with_sides(sized, "size", VOLATILITY_ROWS).withColumn("volatility", shift)
+    shift = _shift("volatility", behind * unit, ahead * unit, F.log(factor) / error, counts)
+    typical = F.greatest(behind, ahead, "local_step", F.avg(F.abs("step")).over(_whole()))
+    sides = _with_sides(sized, "size", VOLATILITY_ROWS)
+    return sides.withColumns({"volatility": shift, "typical_step": typical})
+
+
+def _with_level_shift(lines: DataFrame) -> DataFrame:
+    """Add ``level``, the break in level that each row would be; no score if it doesn't last.
+
+    A jump is measured in the typical steps of its more restless side.
+    """
+    relative = F.abs(F.try_divide("jump", "typical_step"))
+    usual = F.greatest(frame_median(relative, _whole()) * MAD_TO_SD, F.lit(_JUMP_NOISE))
+    flat = F.col("y") - F.col("drift") * F.col("place")
+    measured = lines.withColumns({"score": relative / usual, "flat": flat})
+    lasts = F.try_divide(F.col("ahead") - F.col("behind"), "jump") >= LASTING_SHARE
+
+    def in_own_unit(level: str) -> Column:
+        return F.when(F.col("in_logs"), F.exp(level)).otherwise(F.col(level))
+
+    shift = _shift("level", in_own_unit("before"), in_own_unit("after"), F.col("score"), lasts)
+    return _with_sides(measured, "flat", LEVEL_ROWS).withColumn("level", shift)
 
 
 def _with_sides(lines: DataFrame, column: str, sizes: tuple[int, int]) -> DataFrame:
@@ -139,8 +141,9 @@ def _with_sides(lines: DataFrame, column: str, sizes: tuple[int, int]) -> DataFr
     They are differences of a running total, so long stretches cost no more than short ones.
     """
     window = by_series()
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     totals = {
-        "so_far": F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))),
+        "so_far": F.zeroifnull(F.sum(column).over(earlier)),
         "total": F.sum(column).over(_whole()),
         "rows_behind": F.least(F.col("place") - 1, _by_pace(sizes, F.lit)),
         "rows_ahead": F.least(F.col("length") - F.col("place") + 1, _by_pace(sizes, F.lit)),
@@ -156,12 +159,12 @@ def _with_sides(lines: DataFrame, column: str, sizes: tuple[int, int]) -> DataFr
     )
 
 
-def _shift(kind: str, before: Column, after: Column, score: Column) -> Column:
+def _shift(kind: str, before: Column, after: Column, score: Column, counts: Column) -> Column:
     return F.struct(
         F.lit(kind).alias("break_kind"),
         before.alias("before"),
         after.alias("after"),
-        score.alias("score"),
+        F.when(counts, score).alias("score"),
     )
 
 
@@ -173,7 +176,8 @@ def _peaks(candidates: DataFrame) -> DataFrame:
         return F.max_by("place", "score").over(window.rangeBetween(-rows, rows))
 
     is_level = F.col("break_kind") == "level"
-    best = F.when(is_level, best_within(JUMP_ROWS)).otherwise(_by_pace(VOLATILITY_ROWS, best_within))
+    for_volatility = _by_pace(VOLATILITY_ROWS, best_within)
+    best = F.when(is_level, best_within(JUMP_ROWS)).otherwise(for_volatility)
     return candidates.withColumn("best", best).where(F.col("place") == F.col("best")).drop("best")
 
 

@@ -19,7 +19,9 @@ SHARPNESS = 4
 _LARGEST_LOG = 30.0
 
 
-def backtest(silver: DataFrame, catalog: DataFrame, horizon: int = 6, min_rows: int = 48) -> DataFrame:
+def backtest(
+    silver: DataFrame, catalog: DataFrame, horizon: int = 6, min_rows: int = 48
+) -> DataFrame:
     """Hold out the ``horizon`` newest rows of every long enough monthly series and forecast them.
 
     A forecast is the series' drift, seasonal pattern and level. Each series learns from its own

@@ -52,7 +52,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> D
         members = profiles.withColumn("cluster", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        learner = KMeans(predictionCol="cluster", k=clusters, maxIter=100, seed=seed)
+        # The block solver breaks when there are fewer distinct profiles than clusters.
+        learner = KMeans(predictionCol="cluster", k=clusters, maxIter=100, seed=seed, solver="row")
         members = learner.fit(vectors).transform(vectors)
     means = members.groupBy("cluster").agg(
         F.min("series_id").alias("cluster_id"),

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from seriesmart.operators.audits import coverage
 from seriesmart.sources.files import materialize
 
+# Two series may share a flat year by chance, but not a year with this many different values.
+MIN_DISTINCT_VALUES = 10
 
-def reissue_groups(silver: DataFrame, min_distinct_values: int = 10) -> DataFrame:
+
+def reissue_groups(silver: DataFrame, min_distinct_values: int = MIN_DISTINCT_VALUES) -> DataFrame:
     """Every series with its group: all series that it reaches through shared years of history.
 
     A group is named after its smallest series id; its size and date range come with it.
@@ -28,6 +31,25 @@ def reissue_groups(silver: DataFrame, min_distinct_values: int = 10) -> DataFram
     return named.select("series_id", *groups.columns)
 
 
+def splice(silver: DataFrame, min_distinct_values: int = MIN_DISTINCT_VALUES) -> DataFrame:
+    """One history per group of several series: a row per date, from the highest id that has it.
+
+    ``issues`` counts the series that have the date, and ``disputed`` tells whether they disagree.
+    """
+    followers = connected_groups(shared_year_links(silver, min_distinct_values))
+    founders = followers.select(F.col("group_id").alias("series_id"), "group_id").distinct()
+    return (
+        silver.join(followers.unionByName(founders), "series_id")
+        .groupBy("group_id", "ref_date")
+        .agg(
+            F.max("series_id").alias("series_id"),
+            F.max_by("value_num", "series_id").alias("value_num"),
+            F.count("*").alias("issues"),
+            (F.min("value_num") != F.max("value_num")).alias("disputed"),
+        )
+    )
+
+
 def shared_year_links(silver: DataFrame, min_distinct_values: int) -> DataFrame:
     """Links ``(high, low)`` between series that have exactly the same rows in some calendar year.
 
@@ -63,14 +85,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("series_id"), F.col("low").alias("group_id"))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Relink the larger neighbours of every node to the smallest node around it."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    relinked = links.join(lowest, "low", "left")
+    return relinked.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -82,5 +101,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    around = _both_ways(links).groupBy("node").agg(F.count("*").alias("n"), F.min("neighbour").alias("least"))
+    both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    around = both_ways.groupBy("node").agg(F.count("*").alias("n"), F.min("other").alias("least"))
     return around.where((F.col("n") > 1) & (F.col("least") < F.col("node"))).isEmpty()

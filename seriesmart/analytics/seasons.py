@@ -196,7 +196,7 @@ def _with_seasonal(rows: DataFrame) -> DataFrame:
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
-    """Add ``calendar``: the effect of a period having more or fewer weekdays than it usually has."""
+    """Add ``calendar``: the effect of a period having more or fewer weekdays than usual."""
     start = F.make_date(F.year("ref_date"), "season", F.lit(1))
     weekdays = weekdays_before(F.add_months(start, F.col("months"))) - weekdays_before(start)
     extra, irregular, whole = F.col("extra"), F.col("irregular"), whole_series()

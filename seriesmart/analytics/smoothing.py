@@ -75,7 +75,7 @@ def _exponential(values: np.ndarray, weight: float) -> np.ndarray:
 
 
 def _hodrick_prescott(values: np.ndarray, penalty: float) -> np.ndarray:
-    """Values minus their cycle ``D'z``, where ``(I/penalty + DD')z = Dy`` and D takes 2nd differences.
+    """Values minus their cycle ``D'z``, where ``(I/penalty + DD')z = Dy``; D differences twice.
 
     The matrix has the constant band 1, -4, 6 + 1/penalty, -4, 1, so an LDL' elimination solves it
     in linear time. Solving for the cycle keeps the level of the series out of the rounding error.

@@ -124,13 +124,13 @@ def distinct_estimates(feed: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             F.theta_sketch_agg("series_id", SKETCH_BITS).alias("series"),
-            F.theta_sketch_agg(F.xxhash64(*OBSERVATION_KEY), SKETCH_BITS).alias("observations"),
+            F.theta_sketch_agg(F.xxhash64(*OBSERVATION_KEY), SKETCH_BITS).alias("keys"),
         )
     )
     periods = F.array(F.col("day").cast("string"), F.date_format("day", "yyyy-MM"), F.lit("all"))
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS)).alias(name)
-        for sketch, name in (("series", "series_estimate"), ("observations", "observation_estimate"))
+        for sketch, name in [("series", "series_estimate"), ("keys", "observation_estimate")]
     ]
     spread = daily.withColumn("period", F.explode(periods))
     return spread.groupBy("period").agg(F.sum("rows").alias("row_count"), *estimates)

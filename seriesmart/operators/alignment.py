@@ -44,7 +44,8 @@ def fill_on_spine(rows: DataFrame, limit: int = FILL_ROWS) -> DataFrame:
     grid of all series by all dates is never built.
     """
     ahead = Window.orderBy("ref_date").rowsBetween(Window.currentRow, limit)
-    reach = date_spine(rows).withColumn("reach", F.sort_array(F.collect_list("ref_date").over(ahead)))
+    dates_ahead = F.sort_array(F.collect_list("ref_date").over(ahead))
+    reach = date_spine(rows).withColumn("reach", dates_ahead)
     observed = points(rows).withColumn("next_date", F.lead("ref_date").over(by_series()))
     return (
         join_by_date(observed, reach)

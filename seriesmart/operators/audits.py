@@ -49,7 +49,7 @@ def orphans(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def freshness(
     catalog: DataFrame, bronze: DataFrame, allowed_age_days: Mapping[str, int] = ALLOWED_AGE_DAYS
 ) -> DataFrame:
-    """Whether each active series is still arriving, as of the last day on which bronze was loaded."""
+    """Whether each active series is still arriving, as of the last day that bronze was loaded."""
     check_day = bronze.agg(dates.utc_day(F.max("ingested_at"))).scalar()
     newest = (
         bronze.where(F.col("ref_date") <= check_day)

@@ -68,11 +68,13 @@ def level_changes(steps: DataFrame) -> DataFrame:
     return step_events(steps, F.lit(True))
 
 
-def crossovers(rows: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
+def crossovers(
+    rows: DataFrame, short: int = 5, long: int = 20, newest_only: bool = False
+) -> DataFrame:
     """A CROSS_MM event, with its ``direction``, where the short mean crosses the long one.
 
     Only full windows count, and rows where the two means tie are passed over. Means are compared
-    as cross-multiplied sums, which is exact.
+    as cross-multiplied sums, which is exact. ``newest_only`` tests just each series' last row.
     """
     window = by_series()
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +84,8 @@ def crossovers(rows: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
         .withColumn("side", F.when(F.row_number().over(window) >= long, side))
         .withColumn("direction", F.when(F.col("side") > 0, "up").when(F.col("side") < 0, "down"))
         .withColumn("former", F.last("direction", ignorenulls=True).over(earlier))
-        .where(F.col("direction") != F.col("former"))
+        .withColumn("tested", F.lead("ref_date").over(window).isNull() | F.lit(not newest_only))
+        .where(F.col("tested") & (F.col("direction") != F.col("former")))
     )
     event = {
         "event_type": F.lit("CROSS_MM"),
@@ -127,6 +130,6 @@ def historical_events(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def newest_events(events: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The most recently created events. A run stamps all its events alike, so the key breaks ties."""
+    """The most recently created events. A run stamps its events alike, so the key breaks ties."""
     order = F.desc("created_at"), F.desc("ref_date"), F.asc("series_id"), F.asc("event_type")
     return top_rows(events.select(*EVENT_COLUMNS, "created_at"), *order, count=count)

@@ -12,6 +12,9 @@ from seriesmart.schemas import OBSERVATION_KEY, TableSpec
 
 ID_LANES = 4096
 
+# New ids stay under this, so that an imported id near the end of the range doesn't use it all up.
+ID_CEILING = 2**62
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``.
@@ -82,11 +85,16 @@ def assign_ids(rows: DataFrame, stored: DataFrame, name: str, key: Sequence[str]
     Rows are dealt to lanes by a hash of their key and numbered within each lane, and lanes own
     interleaved ids. So ids never collide, as plain hashes would, and need no global sort.
     """
-    highest = stored.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
     lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("long")
-    numbered = rows.withColumn(name, (place - 1) * ID_LANES + lane + 1)
-    return numbered.withColumn(name, F.col(name) + highest)
+    new_id = F.col(name) + stored.agg(highest_id(name)).scalar()
+    checked = F.when(new_id < ID_CEILING, new_id).otherwise(F.raise_error(f"no {name} is left"))
+    return rows.withColumn(name, (place - 1) * ID_LANES + lane + 1).withColumn(name, checked)
+
+
+def highest_id(name: str) -> Column:
+    """An aggregate: the id after which new ones are given."""
+    return F.zeroifnull(F.max(F.when(F.col(name) < ID_CEILING, F.col(name))))
 
 
 def _pair(

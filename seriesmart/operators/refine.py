@@ -38,7 +38,7 @@ def type_rows(
 
 
 def silver_changes(typed: DataFrame, silver: DataFrame) -> DataFrame:
-    """The typed rows that silver lacks or holds otherwise, with ``change_kind`` and ``old_value``."""
+    """The typed rows that silver lacks or differs from, with ``change_kind`` and ``old_value``."""
     content = F.struct("value_num", "series_name", "unit", "source")
     stored = silver.select(*OBSERVATION_KEY, content.alias("stored"))
     change = {

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange, format_day_first, read_iso_date
@@ -43,20 +45,57 @@ def catchup_windows(
     The overlap picks up revisions. A mark that is missing, no date or in the future can't be
     trusted, so such a series is backfilled in full.
     """
-    mark = read_iso_date(F.col("checkpoint_val"))
-    marks = checkpoints.select("checkpoint_key", mark.alias("last_mark"))
-    trusted = marks.where(F.col("last_mark") <= history.end)
-    key = F.concat(F.lit(INGEST_CHECKPOINT), F.col("series_id").cast("string"))
     window = {
         "fetch_mode": F.when(F.isnull("last_mark"), "backfill").otherwise("resume"),
         "window_start": F.greatest(F.date_sub("last_mark", overlap_days), F.lit(history.start)),
         "window_end": F.lit(history.end),
     }
-    marked = series.withColumn("checkpoint_key", key).join(trusted, "checkpoint_key", "left")
-    return marked.drop("checkpoint_key").withColumns(window)
+    return _with_mark(series, checkpoints, history).drop("checkpoint_key").withColumns(window)
+
+
+def moved_marks(answered: DataFrame, checkpoints: DataFrame, history: DateRange) -> DataFrame:
+    """New checkpoints for the series whose ``answered`` windows reach beyond their mark.
+
+    A mark moves only over dates that were all answered, from the old mark or else from the start
+    of history. So a window that failed is asked for again, even if later ones came.
+    """
+    spans = answered.groupBy("series_id", "window_start").agg(F.max("window_end").alias("end"))
+    in_order = Window.partitionBy("series_id").orderBy("window_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    done = F.greatest("last_mark", F.lit(history.start - timedelta(days=1)))
+    covered = F.greatest(F.max("end").over(earlier), done)
+    return (
+        _with_mark(spans, checkpoints, history)
+        .withColumn("after_hole", F.datediff("window_start", covered) > 1)
+        .withColumn("cut_off", F.bool_or("after_hole").over(in_order))
+        .withColumn("end", F.least("end", F.lit(history.end)))
+        .where(~F.col("cut_off") & (F.col("end") > done))
+        .groupBy("series_id", "checkpoint_key")
+        .agg(F.max("end").cast("string").alias("checkpoint_val"))
+    )
+
+
+def gap_windows(series: DataFrame, gaps: DataFrame) -> DataFrame:
+    """One request per series and year in which gaps start, from the first of them to the last."""
+    start, end = F.date_add("date_before", 1), F.date_sub("date_after", 1)
+    windows = gaps.groupBy("series_id", F.year(start).alias("year")).agg(
+        F.min(start).alias("window_start"),
+        F.max(end).alias("window_end"),
+        F.sum("missing_periods").alias("missing_periods"),
+    )
+    return series.join(windows.drop("year"), "series_id")
 
 
 def with_url(requests: DataFrame) -> DataFrame:
     """Add the ``url`` that asks for each request's window."""
     bounds = format_day_first("window_start"), format_day_first("window_end")
     return requests.withColumn("url", F.format_string(REQUEST_URL, "source_url", *bounds))
+
+
+def _with_mark(rows: DataFrame, checkpoints: DataFrame, history: DateRange) -> DataFrame:
+    """Add each series' ``checkpoint_key`` and its ``last_mark``, if that can be trusted."""
+    mark = read_iso_date(F.col("checkpoint_val"))
+    marks = checkpoints.select("checkpoint_key", mark.alias("last_mark"))
+    trusted = marks.where(F.col("last_mark") <= history.end)
+    key = F.concat(F.lit(INGEST_CHECKPOINT), F.col("series_id").cast("string"))
+    return rows.withColumn("checkpoint_key", key).join(trusted, "checkpoint_key", "left")

@@ -97,21 +97,25 @@ def condense(elements: DataFrame, apart: Column | None = None) -> DataFrame:
     return reduced.select(*OBSERVATION_KEY, "last.*", "elements")
 
 
+def with_element_count(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by its length, which is null unless it is a successful JSON array."""
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+    length = F.array_size(variants.items("document"))
+    measured = variants.with_document(responses, body).withColumn("element_count", length)
+    return measured.drop("body", "document")
+
+
 def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Every request with its best answer: the last successful one, else the last of any status.
 
     Bodies are measured where they are read and answers are reduced per request before the join,
     so no body is shuffled and a much-retried request weighs no more than any other.
     """
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    measured = variants.with_document(responses, F.when(succeeded, F.col("body"))).withColumn(
-        "element_count", F.array_size(variants.items("document"))
-    )
-    ranked = F.struct(
-        succeeded.alias("succeeded"), "fetched_at", "response_id", "http_status", "element_count"
-    )
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK).alias("succeeded")
+    ranked = F.struct(succeeded, "fetched_at", "response_id", "http_status", "element_count")
     answers = (
-        measured.groupBy("request_id")
+        with_element_count(responses)
+        .groupBy("request_id")
         .agg(F.count("*").alias("attempts"), F.max(ranked).alias("answer"))
         .select("request_id", "attempts", "answer.*")
     )

@@ -23,7 +23,7 @@ def add_series(warehouse: Warehouse, series: DataFrame, now: datetime) -> int:
 
 
 def register(warehouse: Warehouse, exports: DataFrame, now: datetime) -> int:
-    """Add the first usable entry of each new series in handed-over lists; quarantine unusable ones."""
+    """Add each new series of handed-over lists by its first usable entry; quarantine bad ones."""
     with cached(screen_entries(read_entries(exports))) as entries:
         warehouse.table(REJECTED_ENTRIES).insert_missing(rejected(entries), cache=False)
         usable = accepted(entries).drop("original_json")

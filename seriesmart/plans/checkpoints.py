@@ -1,4 +1,4 @@
-"""Handing on new bronze rows by a high-water mark."""
+"""High-water marks: handing on the rows beyond one, and moving those of the series."""
 
 from __future__ import annotations
 
@@ -8,9 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.functions.dates import read_iso_date, utc_day, utc_midnight
+from seriesmart.functions.dates import DateRange, read_iso_date, utc_day, utc_midnight
 from seriesmart.operators.merge import apply_defaults
+from seriesmart.operators.requests import moved_marks
+from seriesmart.operators.responses import with_element_count
+from seriesmart.operators.screening import keep_where
 from seriesmart.schemas import BRONZE, CHECKPOINTS, TableSpec
+from seriesmart.settings import HISTORY_START
 from seriesmart.sources.warehouse import Warehouse
 
 SILVER_FLOW = "silver.upsert"
@@ -48,3 +52,10 @@ def extract(warehouse: Warehouse, now: datetime, flow: str = SILVER_FLOW) -> Dat
     )
     warehouse.table(CHECKPOINTS).upsert(apply_defaults(new_mark, CHECKPOINTS, now))
     return extracted
+
+
+def advance_marks(warehouse: Warehouse, answers: DataFrame, now: datetime) -> int:
+    """Move each series' mark over the windows that got a good answer. Returns how many moved."""
+    answered = keep_where(with_element_count(answers), F.isnotnull("element_count"))
+    marks = moved_marks(answered, warehouse.read(CHECKPOINTS), DateRange.since(HISTORY_START, now))
+    return warehouse.table(CHECKPOINTS).upsert(apply_defaults(marks, CHECKPOINTS, now))

@@ -31,7 +31,8 @@ def fetch(
     if not landing.exists():
         asked = with_url(requests).select("series_id", "url", "window_start", "window_end")
         call_id = F.xxhash64(F.lit(run), *ANSWERS.key)
-        landing.replace(transport(asked).withColumns({"request_id": call_id, "response_id": call_id}))
+        ids = {"request_id": call_id, "response_id": call_id}
+        landing.replace(transport(asked).withColumns(ids))
     answers = landing.read()
 
     failures = warehouse.table(FAILED_REQUESTS)

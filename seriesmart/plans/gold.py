@@ -32,8 +32,10 @@ def rebuild_mart(warehouse: Warehouse, now: datetime) -> StageCounts:
     return StageCounts(*counts)
 
 
-def refresh_mart(warehouse: Warehouse, silver: DataFrame, arrived: DataFrame, now: datetime) -> DataFrame:
-    """Upsert, and return, only the dates that the ``arrived`` part of ``silver`` adds or changes."""
+def refresh_mart(
+    warehouse: Warehouse, silver: DataFrame, arrived: DataFrame, now: datetime
+) -> DataFrame:
+    """Upsert and return only the dates that the ``arrived`` part of ``silver`` adds or changes."""
     mart = warehouse.table(MART)
     changes = materialize(mart_changes(silver, arrived, mart.read()))
     mart.upsert(apply_defaults(changes, MART, now), cache=False)

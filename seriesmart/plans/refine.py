@@ -59,7 +59,7 @@ def revise(
     """
     silver, bronze = warehouse.table(SILVER), of_series(warehouse.read(BRONZE), series)
     typed = accepted(type_rows(bronze, warehouse.read(CATALOG), read_number))
-    stamped = apply_defaults(silver_changes(typed, silver.read()), SILVER, now)
+    stamped = apply_defaults(silver_changes(typed, of_series(silver.read(), series)), SILVER, now)
     changes = materialize(stamped.select(*SILVER.columns, "change_kind", "old_value"))
     silver.upsert(changes, cache=False)
     return changes

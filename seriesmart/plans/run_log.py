@@ -8,8 +8,10 @@ import time
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.operators.merge import highest_id
 from seriesmart.schemas import RUN_LOG
 from seriesmart.sources import files
 from seriesmart.sources.warehouse import Warehouse
@@ -55,12 +57,8 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Stage]) -> N
     A stage is logged only after its table is written, and no stage starts after a failed one.
     Stages are idempotent, so one that stopped between its write and its log row just runs again.
     """
-    earlier = (
-        warehouse.read(RUN_LOG)
-        .where(F.get_json_object("details", "$.run") == run)
-        .select("workflow_name", F.unix_micros("started_at"), "status")
-        .collect()
-    )
+    facts = "workflow_name", F.unix_micros("started_at"), "status"
+    earlier = log_of(warehouse, run).select(*facts).collect()
     logged = {f"{name}-{started}" for name, started, _ in earlier}
     for attempt in files.find(warehouse.spark, _attempts_folder(warehouse, run), "*"):
         if attempt not in logged:
@@ -76,6 +74,11 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Stage]) -> N
             run_stage(warehouse, name, stage, run)
 
 
+def log_of(warehouse: Warehouse, run: str) -> DataFrame:
+    """The log rows of one named run: one for each attempt at each of its stages."""
+    return warehouse.read(RUN_LOG).where(F.get_json_object("details", "$.run") == run)
+
+
 def _clock() -> int:
     return time.time_ns() // 1000
 
@@ -95,7 +98,7 @@ def _log(
 ) -> None:
     log = warehouse.table(RUN_LOG)
     row = log.read().agg(
-        (F.zeroifnull(F.max("run_id")) + 1).alias("run_id"),
+        (highest_id("run_id") + 1).alias("run_id"),
         F.lit(name).alias("workflow_name"),
         F.lit(status).alias("status"),
         F.timestamp_micros(F.lit(started)).alias("started_at"),

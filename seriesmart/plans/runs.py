@@ -1,4 +1,4 @@
-"""End-to-end runs: the daily job, a backfill, and the onboarding of new series.
+"""End-to-end runs: the daily job, a backfill, the onboarding of new series, and a catch-up.
 
 A run is identified by its kind, run time and window. Starting it again with the same arguments
 finishes the stages that are left.
@@ -15,13 +15,23 @@ from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.operators.catalog import active_series, fetchable_series, of_series
 from seriesmart.operators.merge import apply_defaults
-from seriesmart.operators.requests import single_window, yearly_windows
+from seriesmart.operators.requests import catchup_windows, single_window, yearly_windows
+from seriesmart.plans.checkpoints import advance_marks
 from seriesmart.plans.fetch import fetch
 from seriesmart.plans.gold import alert_on_mart, rebuild_mart
 from seriesmart.plans.ingest import ingest
 from seriesmart.plans.refine import refine
 from seriesmart.plans.run_log import Stage, StageCounts, run_stages
-from seriesmart.schemas import BIGINT, BRONZE, CATALOG, EVENTS, INSTANT, TableSpec, required
+from seriesmart.schemas import (
+    BIGINT,
+    BRONZE,
+    CATALOG,
+    CHECKPOINTS,
+    EVENTS,
+    INSTANT,
+    TableSpec,
+    required,
+)
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS
 from seriesmart.sources.transports import Transport
 from seriesmart.sources.warehouse import Warehouse
@@ -90,6 +100,22 @@ def run_onboarding(
     return series
 
 
+def run_catchup(
+    warehouse: Warehouse,
+    transport: Transport,
+    now: datetime,
+    read_number: NumberReader = read_comma_number,
+) -> None:
+    """After an outage: load every series from its own checkpoint on, and then move the marks."""
+    history = DateRange.since(HISTORY_START, now)
+    run = run_name("catchup", now, history)
+    series = fetchable_series(warehouse.read(CATALOG))
+    requests = catchup_windows(series, warehouse.read(CHECKPOINTS), history)
+    answers = fetch(warehouse, requests, transport, now, run)
+    run_stages(warehouse, run, _load_stages(warehouse, answers, now, history, run, read_number))
+    advance_marks(warehouse, answers, now)
+
+
 def run_name(kind: str, now: datetime, window: DateRange) -> str:
     """The name under which a run is logged and its answers are landed."""
     return f"{kind}_{now.astimezone(UTC):%Y%m%dT%H%M%SZ}_from_{window.start:%Y%m%d}"

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmart.operators.events import EVENT_COLUMNS, crossovers, level_changes, spikes
 from seriesmart.operators.timeseries import with_previous
 from seriesmart.plans.gold import alert_on_catalog, recover_events
-from seriesmart.queries.runs import added_events
-from seriesmart.queries.sandbox import RUN_TIME, sandbox
-from seriesmart.queries.series import read_points
+from seriesmart.queries.shared import RUN_TIME, added_events, read_points, sandbox
 from seriesmart.schemas import CATALOG, EVENTS, SILVER
 from seriesmart.settings import YEARLY_RATE_UNIT
 
@@ -32,7 +30,9 @@ def detect_ma_crossovers(spark: SparkSession, folder: str) -> DataFrame:
     return crossovers(read_points(spark, folder)).select(*EVENT_COLUMNS, "direction")
 
 
-def raise_alerts_all_series(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+def raise_alerts_all_series(
+    spark: SparkSession, folder: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """Test the newest observation of every active series, and return the events that this adds."""
     warehouse = sandbox(spark, folder, CATALOG, SILVER, EVENTS)
     earlier = warehouse.read(EVENTS)

@@ -10,11 +10,11 @@ from seriesmart.analytics import smoothing, statistics
 from seriesmart.analytics.breaks import structural_breaks
 from seriesmart.analytics.forecast import backtest
 from seriesmart.analytics.profiles import cluster_profiles, seasonal_profiles
-from seriesmart.analytics.reissues import reissue_groups
+from seriesmart.analytics.reissues import reissue_groups, splice
 from seriesmart.analytics.seasons import adjust
 from seriesmart.analytics.spike_risk import spike_risk
 from seriesmart.operators.catalog import with_frequency
-from seriesmart.queries.series import read_points
+from seriesmart.queries.shared import read_points
 from seriesmart.schemas import CATALOG, FEED, SILVER
 from seriesmart.settings import MONTHLY_RATE_UNIT, QUOTE_UNIT
 from seriesmart.sources.snapshot import read_snapshot
@@ -64,6 +64,11 @@ def group_reissued_series(spark: SparkSession, folder: str) -> DataFrame:
     return reissue_groups(read_points(spark, folder))
 
 
+def splice_reissued_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One continuous history for every indicator that was published under several ids."""
+    return splice(read_points(spark, folder))
+
+
 def forecast_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of the six newest rows of every monthly series, made without seeing them."""
     return backtest(read_points(spark, folder), read_snapshot(spark, folder, CATALOG))

@@ -6,10 +6,11 @@ For estimates and models there are the exact inputs against which the tests judg
 from seriesmart.queries import shared_sql as sql
 
 ZSCORE_OUTLIERS = f"""
-SELECT series_id, ref_date, value_num, avg(value_num) OVER w AS baseline_mean,
-    stddev_samp(value_num) OVER w AS baseline_sd,
-    (value_num - baseline_mean) / nullif(baseline_sd, 0) AS zscore
-FROM series_daily
+SELECT series_id, ref_date, value_num, avg(units) OVER w / 1e6 AS baseline_mean,
+    sqrt((20 * sum(units * units) OVER w - sum(units) OVER w * sum(units) OVER w) / 380) / 1e6
+        AS baseline_sd,
+    (20 * units - sum(units) OVER w) / 20e6 / nullif(baseline_sd, 0) AS zscore
+FROM (SELECT *, {sql.units("value_num")} AS units FROM series_daily)
 WINDOW w AS ({sql.BY_SERIES} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER w = 20 AND min(value_num) OVER w < max(value_num) OVER w AND abs(zscore) >= 3
 """
@@ -58,6 +59,15 @@ FROM reach JOIN series_daily ON series_daily.series_id = other
 GROUP BY reach.series_id
 """
 
+SPLICED_HISTORIES = f"""
+SELECT group_id, ref_date, series_id, value_num, count(*) OVER w AS issues,
+    count(DISTINCT value_num) OVER w > 1 AS disputed
+FROM series_daily JOIN ({REISSUE_GROUPS}) USING (series_id)
+WHERE group_size > 1
+WINDOW w AS (PARTITION BY group_id, ref_date)
+QUALIFY series_id = max(series_id) OVER w
+"""
+
 MOVES_BY_UNIT = f"""
 SELECT unit, list(abs({sql.PCT_CHANGE})) FROM {sql.steps()} WHERE previous_value <> 0 GROUP BY unit
 """

@@ -8,14 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.operators.catalog import read_entries
+from seriesmart.operators.catalog import active_series, read_entries
 from seriesmart.operators.screening import accepted
 from seriesmart.plans.catalog import delete_series, register
-from seriesmart.queries.sandbox import RUN_TIME, sandbox
+from seriesmart.queries.shared import RUN_TIME, sandbox
 from seriesmart.schemas import BRONZE, CATALOG, EVENTS, EXPORTS, SILVER
 from seriesmart.sources.snapshot import read_snapshot
 
 
+def list_active_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The series that a run will ask for, by id: the first thing to check when one is missing."""
+    return active_series(read_snapshot(spark, folder, CATALOG)).orderBy("series_id")
+
+
 def normalize_catalog_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per usable entry of the handed-over series lists, whatever their shape."""
     entries = accepted(read_entries(read_snapshot(spark, folder, EXPORTS)))
@@ -34,7 +39,7 @@ def register_series(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
 def delete_series_cascade(
     spark: SparkSession, folder: str, series: DataFrame | None = None
 ) -> DataFrame:
-    """Delete ``series``, by default the inactive ones. Per table and series: rows before and after."""
+    """Delete ``series``, by default the inactive ones, and count rows before and after."""
     specs = (CATALOG, BRONZE, SILVER, EVENTS)
     warehouse = sandbox(spark, folder, *specs)
     before = {spec: warehouse.read(spec) for spec in specs}
@@ -42,12 +47,12 @@ def delete_series_cascade(
     delete_series(warehouse, before[CATALOG].where(~F.col("active")) if series is None else series)
 
     tagged = (
-        rows.select(F.lit(spec.name).alias("table_name"), "series_id", F.lit(is_after).alias("after"))
+        rows.select(F.lit(spec.name).alias("table_name"), "series_id", F.lit(moment).alias("when"))
         for spec in specs
-        for rows, is_after in ((before[spec], False), (warehouse.read(spec), True))
+        for rows, moment in ((before[spec], "before"), (warehouse.read(spec), "after"))
     )
     return (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("table_name", "series_id")
-        .agg(F.count_if(~F.col("after")).alias("rows_before"), F.count_if("after").alias("rows_after"))
+        .agg(*(F.count_if(F.col("when") == m).alias(f"rows_{m}") for m in ("before", "after")))
     )

@@ -34,7 +34,8 @@ _ENTRIES = f"""(
         FROM unwrapped)
     SELECT *, TRY_CAST(trim(id_json, '"') AS BIGINT) AS series_id
     FROM fields
-    WHERE regexp_full_match(id_json, '-?[0-9]+|"[0-9]+"') AND series_id <> 0 AND source_url <> '')"""
+    WHERE regexp_full_match(id_json, '-?[0-9]+|"[0-9]+"')
+        AND series_id <> 0 AND source_url <> '')"""
 
 USABLE_ENTRIES = f"""
 SELECT export_id, entry_pos, series_id, series_name, source_url, frequency FROM {_ENTRIES}
@@ -60,3 +61,7 @@ FROM (
     UNION ALL SELECT 'dm_events', series_id FROM dm_events)
 GROUP BY table_name, series_id
 """
+
+ACTIVE_SERIES = """
+SELECT series_id, series_name, source_url, frequency FROM series_catalog WHERE active
+"""

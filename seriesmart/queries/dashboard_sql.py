@@ -3,7 +3,7 @@
 from seriesmart.queries import shared_sql as sql
 
 NEWEST_EVENTS = """
-SELECT CAST(row_number() OVER (ORDER BY created_at DESC, ref_date DESC, series_id, event_type) AS INT)
+SELECT row_number() OVER (ORDER BY created_at DESC, ref_date DESC, series_id, event_type)::INT
     AS place, * EXCLUDE (event_id)
 FROM dm_events
 QUALIFY place <= 20

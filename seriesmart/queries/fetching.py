@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
+from seriesmart.operators.audits import gaps
 from seriesmart.operators.catalog import fetchable_series
-from seriesmart.operators.requests import catchup_windows, single_window, with_url, yearly_windows
+from seriesmart.operators.requests import (
+    catchup_windows,
+    gap_windows,
+    single_window,
+    with_url,
+    yearly_windows,
+)
 from seriesmart.operators.responses import parse_elements, request_outcomes
 from seriesmart.operators.screening import accepted, rejected
 from seriesmart.plans.fetch import fetch
 from seriesmart.plans.runs import plan_requests, run_name
-from seriesmart.queries.sandbox import RUN_TIME, landed_answers, sandbox
-from seriesmart.schemas import CATALOG, CHECKPOINTS, REJECTED_ELEMENTS, REQUESTS, RESPONSES
+from seriesmart.queries.shared import RUN_TIME, landed_answers, sandbox
+from seriesmart.schemas import CATALOG, CHECKPOINTS, REJECTED_ELEMENTS, REQUESTS, RESPONSES, SILVER
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
 from seriesmart.sources.snapshot import read_snapshot
 from seriesmart.sources.transports import Transport, recorded_transport
@@ -32,7 +39,8 @@ def plan_daily_requests(
 ) -> DataFrame:
     """The day's calls: a window up to the local date, and its URL, for every fetchable series."""
     series = fetchable_series(read_snapshot(spark, folder, CATALOG))
-    return with_url(single_window(series, DateRange.lookback(now, lookback_days))).drop("source_url")
+    requests = single_window(series, DateRange.lookback(now, lookback_days))
+    return with_url(requests).drop("source_url")
 
 
 def plan_backfill_requests(
@@ -51,6 +59,15 @@ def plan_catchup_requests(spark: SparkSession, folder: str, now: datetime = RUN_
     return catchup_windows(series, checkpoints, DateRange.since(HISTORY_START, now))
 
 
+def plan_gap_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that refetch the holes in silver: one per fetchable series and year with holes."""
+    catalog = read_snapshot(spark, folder, CATALOG)
+    holes = gaps(read_snapshot(spark, folder, SILVER), catalog)
+    return with_url(gap_windows(fetchable_series(catalog), holes)).select(
+        "series_id", "window_start", "window_end", "missing_periods", "url"
+    )
+
+
 def fetch_series(
     spark: SparkSession, folder: str, now: datetime = RUN_TIME, transport: Transport | None = None
 ) -> DataFrame:

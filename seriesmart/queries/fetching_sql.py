@@ -1,6 +1,7 @@
 """Expected results of the fetching queries, in DuckDB's SQL."""
 
 from seriesmart.queries import shared_sql as sql
+from seriesmart.queries.quality_sql import GAPS
 
 FETCHABLE = "(SELECT * FROM series_catalog WHERE active AND series_id <> 0 AND source_url <> '')"
 
@@ -34,7 +35,8 @@ RECORDED_ANSWERS = f"""
 WITH recorded AS (
     SELECT series_id, response_id, http_status, body
     FROM api_responses JOIN fetch_requests USING (request_id)
-    QUALIFY 1 = row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, response_id DESC))
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY series_id ORDER BY fetched_at DESC, response_id DESC))
 SELECT series_id,
     source_url || '?formato=json&dataInicial=01/07/2024&dataFinal=01/07/2025' AS url,
     CASE WHEN response_id IS NULL THEN 404 ELSE http_status END AS http_status,
@@ -78,3 +80,11 @@ SELECT response_id, element_pos, request_id,
     date_text
 FROM {sql.ELEMENTS} WHERE ref_date IS NULL OR value_raw IS NULL
 """
+
+GAP_REQUESTS = f"""
+WITH windows AS (
+    SELECT series_id, min(date_before) + 1 AS window_start, max(date_after) - 1 AS window_end,
+        CAST(sum(missing_periods) AS BIGINT) AS missing_periods
+    FROM ({GAPS}) GROUP BY series_id, year(date_before + 1))
+SELECT windows.*, {URL} AS url FROM windows JOIN {FETCHABLE} USING (series_id)
+"""

@@ -23,7 +23,9 @@ EVENTS_AFTER_ALERTS = f"""
 SELECT * EXCLUDE (event_id) FROM dm_events UNION ALL {sql.new_mart_alerts("dm_macro_daily")}
 """
 
-LAST_YEAR_OF_SILVER = f"SELECT series_id, ref_date, value_num FROM series_daily WHERE {sql.LAST_YEAR}"
+LAST_YEAR_OF_SILVER = f"""
+SELECT series_id, ref_date, value_num FROM series_daily WHERE {sql.LAST_YEAR}
+"""
 
 FILLED_MART = f"""
 SELECT ref_date, {sql.MEASURES},

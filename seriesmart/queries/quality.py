@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.operators import audits, constraints
+from seriesmart.operators.refine import new_rows, type_rows
 from seriesmart.schemas import BRONZE, CATALOG, EVENTS, FEED, RUN_LOG, SILVER, TableSpec
 from seriesmart.sources.snapshot import read_snapshot
 
@@ -70,6 +71,14 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile(bronze, silver, catalog)
 
 
+def pending_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the refine stage: the bronze rows that silver lacks, and what stops any."""
+    bronze, silver, catalog = (read_snapshot(spark, folder, s) for s in (BRONZE, SILVER, CATALOG))
+    return type_rows(new_rows(bronze, silver), catalog).select(
+        "series_id", "ref_date", "series_name", "unit", "source", "value_raw", "value_num", "reason"
+    )
+
+
 def series_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Which active series have no data in bronze or have stopped arriving."""
     catalog = read_snapshot(spark, folder, CATALOG)

@@ -87,7 +87,8 @@ GROUP BY series_id
 
 LAYER_DIFFERENCES = f"""
 WITH keys AS (
-    SELECT series_id, CAST({sql.comma_number("value_raw")} AS DECIMAL(38, 6)) AS raw_value, value_num,
+    SELECT series_id, value_num,
+        CAST({sql.comma_number("value_raw")} AS DECIMAL(38, 6)) AS raw_value,
         CASE WHEN value_raw IS NULL THEN 'silver_only'
             WHEN value_num IS NULL AND raw_value IS NULL THEN 'unreadable'
             WHEN value_num IS NULL THEN 'pending'
@@ -146,3 +147,15 @@ SELECT event_id, event_type, value_num AS silver_value, previous_value,
 FROM dm_events LEFT JOIN {sql.steps()} USING (series_id, ref_date)
 WHERE event_type IN ('SPIKE_UP', 'SPIKE_DOWN', 'POLICY_CHANGE')
 """
+
+PENDING_ROWS = f"""
+SELECT series_id, ref_date, series_name,
+    CASE WHEN active IS NOT NULL THEN coalesce(unit, '') END AS unit,
+    coalesce(nullif(series_raw.source, ''), 'STAT/API') AS source,
+    value_raw,
+    {sql.comma_number("value_raw")} AS value_num,
+    CASE WHEN active IS NULL THEN 'unlisted' WHEN value_num IS NULL THEN 'unreadable' END AS reason
+FROM series_raw
+ANTI JOIN series_daily USING (series_id, ref_date)
+LEFT JOIN series_catalog USING (series_id)
+"""

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import read_comma_number, read_dot_number
+from seriesmart.operators.audits import number_formats
 from seriesmart.operators.merge import join_observations
 from seriesmart.operators.revisions import known_at, versions
 from seriesmart.plans.gold import rebuild_mart, refresh_mart
 from seriesmart.plans.ingest import ingest_feed
 from seriesmart.plans.refine import absorb, revise
-from seriesmart.queries.sandbox import RUN_TIME, sandbox
+from seriesmart.queries.shared import RUN_TIME, sandbox
 from seriesmart.schemas import BRONZE, CATALOG, FEED, OBSERVATION_KEY, SILVER
 from seriesmart.settings import LOOKBACK_DAYS
 from seriesmart.sources.files import scratch_folder
@@ -27,7 +28,7 @@ MONTH_STARTS = tuple(date(2025, month, 1) for month in range(2, 8))
 
 
 def normalize_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every arrival's text as an exact decimal, read with a decimal comma and with a decimal dot."""
+    """Every arrival's text as an exact decimal, read with a decimal comma and with a dot."""
     text = F.col("value_raw")
     arrivals = read_snapshot(spark, folder, FEED).select("arrival_id", "value_raw").distinct()
     return arrivals.withColumns(
@@ -57,6 +58,13 @@ def apply_revisions(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
     return revise(sandbox(spark, folder, CATALOG, BRONZE, SILVER), now)
 
 
+def repair_decimal_dots(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Reread the series that are sent with a decimal dot, and return the silver rows put right."""
+    warehouse = sandbox(spark, folder, CATALOG, BRONZE, SILVER)
+    suspects = number_formats(warehouse.read(BRONZE)).where("suspect")
+    return revise(warehouse, now, read_dot_number, suspects)
+
+
 def refresh_mart_incrementally(
     spark: SparkSession, folder: str, now: datetime = RUN_TIME, built_at: datetime = MART_BUILT_AT
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Expected results of the revision queries, in DuckDB's SQL."""
 
 from seriesmart.queries import shared_sql as sql
+from seriesmart.queries.quality_sql import NUMBER_FORMATS
 
 SETTLED_FEED = f"""(
     SELECT * REPLACE (coalesce(nullif(first(source) OVER w, ''), 'STAT/API') AS source)
@@ -10,7 +11,7 @@ SETTLED_FEED = f"""(
 
 NUMBER_READINGS = f"""
 SELECT DISTINCT arrival_id, value_raw, {sql.comma_number("value_raw")} AS comma_value,
-    {sql.decimal(sql.trimmed("value_raw"))} AS dot_value
+    {sql.dot_number("value_raw")} AS dot_value
 FROM observation_feed
 """
 
@@ -41,14 +42,24 @@ LEFT JOIN series_raw USING (series_id, ref_date)
 LEFT JOIN series_daily USING (series_id, ref_date)
 """
 
-SILVER_CHANGES = f"""
+_CHANGES_FROM_TYPED = """
 SELECT t.*, CASE WHEN s.load_ts IS NULL THEN 'insert' ELSE 'update' END AS change_kind,
     s.value_num AS old_value
-FROM {sql.typed("series_raw")} t LEFT JOIN series_daily s USING (series_id, ref_date)
+FROM typed t LEFT JOIN series_daily s USING (series_id, ref_date)
 WHERE t.value_num IS NOT NULL AND (s.load_ts IS NULL OR t.value_num <> s.value_num
     OR t.series_name <> s.series_name OR t.unit <> s.unit OR t.source <> s.source)
 """
 
+SILVER_CHANGES = f"WITH typed AS {sql.typed('series_raw')} {_CHANGES_FROM_TYPED}"
+
+REREAD_WITH_DOTS = f"""
+WITH suspects AS (
+    SELECT * FROM series_raw
+    WHERE series_id IN (SELECT series_id FROM ({NUMBER_FORMATS}) WHERE suspect)),
+typed AS {sql.typed("suspects", sql.dot_number)}
+{_CHANGES_FROM_TYPED}
+"""
+
 MART_CHANGES = f"""
 WITH early AS (SELECT * FROM series_daily WHERE load_ts < TIMESTAMPTZ '2025-04-01 00:00:00+00')
 SELECT *, CASE WHEN ref_date IN (SELECT ref_date FROM early) THEN 'update' ELSE 'insert' END

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date, datetime
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.operators.mart import listed_event_types
 from seriesmart.operators.summaries import runs_by_day
+from seriesmart.plans.checkpoints import SILVER_FLOW, advance_marks, extract, read_mark
 from seriesmart.plans.drill import DrillStop, StoppingWarehouse
-from seriesmart.plans.extract import SILVER_FLOW, extract, read_mark
 from seriesmart.plans.refine import refine
-from seriesmart.plans.run_log import run_stage
+from seriesmart.plans.run_log import log_of, run_stage
 from seriesmart.plans.runs import run_backfill, run_daily, run_onboarding
-from seriesmart.queries.sandbox import RUN_TIME, landed_answers, sandbox
-from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, EVENTS, MART, RUN_LOG, SILVER, TOTAL
-from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS, MEASURES
+from seriesmart.queries.shared import (
+    RUN_TIME,
+    added_events,
+    landed_answers,
+    mart_with_totals,
+    sandbox,
+    silver_totals,
+)
+from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, EVENTS, MART, RUN_LOG, SILVER
+from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS
 from seriesmart.sources.snapshot import read_snapshot
-from seriesmart.sources.warehouse import Warehouse
 
 _STORED = (CATALOG, BRONZE, SILVER, MART, EVENTS)
 
@@ -62,7 +69,7 @@ def resume_daily_run(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
     silver = warehouse.read(SILVER).groupBy("series_id").agg(
         F.count_if(F.col("load_ts") == now).alias("loaded_rows"),
         F.max("ref_date").alias("last_date"),
-        *_silver_totals(),
+        *silver_totals(),
     )
     events = warehouse.read(EVENTS).groupBy("series_id").agg(F.count("*").alias("event_rows"))
     counts = ["bronze_rows", "silver_rows", "event_rows", "ingested_rows", "loaded_rows"]
@@ -80,7 +87,9 @@ def onboard_series(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -
     series = run_onboarding(warehouse, landed_answers(spark, folder), now)
     bronze = warehouse.read(BRONZE).groupBy("series_id").agg(F.count("*").alias("bronze_rows"))
     silver = warehouse.read(SILVER).groupBy("series_id").agg(
-        F.min("ref_date").alias("first_date"), F.max("ref_date").alias("last_date"), *_silver_totals()
+        F.min("ref_date").alias("first_date"),
+        F.max("ref_date").alias("last_date"),
+        *silver_totals(),
     )
     counts = ["bronze_rows", "silver_rows"]
     return (
@@ -96,10 +105,13 @@ def log_stage_runs(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -
     warehouse = sandbox(spark, folder, CATALOG, BRONZE, SILVER, RUN_LOG)
 
     def logged_attempt(number: int) -> DataFrame:
-        run_stage(warehouse, "refine", lambda: refine(warehouse, now))
-        entry = F.struct("run_id", "workflow_name", "status", "rows_read", "rows_written")
-        newest = warehouse.read(RUN_LOG).agg(F.max(entry).alias("entry"), F.count("*").alias("log_rows"))
-        return newest.select(F.lit(number).alias("attempt"), "entry.*", "log_rows")
+        run = f"refine_{uuid4().hex}"
+        run_stage(warehouse, "refine", lambda: refine(warehouse, now), run)
+        return log_of(warehouse, run).select(
+            F.lit(number).alias("attempt"),
+            *("run_id", "workflow_name", "status", "rows_read", "rows_written"),
+            warehouse.read(RUN_LOG).agg(F.count("*")).scalar().alias("log_rows"),
+        )
 
     return logged_attempt(1).unionByName(logged_attempt(2))
 
@@ -113,30 +125,13 @@ def checkpointed_extract(
     return rows.withColumn("new_mark", F.lit(read_mark(warehouse, flow)).cast("string"))
 
 
+def advance_ingest_marks(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The checkpoints after each series' mark has moved over the dates that it has been sent."""
+    warehouse = sandbox(spark, folder, CHECKPOINTS)
+    advance_marks(warehouse, landed_answers(spark, folder), now)
+    return warehouse.read(CHECKPOINTS)
+
+
 def run_health(spark: SparkSession, folder: str) -> DataFrame:
     """The run log by stage and local day: outcomes, volumes and median duration."""
     return runs_by_day(read_snapshot(spark, folder, RUN_LOG))
-
-
-def mart_with_totals(warehouse: Warehouse) -> DataFrame:
-    """The mart's measures, beside each date's row counts and silver sum over all series."""
-    bronze = warehouse.read(BRONZE).groupBy("ref_date").agg(F.count("*").alias("bronze_rows"))
-    silver = warehouse.read(SILVER).groupBy("ref_date").agg(*_silver_totals())
-    return (
-        warehouse.read(MART)
-        .select("ref_date", *MEASURES)
-        .join(bronze, "ref_date", "left")
-        .join(silver, "ref_date", "left")
-        .fillna(0, ["bronze_rows", "silver_rows"])
-    )
-
-
-def added_events(warehouse: Warehouse, earlier: DataFrame, now: datetime) -> DataFrame:
-    """The events that a run at ``now`` added to those that were stored ``earlier``."""
-    stamped = F.col("created_at") == now
-    fresh = warehouse.read(EVENTS).where(stamped)
-    return fresh.join(earlier.where(stamped), "event_id", "left_anti")
-
-
-def _silver_totals() -> list[Column]:
-    return [F.count("*").alias("silver_rows"), F.sum("value_num").cast(TOTAL).alias("silver_sum")]

@@ -72,7 +72,7 @@ attempts AS (
     SELECT 1 AS attempt, candidates AS rows_read, readable AS rows_written FROM pending
     UNION ALL SELECT 2, candidates - readable, 0 FROM pending)
 SELECT attempt,
-    (SELECT coalesce(max(run_id), 0) FROM run_log) + attempt AS run_id,
+    (SELECT coalesce(max(run_id), 0) FROM run_log WHERE run_id < {2**62}) + attempt AS run_id,
     'refine' AS workflow_name,
     CASE WHEN rows_read = rows_written THEN 'SUCCESS' ELSE 'WARN' END AS status,
     rows_read,
@@ -106,3 +106,23 @@ SELECT workflow_name,
 FROM run_log
 GROUP BY ALL
 """
+
+ADVANCED_MARKS = f"""
+WITH RECURSIVE windows AS MATERIALIZED (
+    SELECT DISTINCT 'ingest.' || series_id AS checkpoint_key, window_start,
+        least(window_end, DATE '2025-07-01') AS window_end
+    FROM {sql.BODIES} JOIN fetch_requests USING (request_id) WHERE json_type(doc) = 'ARRAY'),
+marks AS (
+    SELECT checkpoint_key, {sql.iso_date("checkpoint_val")} AS mark
+    FROM flow_checkpoints WHERE mark <= DATE '2025-07-01'),
+reach AS (
+    SELECT checkpoint_key, greatest(mark, DATE '2014-12-31') AS mark, false AS has_moved
+    FROM windows LEFT JOIN marks USING (checkpoint_key)
+    UNION
+    SELECT checkpoint_key, window_end, true FROM reach JOIN windows USING (checkpoint_key)
+    WHERE window_start <= mark + 1 AND window_end > mark),
+moved AS (
+    SELECT checkpoint_key, CAST(max(mark) AS VARCHAR), {sql.NOW}
+    FROM reach WHERE has_moved GROUP BY checkpoint_key)
+SELECT * FROM flow_checkpoints ANTI JOIN moved USING (checkpoint_key) UNION ALL FROM moved
+"""

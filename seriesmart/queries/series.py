@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.operators import alignment, timeseries
-from seriesmart.operators.catalog import with_unit
 from seriesmart.operators.mart import pivot
-from seriesmart.schemas import CATALOG, SILVER, TOTAL
+from seriesmart.queries.shared import read_points
+from seriesmart.schemas import BRONZE, SILVER, TOTAL
 from seriesmart.settings import MONEY_UNIT, MONTHLY_RATE_UNIT, SERIES_COLUMNS, YEARLY_RATE_UNIT
 from seriesmart.sources.snapshot import read_snapshot
 
@@ -22,6 +22,16 @@ def pivot_series(
     return pivot(read_points(spark, folder), columns)
 
 
+def align_on_spine(
+    spark: SparkSession, folder: str, columns: Mapping[int, str] = SERIES_COLUMNS
+) -> DataFrame:
+    """Silver's mapped series side by side on bronze's dates, which shows how far silver lags."""
+    spine = alignment.date_spine(read_snapshot(spark, folder, BRONZE))
+    silver = read_points(spark, folder)
+    slices = (timeseries.select_series(silver, *mapped) for mapped in columns.items())
+    return alignment.align_on_spine(spine, slices).orderBy("ref_date")
+
+
 def rolling_sum_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """The 12-point rolling sum of every series."""
     return timeseries.with_rolling_sum(read_points(spark, folder))
@@ -64,10 +74,5 @@ def convert_at_exchange_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def real_interest_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every yearly interest rate, deflated by the latest full 12-month inflation."""
-    return alignment.deflate(read_points(spark, folder, YEARLY_RATE_UNIT), read_points(spark, folder))
-
-
-def read_points(spark: SparkSession, folder: str, unit: str | None = None) -> DataFrame:
-    """The snapshot's silver points: all, or those of the series with a given catalog unit."""
-    rows = timeseries.points(read_snapshot(spark, folder, SILVER))
-    return rows if unit is None else with_unit(rows, read_snapshot(spark, folder, CATALOG), unit)
+    rates = read_points(spark, folder, YEARLY_RATE_UNIT)
+    return alignment.deflate(rates, read_points(spark, folder))

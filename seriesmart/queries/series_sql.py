@@ -85,3 +85,9 @@ LEFT JOIN (SELECT * FROM {sql.inflation_sums()} WHERE figures = 12) sums
     ON sums.ref_date BETWEEN rates.ref_date - 92 AND rates.ref_date
 GROUP BY series_id, rates.ref_date, value_num
 """
+
+SILVER_ON_BRONZE_DATES = f"""
+SELECT * EXCLUDE (ipca_12m)
+FROM (SELECT DISTINCT ref_date FROM series_raw)
+LEFT JOIN {sql.mart_of("series_daily")} USING (ref_date)
+"""

@@ -1,5 +1,7 @@
 """Fragments of DuckDB SQL from which the queries' expected results are put together."""
 
+from collections.abc import Callable
+
 NOW = "TIMESTAMPTZ '2025-07-01 10:30:00+00'"
 LAST_YEAR = "ref_date BETWEEN DATE '2024-07-01' AND DATE '2025-07-01'"
 SINCE_2015 = "ref_date BETWEEN DATE '2015-01-01' AND DATE '2025-07-01'"
@@ -45,6 +47,11 @@ def comma_number(text: str) -> str:
     return f"CASE WHEN {literal} = '' THEN 0 ELSE {decimal(literal)} END"
 
 
+def dot_number(text: str) -> str:
+    """Decimal-dot text as a stored value, or null."""
+    return decimal(trimmed(text))
+
+
 def day_first_date(text: str) -> str:
     """Day/month/year text as a date, or null."""
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
@@ -150,8 +157,9 @@ ELEMENTS = f"""(
                 CAST(unnest(range(CAST(json_array_length(doc) AS BIGINT))) AS INT) AS element_pos
             FROM {BODIES} WHERE json_type(doc) = 'ARRAY')))"""
 
-OBSERVATIONS = f"""(
-    SELECT *, CAST(json_object('data', date_text, 'valor', valor) AS VARCHAR) AS payload_json
+OBSERVATIONS = rf"""(
+    SELECT *, regexp_replace(json_object('data', date_text, 'valor', valor), '\.0}}$', '}}')
+        AS payload_json
     FROM {ELEMENTS} JOIN fetch_requests USING (request_id)
     WHERE ref_date IS NOT NULL AND value_raw IS NOT NULL)"""
 
@@ -174,9 +182,9 @@ def ingested(bronze: str, condition: str = "true") -> str:
         FROM batch LEFT JOIN {bronze} old USING (series_id, ref_date))"""
 
 
-def typed(bronze: str) -> str:
+def typed(bronze: str, number: Callable[[str], str] = comma_number) -> str:
     """The bronze rows of listed series in silver's shape, readable or not."""
-    return f"""(SELECT series_id, series_name, ref_date, {comma_number("value_raw")} AS value_num,
+    return f"""(SELECT series_id, series_name, ref_date, {number("value_raw")} AS value_num,
             coalesce(unit, '') AS unit, coalesce(nullif(b.source, ''), 'STAT/API') AS source,
             {NOW} AS load_ts
         FROM {bronze} b JOIN series_catalog USING (series_id))"""

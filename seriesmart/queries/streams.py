@@ -11,8 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.queries.runs import mart_with_totals
-from seriesmart.queries.sandbox import RUN_TIME, sandbox
+from seriesmart.queries.shared import RUN_TIME, mart_with_totals, sandbox
 from seriesmart.schemas import BRONZE, CATALOG, FEED, REQUESTS, RESPONSES, SILVER, TableSpec
 from seriesmart.sources.snapshot import read_snapshot
 from seriesmart.sources.warehouse import Warehouse
@@ -38,7 +37,9 @@ def stream_refresh(
     return mart_with_totals(warehouse).drop("bronze_rows")
 
 
-def stream_bronze_upsert(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_bronze_upsert(
+    spark: SparkSession, folder: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The bronze table that the feed's repeated, revised and out-of-order observations leave."""
     warehouse = sandbox(spark, folder)
     for landing in _deliver(warehouse, folder, FEED, "received_at", deliveries):
@@ -56,7 +57,9 @@ def stream_alerts(spark: SparkSession, folder: str, deliveries: int = DELIVERIES
     )
 
 
-def stream_latest_values(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_latest_values(
+    spark: SparkSession, folder: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Every series' live card, with its newest readable value."""
     warehouse = sandbox(spark, folder)
     for landing in _deliver(warehouse, folder, FEED, "received_at", deliveries):

@@ -11,7 +11,7 @@ WITH silver AS MATERIALIZED (
     FROM {sql.last_observations(f"{_VALUE} IS NOT NULL")})
 SELECT *
 FROM {sql.mart_of("silver")}
-JOIN (SELECT ref_date, count(*) AS silver_rows, sum(value_num) AS silver_sum FROM silver GROUP BY ALL)
+JOIN (SELECT ref_date, count(*) AS silver_rows, sum(value_num) AS silver_sum FROM silver GROUP BY 1)
     USING (ref_date)
 """
 

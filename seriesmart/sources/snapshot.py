@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmart.schemas import TableSpec
 
 
+def snapshot_path(folder: str, spec: TableSpec) -> str:
+    """Where a snapshot keeps a table."""
+    return f"{folder}/{spec.name}.parquet"
+
+
 def read_snapshot(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """One table of a snapshot, read with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
+    return spark.read.schema(spec.schema).parquet(snapshot_path(folder, spec))

@@ -74,7 +74,7 @@ def http_transport(
 
     def transport(requests: DataFrame) -> DataFrame:
         ship_with_tasks()
-        added = optional("http_status", INT), optional("body", TEXT), optional("fetched_at", INSTANT)
+        added = map(optional, ("http_status", "body", "fetched_at"), (INT, TEXT, INSTANT))
         width = tasks or requests.sparkSession.sparkContext.defaultParallelism
         schema = T.StructType([*requests.schema, *added])
         return requests.repartition(width, "series_id", "url").mapInArrow(answer, schema)

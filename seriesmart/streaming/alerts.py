@@ -54,7 +54,8 @@ def alert_on_loads(warehouse: Warehouse, folder: str, files_per_batch: int | Non
         rows = remembered.drop("batch_id").unionByName(batch, allowMissingColumns=True)
         fired = catalog_alerts(steps_at_each_load(rows), warehouse.read(CATALOG))
         firsts = first_per_key(fired, EVENTS.key, ["load_ts"])
-        append_events(warehouse.table(LIVE_EVENTS), firsts.withColumnRenamed("load_ts", "created_at"))
+        events = firsts.withColumnRenamed("load_ts", "created_at")
+        append_events(warehouse.table(LIVE_EVENTS), events)
         state.replace(newest_rows(rows, 2).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     loads = read_landing(warehouse.spark, folder, SILVER, files_per_batch)
@@ -77,5 +78,5 @@ def steps_at_each_load(rows: DataFrame) -> DataFrame:
         rows.withColumns({"leader": F.max(point).over(before), "ends_load": ends_load})
         .withColumns({"newest": F.greatest(point, leader), "runner_up": F.max(loser).over(so_far)})
         .where(F.col("ends_load") & F.isnotnull("load_ts"))
-        .select("series_id", "load_ts", "newest.*", F.col("runner_up.value_num").alias("previous_value"))
+        .selectExpr("series_id", "load_ts", "newest.*", "runner_up.value_num AS previous_value")
     )

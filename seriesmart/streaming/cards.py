@@ -43,6 +43,7 @@ def update_cards(warehouse: Warehouse, folder: str, files_per_batch: int | None
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         newest = last_per_key(batch, CARDS.key, _CARD_ORDER)
-        warehouse.table(CARDS).merge(newest, partial(upsert_newer, key=CARDS.key, order=_CARD_ORDER))
+        keep_newer = partial(upsert_newer, key=CARDS.key, order=_CARD_ORDER)
+        warehouse.table(CARDS).merge(newest, keep_newer)
 
     drain(warehouse, "cards", readings, handle)

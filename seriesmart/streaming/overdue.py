@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import utc_day
 from seriesmart.operators.responses import overdue_requests

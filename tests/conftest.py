@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from seriesmart.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import AWKWARD_TABLES
+from tests.support import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +29,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def snapshots(tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables: two sizes of sample data, hand-made awkward rows, and no rows."""
+    samples, made = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("snapshots")
+    return {
+        "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
+        "awkward": write_snapshot(made / "awkward", AWKWARD_TABLES),
+        "empty": write_snapshot(made / "empty", dict.fromkeys(AWKWARD_TABLES, [])),
+    }
 
 
 @pytest.fixture

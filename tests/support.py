@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -57,10 +58,22 @@ def arrow_table(spec: TableSpec, rows) -> pa.Table:
     return pa.Table.from_pylist(full, to_arrow_schema(spec.schema.toNullable()))
 
 
+def named(columns: str, *rows: tuple) -> list[dict]:
+    """Tuples as dicts of the space-separated ``columns``."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def table(spark: SparkSession, spec: TableSpec, columns: str, *rows: tuple) -> DataFrame:
     """A DataFrame of a table, from tuples that give the space-separated ``columns``."""
-    named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(arrow_table(spec, named))
+    return spark.createDataFrame(arrow_table(spec, named(columns, *rows)))
+
+
+def write_snapshot(folder: Path, tables: dict[TableSpec, list[dict]]) -> str:
+    """Write each table's rows to a Parquet file in ``folder``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for spec, rows in tables.items():
+        pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
+    return str(folder)
 
 
 def series(spark: SparkSession, values: dict[int, list], dates=lambda n: day(n + 1)) -> DataFrame:
