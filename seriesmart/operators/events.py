@@ -105,7 +105,9 @@ def mart_alerts(
     watched = (settings.EXCHANGE_RATE, settings.POLICY_RATE)
     rows = unpivot(mart, {series_id: settings.SERIES_COLUMNS[series_id] for series_id in watched})
     is_policy_rate = F.col("series_id") == settings.POLICY_RATE
-    return step_events(steps(rows), is_policy_rate, threshold).select(*EVENT_COLUMNS)
+    found = step_events(steps(rows), is_policy_rate, threshold).select(*EVENT_COLUMNS)
+    # The filter drops nothing, but Spark carries it over to the tables that these rows join.
+    return found.where(F.col("series_id").isin(*watched))
 
 
 def catalog_alerts(

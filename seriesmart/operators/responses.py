@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seriesmart.functions import variants
 from seriesmart.functions.dates import read_day_first_date
 from seriesmart.schemas import OBSERVATION_KEY
-from seriesmart.session import spread
+from seriesmart.session import spread, spread_few_files
 
 HTTP_OK = 200
 
@@ -54,6 +54,7 @@ def parse_elements(responses: DataFrame) -> DataFrame:
         .withColumn("value_text", F.try_variant_get("element", "$.valor", "string"))
         .withColumn("ref_date", read_day_first_date(F.col("date_text")))
         .withColumn("is_plain", text.rlike(_PLAIN_VALUE))
+        .withColumn("value_raw", F.when(is_plain, text).otherwise(variants.stringify(value)))
         .withColumn("is_usable", F.isnotnull("ref_date") & (text.isNotNull() | value.isNotNull()))
     )
     reason = (
@@ -63,14 +64,15 @@ def parse_elements(responses: DataFrame) -> DataFrame:
         .when(value.isNull(), "no_value")
         .otherwise("bad_date")
     )
-    payload = F.when(is_plain, plain_payload(F.col("date_text"), text)).otherwise(
-        F.to_json(F.struct(date.alias("data"), value.alias("valor")))
+    value_json = F.when(variants.string_value(value).isNotNull(), F.to_json(value))
+    any_payload = F.format_string(
+        '{"data":"%s","valor":%s}', "date_text", F.coalesce(value_json, "value_raw")
     )
+    payload = F.when(is_plain, plain_payload(F.col("date_text"), text)).otherwise(any_payload)
     rejected = ~F.col("is_usable")
     return members.withColumns(
         {
-            "value_raw": F.when(is_plain, text).otherwise(variants.stringify(value)),
-            "payload_json": payload,
+            "payload_json": F.when(~rejected, payload),
             "reason": F.when(rejected, reason),
             "date_text": F.when(rejected, variants.string_value(date)),
             "original_json": F.when(rejected, F.coalesce("bad_body", F.to_json("element"))),
@@ -101,15 +103,15 @@ def with_element_count(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by its length, which is null unless it is a successful JSON array."""
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     length = F.array_size(variants.items("document"))
-    measured = variants.with_document(responses, body).withColumn("element_count", length)
-    return measured.drop("body", "document")
+    parsed = variants.with_document(spread_few_files(responses, "response_id"), body)
+    return parsed.withColumn("element_count", length).drop("body", "document")
 
 
 def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Every request with its best answer: the last successful one, else the last of any status.
 
-    Bodies are measured where they are read and answers are reduced per request before the join,
-    so no body is shuffled and a much-retried request weighs no more than any other.
+    Bodies are measured and answers reduced per request before the join, so it moves no body, and
+    a much-retried request weighs no more than any other.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK).alias("succeeded")
     ranked = F.struct(succeeded, "fetched_at", "response_id", "http_status", "element_count")
@@ -139,16 +141,18 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def overdue_requests(requests: DataFrame, responses: DataFrame, deadline: timedelta) -> DataFrame:
-    """The requests without a successful response within ``deadline``, and their failed attempts."""
+    """The requests without a successful response within ``deadline``, and their failed attempts.
+
+    Responses meet their request in an inner join, the one kind that Spark can split on their side
+    when a single request has a great many.
+    """
     waited = F.unix_micros("fetched_at") - F.unix_micros("requested_at")
-    in_time = waited.between(0, deadline // timedelta(microseconds=1))
-    return (
-        requests.join(responses, "request_id", "left")
-        .groupBy("request_id", "series_id", "requested_at")
-        .agg(
-            F.count_if(in_time).alias("failed_attempts"),
-            F.count_if(in_time & (F.col("http_status") == HTTP_OK)).alias("successes"),
-        )
-        .where(F.col("successes") == 0)
-        .drop("successes")
+    timely = (
+        responses.join(requests, "request_id")
+        .where(waited.between(0, deadline // timedelta(microseconds=1)))
+        .groupBy("request_id")
+        .agg(F.count("*").alias("tries"), F.bool_or(F.col("http_status") == HTTP_OK).alias("met"))
     )
+    unmet = requests.join(timely, "request_id", "left").where(~F.col("met").eqNullSafe(True))
+    failed_attempts = F.zeroifnull("tries").alias("failed_attempts")
+    return unmet.select("request_id", "series_id", "requested_at", failed_attempts)

@@ -14,7 +14,7 @@ from seriesmart.schemas import OBSERVATION_KEY
 from seriesmart.sources.files import materialize
 
 # The most arrivals of one series and date that a single task should put in order.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 
 
 def versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -31,15 +31,15 @@ def versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         return _runs(arrivals, key)
 
     hot_keys = materialize(hot_keys.select(*key))
-    # Range bounds come from a sample, so the slices are written down once before they are used.
-    sliced = materialize(
+    sliced = (
         arrivals.join(hot_keys, key, "left_semi")
         .distinct()
         .repartitionByRange(hot_rows // rows_per_task + 1, *key, *ARRIVAL_ORDER)
         .withColumn("slice", F.spark_partition_id())
     )
-    usual = _runs(arrivals.join(hot_keys, key, "left_anti"), key)
-    return usual.unionByName(_stitch(_runs(sliced, [*key, "slice"])))
+    # Range bounds come from a sample, so the runs are written down before they are used twice.
+    sliced_runs = materialize(_runs(sliced, [*key, "slice"]))
+    return _runs(arrivals.join(hot_keys, key, "left_anti"), key).unionByName(_stitch(sliced_runs))
 
 
 def known_at(feed: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

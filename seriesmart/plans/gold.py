@@ -77,7 +77,7 @@ def record_events(warehouse: Warehouse, found: DataFrame, now: datetime) -> int:
 def append_events(table: Table, found: DataFrame) -> int:
     """Number and append the events whose series, date and type aren't stored yet."""
     stored = table.read()
-    new = found.join(stored, list(EVENTS.key), "left_anti")
+    new = found.join(stored.select(*EVENTS.key).distinct(), list(EVENTS.key), "left_anti")
     return table.append(assign_ids(new, stored, "event_id", EVENTS.key))
 
 

@@ -17,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Cached batches get as many partitions as their size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A hot join key is split even where the step after the join then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default timestamp encoding has no statistics, so time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -40,11 +42,16 @@ def ship_with_tasks() -> None:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition ``rows`` by ``key`` ahead of work that is heavy for their size, such as parsing.
 
-    The width is stated, since adaptive execution goes by bytes and would leave cores idle.
+    Adaptive execution goes by bytes and would leave cores idle, so the width is stated: a task per
+    core, or per input file if there are more, up to the session's number of shuffle partitions.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(_cores(rows), min(_file_count(rows), configured)), *key)
+
+
+def spread_few_files(rows: DataFrame, *key: str) -> DataFrame:
+    """``spread`` only if ``rows`` come from too few files to keep all cores busy as they are."""
+    return spread(rows, *key) if _file_count(rows) < _cores(rows) else rows
 
 
 @contextmanager
@@ -65,3 +72,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _file_count(rows: DataFrame) -> int:
+    # DataFrame.inputFiles() would fetch the names from the JVM one by one.
+    return len(rows._jdf.inputFiles())

@@ -149,7 +149,10 @@ class Table:
         parts = self._parts()
         if parts is None and self.opening is not None:
             return self.opening
-        wanted = [part for part in parts or () if years is None or part.year in years]
+        wanted = parts or []
+        if years is not None:
+            filed_under = set(map(versions.filing_year, years))
+            wanted = [part for part in wanted if part.year in filed_under]
         if not wanted:
             return self.spark.sql(self._no_rows_sql())
         folders = [f"{self.path}/{part.folder}" for part in wanted]
@@ -159,7 +162,8 @@ class Table:
         # Sorting by key lets readers skip row groups by their statistics.
         rows, order = rows.select(*self.spec.columns), self.spec.key
         if self.spec.dated_by:
-            rows = rows.withColumn(YEAR_COLUMN, F.zeroifnull(F.year(self.spec.dated_by)))
+            year = F.greatest(F.year(self.spec.dated_by), F.lit(versions.FIRST_YEAR))
+            rows = rows.withColumn(YEAR_COLUMN, F.least(year, F.lit(versions.LAST_YEAR)))
             order = (YEAR_COLUMN, *order)
         rows = rows.sortWithinPartitions(*order)
         self._save(rows, f"{self.path}/{versions.next_version(self.spark, self.path, kind)}")

@@ -21,6 +21,9 @@ from seriesmart.sources.files import find
 FULL, YEARS, APPEND = "full", "years", "append"
 YEAR_COLUMN = "ref_year"
 
+# Earlier and later years are filed with these two, so stray dates can't make thousands of folders.
+FIRST_YEAR, LAST_YEAR = 2000, 2050
+
 _VERSION = "[0-9]*-*"
 
 
@@ -31,6 +34,11 @@ class Part(NamedTuple):
     year: int | None
 
 
+def filing_year(year: int) -> int:
+    """The year of the folder that holds the rows of ``year``."""
+    return min(max(year, FIRST_YEAR), LAST_YEAR)
+
+
 def finished_versions(spark: SparkSession, path: str) -> list[str]:
     """The writes that ran to their end, oldest first."""
     return [marker.split("/")[0] for marker in find(spark, path, f"{_VERSION}/_SUCCESS")]

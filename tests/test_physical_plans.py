@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from seriesmart.operators.responses import request_outcomes
 from seriesmart.queries import (
     alerts,
     analytics,
@@ -14,6 +15,8 @@ from seriesmart.queries import (
     revisions,
     series,
 )
+from seriesmart.schemas import REQUESTS, RESPONSES
+from seriesmart.sources.snapshot import read_snapshot, snapshot_path
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +77,13 @@ def test_json_is_parsed_once_and_in_the_jvm(plan_of, query):
     assert "Python" not in plan
 
 
-def test_bodies_are_not_shuffled_to_be_measured(plan_of):
-    after_shuffle, _, _ = plan_of(fetching.match_responses).rpartition("Exchange")
+def test_bodies_from_many_files_are_measured_where_they_are_read(spark, snapshots, tmp_path):
+    requests = read_snapshot(spark, snapshots["sample"], REQUESTS)
+    responses = read_snapshot(spark, snapshots["sample"], RESPONSES)
+    files = spark.sparkContext.defaultParallelism
+    responses.repartition(files).write.parquet(snapshot_path(tmp_path, RESPONSES))
+    outcomes = request_outcomes(requests, read_snapshot(spark, tmp_path, RESPONSES))
+    after_shuffle, _, _ = outcomes._jdf.queryExecution().simpleString().rpartition("Exchange")
     assert "body" not in after_shuffle
 
 

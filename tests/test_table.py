@@ -43,6 +43,14 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, bronze):
     assert rows_of(earlier_read, COLUMNS) == STORED
 
 
+def test_far_years_share_a_folder_and_survive_its_rewrite(spark, bronze):
+    bronze.append(table(spark, BRONZE, "ref_date", ("1500-01-01",), ("1999-01-01",)))
+    bronze.upsert(table(spark, BRONZE, "ref_date", ("1999-01-01",), ("9999-01-01",)))
+    years = [day.year for (day,) in rows_of(bronze.read(), "ref_date")]
+    assert years == [1500, 1999, 2020, 2025, 9999]
+    assert len({file.parent.name for file in files_in(bronze.path)}) == 4
+
+
 def test_inserting_what_is_stored_writes_nothing(spark, bronze):
     before = files_in(bronze.path)
     assert bronze.insert_missing(table(spark, BRONZE, "series_id ref_date", (1, OLD))) == 0
