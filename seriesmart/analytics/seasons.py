@@ -112,7 +112,7 @@ def whole_series() -> WindowSpec:
 
 
 def _by_season() -> WindowSpec:
-    return Window.partitionBy("series_id", "season").orderBy("month")
+    return Window.partitionBy("series_id", "season").orderBy("ref_date")
 
 
 def _whole_season() -> WindowSpec:

@@ -66,8 +66,8 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest, refine, rebuild the mart and raise alerts."""
-    source = _answer_source(warehouse, args)
-    runs.run_daily(warehouse, source, args.at, args.lookback_days, NUMBER_FORMATS[args.decimal])
+    source, read_number = _answer_source(warehouse, args), NUMBER_FORMATS[args.decimal]
+    runs.run_daily(warehouse, source, args.at, args.lookback_days, read_number, args.window_only)
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -196,11 +196,12 @@ def _parser() -> ArgumentParser:
         "--start": {"type": date.fromisoformat, "default": settings.HISTORY_START},
         "--threshold": {"type": Decimal, "default": settings.SPIKE_THRESHOLD},
         "--url-template": {"default": PLACEHOLDER_URL, "help": "default: %(default)s"},
+        "--window-only": {"action": "store_true", "help": "leave older history unread"},
     }
     fetching = "root --at --decimal --http-tasks"
     commands = {
         _init: "root --at --snapshot --sql-prefix --url-template",
-        _daily: f"{fetching} --landed --lookback-days",
+        _daily: f"{fetching} --landed --lookback-days --window-only",
         _backfill: f"{fetching} --landed --start",
         _onboard: f"{fetching} --landed --start",
         _catchup: fetching,

@@ -58,21 +58,14 @@ def mart_rows(silver: DataFrame) -> DataFrame:
 
 
 def mart_changes(silver: DataFrame, arrived: DataFrame, mart: DataFrame) -> DataFrame:
-    """The rows that ``mart`` must take now that ``arrived`` is in silver, with ``change_kind``.
+    """The rows that ``mart`` must take now that ``arrived`` is in silver.
 
     Unmapped series can only add dates, so of the stored silver rows only the mapped series are
     read. Recomputing those in full also carries a late inflation figure into the sums after it.
     """
     is_mapped = F.col("series_id").isin(*SERIES_COLUMNS)
     relevant = points(silver).where(is_mapped).unionByName(points(arrived).where(~is_mapped))
-    measures = F.struct(*MEASURES)
-    return (
-        mart_rows(relevant)
-        .join(mart.select("ref_date", measures.alias("stored")), "ref_date", "left")
-        .where(~measures.eqNullSafe(F.col("stored")))
-        .withColumn("change_kind", F.when(F.isnull("stored"), "insert").otherwise("update"))
-        .drop("stored")
-    )
+    return mart_rows(relevant).subtract(mart.select("ref_date", *MEASURES))
 
 
 def forward_fill(

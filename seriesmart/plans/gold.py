@@ -17,7 +17,6 @@ from seriesmart.schemas import CATALOG, EVENTS, MART, SILVER
 from seriesmart.session import concurrently
 from seriesmart.settings import SPIKE_THRESHOLD
 from seriesmart.sources.database import Database
-from seriesmart.sources.files import materialize
 from seriesmart.sources.table import Table
 from seriesmart.sources.warehouse import Warehouse
 
@@ -34,12 +33,10 @@ def rebuild_mart(warehouse: Warehouse, now: datetime) -> StageCounts:
 
 def refresh_mart(
     warehouse: Warehouse, silver: DataFrame, arrived: DataFrame, now: datetime
-) -> DataFrame:
-    """Upsert and return only the dates that the ``arrived`` part of ``silver`` adds or changes."""
+) -> int:
+    """Upsert and count only the dates that the ``arrived`` part of ``silver`` adds or changes."""
     mart = warehouse.table(MART)
-    changes = materialize(mart_changes(silver, arrived, mart.read()))
-    mart.upsert(apply_defaults(changes, MART, now), cache=False)
-    return changes
+    return mart.upsert(apply_defaults(mart_changes(silver, arrived, mart.read()), MART, now))
 
 
 def alert_on_mart(

@@ -21,21 +21,25 @@ from seriesmart.session import cached, concurrently
 from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Warehouse
 
+# What silver takes from bronze.
+_TEXT_COLUMNS = (*OBSERVATION_KEY, "value_raw", "source")
+
 
 def refine(
     warehouse: Warehouse,
     now: datetime,
     read_number: NumberReader = read_comma_number,
     series: DataFrame | None = None,
+    dates: DateRange | None = None,
 ) -> StageCounts:
-    """Type the bronze rows that silver lacks, of all series or of ``series``, and append them.
+    """Type and append the bronze rows that silver lacks, optionally of some series or dates only.
 
     Stored silver rows never change. Unreadable values and rows of unlisted series go to
     quarantine; the latter don't count as read. Both are tried again by every run.
     """
     silver, quarantine = warehouse.table(SILVER), warehouse.table(REJECTED_VALUES)
-    bronze = of_series(warehouse.read(BRONZE), series).drop("payload_json", "ingested_at")
-    pending = new_rows(bronze, of_series(silver.read(), series))
+    texts = of_series(warehouse.table(BRONZE).scan(_TEXT_COLUMNS, dates), series)
+    pending = new_rows(texts, of_series(silver.scan(OBSERVATION_KEY, dates), series))
     with cached(type_rows(pending, warehouse.read(CATALOG), read_number)) as typed:
         unreadable = typed.where(F.col("reason") == UNREADABLE).count()
         written, _ = concurrently(
@@ -82,7 +86,7 @@ def absorb(warehouse: Warehouse, feed: DataFrame, now: datetime, window: DateRan
     admitted = arrivals.where(~outcome.isin("unlisted", "outside_window"))
     upsert_bronze(warehouse, admitted, now, cache=False)
     # Silver takes its source from bronze, where a stored key has kept its own.
-    stored = warehouse.table(BRONZE).scan([*OBSERVATION_KEY, "value_raw", "source"], window)
+    stored = warehouse.table(BRONZE).scan(_TEXT_COLUMNS, window)
     new = join_observations(stored, arrivals.where(outcome == "new"), "left_semi")
     silver.append(apply_defaults(type_rows(new, catalog), SILVER, now))
     return arrivals.select(*OBSERVATION_KEY, "outcome", "arrived_value")

@@ -6,6 +6,7 @@ finishes the stages that are left.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -18,20 +19,11 @@ from seriesmart.operators.merge import apply_defaults
 from seriesmart.operators.requests import catchup_windows, single_window, yearly_windows
 from seriesmart.plans.checkpoints import advance_marks
 from seriesmart.plans.fetch import fetch
-from seriesmart.plans.gold import alert_on_mart, rebuild_mart
+from seriesmart.plans.gold import alert_on_mart, rebuild_mart, refresh_mart
 from seriesmart.plans.ingest import ingest
 from seriesmart.plans.refine import refine
 from seriesmart.plans.run_log import Stage, StageCounts, run_stages
-from seriesmart.schemas import (
-    BIGINT,
-    BRONZE,
-    CATALOG,
-    CHECKPOINTS,
-    EVENTS,
-    INSTANT,
-    TableSpec,
-    required,
-)
+from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, EVENTS, ONBOARDED, SILVER
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS
 from seriesmart.sources.transports import Transport
 from seriesmart.sources.warehouse import Warehouse
@@ -39,13 +31,47 @@ from seriesmart.sources.warehouse import Warehouse
 # Answers that are already landed, or a transport with which the run fetches its own.
 AnswerSource = DataFrame | Transport
 
-ONBOARDED = TableSpec(
-    "etl",
-    "onboarded_series",
-    (required("series_id", BIGINT), required("onboarded_at", INSTANT)),
-    key=("series_id", "onboarded_at"),
-    stamps=("onboarded_at",),
-)
+
+@dataclass(frozen=True)
+class Load:
+    """One run's way from the service to the mart, for all series or only for ``series``."""
+
+    kind: str
+    warehouse: Warehouse
+    now: datetime
+    window: DateRange
+    read_number: NumberReader = read_comma_number
+    series: DataFrame | None = None
+
+    @property
+    def name(self) -> str:
+        """The name under which the run is logged and its answers are landed."""
+        run_time = self.now.astimezone(UTC)
+        return f"{self.kind}_{run_time:%Y%m%dT%H%M%SZ}_from_{self.window.start:%Y%m%d}"
+
+    def answers(self, source: AnswerSource) -> DataFrame:
+        """The run's answers. A window of more than a year is fetched year by year."""
+        if isinstance(source, DataFrame):
+            return of_series(source, self.series)
+        series = fetchable_series(of_series(self.warehouse.read(CATALOG), self.series))
+        is_long = (self.window.end - self.window.start).days > LOOKBACK_DAYS
+        requests = (yearly_windows if is_long else single_window)(series, self.window)
+        return fetch(self.warehouse, requests, source, self.now, self.name)
+
+    def stages(self, source: AnswerSource, window_only: bool = False) -> dict[str, Stage]:
+        """Ingest, refine and mart. The last two cover all history unless ``window_only``."""
+        warehouse, now, dates = self.warehouse, self.now, self.window if window_only else None
+        return {
+            "ingest": lambda: ingest(warehouse, self.answers(source), now, self.window),
+            "refine": lambda: refine(warehouse, now, self.read_number, self.series, dates),
+            "mart": self._refresh_mart if window_only else lambda: rebuild_mart(warehouse, now),
+        }
+
+    def _refresh_mart(self) -> StageCounts:
+        silver = self.warehouse.table(SILVER)
+        loaded = silver.scan(SILVER.columns, self.window).where(F.col("load_ts") == self.now)
+        written = refresh_mart(self.warehouse, silver.read(), loaded, self.now)
+        return StageCounts(loaded.count(), written)
 
 
 def run_daily(
@@ -54,12 +80,16 @@ def run_daily(
     now: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     read_number: NumberReader = read_comma_number,
+    window_only: bool = False,
 ) -> None:
-    """Ingest the last ``lookback_days`` days, refine, rebuild the mart and raise alerts."""
-    window = DateRange.lookback(now, lookback_days)
-    run = run_name("daily", now, window)
-    stages = _load_stages(warehouse, source, now, window, run, read_number)
-    run_stages(warehouse, run, {**stages, "alerts": lambda: alert_on_mart(warehouse, now)})
+    """Ingest the last ``lookback_days`` days, refine, rebuild the mart and raise alerts.
+
+    With ``window_only`` the cost follows the window instead of the whole history: older bronze
+    rows that silver lacks are left waiting, and the mart takes only the dates that change.
+    """
+    load = Load("daily", warehouse, now, DateRange.lookback(now, lookback_days), read_number)
+    stages = load.stages(source, window_only) | {"alerts": lambda: alert_on_mart(warehouse, now)}
+    run_stages(warehouse, load.name, stages)
 
 
 def run_backfill(
@@ -70,10 +100,9 @@ def run_backfill(
     read_number: NumberReader = read_comma_number,
 ) -> None:
     """Load all history since ``start`` as far as the mart. Old moves raise no alerts."""
-    window = DateRange.since(start, now)
-    run = run_name("backfill", now, window)
+    load = Load("backfill", warehouse, now, DateRange.since(start, now), read_number)
     warehouse.table(EVENTS).create()
-    run_stages(warehouse, run, _load_stages(warehouse, source, now, window, run, read_number))
+    run_stages(warehouse, load.name, load.stages(source))
 
 
 def run_onboarding(
@@ -93,10 +122,8 @@ def run_onboarding(
     roster.insert_missing(apply_defaults(unloaded, ONBOARDED, now))
     series = roster.read().where(F.col("onboarded_at") == now).select("series_id")
 
-    window = DateRange.since(start, now)
-    run = run_name("onboarding", now, window)
-    stages = _load_stages(warehouse, source, now, window, run, read_number, series)
-    run_stages(warehouse, run, stages)
+    load = Load("onboarding", warehouse, now, DateRange.since(start, now), read_number, series)
+    run_stages(warehouse, load.name, load.stages(source))
     return series
 
 
@@ -107,45 +134,9 @@ def run_catchup(
     read_number: NumberReader = read_comma_number,
 ) -> None:
     """After an outage: load every series from its own checkpoint on, and then move the marks."""
-    history = DateRange.since(HISTORY_START, now)
-    run = run_name("catchup", now, history)
+    load = Load("catchup", warehouse, now, DateRange.since(HISTORY_START, now), read_number)
     series = fetchable_series(warehouse.read(CATALOG))
-    requests = catchup_windows(series, warehouse.read(CHECKPOINTS), history)
-    answers = fetch(warehouse, requests, transport, now, run)
-    run_stages(warehouse, run, _load_stages(warehouse, answers, now, history, run, read_number))
+    requests = catchup_windows(series, warehouse.read(CHECKPOINTS), load.window)
+    answers = fetch(warehouse, requests, transport, now, load.name)
+    run_stages(warehouse, load.name, load.stages(answers))
     advance_marks(warehouse, answers, now)
-
-
-def run_name(kind: str, now: datetime, window: DateRange) -> str:
-    """The name under which a run is logged and its answers are landed."""
-    return f"{kind}_{now.astimezone(UTC):%Y%m%dT%H%M%SZ}_from_{window.start:%Y%m%d}"
-
-
-def plan_requests(catalog: DataFrame, window: DateRange) -> DataFrame:
-    """One request per fetchable series, or one per year if the window is longer than a year."""
-    split = yearly_windows if (window.end - window.start).days > LOOKBACK_DAYS else single_window
-    return split(fetchable_series(catalog), window)
-
-
-def _load_stages(
-    warehouse: Warehouse,
-    source: AnswerSource,
-    now: datetime,
-    window: DateRange,
-    run: str,
-    read_number: NumberReader,
-    series: DataFrame | None = None,
-) -> dict[str, Stage]:
-    def ingest_stage() -> StageCounts:
-        if isinstance(source, DataFrame):
-            answers = of_series(source, series)
-        else:
-            requests = plan_requests(of_series(warehouse.read(CATALOG), series), window)
-            answers = fetch(warehouse, requests, source, now, run)
-        return ingest(warehouse, answers, now, window)
-
-    return {
-        "ingest": ingest_stage,
-        "refine": lambda: refine(warehouse, now, read_number, series),
-        "mart": lambda: rebuild_mart(warehouse, now),
-    }

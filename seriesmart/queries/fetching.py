@@ -19,8 +19,7 @@ from seriesmart.operators.requests import (
 )
 from seriesmart.operators.responses import parse_elements, request_outcomes
 from seriesmart.operators.screening import accepted, rejected
-from seriesmart.plans.fetch import fetch
-from seriesmart.plans.runs import plan_requests, run_name
+from seriesmart.plans.runs import Load
 from seriesmart.queries.shared import RUN_TIME, landed_answers, sandbox
 from seriesmart.schemas import CATALOG, CHECKPOINTS, REJECTED_ELEMENTS, REQUESTS, RESPONSES, SILVER
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
@@ -75,10 +74,9 @@ def fetch_series(
     transport = transport or recorded_transport(
         read_snapshot(spark, folder, REQUESTS), read_snapshot(spark, folder, RESPONSES)
     )
-    warehouse, window = sandbox(spark, folder, CATALOG), DateRange.lookback(now, LOOKBACK_DAYS)
-    requests = plan_requests(warehouse.read(CATALOG), window)
-    answers = fetch(warehouse, requests, transport, now, run_name("fetch", now, window))
-    return answers.select("series_id", "url", "http_status", "body")
+    warehouse = sandbox(spark, folder, CATALOG)
+    load = Load("fetch", warehouse, now, DateRange.lookback(now, LOOKBACK_DAYS))
+    return load.answers(transport).select("series_id", "url", "http_status", "body")
 
 
 def match_responses(spark: SparkSession, folder: str) -> DataFrame:

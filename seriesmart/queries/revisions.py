@@ -17,7 +17,7 @@ from seriesmart.plans.gold import rebuild_mart, refresh_mart
 from seriesmart.plans.ingest import ingest_feed
 from seriesmart.plans.refine import absorb, revise
 from seriesmart.queries.shared import RUN_TIME, sandbox
-from seriesmart.schemas import BRONZE, CATALOG, FEED, OBSERVATION_KEY, SILVER
+from seriesmart.schemas import BRONZE, CATALOG, FEED, MART, OBSERVATION_KEY, SILVER
 from seriesmart.settings import LOOKBACK_DAYS
 from seriesmart.sources.files import scratch_folder
 from seriesmart.sources.snapshot import read_snapshot
@@ -73,7 +73,10 @@ def refresh_mart_incrementally(
     is_old = F.col("load_ts") < built_at
     warehouse = Warehouse(spark, scratch_folder(spark, "sandbox"), {SILVER: silver.where(is_old)})
     rebuild_mart(warehouse, built_at)
-    return refresh_mart(warehouse, silver, silver.where(~is_old), now)
+    old_dates = warehouse.read(MART).select("ref_date", F.lit("update").alias("change_kind"))
+    refresh_mart(warehouse, silver, silver.where(~is_old), now)
+    written = warehouse.read(MART).where(F.col("load_ts") == now).drop("load_ts")
+    return written.join(old_dates, "ref_date", "left").fillna({"change_kind": "insert"})
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,6 +184,14 @@ EVENTS = TableSpec(
 
 LAYER_TABLES = (CATALOG, RUN_LOG, CHECKPOINTS, BRONZE, SILVER, MART, EVENTS)
 
+ONBOARDED = TableSpec(
+    "etl",
+    "onboarded_series",
+    (required("series_id", BIGINT), required("onboarded_at", INSTANT)),
+    key=("series_id", "onboarded_at"),
+    stamps=("onboarded_at",),
+)
+
 EXPORTS = TableSpec(
     "landing",
     "catalog_exports",

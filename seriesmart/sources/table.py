@@ -52,8 +52,10 @@ class Table:
         """All rows, with the declared schema."""
         return self._read()
 
-    def scan(self, columns: Sequence[str], dates: DateRange) -> DataFrame:
+    def scan(self, columns: Sequence[str], dates: DateRange | None = None) -> DataFrame:
         """Chosen columns of the rows in a date range. Files of other years are not even listed."""
+        if dates is None:
+            return self.read().select(*columns)
         years = range(dates.start.year, dates.end.year + 1)
         return self._read(years).where(dates.holds(self.spec.dated_by)).select(*columns)
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.operators.events import mart_alerts
-from seriesmart.operators.mart import mart_changes
 from seriesmart.operators.merge import apply_defaults, last_per_key, upsert_newer
 from seriesmart.operators.refine import UNREADABLE, with_names
 from seriesmart.operators.responses import ELEMENT_ORDER, attach_requests, condense
 from seriesmart.operators.screening import accepted, rejected
 from seriesmart.operators.timeseries import with_previous
-from seriesmart.plans.gold import record_events
+from seriesmart.plans.gold import record_events, refresh_mart
 from seriesmart.plans.ingest import active_elements
 from seriesmart.schemas import (
     BIGINT,
@@ -90,11 +89,8 @@ def _update_bronze(warehouse: Warehouse, usable: DataFrame) -> None:
 def _update_silver_and_gold(warehouse: Warehouse, readable: DataFrame, now: datetime) -> None:
     rows = apply_defaults(with_names(readable, warehouse.read(CATALOG)), SILVER, now)
     warehouse.table(TRACED_SILVER).merge(rows, _keep_newer, cache=False)
-
-    mart = warehouse.table(MART)
-    changes = mart_changes(warehouse.read(SILVER), readable, mart.read())
-    mart.upsert(apply_defaults(changes, MART, now))
-    record_events(warehouse, mart_alerts(mart.read(), with_previous), now)
+    refresh_mart(warehouse, warehouse.read(SILVER), readable, now)
+    record_events(warehouse, mart_alerts(warehouse.read(MART), with_previous), now)
 
 
 def _quarantine(warehouse: Warehouse, rows: DataFrame) -> None:

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Far from UTC, on a half hour and with summer time: no result may depend on it.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
