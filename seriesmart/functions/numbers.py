@@ -36,7 +36,7 @@ def read_comma_number(text: Column, blank_as_null: bool = False) -> Column:
 
 def read_dot_number(text: Column) -> Column:
     """Read ``1234.56``: the dot is the decimal point; a comma or blank text gives null."""
-    return _to_decimal(trim_white_space(text))
+    return F.when(~text.contains(","), _to_decimal(trim_white_space(text)))
 
 
 def is_out_of_range(text: Column) -> Column:

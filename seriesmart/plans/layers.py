@@ -45,7 +45,6 @@ def publish(warehouse: Warehouse, prefix: str = "") -> None:
 
     They are plain SQL over the exposed tables, so they show every later write.
     """
-    concurrently(warehouse.spark, warehouse.table(SILVER).create, warehouse.table(MART).create)
     expose_tables(warehouse, (SILVER, MART), prefix)
     silver, gold = prefix + SILVER.layer, prefix + MART.layer
     views = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -22,13 +23,17 @@ MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The rows with which a table starts, or the Parquet path that holds them.
+Opening = DataFrame | str
 
+
+@dataclass(frozen=True, eq=False)
 class Table:
     """The table ``spec`` at ``path``.
 
     Until its first write the table holds the ``opening`` rows, or none. That write stores them
     along with its own change, so taking over existing data costs one pass instead of two. Opening
-    rows are kept as they are; every row that comes later must satisfy the spec.
+    rows are kept as they are, whatever rules they break.
 
     A checked write looks at its rows twice, so it caches them. Pass ``cache=False`` for rows that
     come straight from a cache or from files.
@@ -36,13 +41,10 @@ class Table:
     A DataFrame from ``read`` keeps showing the rows of that moment, whatever is written later.
     """
 
-    def __init__(
-        self, spark: SparkSession, spec: TableSpec, path: str, opening: DataFrame | None = None
-    ):
-        self.spark = spark
-        self.spec = spec
-        self.path = path
-        self.opening = opening
+    spark: SparkSession
+    spec: TableSpec
+    path: str
+    opening: Opening | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -76,7 +78,7 @@ class Table:
     def load(self, rows: DataFrame) -> None:
         """Add ``rows``, unchecked."""
         if self.opening is not None and not self.exists():
-            rows = self.opening.unionByName(rows.select(*self.spec.columns))
+            rows = self.read().unionByName(rows.select(*self.spec.columns))
         self._write(APPEND, rows)
 
     def append(self, rows: DataFrame, cache: bool = True) -> int:
@@ -107,68 +109,71 @@ class Table:
         with self._batch(rows, cache) as batch:
             summary = validate(batch, self.spec)
             if not self.exists():
-                self.replace(batch if self.opening is None else combine(self.opening, batch))
+                self.replace(batch if self.opening is None else combine(self.read(), batch))
             elif summary.rows:
                 self._write(YEARS, combine(self._read(summary.years), batch))
         return summary.rows
 
     def delete(self, matches: DataFrame) -> None:
         """Rewrite the table without the rows that agree with a row of ``matches``."""
-        stored = self.read()
+        whole = self._with_stored_columns()
+        stored = whole.read()
         if not self.exists() or not stored.join(matches, matches.columns, "left_semi").isEmpty():
-            self.replace(stored.join(matches, matches.columns, "left_anti"))
+            whole.replace(stored.join(matches, matches.columns, "left_anti"))
 
     def compact(self) -> None:
         """Rewrite the table into evenly sized files, each for a range of keys in one year."""
+        whole = self._with_stored_columns()
         year = [F.year(self.spec.dated_by)] if self.spec.dated_by else []
-        self.replace(self.read().repartitionByRange(*year, *self.spec.key))
+        whole.replace(whole.read().repartitionByRange(*year, *self.spec.key))
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never finished, for the storage's own clean-up."""
-        every = versions.all_parts(self.spark, self.path, self.spec.dated_by is not None)
-        current = set(self._parts() or ())
-        return [f"{self.path}/{part.folder}" for part in every if part not in current]
+        every = versions.all_parts(self.spark, self.path, bool(self.spec.dated_by))
+        return sorted({f"{self.path}/{part.folder}" for part in every} - set(self._folders()))
 
     def expose(self, name: str) -> None:
         """Give the table a name in the SQL catalog, which every later write keeps current."""
-        is_new = files.touch(self.spark, f"{self.path}/_names/{name}")
-        if is_new or not self.spark.catalog.tableExists(name):
-            self._point(name)
+        if isinstance(self.opening, DataFrame):
+            self.create()
+        files.touch(self.spark, f"{self.path}/_names/{name}")
+        self._point(name)
 
     def _batch(self, rows: DataFrame, cache: bool) -> AbstractContextManager[DataFrame]:
         batch = rows.select(*self.spec.columns)
         return cached(batch) if cache else nullcontext(batch)
 
-    def _parts(self) -> list[versions.Part] | None:
-        """The folders that hold the rows, or None before the first write."""
-        finished = versions.finished_versions(self.spark, self.path)
-        if not finished:
-            return None
-        every = versions.all_parts(self.spark, self.path, self.spec.dated_by is not None)
-        return versions.current_parts(finished, every)
-
-    def _read(self, years: Collection[int] | None = None) -> DataFrame:
-        parts = self._parts()
-        if parts is None and self.opening is not None:
-            return self.opening
-        wanted = parts or []
+    def _folders(self, years: Collection[int] | None = None) -> list[str]:
+        parts = versions.current_parts(self.spark, self.path, bool(self.spec.dated_by))
         if years is not None:
             filed_under = set(map(versions.filing_year, years))
-            wanted = [part for part in wanted if part.year in filed_under]
-        if not wanted:
-            return self.spark.sql(self._no_rows_sql())
-        folders = [f"{self.path}/{part.folder}" for part in wanted]
-        return self.spark.read.schema(self.spec.schema).parquet(*folders)
+            parts = [part for part in parts if part.year in filed_under]
+        return [f"{self.path}/{part.folder}" for part in parts]
+
+    def _with_stored_columns(self) -> Table:
+        """This table with any further columns that its files have, so a rewrite keeps them."""
+        if not (folders := self._folders()):
+            return self
+        stored = self.spark.read.option("mergeSchema", True).parquet(*folders).schema
+        further = [column for column in stored if column.name not in self.spec.columns]
+        return replace(self, spec=self.spec.extended(*further))
+
+    def _read(self, years: Collection[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema)
+        if self.opening is not None and not self.exists():
+            return reader.parquet(self.opening) if isinstance(self.opening, str) else self.opening
+        folders = self._folders(years)
+        return reader.parquet(*folders) if folders else self.spark.sql(self._no_rows_sql())
 
     def _write(self, kind: str, rows: DataFrame) -> None:
-        # Sorting by key lets readers skip row groups by their statistics.
         rows, order = rows.select(*self.spec.columns), self.spec.key
         if self.spec.dated_by:
             year = F.greatest(F.year(self.spec.dated_by), F.lit(versions.FIRST_YEAR))
             rows = rows.withColumn(YEAR_COLUMN, F.least(year, F.lit(versions.LAST_YEAR)))
             order = (YEAR_COLUMN, *order)
-        rows = rows.sortWithinPartitions(*order)
-        self._save(rows, f"{self.path}/{versions.next_version(self.spark, self.path, kind)}")
+        # Sorting by key lets readers skip row groups by their statistics.
+        folder = f"{self.path}/{versions.next_version(self.spark, self.path, kind)}"
+        self._save(rows.sortWithinPartitions(*order), folder)
         for name in files.find(self.spark, f"{self.path}/_names", "*"):
             if self.spark.catalog.tableExists(name):
                 self._point(name)
@@ -180,11 +185,14 @@ class Table:
         return rows.write.partitionBy(YEAR_COLUMN) if self.spec.dated_by else rows.write
 
     def _point(self, name: str) -> None:
+        """Define the view ``name`` over the files that hold the rows now."""
+        location = None if self.exists() else self.opening
+        if folders := [folder.removeprefix(f"{self.path}/") for folder in self._folders()]:
+            location = f"{self.path}/{{{','.join(folders)}}}"
         query = self._no_rows_sql()
-        if parts := self._parts():
-            folders = ",".join(part.folder for part in parts)
-            location = f"{self.path}/{{{folders}}}".replace("`", "``")
-            query = f"SELECT {', '.join(self.spec.columns)} FROM parquet.`{location}`"
+        if location:
+            source = f"parquet.`{location.replace('`', '``')}`"
+            query = f"SELECT {', '.join(self.spec.columns)} FROM {source}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def _no_rows_sql(self) -> str:

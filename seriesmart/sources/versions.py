@@ -58,10 +58,12 @@ def all_parts(spark: SparkSession, path: str, by_year: bool) -> list[Part]:
     return [Part(folder, int(folder.rpartition("=")[2])) for folder in folders]
 
 
-def current_parts(finished: list[str], parts: list[Part]) -> list[Part]:
-    """Those of ``parts`` that hold the table's rows after the ``finished`` versions."""
+def current_parts(spark: SparkSession, path: str, by_year: bool) -> list[Part]:
+    """The folders that hold the table's rows now."""
+    # Listed first, so that a write which ends in between can't count with only some of its years.
+    finished = finished_versions(spark, path)
     written: dict[str, list[Part]] = {}
-    for part in parts:
+    for part in all_parts(spark, path, by_year):
         written.setdefault(part.folder.split("/")[0], []).append(part)
     current: list[Part] = []
     for version in finished:

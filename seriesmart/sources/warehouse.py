@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.schemas import LAYER_TABLES, TableSpec
 from seriesmart.session import prepare
-from seriesmart.sources.snapshot import read_snapshot
-from seriesmart.sources.table import Table
+from seriesmart.sources.snapshot import snapshot_path
+from seriesmart.sources.table import Opening, Table
 
 
 class Warehouse:
@@ -20,7 +20,7 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, opening: Mapping[TableSpec, DataFrame] | None = None
+        self, spark: SparkSession, root: str, opening: Mapping[TableSpec, Opening] | None = None
     ):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
@@ -35,12 +35,13 @@ class Warehouse:
         specs: Iterable[TableSpec] = LAYER_TABLES,
     ) -> Warehouse:
         """A warehouse whose tables start with a snapshot's rows. The snapshot is only read."""
-        return cls(spark, root, {spec: read_snapshot(spark, snapshot, spec) for spec in specs})
+        return cls(spark, root, {spec: snapshot_path(snapshot, spec) for spec in specs})
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes."""
         path = f"{self.root}/{spec.layer}/{spec.name}"
-        return Table(self.spark, spec, path, self.opening.get(spec))
+        by_name = {known.name: rows for known, rows in self.opening.items()}
+        return Table(self.spark, spec, path, by_name.get(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds now."""

@@ -11,6 +11,7 @@ from seriesmart.operators.constraints import ConstraintError
 from seriesmart.schemas import BRONZE, EVENTS
 from seriesmart.sources.files import scratch_folder
 from seriesmart.sources.warehouse import Warehouse
+from seriesmart.streaming.bronze import FED_BRONZE
 from tests.support import rows_of, table
 
 OLD, NEW = date(2020, 5, 1), date(2025, 5, 1)
@@ -105,6 +106,23 @@ def test_compaction_keeps_the_rows_and_removes_no_file(spark, bronze):
     assert set().union(*map(files_in, bronze.unused_folders())) == before
 
 
+def test_rewrites_keep_the_columns_that_a_stream_added(spark, warehouse, bronze):
+    fed = warehouse.table(FED_BRONZE)
+    fed.append(table(spark, FED_BRONZE, "series_id arrival_id", (3, 30)))
+    bronze.compact()
+    bronze.delete(spark.createDataFrame([(1,)], "series_id long"))
+    assert rows_of(fed.read(), "series_id arrival_id") == [(2, None), (3, 30)]
+
+
+def test_a_sql_name_moves_from_the_snapshot_to_the_first_write(spark, warehouse, snapshots):
+    opened = Warehouse.from_snapshot(spark, warehouse.root, snapshots["awkward"]).table(BRONZE)
+    opened.expose("opened_bronze")
+    before = spark.table("opened_bronze").count()
+    assert before and not opened.exists()
+    opened.append(table(spark, BRONZE, "series_id", (1000,)))
+    assert spark.table("opened_bronze").count() == before + 1
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     shared = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
