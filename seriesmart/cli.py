@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(__package__).getOrCreate()
-    args.handler(Warehouse(spark, args.root) if "root" in args else spark, args)
+    args.handler(_open_warehouse(spark, args) if "root" in args else spark, args)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -162,6 +162,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse at the root. A mistyped root would otherwise pass for an empty store."""
+    warehouse = Warehouse(spark, args.root)
+    if args.handler is not _init and not warehouse.table(CATALOG).exists():
+        raise SystemExit(f"there is no store at {warehouse.root}; run init first")
+    return warehouse
+
+
 def _answer_source(warehouse: Warehouse, args: Namespace) -> runs.AnswerSource:
     if args.landed:
         return landed_answers(warehouse.spark, args.landed)

@@ -57,6 +57,7 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Stage]) -> N
     A stage is logged only after its table is written, and no stage starts after a failed one.
     Stages are idempotent, so one that stopped between its write and its log row just runs again.
     """
+    logger.info("starting %s", run)
     facts = "workflow_name", F.unix_micros("started_at"), "status"
     earlier = log_of(warehouse, run).select(*facts).collect()
     logged = {f"{name}-{started}" for name, started, _ in earlier}

@@ -16,6 +16,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` in a form that means the same from any working directory."""
+    file_system, path = _resolve(spark, location)
+    return location.rstrip("/") if path.isAbsolute() else file_system.makeQualified(path).toString()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file unless it exists."""
     file_system, path = _resolve(spark, file)

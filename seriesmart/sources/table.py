@@ -186,13 +186,14 @@ class Table:
 
     def _point(self, name: str) -> None:
         """Define the view ``name`` over the files that hold the rows now."""
-        location = None if self.exists() else self.opening
-        if folders := [folder.removeprefix(f"{self.path}/") for folder in self._folders()]:
-            location = f"{self.path}/{{{','.join(folders)}}}"
-        query = self._no_rows_sql()
-        if location:
-            source = f"parquet.`{location.replace('`', '``')}`"
-            query = f"SELECT {', '.join(self.spec.columns)} FROM {source}"
+        by_year, select = bool(self.spec.dated_by), f"SELECT {', '.join(self.spec.columns)}"
+        if self.opening is not None and not self.exists():
+            query = f"{select} FROM parquet.`{self.opening}`"
+        elif parts := versions.current_parts(self.spark, self.path, by_year):
+            current = versions.partition_filter(parts, by_year)
+            query = f"{select} FROM parquet.`{self.path}` WHERE {current}"
+        else:
+            query = self._no_rows_sql()
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def _no_rows_sql(self) -> str:

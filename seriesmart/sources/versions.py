@@ -3,15 +3,16 @@
 Spark cannot safely overwrite files that it is reading, and a job may stop at any moment. So every
 write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS`` file there::
 
-    series_raw/00000001-full/ref_year=2024/      replaces everything before it
-    series_raw/00000002-years/ref_year=2025/     replaces the years that it holds
-    series_raw/00000003-append/ref_year=2025/    adds rows
+    series_raw/version=00000001-full/ref_year=2024/      replaces everything before it
+    series_raw/version=00000002-years/ref_year=2025/     replaces the years that it holds
+    series_raw/version=00000003-append/ref_year=2025/    adds rows
 
 Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -24,7 +25,7 @@ YEAR_COLUMN = "ref_year"
 # Earlier and later years are filed with these two, so stray dates can't make thousands of folders.
 FIRST_YEAR, LAST_YEAR = 2000, 2050
 
-_VERSION = "[0-9]*-*"
+_VERSION = "version=*"
 
 
 class Part(NamedTuple):
@@ -46,8 +47,8 @@ def finished_versions(spark: SparkSession, path: str) -> list[str]:
 
 def next_version(spark: SparkSession, path: str, kind: str) -> str:
     """The folder for the next write, numbered after all earlier ones, finished or not."""
-    numbers = [int(version.split("-")[0]) for version in find(spark, path, _VERSION)]
-    return f"{max(numbers, default=0) + 1:08d}-{kind}"
+    numbers = [int(re.search(r"\d+", version)[0]) for version in find(spark, path, _VERSION)]
+    return f"version={max(numbers, default=0) + 1:08d}-{kind}"
 
 
 def all_parts(spark: SparkSession, path: str, by_year: bool) -> list[Part]:
@@ -75,3 +76,10 @@ def current_parts(spark: SparkSession, path: str, by_year: bool) -> list[Part]:
             current = [part for part in current if part.year not in replaced]
         current += new
     return current
+
+
+def partition_filter(parts: list[Part], by_year: bool) -> str:
+    """An SQL condition that picks ``parts`` when a table's whole folder is read as partitions."""
+    year = f" || '/{YEAR_COLUMN}=' || {YEAR_COLUMN}" if by_year else ""
+    folders = ", ".join(f"'{part.folder}'" for part in parts)
+    return f"'version=' || version{year} IN ({folders})"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.schemas import LAYER_TABLES, TableSpec
 from seriesmart.session import prepare
+from seriesmart.sources.files import absolute
 from seriesmart.sources.snapshot import snapshot_path
 from seriesmart.sources.table import Opening, Table
 
@@ -23,7 +24,7 @@ class Warehouse:
         self, spark: SparkSession, root: str, opening: Mapping[TableSpec, Opening] | None = None
     ):
         self.spark = prepare(spark)
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
         self.opening = dict(opening or {})
 
     @classmethod
@@ -35,7 +36,8 @@ class Warehouse:
         specs: Iterable[TableSpec] = LAYER_TABLES,
     ) -> Warehouse:
         """A warehouse whose tables start with a snapshot's rows. The snapshot is only read."""
-        return cls(spark, root, {spec: snapshot_path(snapshot, spec) for spec in specs})
+        folder = absolute(spark, snapshot)
+        return cls(spark, root, {spec: snapshot_path(folder, spec) for spec in specs})
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes."""

@@ -1,5 +1,7 @@
 """The command line, on a warehouse that it sets up itself."""
 
+import pytest
+
 from seriesmart.cli import main, named_queries
 from seriesmart.queries import quality_sql, streams_sql
 from seriesmart.schemas import CATALOG, FEED, RUN_LOG, SILVER
@@ -29,10 +31,16 @@ def test_stages_run_alone_and_together(warehouse, snapshots, capsys):
 
 def test_a_stream_reads_its_table_in_the_landing_folder(spark, warehouse, snapshots, tmp_path):
     read_snapshot(spark, snapshots["awkward"], FEED).write.parquet(snapshot_path(tmp_path, FEED))
+    warehouse.table(CATALOG).create()
     main(["stream", "volume", warehouse.root, str(tmp_path)])
     assert_matches_sql(warehouse.read(FEED_HOURS), streams_sql.FEED_BY_HOUR, snapshots["awkward"])
 
 
+def test_a_root_without_a_store_is_refused(warehouse):
+    with pytest.raises(SystemExit, match="run init first"):
+        main(["mart", warehouse.root])
+
+
 def test_a_query_is_run_by_name(spark, snapshots, tmp_path):
     output = str(tmp_path / "coverage")
     main(["query", "series_coverage", snapshots["awkward"], "--output", output])

@@ -73,7 +73,7 @@ def test_a_bad_batch_is_refused_before_any_write(spark, warehouse, spec, columns
 
 
 def test_files_without_a_success_mark_are_no_part_of_the_table(spark, bronze):
-    unfinished = f"{bronze.path}/00000002-full/ref_year=2025"
+    unfinished = f"{bronze.path}/version=00000002-full/ref_year=2025"
     table(spark, BRONZE, "series_id", (9,)).write.parquet(unfinished)
     bronze.append(table(spark, BRONZE, "series_id", (3,)))
     assert rows_of(bronze.read(), "series_id") == [(1,), (2,), (3,)]
