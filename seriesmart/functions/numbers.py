@@ -4,7 +4,7 @@ Both readings round half away from zero to six decimals. They give null, never a
 that is no number and for magnitudes from 10^12.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,16 @@ def read_dot_number(text: Column) -> Column:
     return F.when(~text.contains(","), _to_decimal(trim_white_space(text)))
 
 
+def dots_for(series_ids: Collection[int]) -> NumberReader:
+    """A reading that takes a decimal dot in the given series, and a decimal comma in all others."""
+
+    def read(text: Column) -> Column:
+        has_dots = F.col("series_id").isin(*series_ids)
+        return F.when(has_dots, read_dot_number(text)).otherwise(read_comma_number(text))
+
+    return read
+
+
 def is_out_of_range(text: Column) -> Column:
     """Whether decimal-comma text is a well-formed number that is too large to store."""
     # Text that is short and has no exponent can't be, and needn't be read.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmart.functions.numbers import dots_for
 from seriesmart.plans import catalog, checkpoints, gold, ingest, refine
 from seriesmart.plans.drill import DrillStop, StoppingWarehouse
 from seriesmart.queries.shared import landed_answers
@@ -76,6 +77,12 @@ def test_revise(stocked):
     assert refine.revise(stocked, NOW).isEmpty()
 
 
+def test_series_can_have_their_own_decimal_mark(stocked):
+    refine.refine(stocked, NOW)
+    changes = refine.revise(stocked, NOW, dots_for([4])).where("old_value IN (15, 51234)")
+    assert rows_of(changes, "series_id old_value value_num") == [(4, 15, 1.5)]
+
+
 def test_events_are_recorded_once(stocked):
     for job in (gold.alert_on_catalog, gold.recover_events):
         assert job(stocked, NOW) > 0
