@@ -16,6 +16,9 @@ from seriesmart.sources.files import materialize
 # The most arrivals of one series and date that a single task should put in order.
 ROWS_PER_TASK = 500_000
 
+# Beyond this many, slices grow instead of multiplying, or the shuffle would get too wide.
+MAX_SLICES = 20_000
+
 
 def versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per run of equal texts among a key's arrivals, with the span in which it held.
@@ -31,10 +34,11 @@ def versions(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         return _runs(arrivals, key)
 
     hot_keys = materialize(hot_keys.select(*key))
+    slices = min(hot_rows // rows_per_task + 1, MAX_SLICES)
     sliced = (
         arrivals.join(hot_keys, key, "left_semi")
         .distinct()
-        .repartitionByRange(hot_rows // rows_per_task + 1, *key, *ARRIVAL_ORDER)
+        .repartitionByRange(slices, *key, *ARRIVAL_ORDER)
         .withColumn("slice", F.spark_partition_id())
     )
     # Range bounds come from a sample, so the runs are written down before they are used twice.

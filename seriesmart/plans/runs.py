@@ -23,7 +23,15 @@ from seriesmart.plans.gold import alert_on_mart, rebuild_mart, refresh_mart
 from seriesmart.plans.ingest import ingest
 from seriesmart.plans.refine import refine
 from seriesmart.plans.run_log import Stage, StageCounts, run_stages
-from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, EVENTS, ONBOARDED, SILVER
+from seriesmart.schemas import (
+    BRONZE,
+    CATALOG,
+    CHECKPOINTS,
+    EVENTS,
+    FAILED_REQUESTS,
+    ONBOARDED,
+    SILVER,
+)
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS
 from seriesmart.sources.transports import Transport
 from seriesmart.sources.warehouse import Warehouse
@@ -62,11 +70,21 @@ class Load:
         """Ingest, refine and mart. The last two cover all history unless ``window_only``."""
         warehouse, now, dates = self.warehouse, self.now, self.window if window_only else None
         return {
-            "ingest": lambda: ingest(warehouse, self.answers(source), now, self.window),
+            "ingest": lambda: self._ingest(source),
             "refine": lambda: refine(warehouse, now, self.read_number, self.series, dates),
             "mart": self._refresh_mart if window_only else lambda: rebuild_mart(warehouse, now),
         }
 
+    def _ingest(self, source: AnswerSource) -> StageCounts:
+        """A call of this run that failed counts as a rejected row, so an outage is no success."""
+        counts = ingest(self.warehouse, self.answers(source), self.now, self.window)
+        failures = self.warehouse.table(FAILED_REQUESTS)
+        if not failures.exists():
+            return counts
+        failed = failures.read().where(F.col("requested_at") == self.now).count()
+        read, written, rejected = counts
+        return StageCounts(read + failed, written, rejected + failed)
+
     def _refresh_mart(self) -> StageCounts:
         silver = self.warehouse.table(SILVER)
         loaded = silver.scan(SILVER.columns, self.window).where(F.col("load_ts") == self.now)

@@ -31,6 +31,7 @@ def drain(
 
     Progress is saved under the warehouse's root, and the next call for the same ``job`` goes on
     from there. A batch that was interrupted comes again, with the same rows and the same id.
+    The progress belongs with the job's tables: to start over, take a new root.
     """
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
-from seriesmart.operators.responses import request_outcomes
+from seriesmart.operators.responses import overdue_requests, request_outcomes
 from seriesmart.queries import (
     alerts,
     analytics,
@@ -16,6 +17,7 @@ from seriesmart.queries import (
     series,
 )
 from seriesmart.schemas import REQUESTS, RESPONSES
+from seriesmart.session import prepare
 from seriesmart.sources.snapshot import read_snapshot, snapshot_path
 
 
@@ -104,3 +106,21 @@ def test_cards_read_three_columns_of_three_series(plan_of):
 )
 def test_long_rows_are_never_shuffled_by_date(plan_of, query):
     assert set(re.findall(r"(\w+Join) \[[^]]*ref_date", plan_of(query))) == {"BroadcastHashJoin"}
+
+
+def test_the_responses_of_a_hot_request_are_split(spark):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    requests = session.range(100).selectExpr(
+        "id AS request_id", "id AS series_id", "timestamp_micros(id) AS requested_at"
+    )
+    responses = session.range(0, 50_000, 1, 8).selectExpr(
+        "if(id < 100, id, 7) AS request_id",
+        "500 AS http_status",
+        "timestamp_micros(id) AS fetched_at",
+    )
+    overdue = overdue_requests(requests, responses, timedelta(minutes=10))
+    assert max(row.failed_attempts for row in overdue.collect()) == 49_901
+    assert "skew=true" in overdue._jdf.queryExecution().executedPlan().toString()

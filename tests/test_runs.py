@@ -88,7 +88,7 @@ def test_a_daily_run_fills_every_layer(unbroken):
 def test_a_daily_run_accounts_for_every_row(unbroken):
     log = unbroken.read(RUN_LOG)
     assert rows_of(log, "run_id workflow_name status rows_read rows_written") == [
-        (1, "ingest", "WARN", 9, 8),
+        (1, "ingest", "WARN", 10, 8),
         (2, "refine", "WARN", 8, 7),
         (3, "mart", "SUCCESS", 7, 6),
         (4, "alerts", "SUCCESS", 6, 2),
@@ -148,6 +148,13 @@ def test_a_restart_ends_as_an_unbroken_run_does(spark, unbroken, tmp_path, stage
         assert rows_of(warehouse.read(spec)) == rows_of(unbroken.read(spec))
 
 
+def test_an_outage_is_not_logged_as_a_success(spark, tmp_path):
+    warehouse = listing(spark, tmp_path)
+    runs.run_daily(warehouse, http_transport(lambda url: (None, None)), MORNING)
+    assert logged(warehouse)[0] == "ingest WARN"
+    assert rows_of(warehouse.read(FAILED_REQUESTS), "series_id") == [(1,), (11,), (432,), (433,)]
+
+
 def test_a_killed_attempt_is_logged_at_the_restart(warehouse):
     def killed():
         raise SystemExit
