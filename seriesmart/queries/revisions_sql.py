@@ -73,7 +73,7 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM observation_feed WHERE {sql.COMPLETE})
     WINDOW w AS (PARTITION BY series_id, ref_date ORDER BY received_at, arrival_id)),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER w AS version_no
+    SELECT *, CAST(sum(starts::INT) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS version_no
     FROM marked
     WINDOW w AS (PARTITION BY series_id, ref_date ORDER BY received_at, arrival_id))
 SELECT series_id, ref_date, version_no, value_raw, min(received_at) AS valid_from,
