@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import import_module
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import seriesmart
-
 RUNTIME_SETTINGS = {
     # One repeated key in a JSON object must not make the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -36,7 +35,7 @@ def ship_with_tasks() -> None:
 
     Executors then need numpy, pandas and pyarrow, but no installed copy of the package.
     """
-    cloudpickle.register_pickle_by_value(seriesmart)
+    cloudpickle.register_pickle_by_value(import_module(__package__))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
