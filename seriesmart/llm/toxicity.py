@@ -31,7 +31,7 @@ STEM_BYTES = 4
 MIN_EVIDENCE = 15.0
 
 STEPS, BATCH_ROWS = 1500, 128
-WEIGHT_RATE, WEIGHT_PENALTY = 0.5, 1e-4
+WEIGHT_RATE, WEIGHT_PENALTY = 0.5, 1e-5
 VECTOR_RATE, VECTOR_PENALTY = 0.05, 1e-2
 
 
@@ -69,13 +69,14 @@ def fit_toxicity(
 
     At most ``max_rows`` labelled documents are used, picked by the hash of their ids. Terms are
     counted on the cluster; the driver gets one bit per document and kept term. A repeated id counts
-    once, with its greatest text. Without examples of both classes all texts get one score, which is
-    below one half unless all examples are toxic.
+    once, with its greatest text, and so do copies of a text. Without examples of both classes all
+    texts get one score, which is below one half unless all examples are toxic.
     """
     chosen = clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = store(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    texts = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    sample = store(texts.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         odds = (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 1)
@@ -176,7 +177,8 @@ def _train(
         by_term = errors @ present
         by_pair = present.T @ (errors[:, None] * (present @ model.vectors))
         slopes = (errors.sum(), by_term, by_pair - by_term[:, None] * model.vectors)
-        for values, slope, rate, penalty, seen in zip(parameters, slopes, rates, penalties, squares):
+        moves = zip(parameters, slopes, rates, penalties, squares)
+        for values, slope, rate, penalty, seen in moves:
             slope = slope + penalty * values
             seen += slope**2
             values -= rate * slope / np.sqrt(seen)

@@ -64,7 +64,7 @@ def test_the_logit_is_the_sum_over_all_terms_and_pairs():
 
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 0)], [(1, 0), (2, 0), (3, 1)]])
 def test_nothing_is_toxic_without_telling_examples(spark, known):
-    docs = documents(spark, [(doc_id, None) for doc_id, _ in known])
+    docs = documents(spark, [(doc_id, " " * doc_id) for doc_id, _ in known])
     model = fit_toxicity(docs, labels(spark, known))
     (score,) = set(values_of(spark, [None, "any text"], model.score))
     assert 0 < score < 0.5
@@ -105,6 +105,7 @@ def test_the_score_is_the_posterior_of_two_shrunken_gaussians(spark):
 @pytest.mark.parametrize("known, expected", [([], 1 / 2), ([(1, 1)], 2 / 3)])
 def test_quality_without_both_classes_is_the_smoothed_share(spark, known, expected):
     docs = documents(spark, [(doc_id, "text") for doc_id, _ in known])
-    model = fit_quality(docs.withColumn("statistics", text_statistics("text")), labels(spark, known))
+    described = docs.withColumn("statistics", text_statistics("text"))
+    model = fit_quality(described, labels(spark, known))
     scores = values_of(spark, [None, "any text"], lambda text: model.score(text_statistics(text)))
     assert scores == pytest.approx([expected] * 2)
