@@ -41,7 +41,7 @@ def find_leaks(
     min_item_bytes: int = MIN_ITEM_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Per row of ``docs``: its ``doc_id`` and its ``leaks``, by ``item_id``, with their ``distance``.
+    """Per row of ``docs``: its ``doc_id`` and ``leaks``, each an ``item_id`` and a ``distance``.
 
     An item of ``benchmark`` (``item_id``, ``text``) has leaked if some stretch of the document is
     within ``error_rate`` times the item's length in edits. Items that are null or shorter than

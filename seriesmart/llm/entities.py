@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 GIVEN_NAMES = tuple(
     pool.split()
     for pool in (
-        "Alice Amanda Anna Barbara Carmen Catherine Claire Elena Elizabeth Emily Emma Fatima Hannah"
-        " Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María"
-        " Marie Mary Monika Nancy Olivia Patricia Priya Sabine Sandra Sarah Sophie Susan Ursula",
-        "Ahmed Andrew Anthony Antonio Brian Carlos Charles Daniel David Edward François George Hans"
-        " Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Matthew Michael"
-        " Miguel Mohammed Paul Pedro Peter Pierre Rahul Richard Robert Stefan Steven Thomas William",
+        "Alice Amanda Anna Barbara Carmen Catherine Claire Elena Elizabeth Emily Emma Fatima"
+        " Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret"
+        " Maria María Marie Mary Monika Nancy Olivia Patricia Priya Sabine Sandra Sarah Sophie"
+        " Susan Ursula",
+        "Ahmed Andrew Anthony Antonio Brian Carlos Charles Daniel David Edward François George"
+        " Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Matthew"
+        " Michael Miguel Mohammed Paul Pedro Peter Pierre Rahul Richard Robert Stefan Steven"
+        " Thomas William",
         "Анна Дарья Екатерина Елена Ирина Ксения Людмила Мария Наталья Ольга Светлана Татьяна",
         "Александр Алексей Андрей Борис Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей",
         "Αικατερίνη Βασιλική Δήμητρα Ελένη Ιωάννα Κατερίνα Μαρία Χριστίνα",
@@ -91,7 +93,8 @@ def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
     shapes = "|".join(f"(?:{shape.prefix}){shape.body}{shape.suffix}" for shape in SHAPES)
     known = rf"{_START}(?:{shapes}|(?=\p{{Lu}})(?:{given}"
     # Descending order tries "Smith-Jones" before "Smith".
-    return F.concat(F.concat_ws("|", F.lit(known), F.sort_array(surnames, False)), F.lit(f")){_END}"))
+    choices = F.concat_ws("|", F.lit(known), F.sort_array(surnames, asc=False))
+    return F.concat(choices, F.lit(f")){_END}"))
 
 
 def describe(mention: Column, given_names: Sequence[str]) -> Column:

@@ -86,7 +86,7 @@ class ExtractionModel:
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
-    """Start and stop of the first contiguous run with the highest sum; empty if none is positive."""
+    """Start and stop of the first run with the highest sum; empty if none is positive."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for stop, score in enumerate(scores, 1):
         total += score

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false without an id."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return remainder.eqNullSafe(fold)
 

@@ -119,7 +119,7 @@ def _build_table(grams: DataFrame, buckets: int, bits: int) -> np.ndarray:
 
 
 def _deal_grams(batches: Batches, buckets: int) -> Batches:
-    """Count a task's grams. Those with like contexts share a bucket, so their counts merge early."""
+    """Count a task's grams. Like contexts share a bucket, so that their counts merge early."""
     texts = (chunk["text"].to_pylist() for batch in batches for chunk in chunks(batch, "text"))
     for grams, uses in _combined(np.unique(grams_of(t)[0], return_counts=True) for t in texts):
         context = context_keys(grams, ACROSS_WORDS + 1)[0] >> 4

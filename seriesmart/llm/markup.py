@@ -20,7 +20,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("html body main article section div center form td".split())
 _BLOCKS = _HEADINGS | _CONTAINERS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer"
-    " head header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead title tr ul".split()
+    " head header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead title tr"
+    " ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
@@ -193,5 +194,6 @@ def _settle(elements: list[_Element]) -> None:
     for element in inner:
         element.zone = INSIDE if element is article else element.parent.zone
         element.linked = element.tag == "a" or element.parent.linked
-        if element.furniture == _HEADER and element.zone == INSIDE and element.block.tag in _HEADINGS:
+        is_heading = element.zone == INSIDE and element.block.tag in _HEADINGS
+        if is_heading and element.furniture == _HEADER:
             element.furniture = None

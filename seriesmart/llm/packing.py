@@ -51,7 +51,8 @@ class RoundRobin:
         phases, first_round, earned = [], 0, np.zeros_like(totals)
         while (waiting := earned < owed).any():
             shares = weights * waiting if (weights * waiting).any() else totals * waiting
-            quanta = np.ceil(shares / shares.sum() * window / packet * PACKET_PRICE).astype(np.int64)
+            packets = shares / shares.sum() * window / packet
+            quanta = np.ceil(packets * PACKET_PRICE).astype(np.int64)
             phases.append((first_round, earned, quanta))
             rounds = (-((earned - owed)[quanta > 0] // quanta[quanta > 0])).min()
             first_round, earned = first_round + rounds, earned + rounds * quanta

@@ -108,10 +108,10 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from all rows of ``described`` (``doc_id``, ``statistics``) that ``labels`` marks.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for good. ``pooling`` and ``shrinkage`` are the weights
-    of the pooled covariance and of the overall variances; a class with few rows leans on the pooled
-    one more. Repeated documents count as often as they occur. Without examples of both classes all
-    texts get the smoothed share of good ones, which is one half if there are none.
+    ``labels`` has ``doc_id`` and ``label``, 1 for good. ``pooling`` and ``shrinkage`` are the
+    weights of the pooled covariance and of the overall variances; a class with few rows leans on
+    the pooled one more. Repeated documents count as often as they occur. Without examples of both
+    classes all texts get the smoothed share of good ones, which is one half if there are none.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1")

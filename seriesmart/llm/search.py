@@ -119,7 +119,8 @@ def search_block(queries: Block, candidates: Block, k: int) -> tuple[np.ndarray,
         order = np.lexsort((place, -scores[query, place], query))
         best = order[ranges(0, runs(query)[1]) < k]
         query, place = query[best], place[best]
-        found.append(np.stack([queries.ids[part][query], candidates.ids[place], scores[query, place]]))
+        pairs = queries.ids[part][query], candidates.ids[place]
+        found.append(np.stack([*pairs, scores[query, place]]))
     return np.hstack(found), scored
 
 
@@ -154,7 +155,8 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
     repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
     # A block is much work for its bytes, so adaptive execution must not merge the tasks.
-    return repeated.repartition(2 * own_count * other_count, "row", "column").groupBy("row", "column")
+    tasks = 2 * own_count * other_count
+    return repeated.repartition(tasks, "row", "column").groupBy("row", "column")
 
 
 def _with_distances(batches: Batches, pivots: np.ndarray) -> Batches:

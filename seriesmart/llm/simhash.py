@@ -2,8 +2,8 @@
 
 The anchors are the words of a Hamming code, which covers its space with radius 1: every bit string
 has a *home* anchor at most one bit away. If a string is sent to every anchor within the covering
-radius plus the threshold, it reaches the home of each of its neighbours. So it is enough to compare,
-at each anchor, the strings that are at home there with all that came.
+radius plus the threshold, it reaches the home of each of its neighbours. So it is enough to
+compare, at each anchor, the strings that are at home there with all that came.
 
 On all 64 bits that would take about 10,000 copies of a fingerprint. But fingerprints that differ in
 at most three bits differ in at most one bit in one of their halves, so each half gets a code of its
@@ -62,7 +62,8 @@ def near_duplicates(
     members = store(with_groups(prints, max_distance))
     groups = members.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     named = members.join(store(groups.where("n > 1").drop("n")), "group", "left")
-    return named.select("doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id"))
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(

@@ -72,7 +72,8 @@ def pseudonymize(
             entities = mentions["entity"]
             written = F.zip_with(mentions, drawer.assign(entities), _write)
             inserts = F.zip_with(written, found, lambda new, old: F.coalesce(new, old))
-            pieces = F.zip_with(F.split(whole, pattern), inserts, lambda a, b: F.concat_ws("", a, b))
+            gaps = F.split(whole, pattern)
+            pieces = F.zip_with(gaps, inserts, lambda gap, insert: F.concat_ws("", gap, insert))
             return _result(F.concat_ws("", pieces), F.array_compact(entities["kind"]))
 
         replaced = let(F.transform(found, lambda mention: describe(mention, names)), replace)
@@ -166,7 +167,8 @@ class _Drawer:
             def ahead(steps: Column) -> Column:
                 return pool[((F.array_position(pool, name) + steps) % F.size(pool)).cast("int")]
 
-            second = F.when(attempt >= SINGLE_NAME_ATTEMPTS, ahead(attempt - SINGLE_NAME_ATTEMPTS + 1))
+            beyond = attempt - SINGLE_NAME_ATTEMPTS + 1
+            second = F.when(beyond > 0, ahead(beyond))
             return F.concat_ws("-", ahead(attempt % SINGLE_NAME_ATTEMPTS), second)
 
         pools = F.array(*map(_words, self.pools))

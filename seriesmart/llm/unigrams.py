@@ -49,7 +49,7 @@ def unigram_scores(
     carried: tuple[Column | str, ...] = ("doc_id",),
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
-    """Per row of ``docs``: the ``carried`` columns, ``n_tokens``, ``n_known`` and ``unigram_score``.
+    """Per row: the ``carried`` columns, ``n_tokens``, ``n_known`` and ``unigram_score``.
 
     The score sums log10((uses + 1) / (all tokens + distinct tokens + 1)) over the text's tokens.
     Only the rare words are shuffled, so frequent ones make no hot join keys.
@@ -66,12 +66,12 @@ def unigram_scores(
     found = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_logs")
     )
-    logs = F.col("logs") + F.zeroifnull("rare_logs")
+    scale = F.col("tokens") * log10(counts.tokens + counts.distinct + 1)
     return rows.join(found, "row", "left").select(
         "carried.*",
         F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-        (logs - F.col("tokens") * log10(counts.tokens + counts.distinct + 1)).alias("unigram_score"),
+        (F.col("logs") + F.zeroifnull("rare_logs") - scale).alias("unigram_score"),
     )
 
 

@@ -55,7 +55,8 @@ def test_long_items_around_their_error_budget():
 
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark):
     first, second = prose(1, 40), prose(2, 30)
-    items = [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "ba"), (None, prose(3, 30))]
+    items = [(1, first), (1, first), (2, second), (None, prose(3, 30))]
+    items += [(3, None), (4, ""), (5, "ba")]
     benchmark = frame(spark, ITEMS, items)
     rows = [(1, prose(9, 250_000) + first.upper()), (2, f"{second} {first[:50]}x{first[50:]}")]
     rows += [(3, None), (4, ""), (5, first[:90]), (5, first[:90]), (None, prose(3, 30))]

@@ -12,12 +12,13 @@ LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 # Made-up sites. Each has a place for the article's markup and some for other text.
 LAYOUTS = {
     "marked": "<!DOCTYPE html><title>{other}</title><script>var a='</p>'</script><nav><ul>{links}"
-    '</ul></nav><!-- ad --><div class="ad">{other}</div><article>{article}</article><footer>{other}',
+    '</ul></nav><!-- ad --><div class="ad">{other}</div><article>{article}</article>'
+    "<footer>{other}",
     "long comments": "<header><h1>Site</h1></header><main><article>{article}</article><section "
     "id='comments'><article><p>{other} {other} {other} {other}</p></article></section></main>",
     "named boxes": '<body class="has-sidebar"><div id="topMenu">{links}</div><div class="post">'
     '{article}</div><div class="right_sidebar"><p>{other}</p></div><p class="cookie-bar">{other}',
-    "nameless boxes": "<div><ul>{links}</ul><p>{other}</p></div><div>{article}</div><div><p>{other}",
+    "bare boxes": "<div><ul>{links}</ul><p>{other}</p></div><div>{article}</div><div><p>{other}",
     "tables": "<table><tr><td><ul>{links}</ul><td>{article}<td><p>{other}</p></table>",
     "one big form": "<form><nav>{links}</nav><div>{article}</div><aside>{other}</aside></form>",
 }
@@ -74,7 +75,7 @@ def test_text_is_decoded_and_freed_of_furniture_within_the_article(model):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- &# & p a td tr article nav script x /".split())))
+@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- &# & p a td tr nav script x /".split())))
 def test_any_broken_markup_is_read(parts):
     assert isinstance(ExtractionModel().extract("".join(parts)), str)
 

@@ -105,7 +105,8 @@ def test_every_window_has_the_target_mixture_while_its_sources_last(spark, vocab
     rows = [(n, prose(n, 300), "abcd"[n % 4]) for n in range(200)]
     weights = {"a": 6, "b": 3, "c": 1, "absent": 5}
     windows = defaultdict(Counter)
-    for piece in pack_documents(frame(spark, DOCS, rows), vocabulary, 2, weights, 1000, 4).collect():
+    pieces = pack_documents(frame(spark, DOCS, rows), vocabulary, 2, weights, window=1000, packet=4)
+    for piece in pieces.collect():
         windows[piece.sequence_id][piece.source] += piece.length
     last = {name: max(n for n, held in windows.items() if held[name]) for name in "abc"}
     assert 20 < last["a"] < last["b"] - 5

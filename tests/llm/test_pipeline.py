@@ -42,7 +42,8 @@ TEXTS = {n: prose(n, 80) + " grubnik" * (n in TOXIC) for n in range(300)} | {
 
 def write_tables(spark, folder, **rows):
     for name, schema in SCHEMAS.items():
-        frame(spark, schema, rows.get(name, [])).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        table = frame(spark, schema, rows.get(name, []))
+        table.coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -66,7 +67,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        dropped[name] = [n for (n,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))]
+        gone = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        dropped[name] = [doc_id for (doc_id,) in rows_of(gone)]
         docs = kept
     assert dropped == {
         "toxicity": sorted(TOXIC),

@@ -17,7 +17,7 @@ from tests.support import rows_of
 VECTORS = "vec_id long, vector array<long>"
 
 
-def plain_matches(queries, candidates, k):
+def plain_matches(queries, candidates, k=5):
     for query_id, query in sorted(queries):
         scored = [(-sum(map(int.__mul__, query, v)), i) for i, v in candidates if i != query_id]
         for rank, (loss, vec_id) in enumerate(sorted(scored)[:k], 1):
@@ -41,7 +41,8 @@ def test_bounds_spare_most_of_the_work_on_clustered_vectors():
     table = Block(np.arange(4000), vectors, pivot_distances(vectors, choose_pivots(vectors, 24)))
     found, scored = search_block(Block(*(column[:20] for column in table)), table, 5)
     rows = list(enumerate(vectors.tolist()))
-    assert found.T.tolist() == [[q, i, score] for q, _, i, score in plain_matches(rows[:20], rows, 5)]
+    expected = [[query, match, score] for query, _, match, score in plain_matches(rows[:20], rows)]
+    assert found.T.tolist() == expected
     assert scored < 0.15 * 20 * 4000
 
 

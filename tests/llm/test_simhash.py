@@ -44,7 +44,8 @@ def as_sets(pairs):
 
 def test_fingerprints_and_components_match_brute_force(spark):
     long = prose(1, 3000)
-    texts = [long, long + " one more", "An edit " + long, prose(2, 40_000), "a b", "A\tB\n", "É", "é"]
+    texts = [long, long + " one more", "An edit " + long, prose(2, 40_000)]
+    texts += ["a b", "A\tB\n", "É", "é"]
     texts += [None, "", " \n", "x y z w", *(prose(seed % 20, 60) for seed in range(30))]
     rows = [*enumerate(texts), (4, "a b"), (None, long), (None, "alone")]
     prints = [plain_fingerprint(text) for _, text in rows]
@@ -87,7 +88,8 @@ def test_the_anchors_cover_every_string_with_radius_one():
     for value in range(256):
         own = flips[syndrome(value)]
         assert own[0].bit_count() <= 1
-        assert {value ^ flip for flip in own} == {a for a in anchors if (a ^ value).bit_count() <= 2}
+        in_reach = {anchor for anchor in anchors if (anchor ^ value).bit_count() <= 2}
+        assert {value ^ flip for flip in own} == in_reach
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -99,7 +101,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b, c, d = (prose(seed, 2000) for seed in range(4))
-    rows = [(5, a), (3, a + " end"), (None, a), (7, b), (7, b), (7, c), (None, d), (8, None), (9, "")]
+    rows = [(5, a), (3, a + " end"), (None, a), (7, b), (7, b), (7, c), (None, d)]
+    rows += [(8, None), (9, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
