@@ -41,16 +41,16 @@ def ship_with_tasks() -> None:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition ``rows`` by ``key`` ahead of work that is heavy for their size, such as parsing.
 
-    Adaptive execution goes by bytes and would leave cores idle, so the width is stated: a task per
-    core, or per input file if there are more, up to the session's number of shuffle partitions.
+    Adaptive execution goes by bytes and would leave cores idle on a small input, which therefore
+    gets a task per core. For any larger one the width is left to Spark.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(_cores(rows), min(_file_count(rows), configured)), *key)
+    return rows.repartition(_cores(rows), *key) if _is_small(rows) else rows.repartition(*key)
 
 
 def spread_few_files(rows: DataFrame, *key: str) -> DataFrame:
-    """``spread`` only if ``rows`` come from too few files to keep all cores busy as they are."""
-    return spread(rows, *key) if _file_count(rows) < _cores(rows) else rows
+    """``spread`` only if the files behind ``rows`` are too few and small to keep all cores busy."""
+    is_narrow = _file_count(rows) < _cores(rows) and _is_small(rows)
+    return rows.repartition(_cores(rows), *key) if is_narrow else rows
 
 
 @contextmanager
@@ -77,6 +77,14 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are read from makes fewer input splits than there are cores."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return size < split * _cores(rows)
+
+
 def _file_count(rows: DataFrame) -> int:
     # DataFrame.inputFiles() would fetch the names from the JVM one by one.
     return len(rows._jdf.inputFiles())
