@@ -4,15 +4,25 @@ Unlike ``from_json``, variants keep each value's JSON type, tell a null from a m
 don't give up on an array because one element has another shape.
 """
 
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.session import prepare
+from seriesmart.functions.outsize_json import stand_ins
+from seriesmart.session import prepare, ship_with_tasks
 
 # The position under which a body is reported that can't be split into elements.
 WHOLE_BODY = -1
 
-_END_MARK = "end of document"
+# Drawn anew in every process, so that no input can hold it.
+_MARK = f"m{uuid4().hex}"
+
+# A value that is, or may contain, a number with more digits or range than Spark keeps.
+_INEXACT_VALUE = (
+    r'"valor"\s*+:\s*+(?:[\[{]|[-0-9.]{38}|[-0-9.]{16,}+[eE]|[-0-9.]++[eE][-+]?[0-9]{2})'
+)
 
 # Enough optional places for the smallest double.
 _PLAIN_NUMBER = "0." + "#" * 340
@@ -25,12 +35,36 @@ def with_document(rows: DataFrame, text: Column | str, name: str = "document") -
     inside an array, followed by a mark that comes second only if nothing else follows the value.
     """
     prepare(rows.sparkSession)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    whole = F.try_variant_get(name, "$[1]", "string") == _MARK
     document = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
     return rows.withColumn(name, framed).withColumn(name, document)
 
 
+def with_observations(rows: DataFrame, body: Column) -> DataFrame:
+    """Add ``document``: the elements of an answer's ``body``, null unless it is a JSON array.
+
+    Only a body that Spark's parser refuses or would round leaves the JVM; see ``outsize_json``.
+    """
+
+    def split(bodies: pa.Array) -> pa.Array:
+        elements = [text and stand_ins(text, _MARK) for text in bodies.to_pylist()]
+        return pa.array(elements, pa.list_(pa.string()))
+
+    ship_with_tasks()
+    could_be_array = F.when(F.isnull("document"), body.contains("]"))
+    is_doubtful = could_be_array.otherwise(body.rlike(_INEXACT_VALUE))
+    slowly_read = F.arrow_udf(split, "array<string>")(F.when(is_doubtful, body))
+    document = F.coalesce(F.transform(slowly_read, lambda text: F.try_parse_json(text)), "document")
+    parsed = with_document(rows, body).withColumn("document", items("document"))
+    return parsed.withColumn("document", document)
+
+
+def exact_json(element: Column | str, part: str) -> Column:
+    """The JSON that a stand-in was made from: its ``element`` or its ``valor``. Null for others."""
+    return F.try_variant_get(element, f"$.{_MARK}.{part}", "string")
+
+
 def explode_items(rows: DataFrame, name: str) -> DataFrame:
     """Replace the array ``document``, parsed from ``body``, by a row per element.
 

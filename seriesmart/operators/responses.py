@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seriesmart.functions import variants
 from seriesmart.functions.dates import read_day_first_date
 from seriesmart.schemas import OBSERVATION_KEY
-from seriesmart.session import spread, spread_few_files
+from seriesmart.session import spread_few_files
 
 HTTP_OK = 200
 
@@ -40,12 +40,11 @@ def parse_elements(responses: DataFrame) -> DataFrame:
     A usable element has ``ref_date``, ``value_raw`` and ``payload_json``; any other row has a
     ``reason`` and its ``original_json``. A bad element never costs its siblings.
 
-    Parsing costs far more than moving the bodies, so they are first spread evenly, whatever series
-    or request they belong to.
+    Bodies are parsed where they are, unless they are so few that cores would stay idle.
     """
-    successful = spread(responses.where(F.col("http_status") == HTTP_OK), "response_id")
-    bodies = variants.with_document(successful, "body")
-    arrays = bodies.withColumn("document", variants.items("document"))
+    successful = spread_few_files(responses.where(F.col("http_status") == HTTP_OK), "response_id")
+    arrays = variants.with_observations(successful, F.col("body"))
+    original = F.coalesce(variants.exact_json("element", "element"), F.to_json("element"))
     date, value = variants.member("element", "data"), variants.member("element", "valor")
     text, is_plain = F.col("value_text"), F.col("is_plain")
     members = (
@@ -59,15 +58,14 @@ def parse_elements(responses: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("element_pos") == variants.WHOLE_BODY, "bad_body")
-        .when(~variants.is_object("element"), "not_object")
+        .when(~original.startswith("{"), "not_object")
         .when(F.coalesce("date_text", F.lit("")) == "", "no_date")
         .when(value.isNull(), "no_value")
         .otherwise("bad_date")
     )
-    value_json = F.when(variants.string_value(value).isNotNull(), F.to_json(value))
-    any_payload = F.format_string(
-        '{"data":"%s","valor":%s}', "date_text", F.coalesce(value_json, "value_raw")
-    )
+    string_json = F.when(variants.string_value(value).isNotNull(), F.to_json(value))
+    value_json = F.coalesce(variants.exact_json("element", "valor"), string_json, "value_raw")
+    any_payload = F.format_string('{"data":"%s","valor":%s}', "date_text", value_json)
     payload = F.when(is_plain, plain_payload(F.col("date_text"), text)).otherwise(any_payload)
     rejected = ~F.col("is_usable")
     return members.withColumns(
@@ -75,7 +73,7 @@ def parse_elements(responses: DataFrame) -> DataFrame:
             "payload_json": F.when(~rejected, payload),
             "reason": F.when(rejected, reason),
             "date_text": F.when(rejected, variants.string_value(date)),
-            "original_json": F.when(rejected, F.coalesce("bad_body", F.to_json("element"))),
+            "original_json": F.when(rejected, F.coalesce("bad_body", original)),
         }
     ).drop("http_status", "element", "value_text", "is_plain", "is_usable", "bad_body")
 
@@ -102,9 +100,8 @@ def condense(elements: DataFrame, apart: Column | None = None) -> DataFrame:
 def with_element_count(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by its length, which is null unless it is a successful JSON array."""
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    length = F.array_size(variants.items("document"))
-    parsed = variants.with_document(spread_few_files(responses, "response_id"), body)
-    return parsed.withColumn("element_count", length).drop("body", "document")
+    parsed = variants.with_observations(spread_few_files(responses, "response_id"), body)
+    return parsed.withColumn("element_count", F.array_size("document")).drop("body", "document")
 
 
 def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -119,6 +119,7 @@ def test_json_values_as_text(spark):
 def test_a_document_is_one_whole_json_value(spark):
     valid = [" [1] ", '{"a": 1, "a": 2}', "null"]
     invalid = ["", "[1] x", "[1]]", "[1],2", "['a']", "[NaN]", "[1,]"]
+    invalid += ['[1],"end of document"', '[1],"end of document"]']
     rows = spark.createDataFrame(list(enumerate(valid + invalid)), "n int, text string")
     parsed = variants.with_document(rows, "text").withColumn("json", F.to_json("document"))
     assert column_of(parsed, "json", "n") == ["[1]", '{"a":2}', "null", *[None] * len(invalid)]
