@@ -1,19 +1,29 @@
 """Finding lasting shifts in the level or the volatility of a series.
 
-Seasons are taken out and isolated wild values replaced first. Every row is then tried as the start
-of a new regime, by comparing the rows from it on with the rows before it.
+Seasons are taken out and runs of wild values dropped first. Every row is then tried as the start of
+a new regime, by comparing the rows from it on with the rows before it. Silver is scanned and sorted
+once; all rows of a series are tried together, as arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from seriesmart.analytics.seasons import decompose, is_seasonal, on_model_scale, with_traits
-from seriesmart.functions.robust import MAD_TO_SD, frame_median, middle_sum, sorted_frame
-from seriesmart.operators.timeseries import by_series
+from seriesmart.analytics.seasons import MIN_YEARS, MONTHS_PER_PERIOD, with_traits
+from seriesmart.analytics.smoothing import map_series
+from seriesmart.functions.robust import MAD_TO_SD
+
+# Up to this many wild rows in a row are a data error; a regime has at least REGIME_ROWS.
+ERROR_ROWS, REGIME_ROWS = 7, 9
 
 # Rows on either side by which a jump in level is measured.
 JUMP_ROWS = 6
@@ -22,169 +32,138 @@ JUMP_ROWS = 6
 LEVEL_ROWS = (40, 18)
 VOLATILITY_ROWS = (120, 30)
 
-# A jump has lasted if this share of it shows between the longer stretches.
-LASTING_SHARE = 0.7
+# A jump has lasted if this share of it shows between the medians of the longer stretches, and this
+# share of each stretch's rows lies on its own side.
+LASTING_SHARE, STAYING_SHARE = 0.7, 0.8
 
 # The least factor by which the typical step must grow or shrink.
 VOLATILITY_FACTOR = 2.0
 
-# A value or a step is wild if it is this many typical steps out.
-WILD_STEPS = 5.0
+# A value or a step is wild if it is this many typical steps out, as the nearest rows show them.
+WILD_STEPS, NEAREST_ROWS = 5.0, 31
 
 # Standard deviations under pure noise: of a jump, in typical steps, and of a step's size, relative
 # to its mean and allowing for the overlap of neighbouring steps.
 _JUMP_NOISE = 0.6
 _STEP_NOISE = 0.9
+_TINY = 1e-6
+
+_BREAKS = pa.schema(
+    {"series_id": pa.int64(), "ref_date": pa.date32(), "break_kind": pa.string()}
+    | dict.fromkeys(("before", "after", "score"), pa.float64())
+)
 
 
 def structural_breaks(silver: DataFrame, catalog: DataFrame, min_score: float = 5.0) -> DataFrame:
     """One row per break, dated on the first row of the new regime.
 
-    ``break_kind`` is ``level`` or ``volatility``. ``before`` and ``after`` are the mean level, or
+    ``break_kind`` is ``level`` or ``volatility``. ``before`` and ``after`` are the median level, or
     the mean size of a step, in the series' own unit. ``score`` is the shift in standard deviations
     of what the series does anyway, so a wandering series needs a larger one than a steady series.
     """
-    rows = with_traits(silver, catalog)
-    needed = ("series_id", "ref_date", "frequency", "in_logs", "y")
-    adjusted = decompose(on_model_scale(rows.where(is_seasonal()))).withColumn(
-        "y", F.col("y") - F.col("seasonal") - F.col("calendar")
-    )
-    others = on_model_scale(rows.where(~is_seasonal().eqNullSafe(True)))
-    lines = adjusted.select(*needed).unionByName(others.select(*needed)).dropna(subset="y")
-
-    scored = _with_level_shift(_with_volatility_shift(_with_jumps(_despiked(lines))))
-    candidates = scored.select(
-        "series_id", "ref_date", "frequency", "place", F.inline(F.array("level", "volatility"))
-    )
-    return _peaks(candidates.where(F.col("score") >= min_score)).drop("frequency", "place")
-
-
-def _despiked(lines: DataFrame) -> DataFrame:
-    """Replace wild values by the median of five, which leaves a true step as sharp as it is."""
-    window, y = by_series(), F.col("y")
-    step = y - F.lag(y).over(window)
-    median = middle_sum("around") / 2
-    wild = F.abs(y - median) > F.col("local_step") * WILD_STEPS
-    return (
-        lines.withColumns({"step": step, "place": F.row_number().over(window)})
-        .withColumns(
-            {
-                "around": sorted_frame(y, window.rowsBetween(-2, 2)),
-                "steps": sorted_frame(F.abs("step"), window.rowsBetween(-10, 10)),
-                "length": F.count("*").over(_whole()),
-            }
-        )
-        .withColumn("local_step", middle_sum("steps") / 2)
-        .withColumn("y", F.when(wild, median).otherwise(y))
-        .withColumn("step", step)
-        .drop("around", "steps")
-    )
-
-
-def _with_jumps(lines: DataFrame) -> DataFrame:
-    """Add the means ``before`` and ``after`` each row, and their ``jump`` beyond the ``drift``."""
-    window = by_series()
-    has_room = F.col("place").between(JUMP_ROWS + 1, F.col("length") - JUMP_ROWS + 1)
-    rise = F.when(has_room, F.col("after") - F.col("before"))
-    means = {
-        "before": F.avg("y").over(window.rowsBetween(-JUMP_ROWS, -1)),
-        "after": F.avg("y").over(window.rowsBetween(0, JUMP_ROWS - 1)),
-    }
-    return (
-        lines.withColumns(means)
-        .withColumn("drift", frame_median(rise, _whole()) / JUMP_ROWS)
-        .withColumn("jump", rise - F.col("drift") * JUMP_ROWS)
-    )
-
-
-def _with_volatility_shift(lines: DataFrame) -> DataFrame:
-    """Add ``volatility``, the break in step size that each row would be, and ``typical_step``."""
-    # Capping the steps keeps one jump in level from passing for a restless stretch.
-    size = F.abs(F.coalesce(F.col("step") - F.col("drift"), "local_step"))
-    sized = lines.withColumn("size", F.least(size, F.col("local_step") * WILD_STEPS))
-    behind, ahead = F.col("behind"), F.col("ahead")
-    factor = F.try_divide(F.greatest(behind, ahead), F.least(behind, ahead))
-    error = F.sqrt(F.try_divide(F.lit(1), "rows_behind") + 1 / F.col("rows_ahead")) * _STEP_NOISE
-    counts = (
-        (factor >= VOLATILITY_FACTOR)
-        & (F.least(behind, ahead) > 1e-6)
-        & (F.least("rows_behind", "rows_ahead") * 2 >= _by_pace(VOLATILITY_ROWS, F.lit))
-    )
-    unit = F.when(F.col("in_logs"), F.exp("y")).otherwise(1.0)
-    shift = _shift("volatility", behind * unit, ahead * unit, F.log(factor) / error, counts)
-    typical = F.greatest(behind, ahead, "local_step", F.avg(F.abs("step")).over(_whole()))
-    sides = _with_sides(sized, "size", VOLATILITY_ROWS)
-    return sides.withColumns({"volatility": shift, "typical_step": typical})
-
-
-def _with_level_shift(lines: DataFrame) -> DataFrame:
-    """Add ``level``, the break in level that each row would be; no score if it doesn't last.
-
-    A jump is measured in the typical steps of its more restless side.
-    """
-    relative = F.abs(F.try_divide("jump", "typical_step"))
-    usual = F.greatest(frame_median(relative, _whole()) * MAD_TO_SD, F.lit(_JUMP_NOISE))
-    flat = F.col("y") - F.col("drift") * F.col("place")
-    measured = lines.withColumns({"score": relative / usual, "flat": flat})
-    lasts = F.try_divide(F.col("ahead") - F.col("behind"), "jump") >= LASTING_SHARE
-
-    def in_own_unit(level: str) -> Column:
-        return F.when(F.col("in_logs"), F.exp(level)).otherwise(F.col(level))
+    rows = with_traits(silver, catalog).withColumn("value_num", F.col("value_num").cast("double"))
+    return map_series(rows, partial(_batch_breaks, min_score=min_score), from_arrow_schema(_BREAKS))
+
+
+def _batch_breaks(batch: pa.RecordBatch, lengths: np.ndarray, min_score: float) -> pa.RecordBatch:
+    values, months = batch["value_num"].to_numpy(), pc.month(batch["ref_date"]).to_numpy()
+    starts, found = np.cumsum(lengths) - lengths, []
+    for start, length, first in zip(starts, lengths, batch.take(starts).to_pylist()):
+        rows, frequency = np.arange(start, start + length), first["frequency"]
+        # Amounts move in proportion to their level. In logarithms a stray zero is a missing value.
+        is_positive = values[rows] > 0
+        in_logs = not first["is_rate"] and values[rows].min() >= 0 and is_positive.mean() > 0.8
+        rows = rows[is_positive] if in_logs else rows
+        if len(rows) < 2 * REGIME_ROWS:
+            continue
+        y = np.log(values[rows]) if in_logs else values[rows]
+        if frequency in MONTHS_PER_PERIOD:
+            y = _without_seasons(y, months[rows], MONTHS_PER_PERIOD[frequency])
+        sound = ~_is_wild(y)
+        for row, *facts in _shifts(y[sound], frequency != "daily", in_logs, min_score):
+            day = batch["ref_date"][rows[sound][row]].as_py()
+            found.append(dict(zip(_BREAKS.names, (first["series_id"], day, *facts))))
+    return pa.RecordBatch.from_pylist(found, _BREAKS)
+
+
+def _without_seasons(y: np.ndarray, months: np.ndarray, period_months: int) -> np.ndarray:
+    """``y`` less each season's distance from the running median, as a mean of its middle years."""
+    season, year = (months - 1) // period_months, 12 // period_months
+    counts = np.bincount(season, minlength=year)
+    rank = np.arange(len(y)) - np.repeat(np.cumsum(counts) - counts, counts)
+    years = np.repeat(counts, counts)
+    is_middle = (np.minimum(rank, years - 1 - rank) >= (years + 1) // 4) & (years >= MIN_YEARS)
+    for _ in range(2):
+        swing = y - _running_median(y, year + 1)
+        middle = np.lexsort((swing, season))[is_middle]
+        used = np.bincount(season[middle], minlength=year)
+        pattern = np.bincount(season[middle], swing[middle], year) / np.maximum(used, 1)
+        y = y - (pattern - pattern.mean())[season]
+    return y
+
+
+def _is_wild(y: np.ndarray) -> np.ndarray:
+    """Far from a running median, which ignores short runs and leaves a true step sharp."""
+    steps = np.diff(y)
+    flat = y - np.median(steps) * np.arange(len(y))
+    local = _running_median(np.abs(np.append(steps[0], steps)), NEAREST_ROWS)
+    return np.abs(flat - _running_median(flat, 2 * ERROR_ROWS + 1)) > WILD_STEPS * local + _TINY
+
+
+def _shifts(y: np.ndarray, is_slow: bool, in_logs: bool, min_score: float) -> Iterator[tuple]:
+    """The row, kind, values before and after, and score of each break in a cleaned series."""
+    if len(y) < 2 * REGIME_ROWS:
+        return
+    place = np.arange(len(y))
+    has_room = np.minimum(place, len(y) - place) >= REGIME_ROWS
+    (before, after), _ = _side_means(y, JUMP_ROWS)
+    drift = np.median((after - before)[has_room]) / JUMP_ROWS
+    flat, jump = y - drift * place, after - before - drift * JUMP_ROWS
 
-    shift = _shift("level", in_own_unit("before"), in_own_unit("after"), F.col("score"), lasts)
-    return _with_sides(measured, "flat", LEVEL_ROWS).withColumn("level", shift)
-
-
-def _with_sides(lines: DataFrame, column: str, sizes: tuple[int, int]) -> DataFrame:
-    """Add the mean of ``column`` ``behind`` each row and ``ahead`` from it, and their row counts.
-
-    They are differences of a running total, so long stretches cost no more than short ones.
-    """
-    window = by_series()
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {
-        "so_far": F.zeroifnull(F.sum(column).over(earlier)),
-        "total": F.sum(column).over(_whole()),
-        "rows_behind": F.least(F.col("place") - 1, _by_pace(sizes, F.lit)),
-        "rows_ahead": F.least(F.col("length") - F.col("place") + 1, _by_pace(sizes, F.lit)),
-    }
-    so_far = F.col("so_far")
-    start = F.zeroifnull(_by_pace(sizes, lambda rows: F.lag(so_far, rows).over(window)))
-    end = F.coalesce(_by_pace(sizes, lambda rows: F.lead(so_far, rows).over(window)), "total")
-    return lines.withColumns(totals).withColumns(
-        {
-            "behind": F.try_divide(so_far - start, "rows_behind"),
-            "ahead": (end - so_far) / F.col("rows_ahead"),
-        }
-    )
-
-
-def _shift(kind: str, before: Column, after: Column, score: Column, counts: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("break_kind"),
-        before.alias("before"),
-        after.alias("after"),
-        F.when(counts, score).alias("score"),
-    )
-
-
-def _peaks(candidates: DataFrame) -> DataFrame:
-    """The candidates that score highest among those that their stretches overlap with."""
-    window = Window.partitionBy("series_id", "break_kind").orderBy("place")
-
-    def best_within(rows: int) -> Column:
-        return F.max_by("place", "score").over(window.rangeBetween(-rows, rows))
-
-    is_level = F.col("break_kind") == "level"
-    for_volatility = _by_pace(VOLATILITY_ROWS, best_within)
-    best = F.when(is_level, best_within(JUMP_ROWS)).otherwise(for_volatility)
-    return candidates.withColumn("best", best).where(F.col("place") == F.col("best")).drop("best")
-
-
-def _by_pace(sizes: tuple[int, int], build: Callable[[int], Column]) -> Column:
-    daily, other = sizes
-    return F.when(F.col("frequency") == "daily", build(daily)).otherwise(build(other))
-
-
-def _whole() -> WindowSpec:
-    return by_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Capping the steps keeps one jump in level from passing for a restless stretch.
+    steps, reach = np.abs(np.diff(flat, prepend=flat[1])), VOLATILITY_ROWS[is_slow]
+    local = _running_median(np.abs(np.diff(y, prepend=y[1])), NEAREST_ROWS)
+    sides, counts = _side_means(np.minimum(steps, WILD_STEPS * local), reach)
+    factor = sides.max(axis=0) / np.maximum(sides.min(axis=0), _TINY)
+    differs = (factor >= VOLATILITY_FACTOR) & ((sides > _TINY) & (2 * counts >= reach)).all(axis=0)
+    scores = np.log(np.where(differs, factor, 1)) / np.sqrt((1 / counts).sum(axis=0)) / _STEP_NOISE
+    for row in _peaks(scores, reach, min_score):
+        yield row, "volatility", *sides[:, row] * (np.exp(y[row]) if in_logs else 1), scores[row]
+
+    # A jump is measured in the typical steps of its more restless side.
+    typical = np.maximum(np.maximum(sides.max(axis=0), local), np.abs(np.diff(y)).mean() + _TINY)
+    relative = np.abs(jump) / typical * has_room
+    scores = relative / max(np.median(relative[has_room]) * MAD_TO_SD, _JUMP_NOISE)
+    for row in _peaks(scores, JUMP_ROWS, min_score):
+        if _lasts(flat / jump[row], row, LEVEL_ROWS[is_slow]):
+            levels = np.median(y[row - JUMP_ROWS : row + JUMP_ROWS].reshape(2, -1), axis=1)
+            yield row, "level", *(np.exp(levels) if in_logs else levels), scores[row]
+
+
+def _lasts(in_jumps: np.ndarray, row: int, reach: int) -> bool:
+    behind, ahead = in_jumps[max(row - reach, 0) : row], in_jumps[row : row + reach]
+    old, new = np.median(behind), np.median(ahead)
+    staying = min((behind < (old + new) / 2).mean(), (ahead > (old + new) / 2).mean())
+    return new - old >= LASTING_SHARE and staying >= STAYING_SHARE
+
+
+def _peaks(scores: np.ndarray, reach: int, min_score: float) -> np.ndarray:
+    """The rows that score enough, and highest among those within ``reach``."""
+    rows = np.flatnonzero(scores >= min_score)
+    around = sliding_window_view(np.pad(scores, reach), 2 * reach + 1)[rows]
+    return rows[around.argmax(axis=1) == reach]
+
+
+def _side_means(values: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means of up to ``reach`` values before each row and from it on, and their counts."""
+    place, so_far = np.arange(len(values)), np.append(0, np.cumsum(values))
+    bounds = np.clip([place - reach, place, place + reach], 0, len(values))
+    counts = np.maximum(np.diff(bounds, axis=0), 1)
+    return np.diff(so_far[bounds], axis=0) / counts, counts
+
+
+def _running_median(values: np.ndarray, width: int) -> np.ndarray:
+    """The median of the ``width`` values around each one; at the ends, of the outermost ones."""
+    width = min(width, len(values))
+    medians = np.sort(sliding_window_view(values, width), axis=1)[:, width // 2]
+    return medians.take(np.arange(len(values)) - width // 2, mode="clip")

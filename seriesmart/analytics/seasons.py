@@ -35,7 +35,7 @@ def adjust(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     flagged and kept out of the estimates, but stay in ``adjusted``, where alerts should see them.
     Series that are too short to show a pattern pass unchanged.
     """
-    rows = on_model_scale(with_traits(silver, catalog).where(is_seasonal()))
+    rows = on_model_scale(spread(with_traits(silver, catalog).where(is_seasonal()), "series_id"))
     value = F.col("value_num").cast("double")
 
     def without(effect: Column) -> Column:
@@ -55,13 +55,13 @@ def adjust(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_traits(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Points, partitioned by series, with its ``frequency`` and ``is_rate``; null if unlisted."""
+    """Points with their series' ``frequency`` and ``is_rate``; null if unlisted."""
     traits = catalog.select(
         "series_id",
         frequency_class("frequency").alias("frequency"),
         F.col("unit").startswith("%").alias("is_rate"),
     )
-    return spread(points(silver).join(traits, "series_id", "left"), "series_id")
+    return points(silver).join(traits, "series_id", "left")
 
 
 def is_seasonal() -> Column:

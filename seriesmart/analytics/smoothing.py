@@ -1,21 +1,22 @@
 """Smoothers in which every result depends on a whole series, which no window frame can express.
 
-Spark partitions and sorts the rows by series; a task then walks its series one at a time.
+Spark partitions and sorts the rows by series; a task then works on many whole series at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriesmart.operators.timeseries import points
-from seriesmart.session import ship_with_tasks
+from seriesmart.session import ship_with_tasks, spread
 
 # The customary Hodrick-Prescott penalty for monthly data.
 MONTHLY_PENALTY = 14_400.0
@@ -23,16 +24,20 @@ MONTHLY_PENALTY = 14_400.0
 
 def with_smoothed(silver: DataFrame, weight: float = 0.1) -> DataFrame:
     """Add ``smoothed``: ``weight`` of each value and the rest of the smoothed value before it."""
-    return map_series(silver, "smoothed", partial(_exponential, weight=weight))
+    return _with_line(silver, "smoothed", partial(_exponential, weight=weight))
 
 
 def with_trend(silver: DataFrame, penalty: float = MONTHLY_PENALTY) -> DataFrame:
     """Add the Hodrick-Prescott ``trend``, taking a series' rows as equally spaced."""
-    return map_series(silver, "trend", partial(_hodrick_prescott, penalty=penalty))
+    return _with_line(silver, "trend", partial(_hodrick_prescott, penalty=penalty))
 
 
-def map_series(silver: DataFrame, name: str, line: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Add the double column ``name``: ``line`` applied to each series' values in date order.
+def map_series(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``work`` to batches of whole series in date order, and the lengths of those series.
 
     Most series are short, so they travel many to an Arrow batch rather than as a group each. A task
     holds one batch, and the series that runs on into the next.
@@ -40,19 +45,20 @@ def map_series(silver: DataFrame, name: str, line: Callable[[np.ndarray], np.nda
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_series(batches):
-            ids = batch["series_id"].to_numpy()
-            series = np.split(batch[name].to_numpy(), np.flatnonzero(ids[1:] != ids[:-1]) + 1)
-            result = pa.array(np.concatenate([line(values) for values in series]))
-            yield batch.set_column(batch.schema.get_field_index(name), name, result)
+            yield work(batch, np.unique(batch["series_id"].to_numpy(), return_counts=True)[1])
 
     ship_with_tasks()
-    rows = (
-        points(silver)
-        .repartition("series_id")
-        .sortWithinPartitions("series_id", "ref_date")
-        .withColumn(name, F.col("value_num").cast("double"))
-    )
-    return rows.mapInArrow(apply, rows.schema)
+    ordered = spread(rows, "series_id").sortWithinPartitions("series_id", "ref_date")
+    return ordered.mapInArrow(apply, schema)
+
+
+def _with_line(silver: DataFrame, name: str, line: Callable[..., np.ndarray]) -> DataFrame:
+    def work(batch: pa.RecordBatch, lengths: np.ndarray) -> pa.RecordBatch:
+        result = pa.array(line(batch[name].to_numpy(), lengths))
+        return batch.set_column(batch.schema.get_field_index(name), name, result)
+
+    rows = points(silver).withColumn(name, F.col("value_num").cast("double"))
+    return map_series(rows, work, rows.schema)
 
 
 def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,34 +75,37 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(unfinished)
 
 
-def _exponential(values: np.ndarray, weight: float) -> np.ndarray:
-    steps = accumulate(values.tolist(), lambda level, value: level + weight * (value - level))
-    return np.fromiter(steps, float, len(values))
+def _exponential(values: np.ndarray, lengths: np.ndarray, weight: float) -> np.ndarray:
+    series = pd.Series(values).groupby(np.repeat(np.arange(len(lengths)), lengths))
+    return series.ewm(alpha=weight, adjust=False).mean().to_numpy()
+
+
+def _hodrick_prescott(values: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """Solve series of like length together, each as a column of a padded matrix."""
+    trend, sizes = values.copy(), np.ceil(np.log2(lengths))
+    for size in np.unique(sizes[lengths > 2]):
+        own, rows = lengths[sizes == size], np.repeat(sizes == size, lengths)
+        is_filled = np.arange(own.max()) < own[:, None]
+        lines = np.zeros(is_filled.shape)
+        lines[is_filled] = values[rows]
+        trend[rows] -= _cycles(np.diff(lines, 2).T, is_filled[:, 2:].T, penalty).T[is_filled]
+    return trend
 
 
-def _hodrick_prescott(values: np.ndarray, penalty: float) -> np.ndarray:
-    """Values minus their cycle ``D'z``, where ``(I/penalty + DD')z = Dy``; D differences twice.
+def _cycles(curvatures: np.ndarray, is_filled: np.ndarray, penalty: float) -> np.ndarray:
+    """For each column the cycle ``D'z``, where ``(I/penalty + DD')z = Dy``; D differences twice.
 
-    The matrix has the constant band 1, -4, 6 + 1/penalty, -4, 1, so an LDL' elimination solves it
-    in linear time. Solving for the cycle keeps the level of the series out of the rounding error.
+    The matrix has the constant band 1, -4, 6 + 1/penalty, -4, 1, so one LDL' elimination serves
+    series of any length. Solving for the cycle keeps a series' level out of the rounding error.
     """
-    if len(values) < 3:
-        return values
-    eliminated = []
-    near = inverse = inverse_before = carried = carried_before = 0.0
-    for curvature in np.diff(values, 2).tolist():
-        coupling = -4.0 - near
-        near = coupling * inverse
-        pivot = 6.0 + 1.0 / penalty - near * coupling - inverse_before
-        reduced = curvature - near * carried - inverse_before * carried_before
-        inverse, inverse_before = 1.0 / pivot, inverse
-        carried, carried_before = reduced, carried
-        eliminated.append((reduced, inverse, near))
-
-    solution = []
-    near_after = after = after_next = 0.0
-    for reduced, inverse, near in reversed(eliminated):
-        after, after_next = inverse * (reduced - after_next) - near_after * after, after
-        near_after = near
-        solution.append(after)
-    return values - np.convolve(solution[::-1], (1.0, -2.0, 1.0))
+    z = np.pad(curvatures, ((2, 2), (0, 0)))
+    near, inverse = np.zeros((2, len(z)))
+    for row in range(2, len(z) - 2):
+        coupling = -4.0 - near[row - 1]
+        near[row] = coupling * inverse[row - 1]
+        inverse[row] = 1.0 / (6.0 + 1.0 / penalty - near[row] * coupling - inverse[row - 2])
+        z[row] -= near[row] * z[row - 1] + inverse[row - 2] * z[row - 2]
+    z[2:-2] *= is_filled
+    for row in reversed(range(2, len(z) - 2)):
+        z[row] = inverse[row] * (z[row] - z[row + 2]) - near[row + 1] * z[row + 1]
+    return np.diff(z, 2, axis=0)

@@ -1,5 +1,7 @@
 """The models are judged on held-out rows, and on made-up series whose truth is known."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -154,6 +156,10 @@ def test_adjustment_flags_errors_and_adds_up(adjusted):
     assert list(parts) == pytest.approx(list(rows["value_num"].astype(float)))
 
 
+# How many rows in a row are misread, and by what factor.
+ERROR_RUNS = [(rows, factor) for rows in range(1, 7) for factor in (10, 100, 0)]
+
+
 @pytest.fixture(scope="module")
 def breaks(spark) -> dict[str, list]:
     """The breaks in twenty made-up series of each kind, as (copy, kind, row, before, after)."""
@@ -163,6 +169,10 @@ def breaks(spark) -> dict[str, list]:
     def noise(size: int = 96) -> np.ndarray:
         return random.normal(0, 1, size)
 
+    def misread(rows: int, factor: int) -> np.ndarray:
+        start = random.choice([0, 96 - rows, *random.integers(90, size=4)])
+        return (100 + noise()) * np.where((MONTHS >= start) & (MONTHS < start + rows), factor, 1)
+
     monthly = {
         "steady": lambda: 100 + noise(),
         "seasons and trend": lambda: (100 + MONTHS) * (1 + PATTERN[MONTHS % 12] / 30) + noise(),
@@ -170,6 +180,7 @@ def breaks(spark) -> dict[str, list]:
         "short plateau": lambda: 100 + noise() + 10 * ((MONTHS >= 50) & (MONTHS < 54)),
         "level": lambda: with_errors(100 + PATTERN[MONTHS % 12] + noise() + 8 * (MONTHS >= 50)),
         "volatility": lambda: 100 + noise() * np.where(MONTHS >= 50, 8, 1),
+        **{run: partial(misread, *run) for run in ERROR_RUNS},
     }
     daily = {
         "walk": lambda: with_errors(100 * np.exp(noise(400).cumsum() / 100)),
@@ -196,6 +207,11 @@ def test_ordinary_movement_is_no_break(breaks, name):
     assert len(breaks[name]) <= 1
 
 
+@pytest.mark.parametrize("run", ERROR_RUNS, ids=str)
+def test_a_run_of_data_errors_is_no_break(breaks, run):
+    assert len(breaks[run]) <= 1
+
+
 @pytest.mark.parametrize(
     ("name", "kind", "row", "slack"),
     [
