@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -16,11 +16,24 @@ from pyspark.sql import functions as F
 
 from seriesmart import queries, settings
 from seriesmart.functions.numbers import NUMBER_FORMATS
-from seriesmart.operators.catalog import PLACEHOLDER_URL
+from seriesmart.layout import MartLayout
+from seriesmart.operators.catalog import EDITABLE, PLACEHOLDER_URL, requested_changes
 from seriesmart.plans import catalog, gold, ingest, layers, refine, runs
 from seriesmart.plans.run_log import run_stage
 from seriesmart.queries.shared import landed_answers
-from seriesmart.schemas import CATALOG, EXPORTS, FEED, LAYER_TABLES, REQUESTS, RESPONSES, SILVER
+from seriesmart.schemas import (
+    CATALOG,
+    DECIMAL_MARKS,
+    EXPORTS,
+    FEED,
+    LAYER_TABLES,
+    ONBOARDED,
+    QUARANTINE_TABLES,
+    REQUESTS,
+    RESPONSES,
+    SILVER,
+    WAITING,
+)
 from seriesmart.sources.database import Database
 from seriesmart.sources.snapshot import read_snapshot, snapshot_path
 from seriesmart.sources.transports import http_transport
@@ -36,6 +49,21 @@ _PLAIN_STREAMS = {
     "volume": (volume.watch_volume, FEED),
 }
 
+# Every table that jobs write to again and again.
+_GROWING_TABLES = (
+    *LAYER_TABLES,
+    *QUARANTINE_TABLES,
+    DECIMAL_MARKS,
+    ONBOARDED,
+    WAITING,
+    alerts.NEWEST_POINTS,
+    cards.CARDS,
+    overdue.OVERDUE,
+    overdue.SEEN_TRAFFIC,
+    volume.FEED_HOURS,
+    volume.SEEN_ARRIVALS,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or a new one."""
@@ -67,7 +95,7 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest, refine, rebuild the mart and raise alerts."""
     source, read_number = _answer_source(warehouse, args), NUMBER_FORMATS[args.decimal]
-    runs.run_daily(warehouse, source, args.at, args.lookback_days, read_number, args.window_only)
+    runs.run_daily(warehouse, source, args.at, args.lookback_days, read_number, args.by_year)
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -83,7 +111,7 @@ def _onboard(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _catchup(warehouse: Warehouse, args: Namespace) -> None:
-    """Load every series from its checkpoint on."""
+    """Load every series from its checkpoint on, raise alerts and move the marks."""
     transport = http_transport(tasks=args.http_tasks)
     runs.run_catchup(warehouse, transport, args.at, NUMBER_FORMATS[args.decimal])
 
@@ -122,6 +150,37 @@ def _register(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{catalog.register(warehouse, exports, args.at)} series added")
 
 
+def _update(warehouse: Warehouse, args: Namespace) -> None:
+    """Switch series on or off, or correct their name, address or unit."""
+    fields = {name: F.lit(getattr(args, name)) for name in EDITABLE}
+    changes = _series(warehouse, args).withColumns(fields)
+    print(f"{catalog.change_series(warehouse, changes, args.at)} series changed")
+
+
+def _correct(warehouse: Warehouse, args: Namespace) -> None:
+    """Apply the switches and corrections of handed-over lists to the listed series."""
+    changes = requested_changes(read_snapshot(warehouse.spark, args.folder, EXPORTS))
+    print(f"{catalog.change_series(warehouse, changes, args.at)} series changed")
+
+
+def _decimal(warehouse: Warehouse, args: Namespace) -> None:
+    """Give series a decimal mark of their own, and reread their rows by it."""
+    changes = refine.set_decimal_mark(warehouse, _series(warehouse, args), args.mark, args.at)
+    print(f"{changes.count()} silver rows put right")
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Find the series that are sent with a decimal dot, mark them and reread their rows."""
+    print(f"{refine.repair_dots(warehouse, args.at).count()} silver rows put right")
+
+
+def _measure(warehouse: Warehouse, args: Namespace) -> None:
+    """Add a series to the mart and its views, with its whole history."""
+    sums, fills = ({name: args.column} if name else {} for name in (args.sum_as, args.fill_as))
+    extra = MartLayout({args.column: args.series_id}, sums, fills)
+    layers.add_measures(warehouse, extra, args.at, args.sql_prefix)
+
+
 def _delete(warehouse: Warehouse, args: Namespace) -> None:
     """Delete series from the catalog, bronze and silver."""
     series = warehouse.read(CATALOG).where(F.col("series_id").isin(args.ids))
@@ -129,15 +188,17 @@ def _delete(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _deliver(warehouse: Warehouse, args: Namespace) -> None:
-    """Deliver the mart and the events to a database."""
-    gold.deliver_gold(warehouse, Database(warehouse.spark, args.jdbc_url))
+    """Deliver the mart, its views and the events to a database."""
+    database = Database(warehouse.spark, args.jdbc_url)
+    gold.deliver_gold(warehouse, database)
+    gold.deliver_views(warehouse, database)
 
 
 def _compact(warehouse: Warehouse, _args: Namespace) -> None:
-    """Rewrite the layers into large files, and print the folders that are no longer needed."""
-    for spec in LAYER_TABLES:
-        table = warehouse.table(spec)
-        table.compact()
+    """Rewrite all tables into large files, and print the folders that are no longer needed."""
+    for table in map(warehouse.table, _GROWING_TABLES):
+        if len(table.versions()) > 1:
+            table.compact()
         for folder in table.unused_folders():
             print(folder)
 
@@ -147,7 +208,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     landing = partial(snapshot_path, args.folder)
     if args.job == "refresh":
         requests = read_snapshot(warehouse.spark, args.folder, REQUESTS)
-        refresh.refresh_layers(warehouse, landing(RESPONSES), requests, args.at)
+        job = partial(refresh.refresh_layers, read_number=NUMBER_FORMATS[args.decimal])
+        job(warehouse, landing(RESPONSES), requests, args.at)
     else:
         job, *specs = _PLAIN_STREAMS[args.job]
         job(warehouse, *map(landing, specs))
@@ -170,6 +232,11 @@ def _open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _series(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    ids = F.lit(sorted(set(args.ids))).cast("array<long>")
+    return warehouse.spark.tvf.explode(ids).toDF("series_id")
+
+
 def _answer_source(warehouse: Warehouse, args: Namespace) -> runs.AnswerSource:
     if args.landed:
         return landed_answers(warehouse.spark, args.landed)
@@ -188,28 +255,41 @@ def _parser() -> ArgumentParser:
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "job": {"choices": ["refresh", *_PLAIN_STREAMS]},
         "ids": {"type": int, "nargs": "+"},
+        "series_id": {"type": int},
+        "column": {"help": "the name of the new measure"},
+        "mark": {"choices": NUMBER_FORMATS},
         "jdbc_url": {},
+        "--active": {"action": BooleanOptionalAction, "help": "whether the series are fetched"},
         "--at": {
             "type": _instant,
             "default": datetime.now(UTC).replace(microsecond=0),
             "help": "the run time, in UTC unless it names a zone; repeat it to resume a run",
         },
-        "--decimal": {"choices": NUMBER_FORMATS, "default": "comma", "help": "the decimal mark"},
+        "--by-year": {"action": "store_true", "help": "make one call per series and calendar year"},
+        "--decimal": {
+            "choices": NUMBER_FORMATS,
+            "default": "comma",
+            "help": "the decimal mark of the series that have none of their own",
+        },
+        "--fill-as": {"help": "also carry it forward in the filled view, under this name"},
         "--http-tasks": {"type": int, "help": "how many tasks call the service at a time"},
         "--landed": {"help": "take requests and responses from this folder instead of fetching"},
         "--lookback-days": {"type": int, "default": settings.LOOKBACK_DAYS},
         "--output": {"help": "a new folder for the result, as Parquet"},
+        "--series-name": {},
         "--snapshot": {"help": "start from the tables in this folder"},
+        "--source-url": {},
         "--sql-prefix": {"default": "", "help": "put before the names of the SQL namespaces"},
         "--start": {"type": date.fromisoformat, "default": settings.HISTORY_START},
+        "--sum-as": {"help": "also keep its 12-row sum, under this name"},
         "--threshold": {"type": Decimal, "default": settings.SPIKE_THRESHOLD},
+        "--unit": {},
         "--url-template": {"default": PLACEHOLDER_URL, "help": "default: %(default)s"},
-        "--window-only": {"action": "store_true", "help": "leave older history unread"},
     }
     fetching = "root --at --decimal --http-tasks"
     commands = {
         _init: "root --at --snapshot --sql-prefix --url-template",
-        _daily: f"{fetching} --landed --lookback-days --window-only",
+        _daily: f"{fetching} --landed --lookback-days --by-year",
         _backfill: f"{fetching} --landed --start",
         _onboard: f"{fetching} --landed --start",
         _catchup: fetching,
@@ -219,10 +299,15 @@ def _parser() -> ArgumentParser:
         _alerts: "root --at --threshold",
         _revise: "root --at --decimal",
         _register: "root folder --at",
+        _update: "root ids --at --active --series-name --source-url --unit",
+        _correct: "root folder --at",
+        _decimal: "root mark ids --at",
+        _repair: "root --at",
+        _measure: "root column series_id --at --sum-as --fill-as --sql-prefix",
         _delete: "root ids",
         _deliver: "root jdbc_url",
         _compact: "root",
-        _stream: "job root folder --at",
+        _stream: "job root folder --at --decimal",
         _query: "name folder --output",
     }
     parser = ArgumentParser(prog=__package__, description=__doc__)

@@ -84,6 +84,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
 
 
+def year_bounds(year: Column | str) -> tuple[Column, Column]:
+    """The first and the last day of a calendar year."""
+    return F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))
+
+
 def month_number(day: Column | str) -> Column:
     """Consecutive numbers for calendar months; every January is a multiple of 12."""
     return F.year(day) * 12 + F.month(day) - 1

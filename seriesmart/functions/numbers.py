@@ -4,7 +4,7 @@ Both readings round half away from zero to six decimals. They give null, never a
 that is no number and for magnitudes from 10^12.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,14 +39,10 @@ def read_dot_number(text: Column) -> Column:
     return F.when(~text.contains(","), _to_decimal(trim_white_space(text)))
 
 
-def dots_for(series_ids: Collection[int]) -> NumberReader:
-    """A reading that takes a decimal dot in the given series, and a decimal comma in all others."""
-
-    def read(text: Column) -> Column:
-        has_dots = F.col("series_id").isin(*series_ids)
-        return F.when(has_dots, read_dot_number(text)).otherwise(read_comma_number(text))
-
-    return read
+def read_marked_number(text: Column, mark: Column, default: NumberReader) -> Column:
+    """Read by the decimal ``mark``, "comma" or "dot", or by ``default`` if that is null."""
+    by_mark = F.when(mark == "dot", read_dot_number(text)).otherwise(read_comma_number(text))
+    return F.when(mark.isNull(), default(text)).otherwise(by_mark)
 
 
 def is_out_of_range(text: Column) -> Column:

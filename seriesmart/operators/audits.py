@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,15 @@ NUMBER_SHAPES = {
     "blank": r"\.*+",
 }
 
+# Consecutive numbers for the periods of each frequency. A weekend counts as the Monday after it.
+_PERIOD_NUMBERS = {
+    "daily": dates.weekdays_before,
+    "weekly": dates.week_number,
+    "monthly": dates.month_number,
+    "quarterly": lambda day: F.year(day) * 4 + F.quarter(day),
+    "yearly": F.year,
+}
+
 
 def coverage(rows: DataFrame) -> DataFrame:
     """The date range and row count of every series."""
@@ -70,32 +79,34 @@ def freshness(
 
 
 def gaps(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Neighbouring rows of a series with whole periods of its frequency missing between them.
-
-    The periods of a daily series are the days from Monday to Friday.
-    """
+    """Neighbouring rows of a series with whole periods of its frequency missing between them."""
     before, after = F.col("date_before"), F.col("date_after")
-
-    def between(period_number) -> Column:
-        return period_number(after) - period_number(before) - 1
-
-    missing = {
-        "daily": dates.weekdays_before(after) - dates.weekdays_before(F.date_add(before, 1)),
-        "weekly": between(dates.week_number),
-        "monthly": between(dates.month_number),
-        "quarterly": between(lambda day: F.year(day) * 4 + F.quarter(day)),
-        "yearly": between(F.year),
-    }
-    count = F.coalesce(*(F.when(F.col("frequency") == name, n) for name, n in missing.items()))
     return (
-        with_frequency(silver.select(*OBSERVATION_KEY), catalog, *missing)
+        with_frequency(silver.select(*OBSERVATION_KEY), catalog, *_PERIOD_NUMBERS)
         .withColumn("date_before", F.lag("ref_date").over(by_series()))
         .withColumnRenamed("ref_date", "date_after")
-        .select("series_id", before, after, count.cast("int").alias("missing_periods"))
+        .select("series_id", before, after, missing_periods(before, after).alias("missing_periods"))
         .where(F.col("missing_periods") > 0)
     )
 
 
+def missing_periods(start: Column, end: Column) -> Column:
+    """How many periods between ``date_before`` and ``date_after`` reach into ``start`` to ``end``.
+
+    The periods of a daily ``frequency`` are the days from Monday to Friday.
+    """
+
+    def count(name: str, number: Callable[[Column], Column]) -> Column:
+        def following(day: Column) -> Column:
+            return number(F.date_add(day, 1)) if name == "daily" else number(day) + 1
+
+        first = F.greatest(following(F.col("date_before")), number(start))
+        stop = F.least(number(F.col("date_after")), following(end))
+        return F.when(frequency_class("frequency") == name, stop - first)
+
+    return F.coalesce(*(count(*period) for period in _PERIOD_NUMBERS.items())).cast("int")
+
+
 def payload_problems(bronze: DataFrame) -> DataFrame:
     """The bronze rows that don't say what their stored payload says, with the ``problem``."""
     # Nearly every payload is spelled exactly as ingest writes it, and those need no parsing.

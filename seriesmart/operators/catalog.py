@@ -19,6 +19,12 @@ DEFAULT_SERIES = (
 )
 PLACEHOLDER_URL = "https://statistics.example/series/{series_id}/points"
 
+# The order in which entries of handed-over lists were made.
+ENTRY_ORDER = ("exported_at", "export_id", "entry_pos")
+
+# What can be changed about a listed series.
+EDITABLE = ("series_name", "source_url", "unit", "active")
+
 
 def default_series(spark: SparkSession, url_template: str = PLACEHOLDER_URL) -> DataFrame:
     """Catalog entries for the mart's series; ``{series_id}`` in the template becomes the id."""
@@ -122,6 +128,34 @@ def screen_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("reason", F.coalesce("reason", unfit))
 
 
+def requested_changes(exports: DataFrame) -> DataFrame:
+    """Per series that the lists name: the last value given for each ``EDITABLE`` column, or null.
+
+    Only a non-empty JSON string sets a text, and only a JSON boolean sets ``active``.
+    """
+
+    def last_given(name: str) -> Column:
+        text = F.nullif(variants.string_value(F.col(name)), F.lit(""))
+        value = variants.boolean_value(F.col(name)) if name == "active" else text
+        given = F.when(value.isNotNull(), F.struct(*ENTRY_ORDER, value.alias("value")))
+        return F.max(given)["value"].alias(name)
+
+    fields = {name: _either_case(name) for name in ("series_id", *EDITABLE)}
+    entries = unwrap_exports(exports).withColumns(fields)
+    by_series = entries.groupBy(_series_id(F.col("series_id")).alias("series_id"))
+    return by_series.agg(*map(last_given, EDITABLE)).dropna(subset="series_id")
+
+
+def edited_series(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """The catalog rows that ``changes`` alter, as altered. Null or absent values alter nothing."""
+    names = [name for name in EDITABLE if name in changes.columns]
+    wanted = changes.select("series_id", F.struct("series_id", *names).alias("wanted"))
+    edited = {name: F.coalesce(f"wanted.{name}", name) for name in names}
+    differs = F.array(*(~value.eqNullSafe(F.col(name)) for name, value in edited.items()))
+    altered = catalog.join(wanted, "series_id").where(F.array_max(differs).cast("boolean"))
+    return altered.withColumns(edited).drop("wanted")
+
+
 def _either_case(key: str) -> Column:
     lower = variants.member("entry", key)
     given = F.when(~F.is_variant_null(lower), lower)

@@ -25,10 +25,11 @@ class ConstraintError(ValueError):
 
 
 class BatchSummary(NamedTuple):
-    """The size of a valid batch, and the years that it touches if its table is dated."""
+    """A valid batch's size, the years that it touches if its table is dated, and any tallies."""
 
     rows: int
     years: list[int] | None
+    tallies: Mapping[str, int]
 
 
 def table_rules(spec: TableSpec) -> dict[str, Column]:
@@ -57,14 +58,22 @@ def violations(rows: DataFrame, rules: Rules) -> DataFrame:
     return listed.where(F.col("rule_name").isNotNull())
 
 
-def validate(rows: DataFrame, spec: TableSpec, rules: Rules | None = None) -> BatchSummary:
+def validate(
+    rows: DataFrame, spec: TableSpec, rules: Rules | None = None, **tallies: Column
+) -> BatchSummary:
     """The gate before a write: raise ``ConstraintError`` on any broken rule or repeated key.
 
-    The rules default to the table's own. A valid batch takes one pass, which also sums it up.
+    The rules default to the table's own. A valid batch takes one pass, which also sums up the
+    ``tallies``, so a stage's counters cost no job and stay exact when tasks are retried. Screened
+    rows with a ``reason`` are tallied but not checked, unless the table is one for such rows.
     """
     rules = table_rules(spec) if rules is None else rules
-    per_key = [F.count("*").alias("rows"), F.count_if(_any_broken(rules)).alias("broken")]
-    totals = [F.count("*").alias("keys"), F.sum("rows").alias("rows"), F.sum("broken").alias("bad")]
+    is_screened = "reason" in rows.columns and "reason" not in spec.columns
+    is_bound = F.isnull("reason") if is_screened else F.lit(True)
+    sums = {"rows": is_bound, "bad": is_bound & _any_broken(rules), **tallies}
+    per_key = [F.sum(value.cast("long")).alias(name) for name, value in sums.items()]
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in sums]
+    totals.append(F.count_if(F.col("rows") > 0).alias("keys"))
     if spec.dated_by:
         per_key.append(F.max(F.year(spec.dated_by)).alias("year"))
         totals.append(F.collect_set("year").alias("years"))
@@ -72,12 +81,13 @@ def validate(rows: DataFrame, spec: TableSpec, rules: Rules | None = None) -> Ba
 
     counts = {}
     if found["bad"]:
-        counts = dict(violations(rows, rules).groupBy("rule_name").count().collect())
-    if repeats := (found["rows"] or 0) - found["keys"]:
+        broken = violations(rows.where(is_bound), rules)
+        counts = dict(broken.groupBy("rule_name").count().collect())
+    if repeats := found["rows"] - found["keys"]:
         counts["repeated_key"] = repeats
     if counts:
         raise ConstraintError(spec.name, counts)
-    return BatchSummary(found["keys"], found.get("years"))
+    return BatchSummary(found["keys"], found.get("years"), {name: found[name] for name in tallies})
 
 
 def repeated_keys(feed: DataFrame) -> DataFrame:

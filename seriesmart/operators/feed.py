@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange, utc_day
-from seriesmart.functions.numbers import read_comma_number
 from seriesmart.functions.text import fill_blank_text
 from seriesmart.operators.merge import join_observations
 from seriesmart.schemas import OBSERVATION_KEY
@@ -36,38 +35,24 @@ def plausible_arrivals(feed: DataFrame) -> DataFrame:
     return feed.where(is_complete() & (F.col("ref_date") <= utc_day("received_at")))
 
 
-def as_spans(feed: DataFrame) -> DataFrame:
-    """Every complete arrival as a span of its own: both the first and the last of its key."""
-    return feed.where(is_complete()).withColumns(
-        {
-            "source": fill_blank_text("source", DEFAULT_SOURCE),
-            "first_received_at": F.col("received_at"),
-            "first_arrival_id": F.col("arrival_id"),
-        }
-    )
-
-
-def join_spans(spans: DataFrame) -> DataFrame:
-    """One span per series and date, with the last arrival's text and the first one's source.
+def settle(feed: DataFrame) -> DataFrame:
+    """Per series and date: the last complete arrival's text, and the first one's source.
 
-    That is what applying the arrivals one at a time would leave. The result can be joined with
-    further spans, in any order and any number of times, with the same outcome.
+    That is what applying the arrivals one at a time would leave.
     """
     last = F.max(F.struct(*ARRIVAL_ORDER, "value_raw", "payload_json"))
-    first = F.min(F.struct("first_received_at", "first_arrival_id", "source"))
-    ends = spans.groupBy(*OBSERVATION_KEY).agg(last.alias("last"), first.alias("first"))
+    first_arrival = (F.col(name).alias(f"first_{name}") for name in ARRIVAL_ORDER)
+    source = fill_blank_text("source", DEFAULT_SOURCE).alias("source")
+    first = F.min(F.struct(*first_arrival, source))
+    by_key = feed.where(is_complete()).groupBy(*OBSERVATION_KEY)
+    ends = by_key.agg(last.alias("last"), first.alias("first"))
     return ends.select(*OBSERVATION_KEY, "last.*", "first.*")
 
 
-def settle(feed: DataFrame) -> DataFrame:
-    """The feed reduced to one row per series and date; see ``join_spans``."""
-    return join_spans(as_spans(feed))
-
-
 def classify_arrivals(
     settled: DataFrame, catalog: DataFrame, silver: DataFrame, window: DateRange
 ) -> DataFrame:
-    """Add each settled arrival's ``arrived_value`` and ``outcome``: what it means to the layers."""
+    """Settled arrivals with their ``value_num`` as ``arrived_value``, and their ``outcome``."""
     listed = catalog.select("series_id", F.lit(True).alias("listed"))
     stored = silver.select(*OBSERVATION_KEY, "value_num").where(window.holds())
     outcome = (
@@ -79,9 +64,8 @@ def classify_arrivals(
         .otherwise("same")
     )
     return (
-        join_observations(settled, stored, "left")
+        join_observations(settled.withColumnRenamed("value_num", "arrived_value"), stored, "left")
         .join(listed, "series_id", "left")
-        .withColumn("arrived_value", read_comma_number(F.col("value_raw")))
         .withColumn("outcome", outcome)
         .drop("listed", "value_num")
     )

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.layout import DEFAULT_LAYOUT, MartLayout
 from seriesmart.operators.timeseries import newest_rows, points
 from seriesmart.schemas import TOTAL, VALUE
 from seriesmart.settings import (
@@ -18,7 +19,6 @@ from seriesmart.settings import (
     FILL_ROWS,
     FILLED_COLUMNS,
     INFLATION,
-    MEASURES,
     POLICY_RATE,
     PREVIEW_ROWS,
     ROLLING_ROWS,
@@ -33,11 +33,11 @@ CHART_MEASURES = {**SERIES_COLUMNS, INFLATION: YEARLY_INFLATION_COLUMN}
 CARD_ROWS = {POLICY_RATE: 1, INFLATION: ROLLING_ROWS, EXCHANGE_RATE: 1}
 
 
-def pivot(silver: DataFrame, columns: Mapping[int, str] = SERIES_COLUMNS) -> DataFrame:
+def pivot(silver: DataFrame, layout: MartLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per date of any series, with a column per mapped series and the ``series_count``."""
     values = [
         F.max(F.when(F.col("series_id") == series_id, F.col("value_num"))).alias(name)
-        for series_id, name in columns.items()
+        for name, series_id in layout.series.items()
     ]
     return silver.groupBy("ref_date").agg(*values, F.count("*").alias("series_count"))
 
@@ -51,34 +51,40 @@ def unpivot(wide: DataFrame, columns: Mapping[int, str] = SERIES_COLUMNS) -> Dat
     return wide.select("ref_date", F.inline(F.array(*cells))).where(F.isnotnull("value_num"))
 
 
-def mart_rows(silver: DataFrame) -> DataFrame:
-    """The five measures on every date of silver. A date of unmapped series only has five nulls."""
-    yearly = _yearly_inflation().try_cast(VALUE)
-    return pivot(silver).withColumn(YEARLY_INFLATION_COLUMN, yearly).select("ref_date", *MEASURES)
+def measured_dates(silver: DataFrame, layout: MartLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The ``pivot`` with the layout's rolling sums, which are null if they don't fit their type."""
+    sums = {name: _rolling_sum(column).try_cast(VALUE) for name, column in layout.sums.items()}
+    return pivot(silver, layout).withColumns(sums)
+
+
+def mart_rows(silver: DataFrame, layout: MartLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The measures on every date of silver. A date of unmapped series only has nulls."""
+    return measured_dates(silver, layout).select("ref_date", *layout.measures)
 
 
-def mart_changes(silver: DataFrame, arrived: DataFrame, mart: DataFrame) -> DataFrame:
+def mart_changes(
+    silver: DataFrame, arrived: DataFrame, mart: DataFrame, layout: MartLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """The rows that ``mart`` must take now that ``arrived`` is in silver.
 
     Unmapped series can only add dates, so of the stored silver rows only the mapped series are
     read. Recomputing those in full also carries a late inflation figure into the sums after it.
     """
-    is_mapped = F.col("series_id").isin(*SERIES_COLUMNS)
+    is_mapped = F.col("series_id").isin(*{*layout.series.values()} - {None})
     relevant = points(silver).where(is_mapped).unionByName(points(arrived).where(~is_mapped))
-    return mart_rows(relevant).subtract(mart.select("ref_date", *MEASURES))
+    return mart_rows(relevant, layout).subtract(mart.select("ref_date", *layout.measures))
 
 
 def forward_fill(
-    wide: DataFrame, columns: Mapping[str, str] = FILLED_COLUMNS, limit: int = FILL_ROWS
+    wide: DataFrame, layout: MartLayout = DEFAULT_LAYOUT, limit: int = FILL_ROWS
 ) -> DataFrame:
-    """Add the filled form of each column: its nearest value at most ``limit`` rows back.
+    """Add the layout's fills: each column's nearest value at most ``limit`` rows back.
 
     The limit counts rows, not days, and a filled value fills no further.
     """
     behind = Window.orderBy("ref_date").rowsBetween(-limit, Window.currentRow)
-    return wide.withColumns(
-        {filled: F.last(name, ignorenulls=True).over(behind) for name, filled in columns.items()}
-    )
+    fills = {name: F.last(column, True).over(behind) for name, column in layout.fills.items()}
+    return wide.withColumns(fills)
 
 
 def top_rows(rows: DataFrame, *order: Column, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -109,7 +115,8 @@ def cards(silver: DataFrame) -> DataFrame:
 
 def chart_lines(silver: DataFrame, events: DataFrame) -> DataFrame:
     """One row per date and charted measure: its value, its filled line and its event markers."""
-    wide = pivot(silver).withColumn(YEARLY_INFLATION_COLUMN, _yearly_inflation())
+    yearly = _rolling_sum(SERIES_COLUMNS[INFLATION])
+    wide = pivot(silver).withColumn(YEARLY_INFLATION_COLUMN, yearly)
     cells = [
         F.struct(
             F.lit(series_id).cast("long").alias("series_id"),
@@ -134,8 +141,7 @@ def listed_event_types() -> Column:
     return F.array_join(F.sort_array(F.collect_list("event_type")), ",")
 
 
-def _yearly_inflation() -> Column:
-    """On dates with monthly inflation, the plain sum of it and of the figures just before it."""
-    monthly = F.col(SERIES_COLUMNS[INFLATION])
-    figures = Window.partitionBy(monthly.isNull()).orderBy("ref_date")
-    return F.sum(monthly).over(figures.rowsBetween(1 - ROLLING_ROWS, Window.currentRow))
+def _rolling_sum(column: str) -> Column:
+    """On dates with a value in ``column``, the plain sum of it and of the values just before it."""
+    figures = Window.partitionBy(F.isnull(column)).orderBy("ref_date")
+    return F.sum(column).over(figures.rowsBetween(1 - ROLLING_ROWS, Window.currentRow))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,10 @@ ID_LANES = 4096
 # New ids stay under this, so that an imported id near the end of the range doesn't use it all up.
 ID_CEILING = 2**62
 
+# Settles a key that is both stored and in a batch. Given the two rows as structs, it says when a
+# column keeps its stored value. The entry "*" stands for all columns without one of their own.
+Rule = Callable[[Column, Column], Mapping[str, Column]]
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``.
@@ -38,29 +42,42 @@ def join_observations(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right.hint("merge"), list(OBSERVATION_KEY), how)
 
 
+def keeping(*columns: str) -> Rule:
+    """The batch's row wins, but for ``columns``."""
+    return lambda old, new: dict.fromkeys(columns, F.lit(True))
+
+
+def newer_wins(age: Callable[[Column], Column], keep: Sequence[str] = ()) -> Rule:
+    """The row that ``age`` puts later wins, or else the stored one. ``keep`` never changes."""
+    return lambda old, new: {"*": age(old) >= age(new), **keeping(*keep)(old, new)}
+
+
 def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ()
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: Rule | None = None
 ) -> DataFrame:
     """``stored`` with the rows of ``batch`` added or put in their place.
 
-    A batch row replaces every column, also with null, except that a stored key retains its
-    ``keep`` columns. Keys must be unique on both sides, so the join cannot be skewed.
+    Without a ``rule`` a batch row replaces every column, also with null. Keys must be unique on
+    both sides, so the join cannot be skewed.
     """
-    if not keep:
-        return stored.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
-    values = [name for name in stored.columns if name not in key]
-    old_first, new_first = F.coalesce("old", "new"), F.coalesce("new", "old")
-    merged = [(old_first if name in keep else new_first)[name].alias(name) for name in values]
-    return _pair(stored, batch, key, values).select(*key, *merged)
+    if rule is None:
+        untouched = stored.join(batch.select(*key), list(key), "left_anti")
+        return untouched.select(*stored.columns).unionByName(batch)
+    return _settled(stored, batch, key, rule).select(*key, "settled.*")
 
 
-def upsert_newer(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+def changed_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: Rule | None = None
 ) -> DataFrame:
-    """Like ``upsert``, but of two rows the later by ``order`` wins, whichever side it is on."""
-    values = [*order, *(name for name in stored.columns if name not in (*key, *order))]
-    newer = _pair(stored, batch, key, values).withColumn("newer", F.greatest("old", "new"))
-    return newer.select(*key, "newer.*")
+    """The rows of ``upsert`` that may differ from ``stored``; no more than ``batch`` has.
+
+    Stored rows are first cut down to the batch's keys, which for a small batch takes no shuffle.
+    """
+    if rule is None:
+        return batch
+    touched = stored.join(batch.select(*key), list(key), "left_semi")
+    settled = _settled(touched, batch, key, rule)
+    return settled.where(~F.col("settled").eqNullSafe(F.col("old"))).select(*key, "settled.*")
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
@@ -97,13 +114,20 @@ def highest_id(name: str) -> Column:
     return F.zeroifnull(F.max(F.when(F.col(name) < ID_CEILING, F.col(name))))
 
 
-def _pair(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Every key of either side, with its ``old`` and ``new`` values as structs, null if absent."""
-    old = stored.select(*key, F.struct(*values).alias("old"))
-    new = batch.select(*key, F.struct(*values).alias("new"))
-    return old.join(new, list(key), "full_outer")
+def _settled(stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: Rule) -> DataFrame:
+    """Every key of either side, with its ``old``, ``new`` and ``settled`` values as structs."""
+    values = [name for name in stored.columns if name not in key]
+    old, new = F.col("old"), F.col("new")
+    stays = {"*": F.lit(False), **rule(old, new)}
+
+    def value(name: str) -> Column:
+        is_old = new.isNull() | (old.isNotNull() & stays.get(name, stays["*"]))
+        return F.when(is_old, old[name]).otherwise(new[name]).alias(name)
+
+    paired = stored.select(*key, F.struct(*values).alias("old")).join(
+        batch.select(*key, F.struct(*values).alias("new")), list(key), "full_outer"
+    )
+    return paired.withColumn("settled", F.struct(*map(value, values)))
 
 
 def _pick_per_key(

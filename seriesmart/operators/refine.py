@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.functions.numbers import NumberReader, read_comma_number
+from seriesmart.functions.numbers import NumberReader, read_comma_number, read_marked_number
 from seriesmart.functions.text import fill_blank_text
 from seriesmart.operators.merge import join_observations
 from seriesmart.schemas import OBSERVATION_KEY
@@ -25,16 +25,26 @@ def with_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(names, "series_id", "left")
 
 
+def with_value(rows: DataFrame, read_number: NumberReader, marks: DataFrame | None) -> DataFrame:
+    """Add ``value_num``: the text by its series' entry in ``marks``, or else by ``read_number``."""
+    text = F.col("value_raw")
+    if marks is None:
+        return rows.withColumn("value_num", read_number(text))
+    value = read_marked_number(text, F.col("decimal_mark"), read_number)
+    return rows.join(marks, "series_id", "left").withColumn("value_num", value).drop("decimal_mark")
+
+
 def type_rows(
-    bronze: DataFrame, catalog: DataFrame, read_number: NumberReader = read_comma_number
+    bronze: DataFrame,
+    catalog: DataFrame,
+    read_number: NumberReader = read_comma_number,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Bronze rows with silver's columns, and a ``reason`` if they are unlisted or unreadable."""
-    typed = {
-        "value_num": read_number(F.col("value_raw")),
-        "source": fill_blank_text("source", DEFAULT_SOURCE),
-    }
     reason = F.when(F.isnull("series_name"), UNLISTED).when(F.isnull("value_num"), UNREADABLE)
-    return with_names(bronze, catalog).withColumns(typed).withColumn("reason", reason)
+    typed = with_value(with_names(bronze, catalog), read_number, marks)
+    source = fill_blank_text("source", DEFAULT_SOURCE)
+    return typed.withColumns({"source": source, "reason": reason})
 
 
 def silver_changes(typed: DataFrame, silver: DataFrame) -> DataFrame:

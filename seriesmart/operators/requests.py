@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmart.functions.dates import DateRange, format_day_first, read_iso_date
+from seriesmart.functions.dates import DateRange, format_day_first, read_iso_date, year_bounds
+from seriesmart.operators.audits import missing_periods
 from seriesmart.settings import SHORT_LOOKBACK_DAYS
 
 # A series' address and the service's query string: answer format, first date and last date.
@@ -26,12 +27,18 @@ def yearly_windows(series: DataFrame, dates: DateRange) -> DataFrame:
     """One request per series and calendar year of ``dates``, so a backfill can be spread out."""
     if dates.start > dates.end:
         raise ValueError(f"the range starts on {dates.start}, after its end on {dates.end}")
-    years = F.explode(F.sequence(F.lit(dates.start.year), F.lit(dates.end.year)))
-    bounds = {
-        "window_start": F.greatest(F.make_date("year", F.lit(1), F.lit(1)), F.lit(dates.start)),
-        "window_end": F.least(F.make_date("year", F.lit(12), F.lit(31)), F.lit(dates.end)),
+    return cut_at_years(single_window(series, dates))
+
+
+def cut_at_years(requests: DataFrame) -> DataFrame:
+    """Each request once for every calendar year of its window, with the window clipped to it."""
+    years = F.explode(F.sequence(F.year("window_start"), F.year("window_end")))
+    first, last = year_bounds("year")
+    clipped = {
+        "window_start": F.greatest("window_start", first),
+        "window_end": F.least("window_end", last),
     }
-    return series.withColumn("year", years).withColumns(bounds).drop("year")
+    return requests.withColumn("year", years).withColumns(clipped).drop("year")
 
 
 def catchup_windows(
@@ -76,14 +83,21 @@ def moved_marks(answered: DataFrame, checkpoints: DataFrame, history: DateRange)
 
 
 def gap_windows(series: DataFrame, gaps: DataFrame) -> DataFrame:
-    """One request per series and year in which gaps start, from the first of them to the last."""
+    """One request per series and year with missing periods, from its first gap to its last.
+
+    A missing week that lies in two years is asked for, and counted, in both.
+    """
     start, end = F.date_add("date_before", 1), F.date_sub("date_after", 1)
-    windows = gaps.groupBy("series_id", F.year(start).alias("year")).agg(
-        F.min(start).alias("window_start"),
-        F.max(end).alias("window_end"),
+    holes = {"window_start": start, "window_end": end}
+    year = F.year("window_start")
+    pieces = cut_at_years(gaps.join(series, "series_id").withColumns(holes))
+    counted = pieces.withColumn("missing_periods", missing_periods(*year_bounds(year)))
+    by_year = counted.where("missing_periods > 0").groupBy(*series.columns, year.alias("year"))
+    return by_year.agg(
+        F.min("window_start").alias("window_start"),
+        F.max("window_end").alias("window_end"),
         F.sum("missing_periods").alias("missing_periods"),
-    )
-    return series.join(windows.drop("year"), "series_id")
+    ).drop("year")
 
 
 def with_url(requests: DataFrame) -> DataFrame:
@@ -92,10 +106,15 @@ def with_url(requests: DataFrame) -> DataFrame:
     return requests.withColumn("url", F.format_string(REQUEST_URL, "source_url", *bounds))
 
 
+def ingest_checkpoint() -> Column:
+    """The ``checkpoint_key`` of a row's series."""
+    return F.concat(F.lit(INGEST_CHECKPOINT), F.col("series_id").cast("string"))
+
+
 def _with_mark(rows: DataFrame, checkpoints: DataFrame, history: DateRange) -> DataFrame:
     """Add each series' ``checkpoint_key`` and its ``last_mark``, if that can be trusted."""
     mark = read_iso_date(F.col("checkpoint_val"))
     marks = checkpoints.select("checkpoint_key", mark.alias("last_mark"))
     trusted = marks.where(F.col("last_mark") <= history.end)
-    key = F.concat(F.lit(INGEST_CHECKPOINT), F.col("series_id").cast("string"))
-    return rows.withColumn("checkpoint_key", key).join(trusted, "checkpoint_key", "left")
+    keyed = rows.withColumn("checkpoint_key", ingest_checkpoint())
+    return keyed.join(trusted, "checkpoint_key", "left")

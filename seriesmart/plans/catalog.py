@@ -1,20 +1,20 @@
-"""Adding series to the catalog, and deleting them."""
+"""Adding series to the catalog, changing them, and deleting them."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from seriesmart.operators.catalog import read_entries, screen_entries
+from seriesmart.operators.catalog import ENTRY_ORDER, edited_series, read_entries, screen_entries
 from seriesmart.operators.merge import apply_defaults, first_per_key
 from seriesmart.operators.screening import accepted, rejected
-from seriesmart.schemas import BRONZE, CATALOG, REJECTED_ENTRIES, SILVER
+from seriesmart.schemas import BRONZE, CATALOG, REJECTED_ENTRIES, SILVER, UNKNOWN_SERIES
 from seriesmart.session import cached, concurrently
 from seriesmart.sources.warehouse import Warehouse
 
-# Of two entries for one series, the earlier one in this order wins.
-ENTRY_ORDER = ("exported_at", "export_id", "entry_pos")
+logger = logging.getLogger(__name__)
 
 
 def add_series(warehouse: Warehouse, series: DataFrame, now: datetime) -> int:
@@ -30,6 +30,22 @@ def register(warehouse: Warehouse, exports: DataFrame, now: datetime) -> int:
         return add_series(warehouse, first_per_key(usable, CATALOG.key, ENTRY_ORDER), now)
 
 
+def change_series(warehouse: Warehouse, changes: DataFrame, now: datetime) -> int:
+    """Switch listed series on or off or correct them, and return how many now differ.
+
+    ``changes`` has one row per ``series_id``, with any of ``series_name``, ``source_url``, ``unit``
+    and ``active``; a null leaves the stored value. Only series that end up different are restamped,
+    and their history stays. Ids that the catalog lacks go to the ``unknown_series`` table.
+    """
+    catalog, unknown = warehouse.table(CATALOG), warehouse.table(UNKNOWN_SERIES)
+    with cached(changes.select("*")) as wanted:
+        strangers = wanted.join(catalog.read(), "series_id", "left_anti")
+        if count := unknown.insert_missing(apply_defaults(strangers, UNKNOWN_SERIES, now), False):
+            logger.warning("%d series are not listed; their ids are in %s", count, unknown.path)
+        edited = edited_series(catalog.read(), wanted).drop("updated_at")
+        return catalog.upsert(apply_defaults(edited, CATALOG, now))
+
+
 def delete_series(warehouse: Warehouse, series: DataFrame) -> None:
     """Delete ``series`` from bronze, silver and the catalog. The mart and the events stay.
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange, read_iso_date, utc_day, utc_midnight
+from seriesmart.operators.catalog import active_series, of_series
 from seriesmart.operators.merge import apply_defaults
 from seriesmart.operators.requests import moved_marks
 from seriesmart.operators.responses import with_element_count
 from seriesmart.operators.screening import keep_where
-from seriesmart.schemas import BRONZE, CHECKPOINTS, TableSpec
+from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, TableSpec
 from seriesmart.settings import HISTORY_START
 from seriesmart.sources.warehouse import Warehouse
 
@@ -55,7 +56,11 @@ def extract(warehouse: Warehouse, now: datetime, flow: str = SILVER_FLOW) -> Dat
 
 
 def advance_marks(warehouse: Warehouse, answers: DataFrame, now: datetime) -> int:
-    """Move each series' mark over the windows that got a good answer. Returns how many moved."""
-    answered = keep_where(with_element_count(answers), F.isnotnull("element_count"))
+    """After ``answers`` were ingested: move each series' mark over its well answered windows.
+
+    Ingest passes over inactive and unlisted series, so their marks stay. Returns how many moved.
+    """
+    ingested = of_series(answers, active_series(warehouse.read(CATALOG)))
+    answered = keep_where(with_element_count(ingested), F.isnotnull("element_count"))
     marks = moved_marks(answered, warehouse.read(CHECKPOINTS), DateRange.since(HISTORY_START, now))
     return warehouse.table(CHECKPOINTS).upsert(apply_defaults(marks, CHECKPOINTS, now))

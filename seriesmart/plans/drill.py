@@ -30,7 +30,7 @@ class StoppingWarehouse(Warehouse):
         table = super().table(spec)
         if spec.name != self.stop_at.name:
             return table
-        return _StoppingTable(self.spark, spec, table.path, table.opening)
+        return _StoppingTable(self.spark, table.spec, table.path, table.opening)
 
 
 class _StoppingTable(Table):

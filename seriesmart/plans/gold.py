@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesmart.operators import events
-from seriesmart.operators.mart import mart_changes, mart_rows
+from seriesmart.operators.constraints import validate
+from seriesmart.operators.mart import forward_fill, mart_changes, measured_dates, pivot
 from seriesmart.operators.merge import apply_defaults, assign_ids
 from seriesmart.operators.timeseries import latest_with_previous, points
 from seriesmart.plans.run_log import StageCounts
-from seriesmart.schemas import CATALOG, EVENTS, MART, SILVER
-from seriesmart.session import concurrently
+from seriesmart.schemas import CATALOG, EVENTS, MART, SILVER, TableSpec
+from seriesmart.session import cached, concurrently
 from seriesmart.settings import SPIKE_THRESHOLD
 from seriesmart.sources.database import Database
 from seriesmart.sources.table import Table
@@ -25,10 +28,11 @@ logger = logging.getLogger(__name__)
 
 def rebuild_mart(warehouse: Warehouse, now: datetime) -> StageCounts:
     """Recompute every date of silver and upsert it. Stored dates that silver lacks stay."""
-    silver = warehouse.read(SILVER)
-    rows = apply_defaults(mart_rows(silver), MART, now)
-    counts = concurrently(warehouse.spark, silver.count, lambda: warehouse.table(MART).upsert(rows))
-    return StageCounts(*counts)
+    dates = measured_dates(warehouse.read(SILVER), warehouse.mart_layout())
+    with cached(apply_defaults(dates, MART, now).coalesce(1)) as rows:
+        batch = validate(rows, MART, read=F.col("series_count"))
+        warehouse.table(MART).upsert(rows, checked=batch)
+    return StageCounts(batch.tallies["read"], batch.rows)
 
 
 def refresh_mart(
@@ -36,7 +40,8 @@ def refresh_mart(
 ) -> int:
     """Upsert and count only the dates that the ``arrived`` part of ``silver`` adds or changes."""
     mart = warehouse.table(MART)
-    return mart.upsert(apply_defaults(mart_changes(silver, arrived, mart.read()), MART, now))
+    changes = mart_changes(silver, arrived, mart.read(), warehouse.mart_layout())
+    return mart.upsert(apply_defaults(changes, MART, now))
 
 
 def alert_on_mart(
@@ -80,7 +85,23 @@ def append_events(table: Table, found: DataFrame) -> int:
 
 def deliver_gold(warehouse: Warehouse, database: Database) -> None:
     """Bring the database's mart and events up to date, and check that they read back equal."""
-    for spec in (MART, EVENTS):
+    for spec in (warehouse.table(MART).spec, EVENTS):
         rows = warehouse.read(spec)
         database.deliver(rows, spec)
         database.verify(rows, spec)
+
+
+def deliver_views(warehouse: Warehouse, database: Database) -> list[TableSpec]:
+    """Bring the database's copies of the three views up to date, and return their tables."""
+    layout, mart = warehouse.mart_layout(), warehouse.read(MART)
+    views = {
+        "v_macro_daily": mart,
+        "v_macro_daily_ffill": forward_fill(mart.drop("load_ts"), layout),
+        "v_series_pivot": pivot(warehouse.read(SILVER), layout).drop("series_count"),
+    }
+    specs = [replace(MART, name=name, fields=tuple(view.schema)) for name, view in views.items()]
+    for spec in specs:
+        with cached(views[spec.name]) as rows:
+            database.deliver(rows, spec, prune=True)
+            database.verify(rows, spec)
+    return specs

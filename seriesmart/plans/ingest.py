@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
 from seriesmart.operators.catalog import active_series, of_series
+from seriesmart.operators.constraints import BatchSummary, validate
 from seriesmart.operators.feed import incomplete_arrivals, is_complete, settle
 from seriesmart.operators.merge import apply_defaults
 from seriesmart.operators.responses import condense, parse_elements
@@ -32,13 +33,14 @@ def ingest(
     if window is not None:
         elements = keep_where(elements, window.holds() | F.isnotnull("reason"))
     with cached(condense(elements)) as rows:
-        read, refused = rows.agg(F.zeroifnull(F.sum("elements")), F.count("reason")).first()
-        written, _ = concurrently(
+        tallies = {"read": F.col("elements"), "refused": F.isnotnull("reason")}
+        batch = validate(apply_defaults(rows, BRONZE, now), BRONZE, **tallies)
+        concurrently(
             warehouse.spark,
-            lambda: upsert_bronze(warehouse, accepted(rows), now, cache=False),
+            lambda: upsert_bronze(warehouse, accepted(rows), now, checked=batch),
             lambda: quarantine.insert_missing(rejected(rows), cache=False),
         )
-    return StageCounts(read, written, refused)
+    return StageCounts(batch.tallies["read"], batch.rows, batch.tallies["refused"])
 
 
 def ingest_feed(warehouse: Warehouse, feed: DataFrame, now: datetime) -> StageCounts:
@@ -53,11 +55,15 @@ def ingest_feed(warehouse: Warehouse, feed: DataFrame, now: datetime) -> StageCo
 
 
 def upsert_bronze(
-    warehouse: Warehouse, observations: DataFrame, now: datetime, cache: bool = True
+    warehouse: Warehouse,
+    observations: DataFrame,
+    now: datetime,
+    cache: bool = True,
+    checked: BatchSummary | None = None,
 ) -> int:
     """Store one text per series and date, stamped ``now``. A stored key keeps its source."""
     rows = apply_defaults(observations, BRONZE, now)
-    return warehouse.table(BRONZE).upsert(rows, keep=["source"], cache=cache)
+    return warehouse.table(BRONZE).upsert(rows, ["source"], cache, checked)
 
 
 def active_elements(warehouse: Warehouse, answers: DataFrame) -> DataFrame:

@@ -1,17 +1,23 @@
-"""Setting up the layers, and publishing them to SQL users."""
+"""Setting up the layers, publishing them to SQL users, and adding measures to the mart."""
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from seriesmart.layout import MartLayout
 from seriesmart.operators.catalog import PLACEHOLDER_URL, default_series
 from seriesmart.plans.catalog import add_series
-from seriesmart.schemas import CATALOG, LAYER_TABLES, MART, SILVER, TableSpec
+from seriesmart.plans.gold import rebuild_mart
+from seriesmart.schemas import CATALOG, LAYER_TABLES, MART, MART_LAYOUT, SILVER, TableSpec
 from seriesmart.session import concurrently
-from seriesmart.settings import FILL_ROWS, FILLED_COLUMNS, MEASURES, SERIES_COLUMNS
+from seriesmart.settings import FILL_ROWS
 from seriesmart.sources.warehouse import Warehouse
 
 
@@ -46,30 +52,46 @@ def publish(warehouse: Warehouse, prefix: str = "") -> None:
     They are plain SQL over the exposed tables, so they show every later write.
     """
     expose_tables(warehouse, (SILVER, MART), prefix)
-    silver, gold = prefix + SILVER.layer, prefix + MART.layer
+    silver, gold, layout = prefix + SILVER.layer, prefix + MART.layer, warehouse.mart_layout()
     views = {
         f"{gold}.v_macro_daily": f"SELECT * FROM {gold}.{MART.name} ORDER BY ref_date",
-        f"{gold}.v_macro_daily_ffill": _filled_mart_sql(f"{gold}.{MART.name}"),
-        f"{gold}.v_series_pivot": _pivot_sql(f"{silver}.{SILVER.name}"),
-        f"{silver}.v_series_pivot": _pivot_sql(f"{silver}.{SILVER.name}"),
+        f"{gold}.v_macro_daily_ffill": _filled_mart_sql(f"{gold}.{MART.name}", layout),
+        f"{gold}.v_series_pivot": _pivot_sql(f"{silver}.{SILVER.name}", layout),
+        f"{silver}.v_series_pivot": _pivot_sql(f"{silver}.{SILVER.name}", layout),
     }
     for name, query in views.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def _filled_mart_sql(mart: str) -> str:
-    fills = (f"last({name}, true) OVER behind AS {fill}" for name, fill in FILLED_COLUMNS.items())
+def add_measures(warehouse: Warehouse, extra: MartLayout, now: datetime, prefix: str = "") -> None:
+    """Widen the mart by the columns of ``extra``, load their whole history and publish them.
+
+    The layout is stored, so all later runs keep the new columns current. It is stored only once the
+    table has those columns; after a stop the same call finishes the job.
+    """
+    layout = warehouse.mart_layout().extended(extra)
+    if layout != warehouse.mart_layout():
+        widened = warehouse.table(layout.spec)
+        widened.replace(widened.read())
+        text = F.lit(json.dumps(asdict(layout))).alias("layout")
+        warehouse.table(MART_LAYOUT).replace(warehouse.spark.range(1, numPartitions=1).select(text))
+    rebuild_mart(warehouse, now)
+    publish(warehouse, prefix)
+
+
+def _filled_mart_sql(mart: str, layout: MartLayout) -> str:
+    fills = (f"last({column}, true) OVER behind AS {name}" for name, column in layout.fills.items())
     return f"""
-        SELECT ref_date, {", ".join(MEASURES)}, {", ".join(fills)}
+        SELECT ref_date, {", ".join(layout.measures)}, {", ".join(fills)}
         FROM {mart}
         WINDOW behind AS (ORDER BY ref_date ROWS {FILL_ROWS} PRECEDING)
         ORDER BY ref_date
     """
 
 
-def _pivot_sql(silver: str) -> str:
+def _pivot_sql(silver: str, layout: MartLayout) -> str:
     values = (
-        f"max(value_num) FILTER (WHERE series_id = {series_id}) AS {name}"
-        for series_id, name in SERIES_COLUMNS.items()
+        f"max(value_num) FILTER (WHERE series_id = {json.dumps(series_id)}) AS {name}"
+        for name, series_id in layout.series.items()
     )
     return f"SELECT ref_date, {', '.join(values)} FROM {silver} GROUP BY ref_date ORDER BY ref_date"

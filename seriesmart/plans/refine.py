@@ -9,45 +9,93 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import NumberReader, read_comma_number
+from seriesmart.operators.audits import number_formats
 from seriesmart.operators.catalog import of_series
+from seriesmart.operators.constraints import validate
 from seriesmart.operators.feed import classify_arrivals, settle
 from seriesmart.operators.merge import apply_defaults, join_observations
-from seriesmart.operators.refine import UNREADABLE, new_rows, silver_changes, type_rows
+from seriesmart.operators.refine import UNREADABLE, new_rows, silver_changes, type_rows, with_value
 from seriesmart.operators.screening import accepted, rejected
 from seriesmart.plans.ingest import upsert_bronze
 from seriesmart.plans.run_log import StageCounts
-from seriesmart.schemas import BRONZE, CATALOG, OBSERVATION_KEY, REJECTED_VALUES, SILVER
+from seriesmart.schemas import (
+    BRONZE,
+    CATALOG,
+    DECIMAL_MARKS,
+    OBSERVATION_KEY,
+    REJECTED_VALUES,
+    SILVER,
+    WAITING,
+)
 from seriesmart.session import cached, concurrently
-from seriesmart.sources.files import materialize
+from seriesmart.sources.files import last_first, materialize, touch
 from seriesmart.sources.warehouse import Warehouse
 
-# What silver takes from bronze.
-_TEXT_COLUMNS = (*OBSERVATION_KEY, "value_raw", "source")
-
 
 def refine(
     warehouse: Warehouse,
     now: datetime,
     read_number: NumberReader = read_comma_number,
     series: DataFrame | None = None,
-    dates: DateRange | None = None,
 ) -> StageCounts:
-    """Type and append the bronze rows that silver lacks, optionally of some series or dates only.
+    """Type and append all bronze rows that silver lacks, however old, or those of some ``series``.
 
     Stored silver rows never change. Unreadable values and rows of unlisted series go to
     quarantine; the latter don't count as read. Both are tried again by every run.
     """
     silver, quarantine = warehouse.table(SILVER), warehouse.table(REJECTED_VALUES)
-    texts = of_series(warehouse.table(BRONZE).scan(_TEXT_COLUMNS, dates), series)
-    pending = new_rows(texts, of_series(silver.scan(OBSERVATION_KEY, dates), series))
-    with cached(type_rows(pending, warehouse.read(CATALOG), read_number)) as typed:
-        unreadable = typed.where(F.col("reason") == UNREADABLE).count()
-        written, _ = concurrently(
+    pending = of_series(pending_rows(warehouse), series)
+    with cached(_typed(warehouse, pending, read_number)) as typed:
+        rows = apply_defaults(typed, SILVER, now)
+        batch = validate(rows, SILVER, unreadable=F.col("reason") == UNREADABLE)
+        concurrently(
             warehouse.spark,
-            lambda: silver.append(apply_defaults(accepted(typed), SILVER, now), cache=False),
+            lambda: silver.append(accepted(rows), checked=batch),
             lambda: quarantine.insert_missing(rejected(typed), cache=False),
         )
-    return StageCounts(written + unreadable, written, unreadable)
+        if series is None:
+            _note_progress(warehouse, rejected(typed))
+    unreadable = batch.tallies["unreadable"]
+    return StageCounts(batch.rows + unreadable, batch.rows, unreadable)
+
+
+def pending_rows(warehouse: Warehouse) -> DataFrame:
+    """Exactly the bronze rows whose series and date silver lacks.
+
+    Those are among the rows that the last refine stage left waiting and the rows written since, so
+    only these are read, and of silver only their years. Both tables are compared in full if no
+    stage has finished yet, or if either has been rewritten.
+    """
+    bronze, silver, waiting = map(warehouse.table, (BRONZE, SILVER, WAITING))
+    mark = next(last_first(warehouse.spark, f"{waiting.path}/_as_of", "*"), "0-0")
+    seen_bronze, seen_silver = map(int, mark.split("-"))
+    new_bronze, new_silver = bronze.versions(seen_bronze), silver.versions(seen_silver)
+    if new_bronze == bronze.versions() or new_silver == silver.versions():
+        return new_rows(bronze.read().select(*WAITING.columns), silver.read())
+    arrived = bronze.read_versions(new_bronze).select(*WAITING.columns)
+    still_waiting = new_rows(new_rows(waiting.read(), arrived), silver.read_versions(new_silver))
+    return new_rows(arrived, silver.read(bronze.years_of(new_bronze))).unionByName(still_waiting)
+
+
+def decimal_marks(warehouse: Warehouse) -> DataFrame | None:
+    """The series with a decimal mark of their own; None if none was ever set."""
+    marks = warehouse.table(DECIMAL_MARKS)
+    return marks.read() if marks.exists() else None
+
+
+def set_decimal_mark(
+    warehouse: Warehouse, series: DataFrame, mark: str, now: datetime
+) -> DataFrame:
+    """Have all jobs read ``series`` with a decimal ``mark``; return the silver rows put right."""
+    ids = materialize(series.select("series_id").distinct())
+    warehouse.table(DECIMAL_MARKS).upsert(ids.withColumn("decimal_mark", F.lit(mark)), cache=False)
+    return revise(warehouse, now, series=ids)
+
+
+def repair_dots(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """``set_decimal_mark`` to a dot for the series in whose texts decimal dots prevail."""
+    suspects = number_formats(warehouse.read(BRONZE)).where("suspect")
+    return set_decimal_mark(warehouse, suspects, "dot", now)
 
 
 def revise(
@@ -62,7 +110,7 @@ def revise(
     keep their load time, and unreadable text changes nothing.
     """
     silver, bronze = warehouse.table(SILVER), of_series(warehouse.read(BRONZE), series)
-    typed = accepted(type_rows(bronze, warehouse.read(CATALOG), read_number))
+    typed = accepted(_typed(warehouse, bronze, read_number))
     stamped = apply_defaults(silver_changes(typed, of_series(silver.read(), series)), SILVER, now)
     changes = materialize(stamped.select(*SILVER.columns, "change_kind", "old_value"))
     silver.upsert(changes, cache=False)
@@ -76,7 +124,8 @@ def absorb(warehouse: Warehouse, feed: DataFrame, now: datetime, window: DateRan
     go on from there, so a revision stops at bronze until ``revise`` is run.
     """
     catalog, silver = warehouse.read(CATALOG), warehouse.table(SILVER)
-    classified = classify_arrivals(settle(feed), catalog, silver.read(), window)
+    valued = with_value(settle(feed), read_comma_number, decimal_marks(warehouse))
+    classified = classify_arrivals(valued, catalog, silver.read(), window)
     arrivals = materialize(
         classified.select(
             *OBSERVATION_KEY, "value_raw", "payload_json", "source", "arrived_value", "outcome"
@@ -86,7 +135,20 @@ def absorb(warehouse: Warehouse, feed: DataFrame, now: datetime, window: DateRan
     admitted = arrivals.where(~outcome.isin("unlisted", "outside_window"))
     upsert_bronze(warehouse, admitted, now, cache=False)
     # Silver takes its source from bronze, where a stored key has kept its own.
-    stored = warehouse.table(BRONZE).scan(_TEXT_COLUMNS, window)
+    stored = warehouse.table(BRONZE).scan(WAITING.columns, window)
     new = join_observations(stored, arrivals.where(outcome == "new"), "left_semi")
-    silver.append(apply_defaults(type_rows(new, catalog), SILVER, now))
+    silver.append(apply_defaults(_typed(warehouse, new, read_comma_number), SILVER, now))
     return arrivals.select(*OBSERVATION_KEY, "outcome", "arrived_value")
+
+
+def _typed(warehouse: Warehouse, bronze: DataFrame, read_number: NumberReader) -> DataFrame:
+    return type_rows(bronze, warehouse.read(CATALOG), read_number, decimal_marks(warehouse))
+
+
+def _note_progress(warehouse: Warehouse, left_waiting: DataFrame) -> None:
+    """Write down the waiting rows, and then the writes up to which all others are in silver."""
+    bronze, silver, waiting = map(warehouse.table, (BRONZE, SILVER, WAITING))
+    if bronze.exists():
+        waiting.replace(left_waiting)
+        mark = "-".join(f"{table.versions()[-1].number:08d}" for table in (bronze, silver))
+        touch(warehouse.spark, f"{waiting.path}/_as_of/{mark}")

@@ -16,10 +16,17 @@ from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.operators.catalog import active_series, fetchable_series, of_series
 from seriesmart.operators.merge import apply_defaults
-from seriesmart.operators.requests import catchup_windows, single_window, yearly_windows
+from seriesmart.operators.requests import (
+    catchup_windows,
+    cut_at_years,
+    ingest_checkpoint,
+    single_window,
+    yearly_windows,
+)
+from seriesmart.operators.responses import HTTP_OK, with_element_count
 from seriesmart.plans.checkpoints import advance_marks
 from seriesmart.plans.fetch import fetch
-from seriesmart.plans.gold import alert_on_mart, rebuild_mart, refresh_mart
+from seriesmart.plans.gold import alert_on_mart, rebuild_mart
 from seriesmart.plans.ingest import ingest
 from seriesmart.plans.refine import refine
 from seriesmart.plans.run_log import Stage, StageCounts, run_stages
@@ -31,6 +38,7 @@ from seriesmart.schemas import (
     FAILED_REQUESTS,
     ONBOARDED,
     SILVER,
+    TOTAL,
 )
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS
 from seriesmart.sources.transports import Transport
@@ -42,13 +50,17 @@ AnswerSource = DataFrame | Transport
 
 @dataclass(frozen=True)
 class Load:
-    """One run's way from the service to the mart, for all series or only for ``series``."""
+    """One run's way from the service to the mart, for all series or only for ``series``.
+
+    A series' window is one call, or with ``by_year`` one call per calendar year.
+    """
 
     kind: str
     warehouse: Warehouse
     now: datetime
     window: DateRange
     read_number: NumberReader = read_comma_number
+    by_year: bool = False
     series: DataFrame | None = None
 
     @property
@@ -58,22 +70,22 @@ class Load:
         return f"{self.kind}_{run_time:%Y%m%dT%H%M%SZ}_from_{self.window.start:%Y%m%d}"
 
     def answers(self, source: AnswerSource) -> DataFrame:
-        """The run's answers. A window of more than a year is fetched year by year."""
+        """The run's answers: those that are given, or those that it fetches and lands."""
         if isinstance(source, DataFrame):
             return of_series(source, self.series)
         series = fetchable_series(of_series(self.warehouse.read(CATALOG), self.series))
-        is_long = (self.window.end - self.window.start).days > LOOKBACK_DAYS
-        requests = (yearly_windows if is_long else single_window)(series, self.window)
+        requests = (yearly_windows if self.by_year else single_window)(series, self.window)
         return fetch(self.warehouse, requests, source, self.now, self.name)
 
-    def stages(self, source: AnswerSource, window_only: bool = False) -> dict[str, Stage]:
-        """Ingest, refine and mart. The last two cover all history unless ``window_only``."""
-        warehouse, now, dates = self.warehouse, self.now, self.window if window_only else None
-        return {
+    def stages(self, source: AnswerSource, alerts: bool = False) -> dict[str, Stage]:
+        """Ingest, refine and mart, and ``alerts`` if wanted. Only ingest keeps to the window."""
+        warehouse, now = self.warehouse, self.now
+        loading = {
             "ingest": lambda: self._ingest(source),
-            "refine": lambda: refine(warehouse, now, self.read_number, self.series, dates),
-            "mart": self._refresh_mart if window_only else lambda: rebuild_mart(warehouse, now),
+            "refine": lambda: refine(warehouse, now, self.read_number, self.series),
+            "mart": lambda: rebuild_mart(warehouse, now),
         }
+        return loading | {"alerts": lambda: alert_on_mart(warehouse, now)} if alerts else loading
 
     def _ingest(self, source: AnswerSource) -> StageCounts:
         """A call of this run that failed counts as a rejected row, so an outage is no success."""
@@ -85,12 +97,6 @@ class Load:
         read, written, rejected = counts
         return StageCounts(read + failed, written, rejected + failed)
 
-    def _refresh_mart(self) -> StageCounts:
-        silver = self.warehouse.table(SILVER)
-        loaded = silver.scan(SILVER.columns, self.window).where(F.col("load_ts") == self.now)
-        written = refresh_mart(self.warehouse, silver.read(), loaded, self.now)
-        return StageCounts(loaded.count(), written)
-
 
 def run_daily(
     warehouse: Warehouse,
@@ -98,16 +104,12 @@ def run_daily(
     now: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     read_number: NumberReader = read_comma_number,
-    window_only: bool = False,
+    by_year: bool = False,
 ) -> None:
-    """Ingest the last ``lookback_days`` days, refine, rebuild the mart and raise alerts.
-
-    With ``window_only`` the cost follows the window instead of the whole history: older bronze
-    rows that silver lacks are left waiting, and the mart takes only the dates that change.
-    """
-    load = Load("daily", warehouse, now, DateRange.lookback(now, lookback_days), read_number)
-    stages = load.stages(source, window_only) | {"alerts": lambda: alert_on_mart(warehouse, now)}
-    run_stages(warehouse, load.name, stages)
+    """Ingest the last ``lookback_days`` days, refine, rebuild the mart and raise alerts."""
+    window = DateRange.lookback(now, lookback_days)
+    load = Load("daily", warehouse, now, window, read_number, by_year)
+    run_stages(warehouse, load.name, load.stages(source, alerts=True))
 
 
 def run_backfill(
@@ -118,7 +120,7 @@ def run_backfill(
     read_number: NumberReader = read_comma_number,
 ) -> None:
     """Load all history since ``start`` as far as the mart. Old moves raise no alerts."""
-    load = Load("backfill", warehouse, now, DateRange.since(start, now), read_number)
+    load = Load("backfill", warehouse, now, DateRange.since(start, now), read_number, by_year=True)
     warehouse.table(EVENTS).create()
     run_stages(warehouse, load.name, load.stages(source))
 
@@ -140,7 +142,8 @@ def run_onboarding(
     roster.insert_missing(apply_defaults(unloaded, ONBOARDED, now))
     series = roster.read().where(F.col("onboarded_at") == now).select("series_id")
 
-    load = Load("onboarding", warehouse, now, DateRange.since(start, now), read_number, series)
+    history = DateRange.since(start, now)
+    load = Load("onboarding", warehouse, now, history, read_number, by_year=True, series=series)
     run_stages(warehouse, load.name, load.stages(source))
     return series
 
@@ -150,11 +153,33 @@ def run_catchup(
     transport: Transport,
     now: datetime,
     read_number: NumberReader = read_comma_number,
-) -> None:
-    """After an outage: load every series from its own checkpoint on, and then move the marks."""
+) -> DataFrame:
+    """After an outage: load every series from its own checkpoint on, alert, and move the marks.
+
+    Calls are cut at calendar years. Returns the landed answers.
+    """
     load = Load("catchup", warehouse, now, DateRange.since(HISTORY_START, now), read_number)
     series = fetchable_series(warehouse.read(CATALOG))
-    requests = catchup_windows(series, warehouse.read(CHECKPOINTS), load.window)
+    requests = cut_at_years(catchup_windows(series, warehouse.read(CHECKPOINTS), load.window))
     answers = fetch(warehouse, requests, transport, now, load.name)
-    run_stages(warehouse, load.name, load.stages(answers))
+    run_stages(warehouse, load.name, load.stages(answers, alerts=True))
     advance_marks(warehouse, answers, now)
+    return answers
+
+
+def catchup_report(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
+    """Per series that was asked for: its calls, its rows in each layer, and its mark."""
+    report = with_element_count(answers).groupBy("series_id").agg(
+        F.count("*").alias("calls"),
+        F.count_if(~F.col("http_status").eqNullSafe(HTTP_OK)).alias("failed_calls"),
+        F.zeroifnull(F.sum("element_count")).alias("fetched_rows"),
+    )
+    counted = {"bronze_rows": BRONZE, "silver_rows": SILVER, "event_rows": EVENTS}
+    columns = [*report.columns, *counted, "silver_sum", "mark"]
+    for name, spec in counted.items():
+        total = [F.sum("value_num").cast(TOTAL).alias("silver_sum")] if spec is SILVER else []
+        totals = warehouse.read(spec).groupBy("series_id").agg(F.count("*").alias(name), *total)
+        report = report.join(totals, "series_id", "left").fillna(0, [name])
+    marks = warehouse.read(CHECKPOINTS).withColumnRenamed("checkpoint_val", "mark")
+    marked = report.join(marks, F.col("checkpoint_key") == ingest_checkpoint(), "left")
+    return marked.select(*columns)

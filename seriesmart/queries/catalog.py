@@ -8,11 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.operators.catalog import active_series, read_entries
+from seriesmart.functions.dates import DateRange
+from seriesmart.operators.catalog import (
+    active_series,
+    fetchable_series,
+    read_entries,
+    requested_changes,
+)
+from seriesmart.operators.requests import single_window, with_url
 from seriesmart.operators.screening import accepted
-from seriesmart.plans.catalog import delete_series, register
+from seriesmart.plans.catalog import change_series, delete_series, register
+from seriesmart.queries.fetching import PLANNING_TIME
 from seriesmart.queries.shared import RUN_TIME, sandbox
 from seriesmart.schemas import BRONZE, CATALOG, EVENTS, EXPORTS, SILVER
+from seriesmart.settings import SHORT_LOOKBACK_DAYS
 from seriesmart.sources.snapshot import read_snapshot
 
 
@@ -36,6 +45,18 @@ def register_series(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
     return warehouse.read(CATALOG)
 
 
+def update_series(
+    spark: SparkSession, folder: str, now: datetime = RUN_TIME, planned_at: datetime = PLANNING_TIME
+) -> DataFrame:
+    """The catalog after the lists' switches and corrections, with each series' next daily call."""
+    warehouse = sandbox(spark, folder, CATALOG)
+    change_series(warehouse, requested_changes(read_snapshot(spark, folder, EXPORTS)), now)
+    window = DateRange.lookback(planned_at, SHORT_LOOKBACK_DAYS)
+    calls = with_url(single_window(fetchable_series(warehouse.read(CATALOG)), window))
+    urls = calls.select("series_id", F.col("url").alias("next_url"))
+    return warehouse.read(CATALOG).join(urls, "series_id", "left")
+
+
 def delete_series_cascade(
     spark: SparkSession, folder: str, series: DataFrame | None = None
 ) -> DataFrame:

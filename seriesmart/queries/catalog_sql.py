@@ -1,6 +1,7 @@
 """Expected results of the catalog queries, in DuckDB's SQL."""
 
 from seriesmart.queries import shared_sql as sql
+from seriesmart.queries.fetching_sql import DAILY_REQUESTS
 
 
 def _field(key: str) -> str:
@@ -8,7 +9,7 @@ def _field(key: str) -> str:
     return f"CASE WHEN json_type({lower}) <> 'NULL' THEN {lower} ELSE {upper} END"
 
 
-_ENTRIES = f"""(
+_NAMED_ENTRIES = f"""(
     WITH lists AS (
         SELECT export_id, exported_at, CASE
             WHEN json_type(doc) = 'ARRAY' THEN doc -> '$[*]'
@@ -27,15 +28,16 @@ _ENTRIES = f"""(
             {sql.json_string(_field("source_url"))} AS source_url,
             coalesce(nullif({sql.json_string(_field("frequency"))}, ''), 'daily') AS frequency,
             {sql.json_string(_field("unit"))} AS unit,
-            CASE WHEN NOT json_exists(entry, '$.active') AND NOT json_exists(entry, '$.ACTIVE')
-                THEN true
-                WHEN json_type({_field("active")}) = 'BOOLEAN'
-                THEN CAST({_field("active")} AS BOOLEAN) END AS active
+            CASE WHEN json_type({_field("active")}) = 'BOOLEAN'
+                THEN CAST({_field("active")} AS BOOLEAN) END AS switch,
+            CASE WHEN json_exists(entry, '$.active') OR json_exists(entry, '$.ACTIVE')
+                THEN switch ELSE true END AS active
         FROM unwrapped)
     SELECT *, TRY_CAST(trim(id_json, '"') AS BIGINT) AS series_id
     FROM fields
-    WHERE regexp_full_match(id_json, '-?[0-9]+|"[0-9]+"')
-        AND series_id <> 0 AND source_url <> '')"""
+    WHERE regexp_full_match(id_json, '-?[0-9]+|"[0-9]+"') AND series_id <> 0)"""
+
+_ENTRIES = f"(FROM {_NAMED_ENTRIES} WHERE source_url <> '')"
 
 USABLE_ENTRIES = f"""
 SELECT export_id, entry_pos, series_id, series_name, source_url, frequency FROM {_ENTRIES}
@@ -65,3 +67,27 @@ GROUP BY table_name, series_id
 ACTIVE_SERIES = """
 SELECT series_id, series_name, source_url, frequency FROM series_catalog WHERE active
 """
+
+CORRECTED_CATALOG = f"""
+WITH wanted AS (
+    SELECT series_id,
+        arg_max(nullif(series_name, ''), place) AS new_name,
+        arg_max(nullif(source_url, ''), place) AS new_url,
+        arg_max(nullif(unit, ''), place) AS new_unit,
+        arg_max(switch, place) AS new_active
+    FROM (SELECT *, (exported_at, export_id, entry_pos) AS place FROM {_NAMED_ENTRIES})
+    GROUP BY series_id)
+SELECT listed.* REPLACE (
+    coalesce(new_name, series_name) AS series_name, coalesce(new_url, source_url) AS source_url,
+    coalesce(new_unit, unit) AS unit, coalesce(new_active, active) AS active,
+    CASE WHEN new_name <> series_name OR new_url <> source_url OR new_active <> active
+        OR coalesce(new_unit, unit) IS DISTINCT FROM unit
+        THEN {sql.NOW} ELSE updated_at END AS updated_at)
+FROM series_catalog listed LEFT JOIN wanted USING (series_id)
+"""
+
+CORRECTED_CATALOG_WITH_CALLS = f"""
+WITH corrected AS MATERIALIZED ({CORRECTED_CATALOG})
+SELECT corrected.*, url AS next_url
+FROM corrected LEFT JOIN ({DAILY_REQUESTS.replace("series_catalog", "corrected")}) USING (series_id)
+"""

@@ -82,9 +82,18 @@ FROM {sql.ELEMENTS} WHERE ref_date IS NULL OR value_raw IS NULL
 """
 
 GAP_REQUESTS = f"""
-WITH windows AS (
-    SELECT series_id, min(date_before) + 1 AS window_start, max(date_after) - 1 AS window_end,
-        CAST(sum(missing_periods) AS BIGINT) AS missing_periods
-    FROM ({GAPS}) GROUP BY series_id, year(date_before + 1))
-SELECT windows.*, {URL} AS url FROM windows JOIN {FETCHABLE} USING (series_id)
+WITH days AS (
+    SELECT series_id, source_url, date_before, date_after,
+        CAST(unnest(range(date_before + 1, date_after, INTERVAL 1 DAY)) AS DATE) AS day,
+        replace(replace({sql.FREQUENCY}, 'daily', 'day'), 'ly', '') AS period
+    FROM ({GAPS}) JOIN {FETCHABLE} USING (series_id)),
+pieces AS (
+    SELECT series_id, source_url, min(day) AS first_day, max(day) AS last_day,
+        count(DISTINCT date_trunc(period, day)) FILTER (
+            date_trunc(period, day) > date_before AND day < date_trunc(period, date_after)
+            AND (period <> 'day' OR isodow(day) <= 5)) AS missing
+    FROM days GROUP BY series_id, source_url, date_before, year(day) HAVING missing > 0)
+SELECT series_id, min(first_day) AS window_start, max(last_day) AS window_end,
+    CAST(sum(missing) AS BIGINT) AS missing_periods, {URL} AS url
+FROM pieces GROUP BY series_id, source_url, year(first_day)
 """

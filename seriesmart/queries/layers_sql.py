@@ -37,4 +37,34 @@ FROM dm_macro_daily
 WINDOW w AS (ORDER BY ref_date ROWS 7 PRECEDING)
 """
 
+_FILLED_REBUILT_MART = FILLED_MART.replace("dm_macro_daily", f"({REBUILT_MART})")
+
+
+def _longest_unmapped(unit: str) -> str:
+    return f"""(FROM series_daily WHERE series_id = (
+        SELECT series_id FROM {sql.of_unit(unit)} WHERE series_id NOT IN (1, 11, 432, 433)
+        GROUP BY series_id ORDER BY count(*) DESC, series_id LIMIT 1))"""
+
+
+FILLED_EXTENDED_MART = f"""
+SELECT ref_date, {sql.MEASURES}, extra_quote, extra_mm, extra_12m, COLUMNS('_ff$'),
+    arg_max(extra_quote, ref_date) OVER w AS extra_quote_ff,
+    arg_max(extra_12m, ref_date) OVER w AS extra_12m_ff
+FROM ({_FILLED_REBUILT_MART})
+LEFT JOIN (SELECT ref_date, value_num AS extra_quote FROM {_longest_unmapped("LCU per unit")})
+    USING (ref_date)
+LEFT JOIN (
+    SELECT ref_date, value_num AS extra_mm, TRY_CAST(
+        sum(value_num) OVER (ORDER BY ref_date ROWS 11 PRECEDING) AS DECIMAL(18, 6)) AS extra_12m
+    FROM {_longest_unmapped("% per month")}) USING (ref_date)
+WINDOW w AS (ORDER BY ref_date ROWS 7 PRECEDING)
+"""
+
+DELIVERED_VIEWS = f"""
+SELECT 'v_macro_daily_ffill' AS view_name, * FROM ({_FILLED_REBUILT_MART})
+UNION ALL BY NAME SELECT 'v_macro_daily' AS view_name, * EXCLUDE (load_ts) FROM ({REBUILT_MART})
+UNION ALL BY NAME
+SELECT 'v_series_pivot' AS view_name, * EXCLUDE (ipca_12m) FROM {sql.mart_of("series_daily")}
+"""
+
 DELIVERED_EVENTS = "SELECT * FROM dm_events"

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
 from seriesmart.functions.numbers import read_comma_number, read_dot_number
-from seriesmart.operators.audits import number_formats
 from seriesmart.operators.merge import join_observations
 from seriesmart.operators.revisions import known_at, versions
 from seriesmart.plans.gold import rebuild_mart, refresh_mart
 from seriesmart.plans.ingest import ingest_feed
-from seriesmart.plans.refine import absorb, revise
+from seriesmart.plans.refine import absorb, repair_dots, revise
 from seriesmart.queries.shared import RUN_TIME, sandbox
 from seriesmart.schemas import BRONZE, CATALOG, FEED, MART, OBSERVATION_KEY, SILVER
 from seriesmart.settings import LOOKBACK_DAYS
@@ -59,10 +58,8 @@ def apply_revisions(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
 
 
 def repair_decimal_dots(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Reread the series that are sent with a decimal dot, and return the silver rows put right."""
-    warehouse = sandbox(spark, folder, CATALOG, BRONZE, SILVER)
-    suspects = number_formats(warehouse.read(BRONZE)).where("suspect")
-    return revise(warehouse, now, read_dot_number, suspects)
+    """Mark the series that are sent with a decimal dot, and return the silver rows put right."""
+    return repair_dots(sandbox(spark, folder, CATALOG, BRONZE, SILVER), now)
 
 
 def refresh_mart_incrementally(

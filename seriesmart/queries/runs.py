@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.functions.dates import local_today
+from seriesmart.operators.catalog import requested_changes
 from seriesmart.operators.mart import listed_event_types
 from seriesmart.operators.summaries import runs_by_day
+from seriesmart.plans.catalog import change_series, register
 from seriesmart.plans.checkpoints import SILVER_FLOW, advance_marks, extract, read_mark
 from seriesmart.plans.drill import DrillStop, StoppingWarehouse
+from seriesmart.plans.ingest import ingest
 from seriesmart.plans.refine import refine
 from seriesmart.plans.run_log import log_of, run_stage
 from seriesmart.plans.runs import run_backfill, run_daily, run_onboarding
@@ -24,26 +30,45 @@ from seriesmart.queries.shared import (
     sandbox,
     silver_totals,
 )
-from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, EVENTS, MART, RUN_LOG, SILVER
+from seriesmart.schemas import BRONZE, CATALOG, CHECKPOINTS, EVENTS, EXPORTS, MART, RUN_LOG, SILVER
 from seriesmart.settings import HISTORY_START, LOOKBACK_DAYS
 from seriesmart.sources.snapshot import read_snapshot
+from seriesmart.sources.warehouse import Warehouse
 
 _STORED = (CATALOG, BRONZE, SILVER, MART, EVENTS)
 
+# Two mornings, five missed ones, and two more.
+RUN_TIMES = tuple(RUN_TIME - timedelta(days=days) for days in (8, 7, 1, 0))
+
 
 def daily_run(
     spark: SparkSession, folder: str, now: datetime = RUN_TIME, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Run the daily job. Per mart date: its measures, the layers' totals and the events added."""
     warehouse = sandbox(spark, folder, *_STORED)
-    earlier_events = warehouse.read(EVENTS)
-    run_daily(warehouse, landed_answers(spark, folder), now, lookback_days)
-    added = (
-        added_events(warehouse, earlier_events, now)
-        .groupBy("ref_date")
-        .agg(listed_event_types().alias("new_events"))
-    )
-    return mart_with_totals(warehouse).join(added, "ref_date", "left").fillna({"new_events": ""})
+    return _run_and_report(warehouse, landed_answers(spark, folder), now, lookback_days)
+
+
+def run_successive_days(
+    spark: SparkSession, folder: str, times: Sequence[datetime] = RUN_TIMES, lists_after: int = 2
+) -> DataFrame:
+    """Run the daily job at each of ``times`` on one store, and report the mart as each run left it.
+
+    Each run takes the answers landed since the one before. After ``lists_after`` runs, the
+    handed-over lists add series to the catalog and change it.
+    """
+    warehouse, answers = sandbox(spark, folder, *_STORED), landed_answers(spark, folder)
+    reports = []
+    for done, now in enumerate(times):
+        if done == lists_after:
+            exports = read_snapshot(spark, folder, EXPORTS)
+            register(warehouse, exports, RUN_TIME)
+            change_series(warehouse, requested_changes(exports), RUN_TIME)
+        has_landed = F.col("fetched_at") < now
+        report = _run_and_report(warehouse, answers.where(has_landed), now, LOOKBACK_DAYS)
+        reports.append(report.select(F.lit(local_today(now)).alias("run_day"), "*"))
+        answers = answers.where(~has_landed)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def backfill_run(
@@ -126,12 +151,27 @@ def checkpointed_extract(
 
 
 def advance_ingest_marks(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
-    """The checkpoints after each series' mark has moved over the dates that it has been sent."""
-    warehouse = sandbox(spark, folder, CHECKPOINTS)
-    advance_marks(warehouse, landed_answers(spark, folder), now)
+    """The checkpoints after an ingest, each active series' mark moved over what it was sent."""
+    warehouse = sandbox(spark, folder, CATALOG, BRONZE, CHECKPOINTS)
+    answers = landed_answers(spark, folder)
+    ingest(warehouse, answers, now)
+    advance_marks(warehouse, answers, now)
     return warehouse.read(CHECKPOINTS)
 
 
 def run_health(spark: SparkSession, folder: str) -> DataFrame:
     """The run log by stage and local day: outcomes, volumes and median duration."""
     return runs_by_day(read_snapshot(spark, folder, RUN_LOG))
+
+
+def _run_and_report(
+    warehouse: Warehouse, answers: DataFrame, now: datetime, lookback_days: int
+) -> DataFrame:
+    earlier_events = warehouse.read(EVENTS)
+    run_daily(warehouse, answers, now, lookback_days)
+    added = (
+        added_events(warehouse, earlier_events, now)
+        .groupBy("ref_date")
+        .agg(listed_event_types().alias("new_events"))
+    )
+    return mart_with_totals(warehouse).join(added, "ref_date", "left").fillna({"new_events": ""})

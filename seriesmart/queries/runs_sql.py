@@ -1,6 +1,7 @@
 """Expected results of the run queries, in DuckDB's SQL."""
 
 from seriesmart.queries import shared_sql as sql
+from seriesmart.queries.catalog_sql import CATALOG_AFTER_REGISTRATION, CORRECTED_CATALOG
 
 _AFTER_DAILY_RUN = f"""
 WITH bronze AS MATERIALIZED {sql.ingested("series_raw", sql.LAST_YEAR)},
@@ -15,14 +16,47 @@ _DATE_TOTALS = """
     (SELECT sum(value_num) FROM silver s WHERE s.ref_date = mart.ref_date) AS silver_sum
 """
 
-DATES_AFTER_DAILY_RUN = f"""
-{_AFTER_DAILY_RUN}
+_RUN_REPORT = f"""
 SELECT ref_date, {sql.MEASURES}, {_DATE_TOTALS},
     (SELECT coalesce(string_agg(event_type, ',' ORDER BY event_type), '')
      FROM added WHERE added.ref_date = mart.ref_date) AS new_events
 FROM mart
 """
 
+DATES_AFTER_DAILY_RUN = _AFTER_DAILY_RUN + _RUN_REPORT
+
+_RUN_DAYS = ("0001-01-01", "2025-06-23", "2025-06-24", "2025-06-30", "2025-07-01")
+
+
+def _run(number: int) -> str:
+    """The tables after the run with this number, from those after the run before."""
+    day, last = _RUN_DAYS[number], number - 1
+    taken = f"""ref_date BETWEEN DATE '{day}' - 365 AND DATE '{day}'
+        AND fetched_at >= TIMESTAMPTZ '{_RUN_DAYS[last]} 10:30:00+00'
+        AND fetched_at < TIMESTAMPTZ '{day} 10:30:00+00'"""
+    alerts = sql.new_mart_alerts(f"mart{number}").replace("dm_events", f"events{last}")
+    tables = f"""
+        bronze{number} AS MATERIALIZED {sql.ingested(f"bronze{last}", taken)},
+        silver{number} AS MATERIALIZED {sql.refined(f"bronze{number}", f"silver{last}")},
+        mart{number} AS MATERIALIZED {sql.rebuilt(f"silver{number}", f"mart{last}")},
+        added{number} AS MATERIALIZED ({alerts}),
+        events{number} AS (FROM events{last} UNION ALL BY NAME FROM added{number}),
+        report{number} AS (
+            WITH bronze AS (FROM bronze{number}), silver AS (FROM silver{number}),
+                mart AS (FROM mart{number}), added AS (FROM added{number})
+            SELECT DATE '{day}' AS run_day, * FROM ({_RUN_REPORT}))"""
+    return tables.replace("series_catalog", "corrected") if number > 2 else tables
+
+
+DATES_AFTER_EACH_RUN = f"""
+WITH bronze0 AS (FROM series_raw), silver0 AS (FROM series_daily),
+mart0 AS (FROM dm_macro_daily), events0 AS (FROM dm_events),
+registered AS MATERIALIZED ({CATALOG_AFTER_REGISTRATION}),
+corrected AS MATERIALIZED ({CORRECTED_CATALOG.replace("series_catalog", "registered")}),
+{",".join(map(_run, (1, 2, 3, 4)))}
+FROM report1 UNION ALL FROM report2 UNION ALL FROM report3 UNION ALL FROM report4
+"""
+
 DATES_AFTER_BACKFILL = f"""
 WITH bronze AS MATERIALIZED {sql.ingested("(FROM series_raw LIMIT 0)", sql.SINCE_2015)},
 silver AS MATERIALIZED {sql.refined("bronze", "(FROM series_daily LIMIT 0)")}
@@ -111,7 +145,9 @@ ADVANCED_MARKS = f"""
 WITH RECURSIVE windows AS MATERIALIZED (
     SELECT DISTINCT 'ingest.' || series_id AS checkpoint_key, window_start,
         least(window_end, DATE '2025-07-01') AS window_end
-    FROM {sql.BODIES} JOIN fetch_requests USING (request_id) WHERE json_type(doc) = 'ARRAY'),
+    FROM {sql.BODIES} JOIN fetch_requests USING (request_id)
+    WHERE json_type(doc) = 'ARRAY'
+        AND series_id IN (SELECT series_id FROM series_catalog WHERE active)),
 marks AS (
     SELECT checkpoint_key, {sql.iso_date("checkpoint_val")} AS mark
     FROM flow_checkpoints WHERE mark <= DATE '2025-07-01'),

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.layout import MartLayout
 from seriesmart.operators import alignment, timeseries
 from seriesmart.operators.mart import pivot
 from seriesmart.queries.shared import read_points
@@ -19,7 +20,8 @@ def pivot_series(
     spark: SparkSession, folder: str, columns: Mapping[int, str] = SERIES_COLUMNS
 ) -> DataFrame:
     """One wide row per observed date, by a mapping from series ids to column names."""
-    return pivot(read_points(spark, folder), columns)
+    layout = MartLayout({name: series_id for series_id, name in columns.items()})
+    return pivot(read_points(spark, folder), layout)
 
 
 def align_on_spine(

@@ -7,11 +7,14 @@ works off what is new and stops, as it does when it is scheduled.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesmart.queries.shared import RUN_TIME, mart_with_totals, sandbox
+from seriesmart.operators.merge import join_observations
+from seriesmart.plans.ingest import ingest
+from seriesmart.queries.shared import RUN_TIME, landed_answers, mart_with_totals, sandbox
 from seriesmart.schemas import BRONZE, CATALOG, FEED, REQUESTS, RESPONSES, SILVER, TableSpec
 from seriesmart.sources.snapshot import read_snapshot
 from seriesmart.sources.warehouse import Warehouse
@@ -19,11 +22,12 @@ from seriesmart.streaming.alerts import LIVE_EVENTS, alert_on_loads
 from seriesmart.streaming.bronze import upsert_from_feed
 from seriesmart.streaming.cards import CARDS, update_cards
 from seriesmart.streaming.landing import replay
-from seriesmart.streaming.overdue import OVERDUE, watch_requests
+from seriesmart.streaming.overdue import still_overdue, watch_requests
 from seriesmart.streaming.refresh import refresh_layers
 from seriesmart.streaming.volume import FEED_HOURS, watch_volume
 
 DELIVERIES = 3
+STREAM_PAUSED_AT = datetime(2025, 5, 1, tzinfo=UTC)
 
 
 def stream_refresh(
@@ -47,6 +51,26 @@ def stream_bronze_upsert(
     return warehouse.read(BRONZE)
 
 
+def mix_batch_and_stream(
+    spark: SparkSession,
+    folder: str,
+    now: datetime = RUN_TIME,
+    paused_at: datetime = STREAM_PAUSED_AT,
+) -> DataFrame:
+    """Stored bronze after the feed stream, a batch ingest while it is stopped, and its restart."""
+    warehouse, feed = sandbox(spark, folder, CATALOG, BRONZE), read_snapshot(spark, folder, FEED)
+    landing, is_early = warehouse.table(FEED).path, F.col("received_at") <= min(paused_at, now)
+    feed.where(is_early).write.parquet(f"{landing}/before_pause")
+    upsert_from_feed(warehouse, landing)
+    ingest(warehouse, landed_answers(spark, folder), now)
+    feed.where(~is_early).write.parquet(f"{landing}/after_pause")
+    upsert_from_feed(warehouse, landing)
+    opening = read_snapshot(spark, folder, BRONZE).select(*BRONZE.key, F.lit(True).alias("is_old"))
+    rows = join_observations(warehouse.read(BRONZE), opening, "left")
+    kept_source = F.when(F.col("is_old"), F.col("source"))
+    return rows.withColumn("kept_source", kept_source).drop("source", "is_old")
+
+
 def stream_alerts(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The spike and policy-change alerts raised as each load reaches silver."""
     warehouse = sandbox(spark, folder, CATALOG)
@@ -84,7 +108,7 @@ def stream_overdue_requests(
     responses = _deliver(warehouse, folder, RESPONSES, "fetched_at", deliveries)
     for request_landing, response_landing in zip(requests, responses):
         watch_requests(warehouse, request_landing, response_landing)
-    return warehouse.read(OVERDUE)
+    return still_overdue(warehouse)
 
 
 def _deliver(

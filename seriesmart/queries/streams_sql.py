@@ -20,6 +20,17 @@ SELECT series_id, ref_date, value_raw, payload_json, source, received_at AS inge
 FROM {SETTLED_FEED}
 """
 
+SHARED_BRONZE = f"""
+SELECT series_id, ref_date, last.value_raw, last.payload_json, last.ingested_at,
+    stored.source AS kept_source
+FROM (
+    FROM (SELECT *, 1 AS turn FROM {sql.ingested("series_raw")}
+        UNION ALL SELECT *, 2 FROM ({FED_BRONZE}))
+    QUALIFY 1 = row_number() OVER (PARTITION BY series_id, ref_date ORDER BY ingested_at DESC, turn)
+) last
+LEFT JOIN series_raw stored USING (series_id, ref_date)
+"""
+
 FIRST_FIRINGS = f"""
 WITH known AS MATERIALIZED (
     SELECT series_id, loads.load_ts, max(ref_date) AS ref_date,

@@ -40,7 +40,8 @@ class TableSpec:
 
     ``dated_by`` names the date column by whose year the files are partitioned, ``allowed`` lists
     the only values that a column accepts, and ``stamps`` are the columns that default to the run
-    time.
+    time. A table ``is_small`` if the calendar alone bounds its rows. Its ``private`` columns serve
+    the job that writes them, and are not shown in SQL.
     """
 
     layer: str
@@ -51,6 +52,8 @@ class TableSpec:
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamps: tuple[str, ...] = ()
+    is_small: bool = False
+    private: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -62,9 +65,15 @@ class TableSpec:
         """Column names in stored order."""
         return [column.name for column in self.fields]
 
+    @property
+    def public_columns(self) -> list[str]:
+        """The columns that every writer of the table knows."""
+        return [name for name in self.columns if name not in self.private]
+
     def extended(self, *fields: T.StructField) -> TableSpec:
         """The same table with further columns, which readers of the plain spec don't see."""
-        return replace(self, fields=self.fields + fields)
+        private = (*self.private, *(column.name for column in fields))
+        return replace(self, fields=self.fields + fields, private=private)
 
 
 CATALOG = TableSpec(
@@ -162,6 +171,7 @@ MART = TableSpec(
     ),
     key=("ref_date",),
     stamps=("load_ts",),
+    is_small=True,
 )
 
 EVENTS = TableSpec(
@@ -192,6 +202,26 @@ ONBOARDED = TableSpec(
     stamps=("onboarded_at",),
 )
 
+# The series whose numbers aren't to be read by the default of the job at hand.
+DECIMAL_MARKS = TableSpec(
+    "etl",
+    "decimal_marks",
+    (required("series_id", BIGINT), required("decimal_mark", TEXT)),
+    key=("series_id",),
+    allowed={"decimal_mark": ("comma", "dot")},
+)
+
+# One row of JSON, written once the mart has been given further measures.
+MART_LAYOUT = TableSpec("etl", "mart_layout", (required("layout", TEXT),), key=("layout",))
+
+# The bronze rows that the last refine stage could not load.
+WAITING = TableSpec(
+    "state",
+    "waiting_rows",
+    tuple(f for f in BRONZE.fields if f.name in (*OBSERVATION_KEY, "value_raw", "source")),
+    key=OBSERVATION_KEY,
+)
+
 EXPORTS = TableSpec(
     "landing",
     "catalog_exports",
@@ -311,3 +341,20 @@ REJECTED_ENTRIES = TableSpec(
     ),
     key=("export_id", "entry_pos"),
 )
+
+UNKNOWN_SERIES = TableSpec(
+    "quarantine",
+    "unknown_series",
+    (required("series_id", BIGINT), required("reported_at", INSTANT)),
+    key=("series_id", "reported_at"),
+    stamps=("reported_at",),
+)
+
+QUARANTINE_TABLES = (
+    FAILED_REQUESTS,
+    REJECTED_ELEMENTS,
+    REJECTED_VALUES,
+    REJECTED_ARRIVALS,
+    REJECTED_ENTRIES,
+    UNKNOWN_SERIES,
+)

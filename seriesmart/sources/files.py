@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names in ``folder`` that match a glob pattern, in falling order and fetched on demand."""
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(path) or ()
+    return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """``location`` in a form that means the same from any working directory."""
     file_system, path = _resolve(spark, location)

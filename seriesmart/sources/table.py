@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import DateRange
-from seriesmart.operators.constraints import validate
-from seriesmart.operators.merge import upsert
+from seriesmart.operators.constraints import BatchSummary, validate
+from seriesmart.operators.merge import Rule, changed_rows, keeping, upsert
 from seriesmart.schemas import TableSpec
 from seriesmart.session import cached
 from seriesmart.sources import files, versions
-from seriesmart.sources.versions import APPEND, FULL, YEAR_COLUMN, YEARS
+from seriesmart.sources.versions import APPEND, DELTA, FULL, YEAR_COLUMN, Version
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 # The rows with which a table starts, or the Parquet path that holds them.
 Opening = DataFrame | str
 
@@ -36,7 +33,7 @@ class Table:
     rows are kept as they are, whatever rules they break.
 
     A checked write looks at its rows twice, so it caches them. Pass ``cache=False`` for rows that
-    come straight from a cache or from files.
+    come straight from a cache or from files, and ``checked`` if ``validate`` has seen them already.
 
     A DataFrame from ``read`` keeps showing the rows of that moment, whatever is written later.
     """
@@ -48,23 +45,42 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(versions.finished_versions(self.spark, self.path))
-
-    def read(self) -> DataFrame:
-        """All rows, with the declared schema."""
-        return self._read()
-
-    def scan(self, columns: Sequence[str], dates: DateRange | None = None) -> DataFrame:
+        return bool(self.versions())
+
+    def versions(self, after: int = 0) -> list[Version]:
+        """The writes that make up the table now, or those of them ``after`` a given number."""
+        return [one for one in versions.live_versions(self.spark, self.path) if one.number > after]
+
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """All rows, with the declared schema. Files that hold none of ``years`` are left out."""
+        if (live := self.versions()) or self.opening is None:
+            return self.read_versions(live, years)
+        if isinstance(self.opening, str):
+            return self.spark.read.schema(self.spec.schema).parquet(self.opening)
+        return self._no_rows().unionByName(self.opening, True).select(*self.spec.columns)
+
+    def read_versions(
+        self, chosen: list[Version], years: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows that the ``chosen`` writes brought, each key in the newest form among them."""
+        deltas = [version for version in chosen if version.kind == DELTA]
+        rows = self._files([version for version in chosen if version.kind != DELTA], years)
+        if not deltas:
+            return rows
+        return upsert(rows, self._files(deltas, years, overlap=len(deltas) > 1), self.spec.key)
+
+    def years_of(self, chosen: list[Version]) -> set[int]:
+        """The years for which the ``chosen`` writes have files."""
+        return set(versions.year_folders(self.spark, self.path, chosen).values())
+
+    def scan(self, columns: Sequence[str], dates: DateRange) -> DataFrame:
         """Chosen columns of the rows in a date range. Files of other years are not even listed."""
-        if dates is None:
-            return self.read().select(*columns)
         years = range(dates.start.year, dates.end.year + 1)
-        return self._read(years).where(dates.holds(self.spec.dated_by)).select(*columns)
+        return self.read(years).where(dates.holds(self.spec.dated_by)).select(*columns)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given dates."""
-        years = {day.year for day in days}
-        return self._read(years).where(F.col(self.spec.dated_by).isin(*days))
+        return self.read({day.year for day in days}).where(F.col(self.spec.dated_by).isin(*days))
 
     def create(self) -> None:
         """Store the opening rows, unless the table exists."""
@@ -81,14 +97,17 @@ class Table:
             rows = self.read().unionByName(rows.select(*self.spec.columns))
         self._write(APPEND, rows)
 
-    def append(self, rows: DataFrame, cache: bool = True) -> int:
+    def append(
+        self, rows: DataFrame, cache: bool = True, checked: BatchSummary | None = None
+    ) -> int:
         """Check and add rows whose keys are known to be new. Returns their number."""
-        with self._batch(rows, cache) as batch:
-            count = validate(batch, self.spec).rows
-            if count or not self.exists():
+        with self._batch(rows, cache, checked) as (batch, summary):
+            if summary.rows or not self.exists():
                 # New rows are often a thin slice of many partitions, and would make tiny files.
                 self.load(batch.hint("rebalance", *self.spec.key))
-        return count
+            else:
+                self._repoint()
+        return summary.rows
 
     def insert_missing(self, rows: DataFrame, cache: bool = True) -> int:
         """Check and add the rows whose key isn't stored; stored rows win. Returns their number."""
@@ -96,22 +115,38 @@ class Table:
             return self.append(rows, cache)
         return self.append(rows.join(self.read(), list(self.spec.key), "left_anti"))
 
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), cache: bool = True) -> int:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        cache: bool = True,
+        checked: BatchSummary | None = None,
+    ) -> int:
         """Check rows and add them or replace their stored forms, but for the ``keep`` columns."""
-        return self.merge(rows, partial(upsert, key=self.spec.key, keep=keep), cache)
-
-    def merge(self, rows: DataFrame, combine: Combine, cache: bool = True) -> int:
-        """Check ``rows`` and store ``combine(stored, rows)``. Returns the number of ``rows``.
-
-        Only the years that occur in ``rows`` are read and rewritten. ``combine`` must return one
-        row for every key of either side.
+        return self.merge(rows, keeping(*keep) if keep else None, cache, checked)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        rule: Rule | None,
+        cache: bool = True,
+        checked: BatchSummary | None = None,
+    ) -> int:
+        """Check ``rows`` and store them, settling stored keys by ``rule``. Returns their number.
+
+        Only the rows that change are written, as a delta that reads lay over the older files until
+        ``compact`` folds it in. A table that the calendar keeps small is simply rewritten.
         """
-        with self._batch(rows, cache) as batch:
-            summary = validate(batch, self.spec)
-            if not self.exists():
-                self.replace(batch if self.opening is None else combine(self.read(), batch))
+        key, is_new = self.spec.key, not self.exists()
+        with self._batch(rows, cache, checked) as (batch, summary):
+            if is_new and self.opening is None:
+                self.replace(batch)
+            elif is_new or (summary.rows and self.spec.is_small):
+                self.replace(upsert(self.read(), batch, key, rule))
             elif summary.rows:
-                self._write(YEARS, combine(self._read(summary.years), batch))
+                self._write(DELTA, changed_rows(self.read(summary.years), batch, key, rule))
+            else:
+                self._repoint()
         return summary.rows
 
     def delete(self, matches: DataFrame) -> None:
@@ -120,6 +155,8 @@ class Table:
         stored = whole.read()
         if not self.exists() or not stored.join(matches, matches.columns, "left_semi").isEmpty():
             whole.replace(stored.join(matches, matches.columns, "left_anti"))
+        else:
+            self._repoint()
 
     def compact(self) -> None:
         """Rewrite the table into evenly sized files, each for a range of keys in one year."""
@@ -129,8 +166,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never finished, for the storage's own clean-up."""
-        every = versions.all_parts(self.spark, self.path, bool(self.spec.dated_by))
-        return sorted({f"{self.path}/{part.folder}" for part in every} - set(self._folders()))
+        live = {version.folder for version in self.versions()}
+        every = files.find(self.spark, self.path, versions.ANY_VERSION)
+        return [f"{self.path}/{folder}" for folder in every if folder not in live]
 
     def expose(self, name: str) -> None:
         """Give the table a name in the SQL catalog, which every later write keeps current."""
@@ -139,32 +177,39 @@ class Table:
         files.touch(self.spark, f"{self.path}/_names/{name}")
         self._point(name)
 
-    def _batch(self, rows: DataFrame, cache: bool) -> AbstractContextManager[DataFrame]:
+    @contextmanager
+    def _batch(
+        self, rows: DataFrame, cache: bool, checked: BatchSummary | None
+    ) -> Iterator[tuple[DataFrame, BatchSummary]]:
         batch = rows.select(*self.spec.columns)
-        return cached(batch) if cache else nullcontext(batch)
+        with cached(batch) if cache and not checked else nullcontext():
+            yield batch, checked or validate(batch, self.spec)
 
-    def _folders(self, years: Collection[int] | None = None) -> list[str]:
-        parts = versions.current_parts(self.spark, self.path, bool(self.spec.dated_by))
-        if years is not None:
-            filed_under = set(map(versions.filing_year, years))
-            parts = [part for part in parts if part.year in filed_under]
-        return [f"{self.path}/{part.folder}" for part in parts]
+    def _folders(self, chosen: list[Version], years: Collection[int] | None = None) -> list[str]:
+        if self.spec.dated_by:
+            names = versions.year_folders(self.spark, self.path, chosen, years)
+        else:
+            names = [version.folder for version in chosen]
+        return [f"{self.path}/{name}" for name in names]
+
+    def _files(
+        self, chosen: list[Version], years: Collection[int] | None, overlap: bool = False
+    ) -> DataFrame:
+        if not (folders := self._folders(chosen, years)):
+            return self._no_rows()
+        rows = self.spark.read.schema(self.spec.schema).parquet(*folders)
+        if overlap:
+            return rows.selectExpr("*", self._age_sql()).where("age = 1").drop("age")
+        return rows
 
     def _with_stored_columns(self) -> Table:
         """This table with any further columns that its files have, so a rewrite keeps them."""
-        if not (folders := self._folders()):
+        if not (folders := self._folders(self.versions())):
             return self
         stored = self.spark.read.option("mergeSchema", True).parquet(*folders).schema
         further = [column for column in stored if column.name not in self.spec.columns]
         return replace(self, spec=self.spec.extended(*further))
 
-    def _read(self, years: Collection[int] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.schema)
-        if self.opening is not None and not self.exists():
-            return reader.parquet(self.opening) if isinstance(self.opening, str) else self.opening
-        folders = self._folders(years)
-        return reader.parquet(*folders) if folders else self.spark.sql(self._no_rows_sql())
-
     def _write(self, kind: str, rows: DataFrame) -> None:
         rows, order = rows.select(*self.spec.columns), self.spec.key
         if self.spec.dated_by:
@@ -172,11 +217,9 @@ class Table:
             rows = rows.withColumn(YEAR_COLUMN, F.least(year, F.lit(versions.LAST_YEAR)))
             order = (YEAR_COLUMN, *order)
         # Sorting by key lets readers skip row groups by their statistics.
-        folder = f"{self.path}/{versions.next_version(self.spark, self.path, kind)}"
+        folder = f"{self.path}/{versions.next_version(self.spark, self.path, kind).folder}"
         self._save(rows.sortWithinPartitions(*order), folder)
-        for name in files.find(self.spark, f"{self.path}/_names", "*"):
-            if self.spark.catalog.tableExists(name):
-                self._point(name)
+        self._repoint()
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         self._writer(rows).option(MARK_SUCCESS, True).parquet(folder)
@@ -184,18 +227,38 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(YEAR_COLUMN) if self.spec.dated_by else rows.write
 
+    def _repoint(self) -> None:
+        """Every write call ends here, even an idle one: the one before may have stopped short."""
+        for name in files.find(self.spark, f"{self.path}/_names", "*"):
+            if self.spark.catalog.tableExists(name):
+                self._point(name)
+
     def _point(self, name: str) -> None:
-        """Define the view ``name`` over the files that hold the rows now."""
-        by_year, select = bool(self.spec.dated_by), f"SELECT {', '.join(self.spec.columns)}"
-        if self.opening is not None and not self.exists():
-            query = f"{select} FROM parquet.`{self.opening}`"
-        elif parts := versions.current_parts(self.spark, self.path, by_year):
-            current = versions.partition_filter(parts, by_year)
-            query = f"{select} FROM parquet.`{self.path}` WHERE {current}"
-        else:
-            query = self._no_rows_sql()
+        """Define the view ``name`` as what ``read`` gives now."""
+        live, select = self.versions(), f"SELECT {', '.join(self.spec.public_columns)} FROM"
+        base = self._source_sql([version for version in live if version.kind != DELTA])
+        if not live and self.opening is not None:
+            base = f"parquet.`{self.opening}`"
+        query = f"{select} {base or f'({self._no_rows_sql()})'}"
+        if deltas := self._source_sql([version for version in live if version.kind == DELTA]):
+            query += f""" older ANTI JOIN {deltas} newer USING ({", ".join(self.spec.key)})
+                UNION ALL {select} (SELECT *, {self._age_sql()} FROM {deltas}) WHERE age = 1"""
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
+    def _source_sql(self, chosen: list[Version]) -> str | None:
+        if not self._folders(chosen):
+            return None
+        pattern = versions.any_of(chosen) + (f"/{YEAR_COLUMN}=*" if self.spec.dated_by else "")
+        return f"parquet.`{self.path}/{pattern if len(chosen) > 1 else chosen[0].folder}`"
+
+    def _age_sql(self) -> str:
+        """Numbers a key's rows from the newest write on, whose path sorts last."""
+        key = ", ".join(self.spec.key)
+        return f"row_number() OVER (PARTITION BY {key} ORDER BY _metadata.file_path DESC) AS age"
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.sql(self._no_rows_sql())
+
     def _no_rows_sql(self) -> str:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.fields)
         return f"SELECT {', '.join(nulls)} WHERE false"

@@ -4,82 +4,79 @@ Spark cannot safely overwrite files that it is reading, and a job may stop at an
 write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS`` file there::
 
     series_raw/version=00000001-full/ref_year=2024/      replaces everything before it
-    series_raw/version=00000002-years/ref_year=2025/     replaces the years that it holds
-    series_raw/version=00000003-append/ref_year=2025/    adds rows
+    series_raw/version=00000002-delta/ref_year=2025/     replaces the keys that it holds
+    series_raw/version=00000003-append/ref_year=2025/    adds rows with new keys
 
 Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from seriesmart.sources.files import find
+from seriesmart.sources.files import find, last_first
 
-FULL, YEARS, APPEND = "full", "years", "append"
+KINDS = FULL, DELTA, APPEND = "full", "delta", "append"
 YEAR_COLUMN = "ref_year"
 
 # Earlier and later years are filed with these two, so stray dates can't make thousands of folders.
 FIRST_YEAR, LAST_YEAR = 2000, 2050
 
-_VERSION = "version=*"
+ANY_VERSION = "version=*"
 
 
-class Part(NamedTuple):
-    """A folder of Parquet files, relative to its table, and the year that it holds, if any."""
+class Version(NamedTuple):
+    """One write to a table."""
 
-    folder: str
-    year: int | None
+    number: int
+    kind: str
 
+    @classmethod
+    def of(cls, folder: str) -> Version:
+        """The version that a folder's name stands for."""
+        number, _, kind = folder.removeprefix("version=").partition("-")
+        if kind not in KINDS:
+            raise ValueError(f"{folder} is of an unknown kind; compact with an earlier release")
+        return cls(int(number), kind)
 
-def filing_year(year: int) -> int:
-    """The year of the folder that holds the rows of ``year``."""
-    return min(max(year, FIRST_YEAR), LAST_YEAR)
+    @property
+    def folder(self) -> str:
+        """Its folder, relative to the table."""
+        return f"version={self.number:08d}-{self.kind}"
 
 
-def finished_versions(spark: SparkSession, path: str) -> list[str]:
-    """The writes that ran to their end, oldest first."""
-    return [marker.split("/")[0] for marker in find(spark, path, f"{_VERSION}/_SUCCESS")]
+def live_versions(spark: SparkSession, path: str) -> list[Version]:
+    """The finished writes from the newest full one on, in order. No older one is looked into."""
+    recent = []
+    for folder in last_first(spark, path, ANY_VERSION):
+        recent.append(Version.of(folder))
+        if recent[-1].kind == FULL and find(spark, path, f"{folder}/_SUCCESS"):
+            break
+    marks = find(spark, path, f"{any_of(recent)}/_SUCCESS") if recent else []
+    return [Version.of(mark.partition("/")[0]) for mark in marks]
 
 
-def next_version(spark: SparkSession, path: str, kind: str) -> str:
-    """The folder for the next write, numbered after all earlier ones, finished or not."""
-    numbers = [int(re.search(r"\d+", version)[0]) for version in find(spark, path, _VERSION)]
-    return f"version={max(numbers, default=0) + 1:08d}-{kind}"
+def next_version(spark: SparkSession, path: str, kind: str) -> Version:
+    """The next write, numbered after all earlier ones, finished or not."""
+    newest = next(last_first(spark, path, ANY_VERSION), None)
+    return Version(Version.of(newest).number + 1 if newest else 1, kind)
 
 
-def all_parts(spark: SparkSession, path: str, by_year: bool) -> list[Part]:
-    """Every folder that was ever written, including the replaced and the unfinished ones."""
-    if not by_year:
-        return [Part(version, None) for version in find(spark, path, _VERSION)]
-    folders = find(spark, path, f"{_VERSION}/{YEAR_COLUMN}=*")
-    return [Part(folder, int(folder.rpartition("=")[2])) for folder in folders]
+def year_folders(
+    spark: SparkSession, path: str, versions: list[Version], years: Collection[int] | None = None
+) -> dict[str, int]:
+    """The year of each folder of ``versions``: of all, or of those that hold rows of ``years``."""
+    found = find(spark, path, f"{any_of(versions)}/{YEAR_COLUMN}=*") if versions else []
+    folders = {folder: int(folder.rpartition("=")[2]) for folder in found}
+    if years is None:
+        return folders
+    filed_under = {min(max(year, FIRST_YEAR), LAST_YEAR) for year in years}
+    return {folder: year for folder, year in folders.items() if year in filed_under}
 
 
-def current_parts(spark: SparkSession, path: str, by_year: bool) -> list[Part]:
-    """The folders that hold the table's rows now."""
-    # Listed first, so that a write which ends in between can't count with only some of its years.
-    finished = finished_versions(spark, path)
-    written: dict[str, list[Part]] = {}
-    for part in all_parts(spark, path, by_year):
-        written.setdefault(part.folder.split("/")[0], []).append(part)
-    current: list[Part] = []
-    for version in finished:
-        new = written.get(version, [])
-        if version.endswith(FULL):
-            current = []
-        elif version.endswith(YEARS):
-            replaced = {part.year for part in new}
-            current = [part for part in current if part.year not in replaced]
-        current += new
-    return current
-
-
-def partition_filter(parts: list[Part], by_year: bool) -> str:
-    """An SQL condition that picks ``parts`` when a table's whole folder is read as partitions."""
-    year = f" || '/{YEAR_COLUMN}=' || {YEAR_COLUMN}" if by_year else ""
-    folders = ", ".join(f"'{part.folder}'" for part in parts)
-    return f"'version=' || version{year} IN ({folders})"
+def any_of(versions: Iterable[Version]) -> str:
+    """A glob pattern for the folders of ``versions``."""
+    return "{" + ",".join(version.folder for version in versions) + "}"

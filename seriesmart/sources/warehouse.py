@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.schemas import LAYER_TABLES, TableSpec
+from seriesmart.layout import DEFAULT_LAYOUT, MartLayout
+from seriesmart.schemas import LAYER_TABLES, MART, MART_LAYOUT, TableSpec
 from seriesmart.session import prepare
 from seriesmart.sources.files import absolute
 from seriesmart.sources.snapshot import snapshot_path
@@ -40,7 +42,8 @@ class Warehouse:
         return cls(spark, root, {spec: snapshot_path(folder, spec) for spec in specs})
 
     def table(self, spec: TableSpec) -> Table:
-        """The table that ``spec`` describes."""
+        """The table that ``spec`` describes. The mart has all measures of this store's layout."""
+        spec = self.mart_layout().spec if spec is MART else spec
         path = f"{self.root}/{spec.layer}/{spec.name}"
         by_name = {known.name: rows for known, rows in self.opening.items()}
         return Table(self.spark, spec, path, by_name.get(spec.name))
@@ -48,3 +51,10 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds now."""
         return self.table(spec).read()
+
+    def mart_layout(self) -> MartLayout:
+        """The columns of this store's mart."""
+        stored = self.table(MART_LAYOUT)
+        if not stored.exists():
+            return DEFAULT_LAYOUT
+        return MartLayout(**json.loads(stored.read().first().layout))

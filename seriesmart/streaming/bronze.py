@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from seriesmart.operators.feed import incomplete_arrivals, join_spans, settle
+from seriesmart.operators.feed import incomplete_arrivals, settle
 from seriesmart.schemas import BIGINT, BRONZE, FEED, INSTANT, REJECTED_ARRIVALS, optional
 from seriesmart.session import concurrently
 from seriesmart.sources.warehouse import Warehouse
@@ -22,23 +23,27 @@ def upsert_from_feed(warehouse: Warehouse, folder: str, files_per_batch: int | N
     """Merge the feed files in ``folder`` into bronze, and quarantine incomplete rows.
 
     A key's last arrival gives its text and ``ingested_at``, and its first arrival its source,
-    in whatever order the files come.
+    in whatever order the files come. A row that another job wrote gives way only to arrivals
+    received after its ``ingested_at``, and keeps its source.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = settle(batch).withColumnRenamed("received_at", "ingested_at")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(FED_BRONZE).merge(rows, _join_with_stored),
+            lambda: warehouse.table(FED_BRONZE).merge(rows, _by_arrival),
             lambda: warehouse.table(REJECTED_ARRIVALS).insert_missing(incomplete_arrivals(batch)),
         )
 
     drain(warehouse, "bronze", read_landing(warehouse.spark, folder, FEED, files_per_batch), handle)
 
 
-def _join_with_stored(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    key = list(BRONZE.key)
-    touched = stored.join(batch, key, "left_semi").unionByName(batch)
-    joined = join_spans(touched.withColumnRenamed("ingested_at", "received_at"))
-    untouched = stored.join(batch, key, "left_anti")
-    return untouched.unionByName(joined.withColumnRenamed("received_at", "ingested_at"))
+def _by_arrival(old: Column, new: Column) -> dict[str, Column]:
+    def last(row: Column) -> Column:
+        return F.struct(row["ingested_at"], row["arrival_id"].isNull(), row["arrival_id"])
+
+    def first(row: Column) -> Column:
+        return F.struct(row["first_received_at"], row["first_arrival_id"])
+
+    of_first = ("source", "first_received_at", "first_arrival_id")
+    return {"*": last(old) >= last(new), **dict.fromkeys(of_first, first(old) <= first(new))}

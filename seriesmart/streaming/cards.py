@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.numbers import read_comma_number
 from seriesmart.operators.feed import ARRIVAL_ORDER, plausible_arrivals
-from seriesmart.operators.merge import last_per_key, upsert_newer
+from seriesmart.operators.merge import last_per_key, newer_wins
 from seriesmart.schemas import BIGINT, DATE, FEED, INSTANT, VALUE, TableSpec, required
 from seriesmart.sources.warehouse import Warehouse
 from seriesmart.streaming.landing import drain, read_landing
@@ -43,7 +41,7 @@ def update_cards(warehouse: Warehouse, folder: str, files_per_batch: int | None
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         newest = last_per_key(batch, CARDS.key, _CARD_ORDER)
-        keep_newer = partial(upsert_newer, key=CARDS.key, order=_CARD_ORDER)
+        keep_newer = newer_wins(lambda card: F.struct(*(card[name] for name in _CARD_ORDER)))
         warehouse.table(CARDS).merge(newest, keep_newer)
 
     drain(warehouse, "cards", readings, handle)

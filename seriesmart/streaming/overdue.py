@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import utc_day
 from seriesmart.operators.responses import overdue_requests
 from seriesmart.schemas import (
     BIGINT,
+    BOOLEAN,
+    DATE,
     INSTANT,
     INT,
     REQUESTS,
@@ -24,6 +27,7 @@ from seriesmart.streaming.ledger import ledger_spec, remember
 
 DEADLINE = timedelta(minutes=10)
 
+# Every request that was ever overdue. A late-read response withdraws it by clearing the flag.
 OVERDUE = TableSpec(
     "etl",
     "overdue_requests",
@@ -32,8 +36,11 @@ OVERDUE = TableSpec(
         required("series_id", BIGINT),
         required("requested_at", INSTANT),
         required("failed_attempts", BIGINT),
+        required("day", DATE),
+        required("is_overdue", BOOLEAN),
     ),
-    key=("request_id",),
+    key=("day", "request_id"),
+    dated_by="day",
 )
 
 # Requests and responses side by side; each fills only its own columns.
@@ -74,12 +81,31 @@ def watch_requests(
     def handle(batch: DataFrame, batch_id: int) -> None:
         reopened = {day - step for day in remember(ledger, batch, batch_id) for step in reach}
         seen = ledger.read_days({day + step for day in reopened for step in reach})
-        is_reopened = utc_day("requested_at").isin(*reopened)
+        asked = seen.where(utc_day("requested_at").isin(*reopened))
         verdicts = overdue_requests(
-            seen.where(is_reopened).select("request_id", "series_id", "requested_at"),
+            asked.select("request_id", "series_id", "requested_at"),
             seen.dropna(subset="fetched_at").select("request_id", "http_status", "fetched_at"),
             deadline,
         )
-        overdue.replace(overdue.read().where(~is_reopened).unionByName(verdicts))
+        overdue.upsert(_changes(_listed(overdue.read_days(reopened)), verdicts))
 
     drain(warehouse, "overdue", traffic, handle)
+
+
+def still_overdue(warehouse: Warehouse) -> DataFrame:
+    """The requests that are overdue by all that has been read so far."""
+    return _listed(warehouse.read(OVERDUE))
+
+
+def _listed(rows: DataFrame) -> DataFrame:
+    return rows.where("is_overdue").drop("day", "is_overdue")
+
+
+def _changes(listed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that turn ``listed`` into ``verdicts``: the new, the altered and the withdrawn."""
+    old = listed.select("request_id", F.struct("*").alias("old"))
+    new = verdicts.select("request_id", F.struct("*").alias("new"))
+    differing = old.join(new, "request_id", "full_outer").where("old IS DISTINCT FROM new")
+    is_overdue = F.isnotnull("new").alias("is_overdue")
+    rows = differing.select(F.coalesce("new", "old").alias("row"), is_overdue)
+    return rows.select("row.*", "is_overdue", utc_day("row.requested_at").alias("day"))

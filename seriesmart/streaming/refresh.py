@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.numbers import NumberReader, read_comma_number
 from seriesmart.operators.events import mart_alerts
-from seriesmart.operators.merge import apply_defaults, last_per_key, upsert_newer
-from seriesmart.operators.refine import UNREADABLE, with_names
+from seriesmart.operators.merge import Rule, apply_defaults, last_per_key, newer_wins
+from seriesmart.operators.refine import UNREADABLE, with_names, with_value
 from seriesmart.operators.responses import ELEMENT_ORDER, attach_requests, condense
 from seriesmart.operators.screening import accepted, rejected
 from seriesmart.operators.timeseries import with_previous
 from seriesmart.plans.gold import record_events, refresh_mart
 from seriesmart.plans.ingest import active_elements
+from seriesmart.plans.refine import decimal_marks
 from seriesmart.schemas import (
     BIGINT,
     BRONZE,
@@ -44,8 +44,6 @@ _ORIGIN = (
 TRACED_BRONZE = BRONZE.extended(*_ORIGIN)
 TRACED_SILVER = SILVER.extended(*_ORIGIN)
 
-_keep_newer = partial(upsert_newer, key=OBSERVATION_KEY, order=ELEMENT_ORDER)
-
 
 def refresh_layers(
     warehouse: Warehouse,
@@ -58,16 +56,16 @@ def refresh_layers(
     """Take the response files in ``folder`` through all layers.
 
     Unlike the daily run this applies revisions: silver ends with each date's last readable value.
-    Alerts are tested on all dates, since a batch may bring many.
+    Alerts are tested on all dates, since a batch may bring many. A row that another job wrote gives
+    way only to responses fetched after it was loaded, and a stored key keeps its source.
     """
 
     def handle(responses: DataFrame, _batch_id: int) -> None:
         elements = active_elements(warehouse, attach_requests(responses, requests))
+        valued = with_value(elements, read_number, decimal_marks(warehouse))
         # Unreadable texts are kept apart, so that they can't displace a date's last readable one.
-        text = F.col("value_raw")
-        condensed = condense(elements, apart=F.when(read_number(text).isNull(), text))
-        stamped = apply_defaults(condensed, BRONZE, now).withColumn("value_num", read_number(text))
-        with cached(stamped) as rows:
+        condensed = condense(valued, apart=F.when(F.isnull("value_num"), F.col("value_raw")))
+        with cached(apply_defaults(condensed, BRONZE, now)) as rows:
             if rows.count():
                 readable = accepted(rows).where(F.isnotnull("value_num"))
                 concurrently(
@@ -81,14 +79,23 @@ def refresh_layers(
     drain(warehouse, "refresh", stream, handle)
 
 
+def _keep_newer(loaded_at: str) -> Rule:
+    def age(row: Column) -> Column:
+        known_at = F.coalesce(row["fetched_at"], row[loaded_at])
+        origin = row["response_id"], row["element_pos"]
+        return F.struct(known_at, row["fetched_at"].isNull(), *origin)
+
+    return newer_wins(age, keep=["source"])
+
+
 def _update_bronze(warehouse: Warehouse, usable: DataFrame) -> None:
     rows = last_per_key(usable.select(*TRACED_BRONZE.columns), OBSERVATION_KEY, ELEMENT_ORDER)
-    warehouse.table(TRACED_BRONZE).merge(rows, _keep_newer)
+    warehouse.table(TRACED_BRONZE).merge(rows, _keep_newer("ingested_at"))
 
 
 def _update_silver_and_gold(warehouse: Warehouse, readable: DataFrame, now: datetime) -> None:
     rows = apply_defaults(with_names(readable, warehouse.read(CATALOG)), SILVER, now)
-    warehouse.table(TRACED_SILVER).merge(rows, _keep_newer, cache=False)
+    warehouse.table(TRACED_SILVER).merge(rows, _keep_newer("load_ts"), cache=False)
     refresh_mart(warehouse, warehouse.read(SILVER), readable, now)
     record_events(warehouse, mart_alerts(warehouse.read(MART), with_previous), now)
 

@@ -24,6 +24,7 @@ FEED_HOURS = TableSpec(
         required("old_dates", BIGINT),
     ),
     key=("hour_start",),
+    is_small=True,
 )
 
 SEEN_ARRIVALS = ledger_spec(

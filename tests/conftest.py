@@ -29,16 +29,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Snapshots(dict):
+    """Folders by name. Only a test that asks for sample data needs TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        size = {"sample": "sf0.01", "large": "sf0.1"}[name]
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}")
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
-def snapshots(tmp_path_factory) -> dict[str, str]:
+def snapshots(tmp_path_factory) -> Snapshots:
     """Folders of input tables: two sizes of sample data, hand-made awkward rows, and no rows."""
-    samples, made = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("snapshots")
-    return {
-        "sample": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "awkward": write_snapshot(made / "awkward", AWKWARD_TABLES),
-        "empty": write_snapshot(made / "empty", dict.fromkeys(AWKWARD_TABLES, [])),
-    }
+    made = tmp_path_factory.mktemp("snapshots")
+    return Snapshots(
+        awkward=write_snapshot(made / "awkward", AWKWARD_TABLES),
+        empty=write_snapshot(made / "empty", dict.fromkeys(AWKWARD_TABLES, [])),
+    )
 
 
 @pytest.fixture

@@ -18,6 +18,11 @@ def test_stages_run_alone_and_together(warehouse, snapshots, capsys):
     for command in ("refine", "revise", "mart", "alerts"):
         main([command, root, at])
     main(["daily", root, "--landed", folder, "--lookback-days", "30", at])
+    main(["correct", root, folder, at])
+    main(["update", root, "1", "12345", "--no-active", "--unit", "new unit", at])
+    main(["repair", root, at])
+    main(["decimal", root, "dot", "2", at])
+    main(["measure", root, "other", "2", "--fill-as", "other_ff", "--sql-prefix", "cli_", at])
     main(["delete", root, "3", "4"])
     silver = rows_of(warehouse.read(SILVER))
     main(["compact", root])
@@ -26,6 +31,10 @@ def test_stages_run_alone_and_together(warehouse, snapshots, capsys):
     stages = column_of(warehouse.read(RUN_LOG).dropna(subset="details"), "workflow_name", "run_id")
     assert stages == ["ingest", "refine", "mart", "alerts"] * 2
     assert warehouse.read(CATALOG).where("series_id IN (3, 4)").isEmpty()
+    updated = warehouse.read(CATALOG).where("series_id = 1")
+    assert rows_of(updated, "active unit") == [(False, "new unit")]
+    filled = warehouse.spark.table("cli_gold.v_macro_daily_ffill")
+    assert not filled.where("other = 5.1234 AND other_ff = other").isEmpty()
     assert rows_of(warehouse.spark.table("cli_silver.series_daily")) == silver
 
 

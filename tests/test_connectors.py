@@ -7,6 +7,7 @@ from urllib.response import addinfourl
 
 import pytest
 
+from seriesmart.layout import DEFAULT_LAYOUT, MartLayout
 from seriesmart.schemas import MART
 from seriesmart.sources.database import Database, DeliveryError
 from seriesmart.sources.transports import http_get
@@ -56,3 +57,12 @@ def test_a_delivery_updates_rows_and_doubles_none(spark):
         database.verify(revised, MART)
     database.deliver(revised, MART)
     assert rows_of(database.read(MART)) == rows_of(revised)
+
+
+def test_a_pruned_delivery_gains_columns_and_loses_rows(spark):
+    database = RetriedDatabase.embedded(spark)
+    database.deliver(table(spark, MART, "ref_date", (day(1),), (day(2),)), MART)
+    wide = DEFAULT_LAYOUT.extended(MartLayout({"fifth": 5})).spec
+    rows = table(spark, wide, "ref_date fifth", (day(2), 7))
+    database.deliver(rows, wide, prune=True)
+    assert rows_of(database.read(wide)) == rows_of(rows)

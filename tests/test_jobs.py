@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmart.functions.numbers import dots_for
 from seriesmart.plans import catalog, checkpoints, gold, ingest, refine
 from seriesmart.plans.drill import DrillStop, StoppingWarehouse
 from seriesmart.queries.shared import landed_answers
@@ -79,7 +78,9 @@ def test_revise(stocked):
 
 def test_series_can_have_their_own_decimal_mark(stocked):
     refine.refine(stocked, NOW)
-    changes = refine.revise(stocked, NOW, dots_for([4])).where("old_value IN (15, 51234)")
+    series = stocked.read(CATALOG).where("series_id = 4")
+    changes = refine.set_decimal_mark(stocked, series, "dot", NOW)
+    assert refine.revise(stocked, NOW).where("old_value IN (1.5, 51234)").isEmpty()
     assert rows_of(changes, "series_id old_value value_num") == [(4, 15, 1.5)]
 
 

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from seriesmart.layout import MartLayout
 from seriesmart.operators import alignment, constraints, events, mart, merge, revisions, timeseries
 from seriesmart.operators.summaries import exact_median
 from seriesmart.schemas import CATALOG, EVENTS, FEED, MART
@@ -24,7 +25,8 @@ def test_pivot_equals_joins_on_the_spine(spark):
     slices = [timeseries.select_series(rows, *mapped) for mapped in columns.items()]
     expected = [(day(1), 1, None), (day(2), None, 2), (day(3), 0, None), (day(4), None, None)]
     assert rows_of(alignment.align_on_spine(alignment.date_spine(rows), slices)) == expected
-    assert rows_of(mart.pivot(rows, columns).drop("series_count")) == expected
+    layout = MartLayout({name: series_id for series_id, name in columns.items()})
+    assert rows_of(mart.pivot(rows, layout).drop("series_count")) == expected
 
 
 def test_a_fill_reaches_seven_rows_and_does_not_chain(spark):

@@ -5,7 +5,13 @@ from datetime import timedelta
 
 import pytest
 
-from seriesmart.operators.responses import overdue_requests, request_outcomes
+from seriesmart.operators.responses import (
+    attach_requests,
+    overdue_requests,
+    parse_elements,
+    request_outcomes,
+)
+from seriesmart.plans.ingest import active_elements
 from seriesmart.queries import (
     alerts,
     analytics,
@@ -19,6 +25,7 @@ from seriesmart.queries import (
 from seriesmart.schemas import REQUESTS, RESPONSES
 from seriesmart.session import prepare
 from seriesmart.sources.snapshot import read_snapshot, snapshot_path
+from seriesmart.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +72,6 @@ def test_each_table_is_shuffled_as_rarely_as_it_can_be(plan_of, query, shuffles)
 @pytest.mark.parametrize(
     "query",
     [
-        fetching.explode_observations,
-        fetching.match_responses,
         catalog.normalize_catalog_exports,
         quality.check_payloads,
         dashboard.monthly_event_summary,
@@ -79,6 +84,40 @@ def test_json_is_parsed_once_and_in_the_jvm(plan_of, query):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [fetching.explode_observations, fetching.match_responses], ids=name_of
+)
+def test_bodies_are_parsed_once_in_the_jvm_and_only_doubtful_ones_leave_it(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("parseJson(concat") == 1
+    (python,) = [line for line in plan.splitlines() if "EvalPython" in line]
+    assert "ArrowEvalPython [split(CASE WHEN" in python
+
+
+@pytest.mark.parametrize("paired", [False, True])
+def test_bodies_from_many_files_are_shuffled_only_to_meet_their_request(
+    spark, snapshots, tmp_path, plan_of, paired
+):
+    responses = read_snapshot(spark, snapshots["sample"], RESPONSES)
+    files = spark.sparkContext.defaultParallelism
+    responses.repartition(files).write.parquet(snapshot_path(tmp_path, RESPONSES))
+
+    def elements(session, folder):
+        landed = read_snapshot(session, tmp_path, RESPONSES)
+        answers = attach_requests(landed, read_snapshot(session, folder, REQUESTS))
+        warehouse = Warehouse.from_snapshot(session, str(tmp_path), folder)
+        return active_elements(warehouse, answers) if paired else parse_elements(landed)
+
+    before_bodies, _, _ = plan_of(elements).partition("FileScan")
+    assert before_bodies.count("Exchange") == paired
+
+
+def test_breaks_take_one_scan_and_one_sort_of_silver(plan_of):
+    plan = plan_of(analytics.find_structural_breaks)
+    assert plan.count("series_daily.parquet") == 1
+    assert len(re.findall(r"Sort \[.*ref_date", plan)) == 1 and "Window" not in plan
+
+
 def test_bodies_from_many_files_are_measured_where_they_are_read(spark, snapshots, tmp_path):
     requests = read_snapshot(spark, snapshots["sample"], REQUESTS)
     responses = read_snapshot(spark, snapshots["sample"], RESPONSES)

@@ -126,14 +126,6 @@ def test_a_later_run_changes_only_two_timestamps(spark, unbroken, tmp_path):
         assert rows_of(again.read(spec)) == rows_of(expected)
 
 
-def test_a_window_only_run_leaves_older_rows_waiting(spark, unbroken, tmp_path):
-    warehouse = listing(spark, tmp_path)
-    warehouse.table(BRONZE).append(table(spark, BRONZE, "ref_date value_raw", ("2020-01-01", "7")))
-    runs.run_daily(warehouse, service(), MORNING, window_only=True)
-    for spec in (SILVER, MART, EVENTS):
-        assert rows_of(warehouse.read(spec)) == rows_of(unbroken.read(spec))
-
-
 @pytest.mark.parametrize("stage", range(4), ids=["bronze", "silver", "mart", "events"])
 def test_a_restart_ends_as_an_unbroken_run_does(spark, unbroken, tmp_path, stage):
     warehouse, full_log = listing(spark, tmp_path), logged(unbroken)
@@ -188,3 +180,5 @@ def test_a_catchup_moves_only_the_marks_of_answered_series(spark, tmp_path):
     runs.run_catchup(warehouse, service(), MORNING)
     marks = rows_of(warehouse.read(CHECKPOINTS), "checkpoint_key checkpoint_val")
     assert marks == [(f"ingest.{key}", "2024-01-05") for key in (1, 432, 433)]
+    assert rows_of(warehouse.read(FAILED_REQUESTS), "series_id") == [(11,)] * len(range(2015, 2025))
+    assert warehouse.read(EVENTS).count() == 2

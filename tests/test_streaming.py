@@ -20,6 +20,7 @@ from seriesmart.schemas import (
     SILVER,
 )
 from seriesmart.sources.snapshot import read_snapshot
+from seriesmart.sources.versions import DELTA
 from seriesmart.sources.warehouse import Warehouse
 from seriesmart.streaming import alerts, bronze, cards, landing, overdue, refresh, volume
 from tests.awkward import AWKWARD_TABLES
@@ -86,7 +87,11 @@ def test_volume(store, folder, feed_roughly):
 def test_overdue(store, folder, feed_roughly):
     deliveries = {REQUESTS: dealt(REQUESTS), RESPONSES: dealt(RESPONSES, first=1)}
     feed_roughly(overdue, partial(overdue.watch_requests, store), deliveries)
-    assert_matches_sql(store.read(overdue.OVERDUE), streams_sql.OVERDUE_REQUESTS, folder)
+    assert_matches_sql(overdue.still_overdue(store), streams_sql.OVERDUE_REQUESTS, folder)
+    table = store.table(overdue.OVERDUE)
+    first, second = table.versions()
+    assert second.kind == DELTA
+    assert table.read_versions([second]).intersect(table.read_versions([first])).isEmpty()
 
 
 def test_alerts(store, folder, feed_roughly):

@@ -1,15 +1,19 @@
 """Tables: checked, whole-or-nothing writes that touch only what they must."""
 
+import re
+import sys
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from seriesmart.functions.dates import DateRange
 from seriesmart.operators.constraints import ConstraintError
 from seriesmart.schemas import BRONZE, EVENTS
-from seriesmart.sources.files import scratch_folder
+from seriesmart.sources import versions
+from seriesmart.sources.files import find, scratch_folder
 from seriesmart.sources.warehouse import Warehouse
 from seriesmart.streaming.bronze import FED_BRONZE
 from tests.support import rows_of, table
@@ -35,7 +39,7 @@ def test_an_unwritten_table_is_empty_with_its_schema(warehouse):
     assert warehouse.read(BRONZE).isEmpty()
 
 
-def test_an_upsert_rewrites_only_the_years_it_touches(spark, bronze):
+def test_an_upsert_writes_only_its_own_keys(spark, bronze):
     before, earlier_read = files_in(bronze.path), bronze.read()
     batch = [(2, NEW, "9", None, "new"), (3, NEW, "3", None, "new")]
     assert bronze.upsert(table(spark, BRONZE, COLUMNS, *batch), keep=["source"]) == 2
@@ -43,8 +47,45 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, bronze):
     assert {file.parent.name for file in files_in(bronze.path) - before} == {"ref_year=2025"}
     assert rows_of(earlier_read, COLUMNS) == STORED
 
+    bronze.append(table(spark, BRONZE, "series_id ref_date", *((n, NEW) for n in range(10, 500))))
+    before = files_in(bronze.path)
+    bronze.upsert(table(spark, BRONZE, COLUMNS, *batch, (10, NEW, "7", None, "x")), keep=["source"])
+    assert sum(pq.read_metadata(file).num_rows for file in files_in(bronze.path) - before) == 1
+
+
+def test_reads_and_sql_names_lay_deltas_over_each_other_in_order(spark, bronze):
+    bronze.expose("layered_bronze")
+    for text in ("7", "9", "8"):
+        bronze.upsert(table(spark, BRONZE, COLUMNS, (2, NEW, text, None, "new")))
+    bronze.append(table(spark, BRONZE, COLUMNS, (3, NEW, "3", None, "new")))
+    bronze.upsert(table(spark, BRONZE, COLUMNS, (3, NEW, "4", None, "new")))
+    for rows in (bronze.read(), spark.table("layered_bronze")):
+        assert rows_of(rows, "series_id value_raw") == [(1, "1"), (2, "8"), (3, "4")]
+
+
+def test_a_read_after_compaction_looks_into_no_older_folder(spark, bronze, monkeypatch):
+    bronze.upsert(table(spark, BRONZE, COLUMNS, STORED[0]))
+    bronze.compact()
+    bronze.expose("compacted_bronze")
+    patterns = []
+    monkeypatch.setattr(versions, "find", lambda *args: patterns.append(args[-1]) or find(*args))
+    assert rows_of(bronze.read(), COLUMNS) == STORED
+    touched = [*patterns, *spark.table("compacted_bronze").inputFiles()]
+    assert set(re.findall(r"version=[\w*-]+", " ".join(touched))) == {"version=00000003-full"}
+
+
+def test_an_idle_rerun_makes_good_a_stop_between_commit_and_repoint(spark, bronze, monkeypatch):
+    bronze.expose("stopped_bronze")
+    row = table(spark, BRONZE, "series_id", (3,))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(type(bronze), "_point", lambda *_: sys.exit())
+        bronze.insert_missing(row)
+    assert spark.table("stopped_bronze").count() == 2
+    assert bronze.insert_missing(row) == 0
+    assert spark.table("stopped_bronze").count() == 3
+
 
-def test_far_years_share_a_folder_and_survive_its_rewrite(spark, bronze):
+def test_far_years_share_a_folder_and_survive_an_upsert(spark, bronze):
     bronze.append(table(spark, BRONZE, "ref_date", ("1500-01-01",), ("1999-01-01",)))
     bronze.upsert(table(spark, BRONZE, "ref_date", ("1999-01-01",), ("9999-01-01",)))
     years = [day.year for (day,) in rows_of(bronze.read(), "ref_date")]
@@ -73,8 +114,8 @@ def test_a_bad_batch_is_refused_before_any_write(spark, warehouse, spec, columns
 
 
 def test_files_without_a_success_mark_are_no_part_of_the_table(spark, bronze):
-    unfinished = f"{bronze.path}/version=00000002-full/ref_year=2025"
-    table(spark, BRONZE, "series_id", (9,)).write.parquet(unfinished)
+    unfinished = f"{bronze.path}/version=00000002-full"
+    table(spark, BRONZE, "series_id", (9,)).write.parquet(f"{unfinished}/ref_year=2025")
     bronze.append(table(spark, BRONZE, "series_id", (3,)))
     assert rows_of(bronze.read(), "series_id") == [(1,), (2,), (3,)]
     assert bronze.unused_folders() == [unfinished]
