@@ -183,7 +183,7 @@ def _with_leaks(
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be from 0 to 0.5")
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
-    items = items.where(F.length("text") > 0)
+    items = items.where(F.length("text") > 0).distinct()
     blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes))
     rows = docs.select(carried.alias("row"), "text", F.array().cast(_LEAKS).alias("leaks"))
     for block in range(blocks):

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.llm.batches import Batches, map_batches, map_texts, store, utf8
+from seriesmart.llm.labels import bounded_sample
 from seriesmart.llm.markup import (
     BLOCK,
     FURNITURE,
@@ -119,7 +120,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> Da
 
     Of ``pages`` (``page_id``, ``html``), at most ``max_pages`` ids are picked by their hash.
     """
-    picked = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
+    picked = bounded_sample(pages.select("page_id").dropna(), "page_id", max_pages)
     sample = pages.select("page_id", "html").join(F.broadcast(picked), "page_id", "left_semi")
     marked = map_texts("html", lambda: _marked_texts, "string")
     return store(sample.select("html", marked.alias("main_text"))).where("main_text != ''")

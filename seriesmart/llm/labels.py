@@ -1,4 +1,4 @@
-"""What the classifiers share: clean labels, fixed folds and the logistic function."""
+"""What the learners share: clean labels, fixed folds, samples and the logistic function."""
 
 from __future__ import annotations
 
@@ -19,6 +19,16 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     return usable.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows whose ``key`` has the lowest hash, or all if there are fewer.
+
+    Rows with no real chance are dropped where they are, so the task that picks gets few others.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    likely = rows.where(draw * rows.count() <= 2 * limit + 100)
+    return likely.orderBy(draw, key).limit(limit)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return (1 + np.tanh(logits / 2)) / 2

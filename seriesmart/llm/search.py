@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.arrays import owners, ranges, runs
 from seriesmart.llm.batches import Batches, map_batches, store
+from seriesmart.llm.labels import bounded_sample
 
 PIVOTS, PIVOT_SAMPLE, BLOCK_ROWS = 24, 2048, 4096
 QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 16, 128
@@ -63,8 +64,8 @@ def top_matches(
     if its scores might not fit in 64 bits. Pivots are chosen among ``PIVOT_SAMPLE`` candidates;
     they affect only the speed.
     """
-    candidates = _usable(candidates)
-    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
+    candidates = store(_usable(candidates))
+    sample = bounded_sample(candidates, "vec_id", PIVOT_SAMPLE).toArrow()
     measure = partial(_with_distances, pivots=choose_pivots(_matrix(sample["vector"]), pivots))
     schema = "vec_id long, vector array<long>, distances array<double>"
     asked = store(map_batches(_usable(queries), measure, schema))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.arrays import hash_spans, mix, octets, sizes_of, starts_of
 from seriesmart.llm.batches import map_texts, store
-from seriesmart.llm.labels import clean_labels, sigmoid
+from seriesmart.llm.labels import bounded_sample, clean_labels, sigmoid
 from seriesmart.llm.words import fold
 
 MAX_TRAINING_ROWS, MAX_TERMS, FACTORS = 40_000, 4096, 8
@@ -72,8 +72,8 @@ def fit_toxicity(
     once, with its greatest text, and so do copies of a text. Without examples of both classes all
     texts get one score, which is below one half unless all examples are toxic.
     """
-    chosen = clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    present = clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = bounded_sample(present, "doc_id", max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = store(texts.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
