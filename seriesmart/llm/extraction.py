@@ -36,8 +36,8 @@ from seriesmart.llm.markup import (
 
 MAX_LABELLED_PAGES, MAX_WEIGHTS = 2000, 10_000
 
-# What a tag that never lies in main text costs, in words.
-TAG_COSTS = {INLINE: 2, BLOCK: 6, FURNITURE: 4, WRAPPER: 20}
+# What a tag that never lies in main text costs, in words. Wrappers are the boxes of a layout.
+TAG_COSTS = {INLINE: 0.5, BLOCK: 1, FURNITURE: 4, WRAPPER: 40}
 
 # The share in main text that each kind starts from, and how many tokens that guess is worth.
 PRIOR_SHARES = {
@@ -47,7 +47,7 @@ PRIOR_SHARES = {
     INLINE: {INSIDE: 0.95, OUTSIDE: 0.1, UNMARKED: 0.85},
     BLOCK: {INSIDE: 0.98, OUTSIDE: 0.1, UNMARKED: 0.95},
     FURNITURE: {INSIDE: 0.95, OUTSIDE: 0.1, UNMARKED: 0.3},
-    WRAPPER: {INSIDE: 0.98, OUTSIDE: 0.1, UNMARKED: 0.3},
+    WRAPPER: {INSIDE: 0.995, OUTSIDE: 0.1, UNMARKED: 0.3},
 }
 PRIOR_TOKENS = 20
 
@@ -143,12 +143,12 @@ def _count_tokens(batches: Batches) -> Batches:
     for batch in batches:
         main, seen = Counter(), Counter()
         for html, text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()):
-            tokens = tokenize(html.decode(errors="replace"))
-            for token, is_main in zip(tokens, _align(tokens, text.decode(errors="replace"))):
-                weight = 1 if token.tag else token.words
-                for zone in {token.zone, UNMARKED}:
-                    seen[zone, token.kind, token.tag] += weight
-                    main[zone, token.kind, token.tag] += weight * is_main
+            page, wanted = html.decode(errors="replace"), text.decode(errors="replace")
+            for tokens in {tuple(tokenize(page, heed_marks)) for heed_marks in (True, False)}:
+                for token, is_main in zip(tokens, _align(tokens, wanted)):
+                    weight = 1 if token.tag else token.words
+                    seen[token[:3]] += weight
+                    main[token[:3]] += weight * is_main
         if seen:
             counts = {"main": [main[sort] for sort in seen], "seen": list(seen.values())}
             yield pa.record_batch({"sort": list(seen), **counts})

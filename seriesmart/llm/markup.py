@@ -42,13 +42,14 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Parts of class names and ids that sites give to furniture, and names that only describe a page.
+# Parts of class names and ids that sites give to furniture and to articles, and mere descriptions.
 _FURNITURE_NAME = re.compile(
     r"\b(ads?|adverts?|advertis\w+|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu\w*"
     r"|breadcrumbs?|crumbs|masthead|topbar|foot|footer|side|sidebar|aside|widgets?|comments?|reply"
     r"|replies|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|share|sharing"
     r"|social|related|recommended|teasers?|pagination|pager|toolbar|copyright)\b"
 )
+_ARTICLE_NAME = re.compile(r"(?<!\S)(article|entry|post|story)([-_]?(body|content|text))?(?!\S)")
 _DESCRIPTIVE_NAME = re.compile(r"\b(tag|category|has|no|with)-\S+")
 _NAME_BREAK = re.compile(r"[_\d]|(?<=[a-z])(?=[A-Z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -80,11 +81,17 @@ class _Element:
     zone: str = UNMARKED
 
 
-def tokenize(html: str) -> list[Token]:
-    """The tokens of a page, however malformed. A piece of furniture counts as one pair of tags."""
+def tokenize(html: str, heed_marks: bool = True) -> list[Token]:
+    """The tokens of a page, however malformed. A piece of furniture counts as one pair of tags.
+
+    Without ``heed_marks`` the page is read as if it marked neither its article nor its furniture.
+    """
     page = _Page()
     page.feed(html)
     page.close()
+    if not heed_marks:
+        for element in page.elements:
+            element.furniture, element.article_rank = None, 0
     _settle(page.elements)
     tokens = []
     for element, tag, text, words in page.events:
@@ -163,7 +170,10 @@ def _furniture(tag: str, values: dict[str, str]) -> str | None:
 
 
 def _article_rank(tag: str, values: dict[str, str]) -> int:
-    if tag == "article" or values.get("itemprop") == "articleBody":
+    if tag == "article":
+        return 3
+    names = " ".join(values.get(name, "") for name in ("class", "id", "itemprop")).lower()
+    if tag != "body" and _ARTICLE_NAME.search(names):
         return 2
     return int(tag == "main" or values.get("role") == "main")
 

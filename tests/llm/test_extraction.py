@@ -19,6 +19,8 @@ LAYOUTS = {
     "named boxes": '<body class="has-sidebar"><div id="topMenu">{links}</div><div class="post">'
     '{article}</div><div class="right_sidebar"><p>{other}</p></div><p class="cookie-bar">{other}',
     "bare boxes": "<div><ul>{links}</ul><p>{other}</p></div><div>{article}</div><div><p>{other}",
+    "bare comments": "<div><div>{article}</div><div><div><a>Reader</a><p>{other} {other}</p></div>"
+    "<div><a>Another</a><p>{other} {other} {other}</p></div></div></div>",
     "tables": "<table><tr><td><ul>{links}</ul><td>{article}<td><p>{other}</p></table>",
     "one big form": "<form><nav>{links}</nav><div>{article}</div><aside>{other}</aside></form>",
 }
@@ -58,10 +60,14 @@ def test_words_score_positive_and_tags_negative(model):
 
 
 def test_labelled_pages_teach_what_the_markup_does_not_say(spark):
-    layout = "{article}<address>Printed by the town gazette</address>"
-    rows = [*(page(layout, n) for n in range(200)), (None, "x"), ("<p>x", None)]
+    def with_note(seed):
+        note = "A closing note in a box of its own"
+        html, text = page(f"{{article}}<section><p>{note}</p></section>", seed)
+        return html, f"{text}\n{note}"
+
+    rows = [*map(with_note, range(200)), (None, "x"), ("<p>x", None)]
     trained = fit_extraction(frame(spark, "html string, main_text string", rows))
-    html, expected = page(layout, 999)
+    html, expected = with_note(999)
     assert trained.extract(html) == expected != ExtractionModel().extract(html)
 
 
