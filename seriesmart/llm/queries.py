@@ -74,7 +74,7 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being toxic, and whether its label was held out."""
     score = toxicity_model(spark, folder).score("text")
-    return _verdicts(_documents(spark, folder), score, TOXIC_FROM)
+    return _predictions(_documents(spark, folder), score, TOXIC_FROM)
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     statistics = text_statistics("text").alias("statistics")
     described = store(_documents(spark, folder).select("doc_id", statistics))
     model = fit_quality(described, _training_labels(spark, folder, "quality"))
-    return _verdicts(described, model.score("statistics"), GOOD_FROM)
+    return _predictions(described, model.score("statistics"), GOOD_FROM)
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +162,6 @@ def _training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return labels.select("doc_id", F.col(name).alias("label"))
 
 
-def _verdicts(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+def _predictions(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = rows.select("doc_id", in_fold(*LABEL_HOLDOUT).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

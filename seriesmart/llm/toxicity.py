@@ -68,7 +68,7 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``label``; 1 is toxic) marks.
 
     At most ``max_rows`` labelled documents are used, picked by the hash of their ids. Terms are
-    counted on the cluster; the driver gets one bit per document and kept term. A repeated id counts
+    counted on the cluster; one bit per document and kept term is collected. A repeated id counts
     once, with its greatest text, and so do copies of a text. Without examples of both classes all
     texts get one score, which is below one half unless all examples are toxic.
     """
