@@ -20,6 +20,7 @@ from seriesmart.llm.decontamination import drop_contaminated
 from seriesmart.llm.simhash import drop_near_duplicates
 from seriesmart.llm.surrogates import replace_personal_data
 from seriesmart.llm.toxicity import drop_toxic
+from seriesmart.session import spread_few_files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, storing each in ``spark.checkpoint.dir``."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, spread_few_files(docs, "doc_id"), sf_dir))
     return docs
 
 
