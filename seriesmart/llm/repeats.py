@@ -17,12 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.llm.arrays import hash_spans, octets, owners, ranges, runs, sizes_of, starts_of
 from seriesmart.llm.batches import Batches, chunks, map_batches, store, utf8, whole_groups
-from seriesmart.llm.segments import shared_segments
+from seriesmart.llm.segments import anchor_length, shared_segments
 from seriesmart.llm.suffix_array import DIVERSE, maximal_intervals, sort_suffixes
 
 MIN_LENGTH = 50
@@ -30,9 +30,9 @@ MIN_LENGTH = 50
 # The suffixes of an anchor with more distinct segments are dealt to several cells.
 CELL_SEGMENTS = 2048
 
-_SEGMENT_KEY = ["anchor", "segment_hash"]
+_SEGMENT_KEY = ["hash", "check"]
 _REPEATS = (
-    "anchor long, segment_hash long, segment_doc long, whole boolean, offset long, length long,"
+    "hash long, check int, segment_doc long, whole boolean, offset long, length long,"
     " repeat_id long, first_doc long, occurrences long"
 )
 _SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
@@ -65,12 +65,13 @@ def remove_repeats(
 
     # After its first document a segment goes whole, so its inner repeats matter only in that one.
     telling = repeats.where(F.col("whole") | (F.col("first_doc") < F.col("segment_doc")))
+    telling = store(telling.drop("repeat_id", "occurrences"))
     applies = F.col("whole") | (F.col("doc_id") == F.col("segment_doc"))
     copies = places.join(telling, _SEGMENT_KEY).where(applies).where("first_doc < doc_id")
     span = F.shiftleft(F.col("start") + F.col("offset"), 32) + F.col("length")
     row_key = ["doc_id", "text_hash"]
     spans = copies.select(*row_key, span.alias("span")).repartition(*row_key).groupBy(*row_key)
-    cuts = spans.agg(F.collect_list("span").alias("spans"))
+    cuts = store(spans.agg(F.sort_array(F.collect_list("span")).alias("spans")))
     return map_batches(
         texts.join(cuts.hint("merge"), row_key, "left").drop("text_hash"),
         _cut_out,
@@ -88,7 +89,7 @@ def _find_repeats(texts: DataFrame, window: int, cell_segments: int) -> tuple[Da
     if window < 1:
         raise ValueError("min_length must be positive")
     places = store(shared_segments(texts.where("doc_id IS NOT NULL"), window))
-    distinct = places.groupBy("anchor", "segment").agg(
+    distinct = places.groupBy("segment", "anchor_at").agg(
         F.min("doc_id").alias("first_doc"),
         F.max("doc_id").alias("last_doc"),
         F.count("*").alias("occurrences"),
@@ -96,11 +97,15 @@ def _find_repeats(texts: DataFrame, window: int, cell_segments: int) -> tuple[Da
     cells = _cells(store(distinct), window, cell_segments).repartition("cell")
     all_offsets = F.sequence(F.lit(0), F.length("segment") - window)
     cells = cells.sortWithinPartitions("cell").withColumns(
-        {"offsets": F.coalesce("offsets", all_offsets), "segment_hash": F.xxhash64("segment")}
+        {"offsets": F.coalesce("offsets", all_offsets), **_segment_key()}
     )
     repeats = map_batches(cells, partial(_scan_cells, window=window), _REPEATS)
-    places = places.withColumn("segment_hash", F.xxhash64("segment")).drop("segment")
-    return places, repeats.hint("merge")
+    return places.withColumns(_segment_key()).drop("segment", "anchor_at"), repeats
+
+
+def _segment_key() -> dict[str, Column]:
+    """96 bits that stand for a segment's bytes when its repeats are joined to its places."""
+    return {"hash": F.xxhash64("segment"), "check": F.hash("segment")}
 
 
 def _cells(distinct: DataFrame, window: int, cell_segments: int) -> DataFrame:
@@ -109,8 +114,10 @@ def _cells(distinct: DataFrame, window: int, cell_segments: int) -> DataFrame:
     A cell is an anchor, unless that is crowded. Then its suffixes are dealt by the hash of their
     first ``window`` bytes, which still keeps together all that could form a repeat.
     """
-    loads = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / cell_segments).alias("shares"))
-    rows = distinct.join(store(loads.where("shares > 1")), "anchor", "left")
+    anchor = F.xxhash64(F.substring("segment", F.col("anchor_at") + 1, anchor_length(window)))
+    rows = distinct.withColumn("anchor", anchor)
+    loads = rows.groupBy("anchor").agg(F.ceil(F.count("*") / cell_segments).alias("shares"))
+    rows = rows.join(store(loads.where("shares > 1")), "anchor", "left")
     offsets = F.sequence(F.lit(0), F.length("segment") - window)
     shares = F.transform(
         offsets, lambda at: F.pmod(F.xxhash64(F.substring("segment", at + 1, window)), "shares")
@@ -119,14 +126,14 @@ def _cells(distinct: DataFrame, window: int, cell_segments: int) -> DataFrame:
     rows = rows.withColumn("share", F.explode_outer(F.array_distinct("share_of")))
     own = F.filter(offsets, lambda at: F.col("share_of")[at] == F.col("share"))
     return rows.select(
-        *distinct.columns,
+        *distinct.drop("anchor_at").columns,
         F.xxhash64("anchor", "share").alias("cell"),
         F.when(F.col("share").isNotNull(), own).alias("offsets"),
     )
 
 
 def _scan_cells(batches: Batches, window: int) -> Batches:
-    """One row for every place in a segment at which a maximal repeat of several documents stands."""
+    """A row for every place in a segment that holds a maximal repeat of several documents."""
     for batch in whole_groups(batches, "cell"):
         segment, offset, is_twin = _suffixes(batch)
         if not len(segment):
@@ -146,8 +153,7 @@ def _scan_cells(batches: Batches, window: int) -> Batches:
         occurrences = np.add.reduceat(holders["occurrences"].to_numpy() * real, opens)
         repeat_id = hash_spans(octets(joined), position[order[first]], length).view(np.int64)
         rows = {
-            "anchor": holders["anchor"],
-            "segment_hash": holders["segment_hash"],
+            **{name: holders[name] for name in _SEGMENT_KEY},
             "segment_doc": holders["first_doc"],
             "whole": length[group] == sizes[segment[members]],
             "offset": offset[members],
@@ -192,8 +198,8 @@ def _cut_out(batches: Batches) -> Batches:
 
 
 def _merged(spans: pa.Array) -> list[tuple[int, int]]:
-    """The runs that spans cover; each span has its start in the upper half of a number."""
-    start, length = np.divmod(np.sort(spans.to_numpy()), 1 << 32)
+    """The runs that sorted spans cover; each has its start in the upper half of a number."""
+    start, length = np.divmod(spans.to_numpy(), 1 << 32)
     reach = np.maximum.accumulate(start + length)
     gaps = np.flatnonzero(start[1:] > reach[:-1])
     first, last = start[np.append(0, gaps + 1)], reach[np.append(gaps, -1)]

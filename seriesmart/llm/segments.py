@@ -47,18 +47,19 @@ _POSITION = np.uint64(0xFFFFFFFF)
 
 
 class Segments(NamedTuple):
-    """Per segment: the number of its text, where it lies there, and its anchor's hash."""
+    """Per segment: the number of its text, where it lies there, its anchor's offset and hash."""
 
     text: np.ndarray
     start: np.ndarray
     length: np.ndarray
+    anchor_at: np.ndarray
     anchor: np.ndarray
 
 
 def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """The segments of ``texts`` (``doc_id``, ``text_hash``, ``text``) that may occur elsewhere.
 
-    Returns ``doc_id``, ``text_hash``, ``start``, ``anchor`` and the bytes as ``segment``.
+    Returns ``doc_id``, ``text_hash``, ``start``, ``anchor_at`` and the bytes as ``segment``.
     """
     deal = partial(_deal_anchors, window=window, buckets=bucket_count(texts))
     dealt = map_batches(texts.drop("text_hash"), deal, "bucket long, tags binary, docs binary")
@@ -67,14 +68,18 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     return map_batches(
         texts.join(by_doc.hint("merge"), "doc_id"),
         partial(_tagged_segments, window=window),
-        "doc_id long, text_hash long, start long, anchor long, segment binary",
+        "doc_id long, text_hash long, start long, anchor_at long, segment binary",
     )
 
 
+def anchor_length(window: int) -> int:
+    """Longer anchors are shared by chance less often, but make more segments."""
+    return max(1, (window - 1) // 2)
+
+
 def cut(texts: list[bytes], window: int) -> Segments:
     """All segments of ``texts``; each window lies in exactly one."""
-    anchor_bytes = max(1, (window - 1) // 2)
-    sizes = sizes_of(texts)
+    sizes, anchor_bytes = sizes_of(texts), anchor_length(window)
     eights = octets(b"".join(texts) + bytes(window))
 
     order = (eights << 8 * max(0, 8 - anchor_bytes)) * GOLDEN
@@ -95,7 +100,8 @@ def cut(texts: list[bytes], window: int) -> Segments:
     first, text = cuts[inside], text[inside]
     spots = (order[first] & _POSITION).astype(np.int64)
     anchors = hash_spans(eights, spots, np.full(len(spots), anchor_bytes))
-    return Segments(text, first - begins[text], cuts[inside + 1] - first + window - 1, anchors)
+    lengths = cuts[inside + 1] - first + window - 1
+    return Segments(text, first - begins[text], lengths, spots - first, anchors)
 
 
 def _tags(anchors: np.ndarray) -> np.ndarray:
@@ -140,7 +146,7 @@ def _tagged_segments(batches: Batches, window: int) -> Batches:
             holders = owners(pc.binary_length(chunk["tags"]).to_numpy() // 4)
             wanted = pa.array(holders << 32 | unpack(chunk["tags"], np.uint32))
             is_wanted = pc.is_in(pa.array(segments.text << 32 | _tags(segments.anchor)), wanted)
-            text, start, length, anchor = (column[np.asarray(is_wanted)] for column in segments)
+            text, start, length, anchor_at, _ = (one[np.asarray(is_wanted)] for one in segments)
             places = ranges(starts_of(sizes_of(texts))[text] + start, length)
             data = np.frombuffer(b"".join(texts), np.uint8)
             yield pa.record_batch(
@@ -148,7 +154,7 @@ def _tagged_segments(batches: Batches, window: int) -> Batches:
                     "doc_id": chunk["doc_id"].take(text),
                     "text_hash": chunk["text_hash"].take(text),
                     "start": start,
-                    "anchor": anchor.view(np.int64),
+                    "anchor_at": anchor_at,
                     "segment": binary_column(data[places], length),
                 }
             )

@@ -37,8 +37,8 @@ def plain_maximal_repeats(texts, min_length):
                 places[text[start:stop]].add((doc, start))
 
     def differ(found, shift):
-        beside = [texts[d][at + shift] if 0 <= at + shift < len(texts[d]) else None for d, at in found]
-        return None in beside or len(set(beside)) > 1
+        beside = {texts[doc][max(at + shift, 0) : at + shift + 1] for doc, at in found}
+        return b"" in beside or len(beside) > 1
 
     return {
         (len(string), frozenset(found))
@@ -49,9 +49,10 @@ def plain_maximal_repeats(texts, min_length):
 
 def awkward_corpus():
     chance, passage, line = random.Random(0), prose(100, 80), prose(101, 14)
-    texts = [prose(seed, 60) + chance.choice([line, passage, ""]) + prose(-seed, 9) for seed in range(60)]
+    texts = [prose(n, 60) + chance.choice([line, passage, ""]) + prose(-n, 9) for n in range(60)]
     texts += [passage[: chance.randrange(200)] + "#" + passage[200:] for _ in range(20)]
-    texts += [None, "", "é" * 400, "é" * 24, "é" * 25, "ab " * 300, "ab " * 17, "\0" * 70, "\0" * 51]
+    texts += [None, "", "é" * 400, "é" * 24, "é" * 25]
+    texts += ["ab " * 300, "ab " * 17, "\0" * 70, "\0" * 51]
     texts += [prose(7, 250_000), passage[:25], passage[25:60], prose(102, 30) * 3]
     ids = chance.sample(range(-50, 10**12, 10**9), len(texts))
     return [*zip(ids, texts), (ids[3], texts[3]), (ids[4], passage), (None, passage)]
@@ -67,7 +68,7 @@ def test_removal_matches_brute_force(spark, window, cell_segments):
 
 def test_a_group_has_every_occurrence_of_its_string(spark):
     line = prose(101, 14)
-    texts = [(prose(seed, 20) + line * (1 + seed % 2) + prose(-seed, 5)).encode() for seed in range(30)]
+    texts = [(prose(n, 20) + line * (1 + n % 2) + prose(-n, 5)).encode() for n in range(30)]
     docs = documents(spark, ((doc, text.decode()) for doc, text in enumerate(texts)))
     groups = defaultdict(list)
     for row in repeat_groups(docs, cell_segments=4).collect():
@@ -76,9 +77,10 @@ def test_a_group_has_every_occurrence_of_its_string(spark):
     for members in groups.values():
         (string,) = {texts[row.doc_id][row.start : row.start + row.length] for row in members}
         pattern = re.compile(b"(?=%s)" % re.escape(string))
-        places = [(doc, hit.start()) for doc, text in enumerate(texts) for hit in pattern.finditer(text)]
+        places = [(d, hit.start()) for d in range(30) for hit in pattern.finditer(texts[d])]
         assert sorted((row.doc_id, row.start) for row in members) == places
-        assert {(row.occurrences, row.first_doc) for row in members} == {(len(places), places[0][0])}
+        assert {row.occurrences for row in members} == {len(places)}
+        assert {row.first_doc for row in members} == {places[0][0]}
 
 
 @given(STRINGS.filter(any), st.integers(1, 4))
@@ -98,11 +100,12 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(texts, min_length):
 @given(STRINGS, st.integers(1, 20))
 def test_equal_windows_lie_in_segments_with_equal_anchors(texts, window):
     anchors, covered = {}, []
-    for doc, start, length, anchor in zip(*cut(texts, window)):
+    for doc, start, length, _, anchor in zip(*cut(texts, window)):
         for at in range(start, start + length - window + 1):
             covered.append((doc, at))
             assert anchors.setdefault(texts[doc][at : at + window], anchor) == anchor
-    assert covered == [(d, at) for d, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = (len(text) - window + 1 for text in texts)
+    assert covered == [(doc, at) for doc, count in enumerate(counts) for at in range(count)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
