@@ -103,8 +103,8 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), source, utf8("text").alias("text"))
     sources = list(weights) if weights else _frequent_sources(texts)
     largest_id = max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values())
-    dtype = "<u2" if largest_id < 1 << 16 else "<u4"
-    enqueue = partial(_enqueue, vocabulary=vocabulary, end_id=end_id, sources=sources, dtype=dtype)
+    code = "H" if largest_id < 1 << 16 else "I"
+    enqueue = partial(_enqueue, vocabulary=vocabulary, end_id=end_id, sources=sources, code=code)
     schema = "doc_id long, source string, block long, queue long, place long, size long, ids binary"
     queued = store(map_batches(texts, enqueue, schema))
 
@@ -119,7 +119,7 @@ def pack_documents(
     shares = np.array([*weights.values(), 0], float) if weights else totals
     robin = RoundRobin(totals, shares, window, packet)
     placed = queued.join(blocks.drop("tokens"), ["block", "queue"])
-    return map_batches(placed, partial(_cut, robin=robin, window=window, dtype=dtype), _PIECES)
+    return map_batches(placed, partial(_cut, robin=robin, window=window, code=code), _PIECES)
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -135,9 +135,9 @@ def _frequent_sources(texts: DataFrame) -> list[str | None]:
     return [row.source for row in ranked.limit(MAX_QUEUES).collect()]
 
 
-def _enqueue(batches: Batches, vocabulary: str, end_id: int, sources: list, dtype: str) -> Batches:
+def _enqueue(batches: Batches, vocabulary: str, end_id: int, sources: list, code: str) -> Batches:
     """Tokenize, and give each document its place in this task's block of its queue."""
-    encoder, end = Encoder(vocabulary, dtype), np.array([end_id], dtype).tobytes()
+    encoder, end = Encoder(vocabulary, code), np.array([end_id], f"<{code}").tobytes()
     queue_of = {source: queue for queue, source in enumerate(sources)}
     filled = [0] * (len(sources) + 1)
     for batch in batches:
@@ -161,7 +161,7 @@ def _enqueue(batches: Batches, vocabulary: str, end_id: int, sources: list, dtyp
             )
 
 
-def _cut(batches: Batches, robin: RoundRobin, window: int, dtype: str) -> Batches:
+def _cut(batches: Batches, robin: RoundRobin, window: int, code: str) -> Batches:
     """Cut documents where another queue's turn comes between, and where a window ends."""
     for batch in batches:
         for chunk in chunks(batch, "ids"):
@@ -178,7 +178,7 @@ def _cut(batches: Batches, robin: RoundRobin, window: int, dtype: str) -> Batche
             turn, position, length = _cut_at_multiples(
                 position[turns], np.add.reduceat(length, turns), window
             )
-            doc = doc[turn]
+            doc, ids = doc[turn], unpack(chunk["ids"], f"<{code}").astype("<u4")
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(doc),
@@ -188,7 +188,7 @@ def _cut(batches: Batches, robin: RoundRobin, window: int, dtype: str) -> Batche
                     "doc_tokens": chunk["size"].take(doc),
                     "sequence_id": position // window,
                     "offset": position % window,
-                    "ids": binary_column(unpack(chunk["ids"], dtype).astype("<u4"), length),
+                    "ids": binary_column(ids, length),
                 }
             )
 

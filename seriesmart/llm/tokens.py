@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
+import struct
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
 
 # Signs that form a token of their own after a word. The apostrophe doesn't.
 _CLOSING_SIGNS = b'.,;:!?)"#$%&*'
@@ -24,15 +24,16 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Turns UTF-8 texts into their ids, as the bytes of an array of ``dtype``.
+    """Turns UTF-8 texts into their ids, as little-endian numbers of the ``struct`` ``code``.
 
     A tokenizer that drops case and white space gives a word the same ids wherever it stands. If a
     probe shows that, the encoder remembers the ids of recent words, which is many times faster.
     Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, vocabulary: str, dtype: str):
-        self.tokenizer, self.dtype = Tokenizer.from_str(vocabulary), dtype
+    def __init__(self, vocabulary: str, code: str):
+        self.tokenizer, self.code = Tokenizer.from_str(vocabulary), code
+        self.split_word = self.tokenizer.model.tokenize
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = self._word_by_word(_PROBE) == self._at_once(_PROBE)
@@ -42,9 +43,12 @@ class Encoder(dict):
         return self._word_by_word(text) if self.by_word else self._at_once(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_SIGNS)
-        if word != stem.lower() and stem.decode(errors="replace").isalpha():
-            ids = self[stem.lower()] + self[word[len(stem) :]]
+        stem = word.rstrip(_CLOSING_SIGNS).lower()
+        if word == stem and word.isalpha():
+            # Small ASCII letters need neither normalising nor splitting, which cost the most.
+            ids = self._packed([token.id for token in self.split_word(word.decode())])
+        elif word != stem and stem.decode(errors="replace").isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = self._at_once(word)
         if len(self) >= REMEMBERED_WORDS:
@@ -59,4 +63,7 @@ class Encoder(dict):
 
     def _at_once(self, text: bytes) -> bytes:
         encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self.dtype).tobytes()
+        return self._packed(encoding.ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)

@@ -22,7 +22,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return Encoder(vocabulary, "<u4")
+    return Encoder(vocabulary, "I")
 
 
 def plain_round_robin(totals, weights, window, packet):
@@ -69,13 +69,13 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, text):
 
 def test_the_memory_for_words_is_bounded(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 64)
-    encoder, text = Encoder(vocabulary, "<u4"), prose(0, 3000)
+    encoder, text = Encoder(vocabulary, "I"), prose(0, 3000)
     assert ids_of(encoder.encode(text.encode())) == encoder.tokenizer.encode(text).ids
     assert len(encoder) <= 64
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
-    encoder, text = Encoder(read_vocabulary("byte_bpe_50k.json"), "<u4"), "Two  Words\n"
+    encoder, text = Encoder(read_vocabulary("byte_bpe_50k.json"), "I"), "Two  Words\n"
     assert ids_of(encoder.encode(text.encode())) == encoder.tokenizer.encode(text).ids
 
 
