@@ -29,6 +29,7 @@ from seriesmart.schemas import (
 )
 from seriesmart.session import cached, concurrently
 from seriesmart.sources.files import last_first, materialize, touch
+from seriesmart.sources.table import Table
 from seriesmart.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,8 @@ def refine(
     quarantine; the latter don't count as read. Both are tried again by every run.
     """
     silver, quarantine = warehouse.table(SILVER), warehouse.table(REJECTED_VALUES)
+    # Listed before it is read, so that a write which ends meanwhile is not taken as seen.
+    seen = warehouse.table(BRONZE).versions()
     pending = of_series(pending_rows(warehouse), series)
     with cached(_typed(warehouse, pending, read_number)) as typed:
         rows = apply_defaults(typed, SILVER, now)
@@ -53,8 +56,8 @@ def refine(
             lambda: silver.append(accepted(rows), checked=batch),
             lambda: quarantine.insert_missing(rejected(typed), cache=False),
         )
-        if series is None:
-            _note_progress(warehouse, rejected(typed))
+        if seen and series is None:
+            _note_progress(warehouse, rejected(typed), seen[-1].number)
     unreadable = batch.tallies["unreadable"]
     return StageCounts(batch.rows + unreadable, batch.rows, unreadable)
 
@@ -68,9 +71,8 @@ def pending_rows(warehouse: Warehouse) -> DataFrame:
     """
     bronze, silver, waiting = map(warehouse.table, (BRONZE, SILVER, WAITING))
     mark = next(last_first(warehouse.spark, f"{waiting.path}/_as_of", "*"), "0-0")
-    seen_bronze, seen_silver = map(int, mark.split("-"))
-    new_bronze, new_silver = bronze.versions(seen_bronze), silver.versions(seen_silver)
-    if new_bronze == bronze.versions() or new_silver == silver.versions():
+    new_bronze, new_silver = map(Table.added_since, (bronze, silver), map(int, mark.split("-")))
+    if new_bronze is None or new_silver is None:
         return new_rows(bronze.read().select(*WAITING.columns), silver.read())
     arrived = bronze.read_versions(new_bronze).select(*WAITING.columns)
     still_waiting = new_rows(new_rows(waiting.read(), arrived), silver.read_versions(new_silver))
@@ -145,10 +147,8 @@ def _typed(warehouse: Warehouse, bronze: DataFrame, read_number: NumberReader) -
     return type_rows(bronze, warehouse.read(CATALOG), read_number, decimal_marks(warehouse))
 
 
-def _note_progress(warehouse: Warehouse, left_waiting: DataFrame) -> None:
+def _note_progress(warehouse: Warehouse, left_waiting: DataFrame, seen_bronze: int) -> None:
     """Write down the waiting rows, and then the writes up to which all others are in silver."""
-    bronze, silver, waiting = map(warehouse.table, (BRONZE, SILVER, WAITING))
-    if bronze.exists():
-        waiting.replace(left_waiting)
-        mark = "-".join(f"{table.versions()[-1].number:08d}" for table in (bronze, silver))
-        touch(warehouse.spark, f"{waiting.path}/_as_of/{mark}")
+    waiting, seen_silver = warehouse.table(WAITING), warehouse.table(SILVER).versions()[-1].number
+    waiting.replace(left_waiting)
+    touch(warehouse.spark, f"{waiting.path}/_as_of/{seen_bronze:08d}-{seen_silver:08d}")

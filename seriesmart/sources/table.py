@@ -47,9 +47,15 @@ class Table:
         """Whether any write has finished."""
         return bool(self.versions())
 
-    def versions(self, after: int = 0) -> list[Version]:
-        """The writes that make up the table now, or those of them ``after`` a given number."""
-        return [one for one in versions.live_versions(self.spark, self.path) if one.number > after]
+    def versions(self) -> list[Version]:
+        """The writes that make up the table now."""
+        return versions.live_versions(self.spark, self.path)
+
+    def added_since(self, number: int) -> list[Version] | None:
+        """The writes after the one with this number; None if they don't build on it."""
+        live = self.versions()
+        newer = [version for version in live if version.number > number]
+        return None if newer == live else newer
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """All rows, with the declared schema. Files that hold none of ``years`` are left out."""

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmart.functions.numbers import read_comma_number
 from seriesmart.layout import DEFAULT_LAYOUT, MartLayout
 from seriesmart.operators.catalog import fetchable_series
 from seriesmart.operators.refine import new_rows
@@ -111,6 +112,16 @@ def test_the_pending_rows_are_those_of_a_full_comparison_after_any_job(spark, st
         assert rows_of(refine.pending_rows(store), TEXTS) == rows_of(compared, TEXTS)
 
 
+def test_rows_that_reach_bronze_during_a_refine_are_left_to_the_next(spark, store):
+    def read_while_written(text):
+        store.table(BRONZE).upsert(table(spark, BRONZE, TEXTS, (2, "2020-01-01", "2")))
+        return read_comma_number(text)
+
+    store.table(BRONZE).append(table(spark, BRONZE, TEXTS, (1, "2020-01-01", "1")))
+    assert refine.refine(store, july(1), read_while_written).rows_written == 1
+    assert refine.refine(store, july(2)).rows_written == 1
+
+
 def test_batch_and_stream_keep_the_newest_value_and_first_source(spark, store, answer, stream):
     store.table(BRONZE).append(table(spark, BRONZE, "ref_date source", ("2025-06-01", "MANUAL")))
     runs.run_backfill(store, answer(1, 5, {1: "5", 2: "5", 3: "5"}), july(5))
