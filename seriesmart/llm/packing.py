@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,7 +104,8 @@ def pack_documents(
     sources = list(weights) if weights else _frequent_sources(texts)
     largest_id = max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values())
     code = "H" if largest_id < 1 << 16 else "I"
-    enqueue = partial(_enqueue, vocabulary=vocabulary, end_id=end_id, sources=sources, code=code)
+    kit = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+    enqueue = partial(_enqueue, kit=kit, end_id=end_id, sources=sources, code=code)
     schema = "doc_id long, source string, block long, queue long, place long, size long, ids binary"
     queued = store(map_batches(texts, enqueue, schema))
 
@@ -135,9 +136,12 @@ def _frequent_sources(texts: DataFrame) -> list[str | None]:
     return [row.source for row in ranked.limit(MAX_QUEUES).collect()]
 
 
-def _enqueue(batches: Batches, vocabulary: str, end_id: int, sources: list, code: str) -> Batches:
+def _enqueue(batches: Batches, kit: Broadcast, end_id: int, sources: list, code: str) -> Batches:
     """Tokenize, and give each document its place in this task's block of its queue."""
-    encoder, end = Encoder(vocabulary, code), np.array([end_id], f"<{code}").tobytes()
+    # A worker keeps a broadcast from task to task, and so the words that its encoder remembers.
+    if "encoder" not in kit.value:
+        kit.value["encoder"] = Encoder(kit.value["vocabulary"], code)
+    encoder, end = kit.value["encoder"], np.array([end_id], f"<{code}").tobytes()
     queue_of = {source: queue for queue, source in enumerate(sources)}
     filled = [0] * (len(sources) + 1)
     for batch in batches:

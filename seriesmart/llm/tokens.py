@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from pathlib import Path
 
@@ -12,6 +13,9 @@ REMEMBERED_WORDS = 1 << 20
 
 # Signs that form a token of their own after a word. The apostrophe doesn't.
 _CLOSING_SIGNS = b'.,;:!?)"#$%&*'
+
+# Latin letters, which are normalised one by one wherever they stand. The dotted capital I is not.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ž]+")
 _PROBE = "The  CAFÉ's 12 tables,\n\tAll Laid!! (Well) état: done.\r\n".encode()
 
 
@@ -36,6 +40,8 @@ class Encoder(dict):
         self.split_word = self.tokenizer.model.tokenize
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        letters = filter(_LATIN_WORD.fullmatch, map(chr, range(0x180)))
+        self.spelling = {ord(letter): self._spelled(letter) for letter in letters}
         self.by_word = self._word_by_word(_PROBE) == self._at_once(_PROBE)
 
     def encode(self, text: bytes) -> bytes:
@@ -44,13 +50,14 @@ class Encoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_CLOSING_SIGNS).lower()
-        if word == stem and word.isalpha():
-            # Small ASCII letters need neither normalising nor splitting, which cost the most.
-            ids = self._packed([token.id for token in self.split_word(word.decode())])
-        elif word != stem and stem.decode(errors="replace").isalpha():
+        letters = stem.decode(errors="replace")
+        if not _LATIN_WORD.fullmatch(letters):
+            ids = self._at_once(word)
+        elif word != stem:
             ids = self[stem] + self[word[len(stem) :]]
         else:
-            ids = self._at_once(word)
+            # Normalising and splitting would cost far more than the model itself.
+            ids = self._packed([t.id for t in self.split_word(letters.translate(self.spelling))])
         if len(self) >= REMEMBERED_WORDS:
             # The words that came first are mostly the frequent ones.
             for _ in range(REMEMBERED_WORDS // 8):
@@ -58,6 +65,12 @@ class Encoder(dict):
         self[word] = ids
         return ids
 
+    def _spelled(self, letter: str) -> str:
+        """A letter as it reaches the tokenizer's model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
     def _word_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 

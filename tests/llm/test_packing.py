@@ -67,6 +67,11 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, text):
     assert ids_of(encoder.encode(text.encode())) == expected
 
 
+def test_every_latin_letter_is_spelled_as_the_tokenizer_spells_it(encoder):
+    text = " ".join(f"{letter}a{letter}{letter}, I{letter}" for letter in map(chr, range(0x250)))
+    assert ids_of(encoder.encode(text.encode())) == encoder.tokenizer.encode(text).ids
+
+
 def test_the_memory_for_words_is_bounded(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 64)
     encoder, text = Encoder(vocabulary, "I"), prose(0, 3000)
