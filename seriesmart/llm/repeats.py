@@ -27,8 +27,8 @@ from seriesmart.llm.suffix_array import DIVERSE, maximal_intervals, sort_suffixe
 
 MIN_LENGTH = 50
 
-# The suffixes of an anchor with more distinct segments are dealt to several cells.
-CELL_SEGMENTS = 2048
+# The suffixes of an anchor with more of them than this are dealt to several cells.
+CELL_SUFFIXES = 2048
 
 _SEGMENT_KEY = ["hash", "check"]
 _REPEATS = (
@@ -39,21 +39,21 @@ _SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 
 
 def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, cell_segments: int = CELL_SEGMENTS
+    docs: DataFrame, min_length: int = MIN_LENGTH, cell_suffixes: int = CELL_SUFFIXES
 ) -> DataFrame:
     """Every occurrence of every repeat of ``min_length`` bytes or more that documents share.
 
     Returns the group's ``repeat_id``, ``length``, number of ``occurrences`` and smallest document
     as ``first_doc``, and the occurrence's ``doc_id`` and ``start``.
     """
-    places, repeats = _find_repeats(_texts(docs), min_length, cell_segments)
+    places, repeats = _find_repeats(_texts(docs), min_length, cell_suffixes)
     start = (F.col("start") + F.col("offset")).alias("start")
     found = places.join(repeats, _SEGMENT_KEY)
     return found.select("repeat_id", "length", "occurrences", "first_doc", "doc_id", start)
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, cell_segments: int = CELL_SEGMENTS
+    docs: DataFrame, min_length: int = MIN_LENGTH, cell_suffixes: int = CELL_SUFFIXES
 ) -> DataFrame:
     """Cut from each text every repeat that a document with a smaller ``doc_id`` also holds.
 
@@ -61,7 +61,7 @@ def remove_repeats(
     ``kept`` bytes. Repeats are judged on the input, and a cut may fall inside a character.
     """
     texts = _texts(docs)
-    places, repeats = _find_repeats(texts, min_length, cell_segments)
+    places, repeats = _find_repeats(texts, min_length, cell_suffixes)
 
     # After its first document a segment goes whole, so its inner repeats matter only in that one.
     telling = repeats.where(F.col("whole") | (F.col("first_doc") < F.col("segment_doc")))
@@ -84,7 +84,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
-def _find_repeats(texts: DataFrame, window: int, cell_segments: int) -> tuple[DataFrame, DataFrame]:
+def _find_repeats(texts: DataFrame, window: int, cell_suffixes: int) -> tuple[DataFrame, DataFrame]:
     """Where each segment stands, and which repeats each distinct segment holds."""
     if window < 1:
         raise ValueError("min_length must be positive")
@@ -94,7 +94,7 @@ def _find_repeats(texts: DataFrame, window: int, cell_segments: int) -> tuple[Da
         F.max("doc_id").alias("last_doc"),
         F.count("*").alias("occurrences"),
     )
-    cells = _cells(store(distinct), window, cell_segments).repartition("cell")
+    cells = _cells(store(distinct), window, cell_suffixes).repartition("cell")
     all_offsets = F.sequence(F.lit(0), F.length("segment") - window)
     cells = cells.sortWithinPartitions("cell").withColumns(
         {"offsets": F.coalesce("offsets", all_offsets), **_segment_key()}
@@ -108,7 +108,7 @@ def _segment_key() -> dict[str, Column]:
     return {"hash": F.xxhash64("segment"), "check": F.hash("segment")}
 
 
-def _cells(distinct: DataFrame, window: int, cell_segments: int) -> DataFrame:
+def _cells(distinct: DataFrame, window: int, cell_suffixes: int) -> DataFrame:
     """Each segment with its ``cell`` and the ``offsets`` of its suffixes there; null for all.
 
     A cell is an anchor, unless that is crowded. Then its suffixes are dealt by the hash of their
@@ -116,7 +116,8 @@ def _cells(distinct: DataFrame, window: int, cell_segments: int) -> DataFrame:
     """
     anchor = F.xxhash64(F.substring("segment", F.col("anchor_at") + 1, anchor_length(window)))
     rows = distinct.withColumn("anchor", anchor)
-    loads = rows.groupBy("anchor").agg(F.ceil(F.count("*") / cell_segments).alias("shares"))
+    suffixes = F.sum(F.length("segment") - window + 1)
+    loads = rows.groupBy("anchor").agg(F.ceil(suffixes / cell_suffixes).alias("shares"))
     rows = rows.join(store(loads.where("shares > 1")), "anchor", "left")
     offsets = F.sequence(F.lit(0), F.length("segment") - window)
     shares = F.transform(

@@ -63,8 +63,8 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """
     deal = partial(_deal_anchors, window=window, buckets=bucket_count(texts))
     dealt = map_batches(texts.drop("text_hash"), deal, "bucket long, tags binary, docs binary")
-    shared = dealt.groupBy("bucket").applyInArrow(_shared_tags, "doc_id long, tags binary")
-    by_doc = shared.repartition("doc_id").groupBy("doc_id").agg(F.listagg("tags").alias("tags"))
+    shared = dealt.groupBy("bucket").applyInArrow(_shared_tags, "doc_id long, tag long")
+    by_doc = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
     return map_batches(
         texts.join(by_doc.hint("merge"), "doc_id"),
         partial(_tagged_segments, window=window),
@@ -135,7 +135,7 @@ def _shared_tags(bucket: pa.Table) -> pa.Table:
     tags = marked & ~_KNOWN
     _, which, counts = np.unique(tags, return_inverse=True, return_counts=True)
     shared = (counts[which] > 1) | (marked != tags)
-    return pa.table(pack("doc_id", docs[shared], tags=tags[shared]))
+    return pa.table({"doc_id": docs[shared], "tag": tags[shared].astype(np.int64)})
 
 
 def _tagged_segments(batches: Batches, window: int) -> Batches:
@@ -143,8 +143,8 @@ def _tagged_segments(batches: Batches, window: int) -> Batches:
         for chunk in chunks(batch, "text"):
             texts = chunk["text"].to_pylist()
             segments = cut(texts, window)
-            holders = owners(pc.binary_length(chunk["tags"]).to_numpy() // 4)
-            wanted = pa.array(holders << 32 | unpack(chunk["tags"], np.uint32))
+            holders = owners(chunk["tags"].value_lengths().to_numpy())
+            wanted = pa.array(holders << 32 | chunk["tags"].flatten().to_numpy())
             is_wanted = pc.is_in(pa.array(segments.text << 32 | _tags(segments.anchor)), wanted)
             text, start, length, anchor_at, _ = (one[np.asarray(is_wanted)] for one in segments)
             places = ranges(starts_of(sizes_of(texts))[text] + start, length)

@@ -58,10 +58,10 @@ def awkward_corpus():
     return [*zip(ids, texts), (ids[3], texts[3]), (ids[4], passage), (None, passage)]
 
 
-@pytest.mark.parametrize("window, cell_segments", [(50, 2048), (50, 3), (13, 8)])
-def test_removal_matches_brute_force(spark, window, cell_segments):
+@pytest.mark.parametrize("window, cell_suffixes", [(50, 2048), (50, 3), (13, 8)])
+def test_removal_matches_brute_force(spark, window, cell_suffixes):
     rows = awkward_corpus()
-    result = remove_repeats(documents(spark, rows), window, cell_segments).collect()
+    result = remove_repeats(documents(spark, rows), window, cell_suffixes).collect()
     found = [(i, size, list(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in result]
     assert in_order(found) == in_order(plain_removal(rows, window))
 
@@ -71,7 +71,7 @@ def test_a_group_has_every_occurrence_of_its_string(spark):
     texts = [(prose(n, 20) + line * (1 + n % 2) + prose(-n, 5)).encode() for n in range(30)]
     docs = documents(spark, ((doc, text.decode()) for doc, text in enumerate(texts)))
     groups = defaultdict(list)
-    for row in repeat_groups(docs, cell_segments=4).collect():
+    for row in repeat_groups(docs, cell_suffixes=4).collect():
         groups[row.repeat_id].append(row)
     assert groups
     for members in groups.values():
