@@ -4,7 +4,7 @@ No task could hold the suffix array of a corpus, so it is built in parts: texts
 ``segments``, equal segments are merged, and each task sorts the suffixes of those that share an
 anchor. A stack scan of its common-prefix intervals gives each repeat that can be extended neither
 to the left nor to the right within its segments, with all of its occurrences in the corpus. A
-passage longer than a segment shows as a chain of overlapping repeats.
+longer passage shows as a chain of overlapping repeats, which ``repeat_groups`` joins up again.
 
 Texts are UTF-8 bytes, null is the empty text, and no repeat crosses documents. Rows with the same
 ``doc_id`` are one document: each gets its result, and none counts as a copy of another. Rows
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.arrays import hash_spans, octets, owners, ranges, runs, sizes_of, starts_of
@@ -44,12 +44,15 @@ def repeat_groups(
     """Every occurrence of every repeat of ``min_length`` bytes or more that documents share.
 
     Returns the group's ``repeat_id``, ``length``, number of ``occurrences`` and smallest document
-    as ``first_doc``, and the occurrence's ``doc_id`` and ``start``.
+    as ``first_doc``, and the occurrence's ``doc_id`` and ``start``. A passage is one group,
+    however long, except that a stretch of it which occurs in further places is a group of its own
+    and divides it. So a crowd of near copies doesn't give a group for every pair of edits.
     """
     places, repeats = _find_repeats(_texts(docs), min_length, cell_suffixes)
-    start = (F.col("start") + F.col("offset")).alias("start")
-    found = places.join(repeats, _SEGMENT_KEY)
-    return found.select("repeat_id", "length", "occurrences", "first_doc", "doc_id", start)
+    columns = ("repeat_id", "length", "occurrences", "first_doc", "doc_id", "start")
+    found = places.join(store(repeats), _SEGMENT_KEY)
+    links = store(found.withColumn("start", F.col("start") + F.col("offset")).select(*columns))
+    return links.drop("length").join(store(_chains(links)), "repeat_id").select(*columns)
 
 
 def remove_repeats(
@@ -103,6 +106,25 @@ def _find_repeats(texts: DataFrame, window: int, cell_suffixes: int) -> tuple[Da
     return places.withColumns(_segment_key()).drop("segment", "anchor_at"), repeats
 
 
+def _chains(links: DataFrame) -> DataFrame:
+    """The first ``repeat_id`` and whole ``length`` of each chain of repeats in the same places."""
+    firsts = links.where("doc_id = first_doc").groupBy("repeat_id")
+    placed = links.join(store(firsts.agg(F.min("start").alias("origin"))), "repeat_id")
+    shape = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("origin"))).alias("shape")
+    shaped = placed.groupBy("repeat_id", "first_doc", "origin", "length").agg(shape)
+
+    along = Window.partitionBy("first_doc", "shape").orderBy("origin", "repeat_id")
+    end = F.col("origin") + F.col("length")
+    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    chained = shaped.withColumn("after_gap", F.col("origin") > reached)
+    chained = chained.withColumn("chain", F.count_if("after_gap").over(along))
+    whole = chained.groupBy("first_doc", "shape", "chain").agg(
+        F.min(F.struct("origin", "repeat_id"))["repeat_id"].alias("repeat_id"),
+        (F.max(end) - F.min("origin")).alias("length"),
+    )
+    return whole.select("repeat_id", "length")
+
+
 def _segment_key() -> dict[str, Column]:
     """96 bits that stand for a segment's bytes when its repeats are joined to its places."""
     return {"hash": F.xxhash64("segment"), "check": F.hash("segment")}

@@ -11,6 +11,7 @@ from seriesmart.llm.repeats import remove_repeats, repeat_groups
 from seriesmart.llm.segments import cut
 from seriesmart.llm.suffix_array import DIVERSE, maximal_intervals, sort_suffixes
 from tests.llm.corpus import documents, in_order, prose
+from tests.support import rows_of
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 1, 200]), max_size=30).map(bytes), min_size=1)
 
@@ -83,6 +84,14 @@ def test_a_group_has_every_occurrence_of_its_string(spark):
         assert {row.first_doc for row in members} == {places[0][0]}
 
 
+def test_a_long_passage_is_one_maximal_group(spark):
+    passage = prose(5, 400)
+    docs = documents(spark, [(7, f"1{passage}2"), (3, f"345{passage}"), (9, f"{passage}6")])
+    groups, size = repeat_groups(docs), len(passage.encode())
+    assert rows_of(groups, "doc_id start") == [(3, 3), (7, 1), (9, 0)]
+    assert set(rows_of(groups, "length occurrences first_doc")) == {(size, 3, 3)}
+
+
 @given(STRINGS.filter(any), st.integers(1, 4))
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(texts, min_length):
     suffixes = [(doc, start) for doc, text in enumerate(texts) for start in range(len(text))]
