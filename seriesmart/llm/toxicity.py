@@ -4,8 +4,8 @@ Each term has a weight and a short vector. A text's logit is the sum of its term
 inner products of all pairs of their vectors, so an insult next to a group's name can count for more
 than the two apart. Terms count by presence, so a long text doesn't dilute an insult.
 
-The terms are the hashes of a text's words and word stems. The model keeps those that tell the
-classes apart by themselves, and the most frequent ones, which may do so only in pairs.
+The terms are the hashes of a text's words and word stems. The model keeps those that point
+to toxicity by themselves, and the most frequent ones, which may do so only in pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +27,15 @@ from seriesmart.llm.words import fold
 MAX_TRAINING_ROWS, MAX_TERMS, FACTORS = 40_000, 4096, 8
 STEM_BYTES = 4
 
-# The G statistic from which a term's link with the label is taken to be more than chance.
-MIN_EVIDENCE = 15.0
+# A term counts by itself from this G statistic on, if toxic texts use it this many times as often.
+MIN_EVIDENCE, MIN_RATIO = 15.0, 4.5
 
 STEPS, BATCH_ROWS = 1500, 128
 WEIGHT_RATE, WEIGHT_PENALTY = 0.5, 1e-5
-VECTOR_RATE, VECTOR_PENALTY = 0.05, 1e-2
+VECTOR_RATE, VECTOR_PENALTY = 0.05, 0.03
+
+# Weights without evidence are held near zero, or their sum would drown an insult in a long text.
+CHANCE_PENALTY = 1.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -129,7 +132,7 @@ def _packed_presence(texts: list[bytes], terms: np.ndarray) -> list[bytes]:
 def _choose_terms(
     sample: DataFrame, toxic: int, clean: int, max_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to keep, and for each how lopsided its use is: zero if it may be chance."""
+    """The terms to keep, and for each the log ratio of its use; zero without evidence."""
     terms = sample.select("label", map_texts("text", lambda: _distinct_terms, "array<long>"))
     uses = terms.toDF("label", "terms").select("label", F.explode_outer("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("term").alias("docs"), F.sum("label").alias("toxic"))
@@ -146,8 +149,9 @@ def _choose_terms(
         F.when(seen > 0, seen * F.log(seen / (row * (column / total)))).otherwise(0)
         for seen, row, column in cells
     )
-    ratio = F.log((hits / toxic + 1 / total) / ((docs - hits) / clean + 1 / total))
-    strength = F.when(evidence >= MIN_EVIDENCE, F.abs(ratio)).otherwise(0).alias("strength")
+    ratio = (hits / toxic + 1 / total) / ((docs - hits) / clean + 1 / total)
+    is_telling = (evidence >= MIN_EVIDENCE) & (ratio >= MIN_RATIO)
+    strength = F.when(is_telling, F.log(ratio)).otherwise(0).alias("strength")
     rated = counts.select("term", "docs", evidence.alias("evidence"), strength)
     telling = rated.where("strength > 0").orderBy(F.desc("evidence"), "term").limit(max_terms // 2)
     frequent = rated.orderBy(F.desc("docs"), "term").limit(max_terms // 2)
@@ -169,7 +173,8 @@ def _train(
     )
     parameters = (model.bias, model.weights, model.vectors)
     rates = (WEIGHT_RATE, WEIGHT_RATE * (0.05 + strengths / 4), VECTOR_RATE)
-    penalties = (0, WEIGHT_PENALTY / (0.05 + strengths) ** 2, VECTOR_PENALTY)
+    held_back = np.where(strengths > 0, WEIGHT_PENALTY / (0.05 + strengths) ** 2, CHANCE_PENALTY)
+    penalties = (0, held_back, VECTOR_PENALTY)
     squares = [np.full_like(values, 1e-4) for values in parameters]
     for rows in random.integers(len(labels), size=(STEPS, BATCH_ROWS)):
         present = np.unpackbits(packed[rows], axis=1, count=len(terms)).astype(np.float32)
