@@ -13,7 +13,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.batches import Batches, TextWorker, chunks, map_batches, map_texts, store, utf8
@@ -21,7 +21,7 @@ from seriesmart.llm.words import plain_words
 
 END = b"\n"
 
-# Tasks get the counts of this many most frequent words. All other words are looked up by a join.
+# Tasks get the counts of at most this many frequent words. All others are looked up by a join.
 COMMON_WORDS = 1 << 18
 COUNTED_AT_ONCE = 1 << 20
 
@@ -54,10 +54,9 @@ def unigram_scores(
     The score sums log10((uses + 1) / (all tokens + distinct tokens + 1)) over the text's tokens.
     Only the rare words are shuffled, so frequent ones make no hot join keys.
     """
-    common = counts.table.orderBy(F.desc("uses"), "word").limit(common_words).toArrow()
     summary = map_texts(
         "text",
-        partial(_summarizer, common),
+        partial(_summarizer, _most_frequent(counts.table, common_words)),
         "struct<tokens: long, known: long, logs: double, rare: array<binary>>",
     )
     rows = docs.select(F.struct(*carried).alias("carried"), summary.alias("summary"))
@@ -75,6 +74,17 @@ def unigram_scores(
     )
 
 
+def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` words. The cut comes from a histogram, so that no task sorts them all.
+
+    N tokens allow fewer than sqrt(2N) different counts.
+    """
+    falling = Window.orderBy(F.desc("uses"))
+    histogram = table.groupBy("uses").count().withColumn("words", F.sum("count").over(falling))
+    (least,) = histogram.where(F.col("words") <= limit).agg(F.min("uses")).first()
+    return table.where(F.col("uses") >= least).toArrow()
+
+
 def _count(batches: Batches) -> Batches:
     uses: Counter[bytes] = Counter()
     for batch in batches:
