@@ -30,6 +30,7 @@ from seriesmart.session import prepare, spread_few_files
 
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 EMBEDDING_SCALE, QUERY_EVERY, MATCHES = 256, 50, 5
+ARROW_BATCH = "16m"
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
 # The number of folds, and the one that is never learned from.
@@ -131,7 +132,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, in a session that hands tasks their texts in modest batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
