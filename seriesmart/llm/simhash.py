@@ -73,14 +73,15 @@ def drop_near_duplicates(
 
     The smallest ``doc_id`` stays. Rows without an id come last, and of repeated rows one stays.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("identity")
-    prints = store(docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint")))
+    parts = (F.isnull("doc_id"), F.zeroifnull("doc_id"), F.xxhash64("text"))
+    key = ["has_no_id", "id", "text_hash"]
+    identity = [part.alias(name) for part, name in zip(parts, key)]
+    prints = store(docs.select(*identity, fingerprint("text", shingle_words).alias("fingerprint")))
     groups = with_groups(prints, max_distance).groupBy("group")
-    keepers = groups.agg(F.min("identity").alias("identity")).drop("group")
-    kept = docs.select(identity, F.struct("*").alias("row")).join(keepers, "identity", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    keepers = groups.agg(F.min(F.struct(*key)).alias("first")).select("first.*")
+    # After an inner join the rows are already where the window needs them.
+    kept = docs.select(*identity, F.struct("*").alias("row")).join(keepers, key)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("id"))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 

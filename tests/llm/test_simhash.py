@@ -9,7 +9,7 @@ import xxhash
 
 from seriesmart.llm.components import connected_components
 from seriesmart.llm.simhash import anchor_flips, drop_near_duplicates, near_duplicates, with_groups
-from tests.llm.corpus import documents, frame, in_order, prose
+from tests.llm.corpus import documents, frame, in_order, plan_of, prose
 from tests.support import rows_of
 
 
@@ -110,5 +110,13 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id text") == in_order(expected)
 
 
+def test_texts_are_shuffled_once_to_drop_their_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(3).selectExpr("nullif(id, 1) AS doc_id", "string(id) AS text")
+    above_texts, _, _ = plan_of(drop_near_duplicates(docs)).partition("Range (")
+    assert above_texts.count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
