@@ -25,7 +25,9 @@ from seriesmart.llm.labels import bounded_sample, clean_labels, sigmoid
 from seriesmart.llm.words import fold
 
 MAX_TRAINING_ROWS, MAX_TERMS, FACTORS = 40_000, 4096, 8
-STEM_BYTES = 4
+
+# A word's stems are its beginnings of these lengths. They tie rare forms to those seen in training.
+STEM_BYTES = (4, 6, 8)
 
 # A term counts by itself from this G statistic on, if toxic texts use it this many times as often.
 MIN_EVIDENCE, MIN_RATIO = 15.0, 4.5
@@ -105,10 +107,13 @@ def hashed_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(ends, prepend=-1) - 1
     starts, lengths = (ends - lengths)[lengths > 0], lengths[lengths > 0]
     text = np.searchsorted(starts_of(sizes_of(folded) + 1), starts, "right") - 1
-    eights, longer = octets(joined), lengths > STEM_BYTES
-    stems = mix(eights[starts[longer]] << 8 * (8 - STEM_BYTES))
-    hashes = np.append(hash_spans(eights, starts, lengths), stems)
-    return np.append(text, text[longer]), hashes.view(np.int64)
+    eights = octets(joined)
+    holders, hashes = [text], [hash_spans(eights, starts, lengths)]
+    for size in STEM_BYTES:
+        longer = lengths > size
+        holders.append(text[longer])
+        hashes.append(mix(eights[starts[longer]] << 8 * (8 - size)))
+    return np.concatenate(holders), np.concatenate(hashes).view(np.int64)
 
 
 def _distinct_terms(texts: list[bytes]) -> list[np.ndarray]:

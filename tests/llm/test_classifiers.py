@@ -43,6 +43,13 @@ def test_insults_are_found_in_held_out_texts_of_any_length(spark):
     assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_an_unseen_form_of_an_insult_is_told_from_a_word_that_only_begins_alike(spark):
+    truth = [int(n % 5 == 0) for n in range(500)]
+    texts = [with_words(n, f"{'grubnik' if bad else 'grubby'}{n}") for n, bad in enumerate(truth)]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, enumerate(truth[:400])))
+    assert accuracy(values_of(spark, texts[400:], model.score), truth[400:]) == 1
+
+
 def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     chance = random.Random(0)
     picks = [(chance.randrange(2), chance.randrange(2)) for _ in range(1800)]
