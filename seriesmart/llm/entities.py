@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names, in pools of one gender and script: Latin, Cyrillic and Greek.
+# Common given names, in pools of one gender and script: Latin, Cyrillic, Greek, Arabic and Hebrew.
 GIVEN_NAMES = tuple(
     pool.split()
     for pool in (
@@ -24,6 +24,10 @@ GIVEN_NAMES = tuple(
         "Александр Алексей Андрей Борис Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей",
         "Αικατερίνη Βασιλική Δήμητρα Ελένη Ιωάννα Κατερίνα Μαρία Χριστίνα",
         "Αθανάσιος Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
+        "خديجة زينب سلمى عائشة فاطمة ليلى مريم ياسمين",
+        "إبراهيم أحمد خالد طارق محمد محمود مصطفى يوسف",
+        "אביגיל אסתר יעל מיכל מרים נעמי רבקה רחל",
+        "אברהם אהרון בנימין יוסף יעקב יצחק משה שמואל",
     )
 )
 
@@ -33,9 +37,14 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Mme Monsieur Señor Señora Sr
 # Endings that show the gender of a Russian, Polish or Greek surname.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ий ая ski ska ος ου ης".split()
 
+# Words that announce a phone number, and words that end an English street address.
+PHONE_CUES = "tel tél telephone téléphone telefon teléfono phone mobile fax".split()
+STREET_TYPES = "Avenue Boulevard Drive Lane Road Street".split()
+
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,40}?(?:-?\p{Lu}\p{Ll}{1,40}?)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r":\p{XDigit}{1,4}"
 SEPARATORS = " ().-"
 
 
@@ -61,12 +70,33 @@ SHAPES = (
         r"""[^\s"']{5,4095}[\p{L}\d]""",
     ),
     Shape("secret", r"AKIA|AIza|gh[opsu]_|xox[abp]-|sk_live_|sk-", r"[\w-]{16,256}"),
+    Shape("secret", "eyJ", r"[\w-]{8,1024}+\.[\w-]{8,2048}+\.[\w-]{8,1024}"),
+    Shape("secret", r"Bearer (?!eyJ)(?=\S{0,64}\d)", r"[\w-]{16,256}"),
     Shape("iban", "", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
     Shape("card", "", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+    Shape("card", "", r"[7-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})"),
     Shape("ip", r"(?=\d)(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
+    Shape(
+        "ipv6",
+        r"[23]\p{XDigit}{3}|(?i:fe80|f[cd]\p{XDigit}{2})",
+        rf"(?:(?:{_HEXTET}){{7}}|(?:{_HEXTET}){{0,5}}:(?:{_HEXTET}){{1,6}})",
+    ),
+    Shape("mac", "", r"\p{XDigit}{2}(?<!:..:..)(?::\p{XDigit}{2}){5}", r"(?!:\p{XDigit})"),
     Shape("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Shape("phone", r"\+1[ .-]?|1[.-]|", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\(?\d(?:[ ()-]{0,2}\d){6,11}", r"(?!\.\d)"),
+    # Without its trunk zero, a national number is the same entity as its international form.
+    Shape(
+        "phone",
+        rf"(?iu:{'|'.join(PHONE_CUES)})\.?:? ?(?:\(?0|(?=\d{{8}}))",
+        r"\d(?:[ ().-]{0,2}\d){6,10}",
+    ),
+    Shape(
+        "street",
+        "",
+        rf"[1-9]\d{{0,4}}(?<!19\d\d|20\d\d)(?: {_NAME}){{1,3}}",
+        f" (?:{'|'.join(STREET_TYPES)})",
+    ),
 )
 
 # Kinds whose separators don't matter: with or without them it is the same number.
@@ -82,16 +112,17 @@ def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
     """A pattern for all mentions in ``text``.
 
     A name that follows a title or a given name anywhere in the text is a mention wherever it
-    stands there, so "Smith" is caught along with "Mary Smith".
+    stands there, so "Smith" is caught along with "Mary Smith". In a script without capitals only
+    the given names can be told from other words.
     """
-    if not given_names or not all(name.isalpha() and name.istitle() for name in given_names):
-        raise ValueError("given names must be single capitalised words")
+    if not given_names or not all(name.isalpha() and name == name.title() for name in given_names):
+        raise ValueError("given names must be single words, capitalised if their script allows")
     given, titles = "|".join(given_names), "|".join(TITLES)
     lead = rf"(?=\p{{Lu}}){_START}(?:(?:{titles})\.? |(?:{given}) ){{1,4}}(?:\p{{Lu}}\. )?"
     names = F.regexp_extract_all(text, F.lit(f"{lead}({_NAME}(?: {_NAME})?){_END}"))
     surnames = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, " "))))
     shapes = "|".join(f"(?:{shape.prefix}){shape.body}{shape.suffix}" for shape in SHAPES)
-    known = rf"{_START}(?:{shapes}|(?=\p{{Lu}})(?:{given}"
+    known = rf"{_START}(?:{shapes}|(?=[\p{{Lu}}\p{{Lo}}])(?:{given}"
     # Descending order tries "Smith-Jones" before "Smith".
     choices = F.concat_ws("|", F.lit(known), F.sort_array(surnames, asc=False))
     return F.concat(choices, F.lit(f")){_END}"))

@@ -47,6 +47,13 @@ ALPHABETS = (
 )
 HEX_ALPHABETS = ("0123456789", "abcdef")
 
+# Further classes, by their first and last letter: Devanagari and Thai consonants, hiragana,
+# katakana, Han characters and Hangul syllables.
+LETTER_RANGES = ("कह", "กฮ", "ぁゖ", "ァヺ", "一龥", "가힣")
+
+# A house number must not come to start with a zero, so its zeros stay.
+STREET_ALPHABETS = ("123456789", *ALPHABETS[1:])
+
 # Numbering plans reserve 0 and 1 in some places, so those never replace another digit.
 PHONE_ALPHABETS = ("01", "23456789")
 
@@ -59,9 +66,9 @@ def pseudonymize(
 ) -> Column:
     """The new ``text``, and the ``kinds`` of the mentions that were replaced, in order.
 
-    Caught are mail and IPv4 addresses, phone, card, bank account and social security numbers,
-    credentials, the given names of ``name_pools`` (one pool per gender and script), and the names
-    that follow those or a title. All else stays as it is, and a null text stays null.
+    Caught are mail, street, IP and MAC addresses, phone, card, bank account and social security
+    numbers, credentials, the given names of ``name_pools`` (one pool per gender and script), and
+    the names that follow those or a title. All else stays as it is, and a null text stays null.
     """
     column = F.col(text) if isinstance(text, str) else text
     names = [name for pool in name_pools for name in pool]
@@ -140,9 +147,11 @@ class _Drawer:
         kind, core = entity["kind"], entity["core"]
         salt = F.concat_ws("|", F.lit(self.key), kind, attempt)
         is_card, is_iban = kind == "card", kind == "iban"
+        is_hex_secret = (kind == "secret") & core.rlike(r"^\p{XDigit}+$")
         alphabets = (
             F.when(kind == "phone", _words(PHONE_ALPHABETS))
-            .when((kind == "secret") & core.rlike(r"^\p{XDigit}+$"), _words(HEX_ALPHABETS))
+            .when(kind == "street", _words(STREET_ALPHABETS))
+            .when(kind.isin("ipv6", "mac") | is_hex_secret, _words(HEX_ALPHABETS))
             .otherwise(_words(ALPHABETS))
         )
 
@@ -180,16 +189,34 @@ def _shift_characters(core: Column, salt: Column, alphabets: Column) -> Column:
 
     def step(state: Column, place: Column) -> Column:
         before, after = F.left(state, place - 1), F.substr(state, place + 1)
-        sign = F.substring(state, place, 1)
+        sign, steps = F.substring(state, place, 1), _keyed(salt, before, after)
+        moved = F.coalesce(_along_alphabet(sign, steps, alphabets), _along_range(sign, steps), sign)
+        return F.concat(before, moved, after)
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(core)), core, step)
 
-        def moved(alphabet: Column) -> Column:
-            target = (F.instr(alphabet, sign) + _keyed(salt, before, after)) % F.length(alphabet)
-            return F.substring(alphabet, target + 1, 1)
 
-        own = F.get(F.filter(alphabets, lambda alphabet: F.contains(alphabet, sign)), 0)
-        return F.concat(before, F.coalesce(let(own, moved), sign), after)
+def _along_alphabet(sign: Column, steps: Column, alphabets: Column) -> Column:
+    """``sign`` moved round the alphabet that holds it; null if none does."""
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(core)), core, step)
+    def moved(alphabet: Column) -> Column:
+        return F.substring(alphabet, (F.instr(alphabet, sign) + steps) % F.length(alphabet) + 1, 1)
+
+    return let(F.get(F.filter(alphabets, lambda alphabet: F.contains(alphabet, sign)), 0), moved)
+
+
+def _along_range(sign: Column, steps: Column) -> Column:
+    """The same for ``LETTER_RANGES``, by code point."""
+
+    def holds_sign(ends: Column) -> Column:
+        return sign.between(ends.substr(1, 1), ends.substr(2, 1))
+
+    def moved(ends: Column) -> Column:
+        first, last = F.ascii(ends), F.ascii(ends.substr(2, 1))
+        point = first + (F.ascii(sign) + steps) % (last - first + 1)
+        return F.decode(F.unhex(F.lpad(F.hex(point), 4, "0")), "UTF-16BE")
+
+    return let(F.get(F.filter(_words(LETTER_RANGES), holds_sign), 0), moved)
 
 
 def _shift_octets(address: Column, salt: Column) -> Column:
