@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.arrays import owners, ranges, runs
-from seriesmart.llm.batches import Batches, map_batches, store
+from seriesmart.llm.batches import Batches, bucket_count, map_batches, store
 from seriesmart.llm.labels import bounded_sample
 
 PIVOTS, PIVOT_SAMPLE, BLOCK_ROWS = 24, 2048, 4096
@@ -155,8 +155,9 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     """``rows`` hashed along one axis of the grid and repeated along the other, grouped by cell."""
     placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
     repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-    # A block is much work for its bytes, so adaptive execution must not merge the tasks.
-    tasks = 2 * own_count * other_count
+    # A block is much work for its bytes, so adaptive execution must not merge the tasks. The grid
+    # grows with the square of the data, so in a large one each task takes many cells in turn.
+    tasks = min(2 * own_count * other_count, bucket_count(rows))
     return repeated.repartition(tasks, "row", "column").groupBy("row", "column")
 
 

@@ -1,8 +1,10 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
+from seriesmart.llm.batches import bucket_count
 from seriesmart.llm.search import (
     Block,
     choose_pivots,
@@ -11,7 +13,7 @@ from seriesmart.llm.search import (
     search_block,
     top_matches,
 )
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, plan_of
 from tests.support import rows_of
 
 VECTORS = "vec_id long, vector array<long>"
@@ -34,6 +36,13 @@ def test_matches_brute_force_with_ties_and_many_blocks(spark, spread, block_rows
     assert rows_of(found) == list(plain_matches([r for r in rows if r[0] % 10 == 0], rows, 5))
 
 
+def test_the_number_of_tasks_does_not_grow_with_the_grid(spark):
+    vectors = frame(spark, VECTORS, [(n, [n]) for n in range(200)])
+    plan = plan_of(top_matches(vectors, vectors, block_rows=1))
+    widths = re.findall(r"hashpartitioning\(row#\d+, column#\d+, (\d+)\)", plan)
+    assert set(map(int, widths)) == {bucket_count(vectors)}
+
+
 def test_bounds_spare_most_of_the_work_on_clustered_vectors():
     random = np.random.default_rng(0)
     centres = random.integers(-200, 200, (30, 16))
