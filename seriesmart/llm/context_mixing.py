@@ -13,13 +13,26 @@ from typing import NamedTuple
 
 import numpy as np
 
-from seriesmart.llm.arrays import GOLDEN, mix, octets, owners, ranges, runs, sizes_of, starts_of
+from seriesmart.llm.arrays import (
+    GOLDEN,
+    mix,
+    octets,
+    owners,
+    ranges,
+    runs,
+    sizes_of,
+    starts_of,
+    sum_by_key,
+)
 from seriesmart.llm.labels import sigmoid
 from seriesmart.llm.words import plain_words
 
 # Context lengths in bytes. The long ones stop at the start of the word, and so act as word models.
 ORDERS, ACROSS_WORDS, LONGEST = (0, 1, 2, 3, 4, 5, 7), 4, 7
 
+# Grams that share this many earlier bytes share a shard, and so do their contexts from this length.
+SHARD_ORDER = 3
+
 # A state holds how often a context was followed by a zero (low byte) and by a one (high byte).
 MAX_COUNT = 255
 _ONES, _ZEROS = np.divmod(np.arange(1 << 16), 1 << 8)
@@ -42,6 +55,20 @@ class Bits(NamedTuple):
     inputs: np.ndarray
 
 
+class Contexts(NamedTuple):
+    """Sorted context ``hashes``, each with a row of ``states``: its half-byte's nodes 1 to 15."""
+
+    hashes: np.ndarray
+    states: np.ndarray
+
+    def states_at(self, hashes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The state of each node; zero for a context that was never seen."""
+        if not len(self.hashes):
+            return np.zeros(nodes.shape, np.uint16)
+        rows = np.searchsorted(self.hashes[:-1], hashes)
+        return self.states.take(rows * 16 + nodes) * (self.hashes.take(rows) == hashes)
+
+
 def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The grams of all texts, and how many each has.
 
@@ -68,30 +95,29 @@ def context_keys(grams: np.ndarray, order: int) -> np.ndarray:
     return np.stack([mix(context) << 4 | high, mix(context + high + 1) << 4 | low])
 
 
-def table_rows(keys: np.ndarray, uses: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the hashed table and their rows, from sorted distinct keys and their counts.
+def context_counts(
+    grams: np.ndarray, uses: np.ndarray, orders: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of the grams' contexts of these lengths, and their counts."""
+    keys = np.concatenate([context_keys(grams, order).ravel() for order in orders])
+    return sum_by_key(keys, np.tile(uses, 2 * len(orders)))
 
-    A row is a check number and the states of a half-byte's 15 tree nodes. Of the contexts that
-    hash to one slot, the most frequent gets it.
-    """
+
+def tabulate(keys: np.ndarray, uses: np.ndarray) -> Contexts:
+    """A row for every context, from sorted distinct keys and their counts."""
     firsts, widths = runs(keys >> 4)
-    slots = (keys[firsts] >> 64 - bits).astype(np.int64)
-    order = np.lexsort((-np.add.reduceat(uses, firsts), slots))
-    winners = order[runs(slots)[0]]
-    entries = ranges(firsts[winners], widths[winners])
-    tree = np.zeros((len(winners), 32), np.float32)
-    tree[owners(widths[winners]), 16 + (keys[entries] & 15)] = uses[entries]
+    tree = np.zeros((len(firsts), 32), np.float32)
+    tree[owners(widths), 16 + (keys & 15)] = uses
     for node in range(15, 0, -1):
         tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
     zeros, ones = tree[:, 0::2], tree[:, 1::2]
     scale = MAX_COUNT / np.maximum(np.maximum(zeros, ones), MAX_COUNT)
-    rows = (np.rint(zeros * scale) + 256 * np.rint(ones * scale)).astype(np.uint16)
-    rows[:, 0] = (keys[firsts[winners]] >> 4).astype(np.uint16)
-    return slots[winners], rows
+    states = (np.rint(zeros * scale) + 256 * np.rint(ones * scale)).astype(np.uint16)
+    return Contexts(keys[firsts] >> 4, states)
 
 
-def predict_bits(table: np.ndarray, grams: np.ndarray, counted: bool = False) -> Bits:
-    """What each context says of each bit of ``grams``.
+def predict_bits(short: Contexts, long: Contexts, grams: np.ndarray, counted: bool = False) -> Bits:
+    """What each context says of each bit of ``grams``, whose shards ``long`` must hold.
 
     If the grams were ``counted`` in the table, one use is left out, so that the mixer learns how
     far to trust a context on text that it has not seen. The gate is the longest context that knows
@@ -104,10 +130,8 @@ def predict_bits(table: np.ndarray, grams: np.ndarray, counted: bool = False) ->
     inputs = np.full((len(ORDERS) + 1, values.size), 0.5, np.float32)
     gates = np.zeros(values.size, np.uint8)
     for number, order in enumerate(ORDERS):
-        keys = context_keys(grams, order)[:, None]
-        rows = (keys >> 65 - len(table).bit_length()).view(np.int64) * 16
-        is_own = table.take(rows) == (keys >> 4).astype(np.uint16)
-        states = (table.take(rows + half_nodes) * is_own).ravel()
+        table = short if order < SHARD_ORDER else long
+        states = table.states_at(context_keys(grams, order)[:, None] >> 4, half_nodes).ravel()
         if counted:
             states = _without_one_use(states, values.ravel())
         inputs[number] = _LOG_ODDS.take(states)

@@ -1,27 +1,29 @@
 """Train a context-mixing language model on a whole corpus, and score texts in bits per byte.
 
-Training is three jobs. The first counts every gram of every text. The second adds those counts up
-by context, and builds the hashed table of the bit predictors in shards. In the third each task
-trains a mixer online on its share of the grams, and the mixers are averaged. Scoring leaves the
-model as it is, so a text's score depends on no other scored text.
+Training counts every gram of every text, and adds those counts up by context. Every context is
+kept: those of up to two bytes are few enough to broadcast, and the longer ones are stored in
+shards. Each task then trains a mixer online on its shards, and the mixers are averaged.
+
+Scoring takes the costs of frequent grams from a broadcast cache, and joins all other grams to their
+shards. It leaves the model as it is, so a text's score depends on no other scored text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from seriesmart.llm.arrays import GOLDEN, owners, starts_of, sum_by_key
+from seriesmart.llm.arrays import GOLDEN, mix, owners, starts_of, sum_by_key
 from seriesmart.llm.batches import (
     Batches,
-    TextWorker,
     bucket_count,
     chunks,
     map_batches,
@@ -32,57 +34,95 @@ from seriesmart.llm.batches import (
     utf8,
 )
 from seriesmart.llm.context_mixing import (
-    ACROSS_WORDS,
     ORDERS,
+    SHARD_ORDER,
+    Contexts,
     Mixer,
+    context_counts,
     context_keys,
     grams_of,
     predict_bits,
-    table_rows,
+    tabulate,
 )
+from seriesmart.llm.unigrams import least_uses
 
-# The table has 2**TABLE_BITS rows of 32 bytes, whatever the corpus. That bounds its broadcast.
-TABLE_BITS = 21
+# The cache is a table of 2**TABLE_BITS slots of 16 bytes. Its size changes speed, but no score.
+TABLE_BITS, PROBES = 21, 4
 
-COUNTED_AT_ONCE, GRAMS_AT_ONCE, GRAMS_PER_STEP, CACHE_BITS = 1 << 20, 4096, 512, 21
+COUNTED_AT_ONCE, GRAMS_AT_ONCE, GRAMS_PER_STEP = 1 << 20, 4096, 512
 
 Counts = tuple[np.ndarray, np.ndarray]
 _PACKED = "bucket long, keys binary, uses binary"
+_CONTEXTS = "hashes binary, states binary"
+_PRICED = np.dtype([("gram", np.uint64), ("cost", np.float64)])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The hashed ``table`` of the bit predictors, and the ``mixer`` that combines them."""
+    """The ``short`` contexts, the stored ``shards`` of all others, and the ``mixer`` of both.
+
+    Texts are scored in two steps, so that other columns can be made in the same pass over them:
+    ``model.code_lengths(docs.select("doc_id", model.read("text").alias("code")), "code")``.
+    """
 
-    table: Broadcast
+    short: Broadcast
+    shards: DataFrame
+    shard_count: int
     mixer: Mixer
+    table_bits: int
 
-    def code_length(self, text: Column | str) -> Column:
-        """A whole text's ``bits``, the ``bytes`` that the model read, and their ``bits_per_byte``.
+    def read(self, text: Column | str) -> Column:
+        """What ``code_lengths`` needs of a whole text: the cost of its cached grams, and the rest.
 
         The model ignores the case of A to Z and the kind and amount of white space. A null or
         blank text is one byte: its end.
         """
-        returns = "struct<bits: double, bytes: long, bits_per_byte: double>"
-        return map_texts(text, self._scorer, returns)
+        work = partial(_read, cache=self._cache)
+        return map_texts(text, lambda: work, "struct<cached: double, bytes: long, rare: binary>")
 
-    def _scorer(self) -> TextWorker:
-        # Most grams recur, so a task keeps the costs of recent ones.
-        cache = np.zeros(1 << CACHE_BITS, [("gram", np.uint64), ("cost", np.float64)])
+    def code_lengths(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, with a code length in place of the column ``name`` that ``read`` made.
 
-        def work(texts: list[bytes]) -> list[tuple]:
-            grams, sizes = grams_of(texts)
-            cached = cache.take(_cache_slots(grams))
-            missed = np.flatnonzero((cached["gram"] != grams) | (cached["cost"] == 0))
-            new, which = np.unique(grams[missed], return_inverse=True)
-            fresh = np.rec.fromarrays([new, np.empty(len(new))], cache.dtype)
-            for part in _steps(len(new), GRAMS_AT_ONCE):
-                fresh["cost"][part] = self.mixer.costs(predict_bits(self.table.value, new[part]))
-            cache[_cache_slots(new)], cached["cost"][missed] = fresh, fresh["cost"][which]
-            bits = np.add.reduceat(cached["cost"], starts_of(sizes))
-            return list(zip(bits.tolist(), sizes.tolist(), (bits / sizes).tolist()))
-
-        return work
+        That is the text's ``bits``, the ``bytes`` that the model read, and their ``bits_per_byte``.
+        """
+        buckets, number = bucket_count(rows), F.monotonically_increasing_id().alias("row")
+        carried = F.struct(*rows.drop(name).columns, F.col(name).dropFields("rare").alias(name))
+        rows = store(rows.select(carried.alias("carried"), f"{name}.rare", number))
+        rare, code = rows.select("row", "rare"), F.col("carried")[name]
+
+        distinct = map_batches(rare, partial(_deal_rare_grams, buckets=buckets), _PACKED)
+        shards = self.shards.select("bucket", "hashes", "states").groupBy("bucket")
+        price = partial(_price_rare, short=self.short, mixer=self.mixer)
+        wanted = _by_shard(distinct, self.shard_count).cogroup(shards)
+        by_shard = wanted.applyInArrow(price, "priced binary")
+        deal = partial(_deal_prices, buckets=buckets)
+        priced = map_batches(by_shard, deal, "bucket long, priced binary").groupBy("bucket")
+
+        deal = partial(_deal_rare_uses, buckets=buckets)
+        uses = map_batches(rare, deal, "bucket long, keys binary, rows binary").groupBy("bucket")
+        parts = uses.cogroup(priced).applyInArrow(_charge_rows, "row long, bits double")
+        charged = parts.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+
+        bits, size = code["cached"] + F.zeroifnull("rare_bits"), code["bytes"]
+        length = bits.alias("bits"), size.alias("bytes"), (bits / size).alias("bits_per_byte")
+        whole = F.col("carried").withField(name, F.struct(*length)).alias("carried")
+        return rows.join(charged, "row", "left").select(whole).select("carried.*")
+
+    @cached_property
+    def _cache(self) -> Broadcast:
+        uses = map_batches(self.shards.select("uses"), _unpack_uses, "uses long")
+        least = least_uses(uses, (1 << self.table_bits) // 2) or np.inf
+        price = partial(_price_frequent, short=self.short, mixer=self.mixer, least=least)
+        frequent = map_batches(self.shards, price, "priced binary, uses binary").toArrow()
+        waiting = unpack(frequent["priced"], _PRICED)[unpack(frequent["uses"], np.int64).argsort()]
+        table = np.zeros(1 << self.table_bits, _PRICED)
+        # The last to claim a slot keeps it, so the most frequent grams need a single probe.
+        for probe in range(PROBES):
+            slots = _slots(waiting["gram"], len(table), probe)
+            is_free = table["cost"][slots] == 0
+            table[slots[is_free]] = waiting[is_free]
+            waiting = waiting[table["gram"][slots] != waiting["gram"]]
+        return self.shards.sparkSession.sparkContext.broadcast(table)
 
 
 def fit_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> LanguageModel:
@@ -94,60 +134,86 @@ def fit_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> Languag
     buckets = bucket_count(docs)
     texts = docs.select(utf8("text").alias("text"))
     dealt = map_batches(texts, partial(_deal_grams, buckets=buckets), _PACKED)
-    grams = store(dealt.groupBy("bucket").applyInArrow(_sum_grams, "gram long, uses long"))
-    table = docs.sparkSession.sparkContext.broadcast(_build_table(grams, buckets, table_bits))
+    shards = store(_by_shard(dealt, buckets).applyInArrow(_build_shard, f"{_PACKED}, {_CONTEXTS}"))
+    short = docs.sparkSession.sparkContext.broadcast(_short_contexts(shards, buckets))
 
     schema = "cell long, value double, experience double"
-    trained = map_batches(grams, partial(_train_mixer, table=table), schema).where("experience > 0")
+    train = partial(_train_mixer, short=short)
+    trained = map_batches(shards, train, schema).where("experience > 0")
     mean = F.sum(F.col("value") * F.col("experience")) / F.sum("experience")
     averaged, mixer = trained.groupBy("cell").agg(mean.alias("value")).toArrow(), Mixer()
     mixer.parameters[averaged["cell"].to_numpy()] = averaged["value"].to_numpy()
-    return LanguageModel(table, mixer)
+    return LanguageModel(short, shards, buckets, mixer, table_bits)
 
 
-def _build_table(grams: DataFrame, buckets: int, bits: int) -> np.ndarray:
-    def build_shard(bucket: pa.Table) -> pa.Table:
-        slots, rows = table_rows(*_summed(bucket), bits)
-        return pa.table({"slots": [slots.astype(np.int32).tobytes()], "rows": [rows.tobytes()]})
+def _deal_grams(batches: Batches, buckets: int) -> Batches:
+    texts = (chunk["text"].to_pylist() for batch in batches for chunk in chunks(batch, "text"))
+    return _deal_counts((grams_of(chunk)[0] for chunk in texts), buckets)
 
-    dealt = map_batches(grams, partial(_deal_contexts, buckets=buckets, bits=bits), _PACKED)
-    shards = dealt.groupBy("bucket").applyInArrow(build_shard, "slots binary, rows binary")
-    table = np.zeros((1 << bits, 16), np.uint16)
-    for slots, rows in shards.collect():
-        table[np.frombuffer(slots, np.int32)] = np.frombuffer(rows, np.uint16).reshape(-1, 16)
-    return table
 
+def _deal_counts(parts: Iterable[np.ndarray], buckets: int) -> Batches:
+    """Count a task's grams, and deal them out evenly."""
+    for grams, uses in _combined(np.unique(part, return_counts=True) for part in parts):
+        yield pack("bucket", mix(grams) % buckets, keys=grams, uses=uses)
 
-def _deal_grams(batches: Batches, buckets: int) -> Batches:
-    """Count a task's grams. Like contexts share a bucket, so that their counts merge early."""
-    texts = (chunk["text"].to_pylist() for batch in batches for chunk in chunks(batch, "text"))
-    for grams, uses in _combined(np.unique(grams_of(t)[0], return_counts=True) for t in texts):
-        context = context_keys(grams, ACROSS_WORDS + 1)[0] >> 4
-        yield pack("bucket", context % buckets, keys=grams, uses=uses)
 
+def _by_shard(dealt: DataFrame, shard_count: int) -> GroupedData:
+    """Grams are added up before they go to their shard, so that a busy shard gets each one once."""
+
+    def send(bucket: pa.Table) -> pa.Table:
+        grams, uses = _summed(bucket)
+        shard = (context_keys(grams, SHARD_ORDER)[0] >> 4).view(np.int64) % shard_count
+        return pa.table({"bucket": shard, "gram": grams.view(np.int64), "uses": uses})
+
+    summed = dealt.groupBy("bucket").applyInArrow(send, "bucket long, gram long, uses long")
+    return summed.groupBy("bucket")
 
-def _sum_grams(bucket: pa.Table) -> pa.Table:
-    grams, uses = _summed(bucket)
-    return pa.table({"gram": grams.view(np.int64), "uses": uses})
 
+def _build_shard(shard: pa.Table) -> pa.Table:
+    """One row: a shard's grams with their uses, and all their long contexts."""
+    grams, uses = sum_by_key(shard["gram"].to_numpy().view(np.uint64), shard["uses"].to_numpy())
+    row = {"bucket": shard["bucket"][:1], "keys": [grams.tobytes()], "uses": [uses.tobytes()]}
+    return pa.table(row | _packed_contexts(*context_counts(grams, uses, ORDERS[SHARD_ORDER:])))
 
-def _deal_contexts(batches: Batches, buckets: int, bits: int) -> Batches:
-    for grams, uses in _gram_blocks(batches):
-        for order in ORDERS:
-            keys, sums = sum_by_key(context_keys(grams, order).ravel(), np.tile(uses, 2))
-            yield pack("bucket", (keys >> 64 - bits) % buckets, keys=keys, uses=sums)
 
+def _short_contexts(shards: DataFrame, buckets: int) -> Contexts:
+    """The contexts that span shards. Two bytes allow 1.1 million of them, which take 45 MB."""
 
-def _train_mixer(batches: Batches, table: Broadcast) -> Batches:
+    def deal(batches: Batches) -> Batches:
+        parts = (_summed(chunk) for batch in batches for chunk in chunks(batch, "keys"))
+        for keys, uses in _combined(context_counts(*part, ORDERS[:SHARD_ORDER]) for part in parts):
+            yield pack("bucket", (keys >> 4) % buckets, keys=keys, uses=uses)
+
+    def build(bucket: pa.Table) -> pa.Table:
+        return pa.table(_packed_contexts(*_summed(bucket)))
+
+    dealt = map_batches(shards.select("keys", "uses"), deal, _PACKED)
+    return _contexts(dealt.groupBy("bucket").applyInArrow(build, _CONTEXTS).toArrow())
+
+
+def _packed_contexts(keys: np.ndarray, uses: np.ndarray) -> dict[str, list[bytes]]:
+    hashes, states = tabulate(keys, uses)
+    return {"hashes": [hashes.tobytes()], "states": [states.tobytes()]}
+
+
+def _contexts(rows: pa.Table) -> Contexts:
+    """The packed contexts of any number of rows, as one table."""
+    hashes = unpack(rows["hashes"], np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    return Contexts(hashes[order], unpack(rows["states"], np.uint16).reshape(-1, 16)[order])
+
+
+def _train_mixer(batches: Batches, short: Broadcast) -> Batches:
     """One online pass over a task's grams in random order, each weighted by its uses."""
     mixer, random = Mixer(), np.random.default_rng(0)
-    for grams, uses in _gram_blocks(batches):
+    for block in _shard_blocks(batches, COUNTED_AT_ONCE // 4):
+        (grams, uses), long = _summed(block), _contexts(block)
         # A frequent gram comes several times, or it would outweigh all else in its step.
         share = uses / uses.mean()
         turns = np.ceil(share / 4).astype(np.int64)
         order = random.permutation(owners(turns))
         for part in _steps(len(order), GRAMS_PER_STEP):
-            bits = predict_bits(table.value, grams[order[part]], counted=True)
+            bits = predict_bits(short.value, long, grams[order[part]], counted=True)
             mixer.learn(bits, np.tile(share[order[part]] / turns[order[part]], 8))
     yield pa.record_batch(
         {
@@ -158,10 +224,88 @@ def _train_mixer(batches: Batches, table: Broadcast) -> Batches:
     )
 
 
-def _gram_blocks(batches: Batches) -> Iterator[Counts]:
-    """The stored grams and their uses, many batches at a time."""
-    parts = ((rows["gram"].to_numpy().view(np.uint64), rows["uses"].to_numpy()) for rows in batches)
-    return _combined(parts, COUNTED_AT_ONCE // 4)
+def _shard_blocks(batches: Batches, grams: int) -> Iterator[pa.Table]:
+    """Whole shards, handed on whenever they hold more than so many ``grams``."""
+    held, waiting = [], 0
+    for batch in batches:
+        for row, size in enumerate(_gram_counts(batch["keys"]).tolist()):
+            held.append(batch[row : row + 1])
+            waiting += size
+            if waiting > grams:
+                yield pa.Table.from_batches(held)
+                held, waiting = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _unpack_uses(batches: Batches) -> Batches:
+    return (pa.record_batch({"uses": unpack(batch["uses"], np.int64)}) for batch in batches)
+
+
+def _price(grams: np.ndarray, shard: pa.Table, short: Broadcast, mixer: Mixer) -> np.ndarray:
+    priced, long = np.empty(len(grams), _PRICED), _contexts(shard)
+    priced["gram"] = grams
+    for part in _steps(len(grams), GRAMS_AT_ONCE):
+        priced["cost"][part] = mixer.costs(predict_bits(short.value, long, grams[part]))
+    return priced
+
+
+def _price_frequent(batches: Batches, short: Broadcast, mixer: Mixer, least: float) -> Batches:
+    for shard in _shard_blocks(batches, GRAMS_AT_ONCE):
+        grams, uses = _summed(shard)
+        priced, uses = _price(grams[uses >= least], shard, short, mixer), uses[uses >= least]
+        yield pa.record_batch({"priced": [priced.tobytes()], "uses": [uses.tobytes()]})
+
+
+def _read(texts: list[bytes], cache: Broadcast) -> list[tuple]:
+    def cached_costs(grams: np.ndarray, probe: int) -> np.ndarray:
+        held = cache.value.take(_slots(grams, len(cache.value), probe))
+        return held["cost"] * (held["gram"] == grams)
+
+    grams, sizes = grams_of(texts)
+    costs, starts = cached_costs(grams, 0), starts_of(sizes)
+    missed = np.flatnonzero(costs == 0)
+    for probe in range(1, PROBES):
+        costs[missed] = cached_costs(grams[missed], probe)
+        missed = missed[costs[missed] == 0]
+    rare = map(np.ndarray.tobytes, np.split(grams[missed], np.searchsorted(missed, starts[1:])))
+    return list(zip(np.add.reduceat(costs, starts).tolist(), sizes.tolist(), rare))
+
+
+def _deal_rare_grams(batches: Batches, buckets: int) -> Batches:
+    return _deal_counts((unpack(batch["rare"], np.uint64) for batch in batches), buckets)
+
+
+def _deal_rare_uses(batches: Batches, buckets: int) -> Batches:
+    for batch in batches:
+        grams = unpack(batch["rare"], np.uint64)
+        rows = np.repeat(batch["row"].to_numpy(), _gram_counts(batch["rare"]))
+        for part in _steps(len(grams), COUNTED_AT_ONCE):
+            yield pack("bucket", mix(grams[part]) % buckets, keys=grams[part], rows=rows[part])
+
+
+def _price_rare(wanted: pa.Table, shard: pa.Table, short: Broadcast, mixer: Mixer) -> pa.Table:
+    priced = _price(wanted["gram"].to_numpy().view(np.uint64), shard, short, mixer)
+    return pa.table({"priced": [priced.tobytes()]})
+
+
+def _deal_prices(batches: Batches, buckets: int) -> Batches:
+    """Many shards are dealt out together, or each would send a tiny row to every bucket."""
+    for batch in batches:
+        priced = unpack(batch["priced"], _PRICED)
+        yield pack("bucket", mix(priced["gram"]) % buckets, priced=priced)
+
+
+def _charge_rows(uses: pa.Table, prices: pa.Table) -> pa.Table:
+    """What the rare grams of one bucket cost each row that uses them."""
+    priced = unpack(prices["priced"], _PRICED)
+    which = pc.index_in(pa.array(unpack(uses["keys"], np.uint64)), pa.array(priced["gram"]))
+    rows, bits = sum_by_key(unpack(uses["rows"], np.int64), priced["cost"][which.to_numpy()])
+    return pa.table({"row": rows, "bits": bits})
+
+
+def _gram_counts(packed: pa.Array) -> np.ndarray:
+    return pc.binary_length(packed).to_numpy() // 8
 
 
 def _combined(parts: Iterable[Counts], limit: int = COUNTED_AT_ONCE) -> Iterator[Counts]:
@@ -186,5 +330,6 @@ def _steps(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
-def _cache_slots(grams: np.ndarray) -> np.ndarray:
-    return ((grams ^ grams >> 29) * GOLDEN >> 64 - CACHE_BITS).view(np.int64)
+def _slots(grams: np.ndarray, size: int, probe: int) -> np.ndarray:
+    first = ((grams ^ grams >> 29) * GOLDEN >> 65 - size.bit_length()).view(np.int64)
+    return (first + probe) % size if probe else first

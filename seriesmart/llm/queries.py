@@ -106,8 +106,9 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by context mixing, beside that by add-one unigrams."""
     docs, held_out = _documents(spark, folder), in_fold(*TEXT_HOLDOUT)
     counts = count_words(docs.where(~held_out))
-    code = fit_language_model(docs.where(~held_out)).code_length("text").alias("code")
-    return unigram_scores(docs, counts, ("doc_id", code)).select(
+    model = fit_language_model(docs.where(~held_out))
+    scored = unigram_scores(docs, counts, ("doc_id", model.read("text").alias("code")))
+    return model.code_lengths(scored, "code").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

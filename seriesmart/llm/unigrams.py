@@ -74,15 +74,20 @@ def unigram_scores(
     )
 
 
-def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` words. The cut comes from a histogram, so that no task sorts them all.
+def least_uses(table: DataFrame, limit: int) -> int | None:
+    """The lowest of the table's ``uses`` that at most ``limit`` rows reach, if there is one.
 
-    N tokens allow fewer than sqrt(2N) different counts.
+    It comes from a histogram, so that no task sorts all rows: N tokens allow fewer than sqrt(2N)
+    different counts.
     """
     falling = Window.orderBy(F.desc("uses"))
     histogram = table.groupBy("uses").count().withColumn("words", F.sum("count").over(falling))
     (least,) = histogram.where(F.col("words") <= limit).agg(F.min("uses")).first()
-    return table.where(F.col("uses") >= least).toArrow()
+    return least
+
+
+def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
+    return table.where(F.col("uses") >= least_uses(table, limit)).toArrow()
 
 
 def _count(batches: Batches) -> Batches:

@@ -1,32 +1,69 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from seriesmart.llm.context_mixing import Mixer, grams_of, predict_bits
-from seriesmart.llm.language_model import LanguageModel, fit_language_model
+from seriesmart.llm.context_mixing import (
+    ORDERS,
+    Mixer,
+    context_counts,
+    grams_of,
+    predict_bits,
+    tabulate,
+)
+from seriesmart.llm.language_model import fit_language_model
 from seriesmart.llm.unigrams import count_words, unigram_scores
-from tests.llm.corpus import documents, in_order, prose, values_of
+from tests.llm.corpus import documents, in_order, prose
 from tests.support import rows_of
 
 HELD_OUT = prose(10**6, 2000)
+TRAINING = [*((n, prose(n, 400)) for n in range(200)), (None, None), (0, "")]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*((n, prose(n, 400)) for n in range(200)), (None, None), (0, "")]
-    return fit_language_model(documents(spark, rows), table_bits=17)
+    return fit_language_model(documents(spark, TRAINING), table_bits=17)
+
+
+@pytest.fixture(scope="module")
+def contexts():
+    """All contexts of the training texts in one table, made without Spark."""
+    return tabulate(*context_counts(*training_grams(), ORDERS))
+
+
+def training_grams():
+    grams, _ = grams_of([(text or "").encode() for _, text in TRAINING])
+    return np.unique(grams, return_counts=True)
+
+
+def codes_of(spark, model, texts):
+    read = documents(spark, enumerate(texts)).withColumn("code", model.read("text"))
+    return model.code_lengths(read, "code").toArrow().sort_by("doc_id")["code"].to_pylist()
 
 
 def bits_per_byte(spark, model, *texts):
-    return [code["bits_per_byte"] for code in values_of(spark, texts, model.code_length)]
+    return [code["bits_per_byte"] for code in codes_of(spark, model, texts)]
+
+
+def test_every_context_is_kept_however_small_the_broadcast_table(spark, model):
+    small, seen = fit_language_model(documents(spark, TRAINING), table_bits=4), set()
+    texts = [HELD_OUT, TRAINING[0][1]]
+    expected = bits_per_byte(spark, model, *texts)
+    assert bits_per_byte(spark, small, *texts) == pytest.approx(expected)
+
+    for gram in training_grams()[0].tolist():
+        data = gram.to_bytes(8, "little")
+        seen.update((data[7 - n : 7], half) for n in ORDERS for half in (None, data[7] >> 4))
+    stored = sum(len(shard.hashes) // 8 for shard in small.shards.collect())
+    assert len(small.short.value.hashes) + stored == len(seen)
 
 
-def test_the_chances_of_all_next_bytes_add_up_to_one(model):
+def test_the_chances_of_all_next_bytes_add_up_to_one(model, contexts):
     for gram in grams_of([b"bade kilo unheard-of"])[0]:
         every_byte = gram << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
-        costs = model.mixer.costs(predict_bits(model.table.value, every_byte))
+        costs = model.mixer.costs(predict_bits(contexts, contexts, every_byte))
         assert (2.0**-costs).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -38,15 +75,15 @@ def test_held_out_prose_is_cheap_and_other_text_is_not(spark, model):
 
 
 def test_online_training_improves_on_averaging_the_contexts(spark, model):
-    untrained = LanguageModel(model.table, Mixer())
+    untrained = replace(model, mixer=Mixer())
     assert bits_per_byte(spark, model, HELD_OUT) < bits_per_byte(spark, untrained, HELD_OUT)
 
 
-def test_a_score_is_the_sum_over_the_whole_text_whatever_its_neighbours(spark, model):
+def test_a_score_is_the_sum_over_the_whole_text_whatever_its_neighbours(spark, model, contexts):
     texts = [None, "", " \n", "Ba  DE", "ba de", "\0" * 20, prose(3, 250_000), HELD_OUT, HELD_OUT]
-    for text, code in zip(texts, values_of(spark, texts, model.code_length)):
+    for text, code in zip(texts, codes_of(spark, model, texts)):
         grams, uses = np.unique(grams_of([(text or "").encode()])[0], return_counts=True)
-        bits = model.mixer.costs(predict_bits(model.table.value, grams)) @ uses
+        bits = model.mixer.costs(predict_bits(contexts, contexts, grams)) @ uses
         size = sum(len(word.encode()) + 1 for word in (text or "").split()) + 1
         assert code == pytest.approx({"bits": bits, "bytes": size, "bits_per_byte": bits / size})
 
