@@ -4,8 +4,9 @@ Each term has a weight and a short vector. A text's logit is the sum of its term
 inner products of all pairs of their vectors, so an insult next to a group's name can count for more
 than the two apart. Terms count by presence, so a long text doesn't dilute an insult.
 
-The terms are the hashes of a text's words and word stems. The model keeps those that point
-to toxicity by themselves, and the most frequent ones, which may do so only in pairs.
+The terms are the hashes of a text's words and word stems. Those that point to toxicity by
+themselves, and the most frequent ones, have a weight and a vector of their own. All others are
+hashed into shared buckets that have both too, so any term can take part in a pair.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.llm.arrays import hash_spans, mix, octets, sizes_of, starts_of
+from seriesmart.llm.arrays import hash_spans, mix, octets, runs, sizes_of, starts_of
 from seriesmart.llm.batches import map_texts, store
 from seriesmart.llm.labels import bounded_sample, clean_labels, sigmoid
 from seriesmart.llm.words import fold
 
 MAX_TRAINING_ROWS, MAX_TERMS, FACTORS = 40_000, 4096, 8
 
+# A bucket's number takes two bytes.
+SHARED_BUCKETS = 1 << 16
+
 # A word's stems are its beginnings of these lengths. They tie rare forms to those seen in training.
 STEM_BYTES = (4, 6, 8)
 
@@ -39,10 +43,36 @@ VECTOR_RATE, VECTOR_PENALTY = 0.05, 0.03
 # Weights without evidence are held near zero, or their sum would drown an insult in a long text.
 CHANCE_PENALTY = 1.0
 
+# Few texts use any one bucket, so the penalty of the frequent terms would hold its vector at zero.
+SHARED_PENALTY = 0.003
+
+
+class Presence:
+    """Zeros and ones, a row per text: dense for ``own`` terms, then sparse for shared buckets."""
+
+    def __init__(self, own: np.ndarray, buckets: list[np.ndarray]):
+        self.own, self.sizes = own, sizes_of(buckets)
+        self.buckets = np.concatenate(buckets).astype(np.intp)
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        own, shared = np.split(values, [self.own.shape[1]])
+        sums, starts = self.own @ own, starts_of(self.sizes)[self.sizes > 0]
+        found = np.take(shared.T, self.buckets, axis=-1)
+        sums[self.sizes > 0] += np.add.reduceat(found, starts, axis=-1).T
+        return sums
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        """For every term and bucket, the sum of the rows of ``values`` whose texts hold it."""
+        sums = np.empty((self.own.shape[1] + SHARED_BUCKETS, values.shape[1]), values.dtype, "F")
+        sums[:-SHARED_BUCKETS] = self.own.T @ values
+        for shared, column in zip(sums[-SHARED_BUCKETS:].T, values.T.astype(float)):
+            shared[:] = np.bincount(self.buckets, column.repeat(self.sizes), SHARED_BUCKETS)
+        return sums
+
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashed ``terms`` that the machine knows, with a weight and a vector for each."""
+    """A weight and a vector for each of the hashed ``terms``, and then for each shared bucket."""
 
     terms: np.ndarray
     bias: np.ndarray
@@ -53,13 +83,14 @@ class ToxicityModel:
         """The chance that a whole text is toxic. Null and empty texts get that of no terms."""
 
         def work(texts: list[bytes]) -> np.ndarray:
-            return sigmoid(self.logits(_presence(texts, self.terms).astype(float)))
+            own, buckets = _presence(texts, self.terms)
+            return sigmoid(self.logits(Presence(own.astype(float), buckets)))
 
         return map_texts(text, lambda: work, "double")
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
+    def logits(self, present: Presence | np.ndarray) -> np.ndarray:
         """The logit of each row of zeros and ones, with all pairs summed in linear time."""
-        singles = self.weights - (self.vectors**2).sum(axis=1) / 2
+        singles = self.weights - np.einsum("ij,ij->i", self.vectors, self.vectors) / 2
         return self.bias + present @ singles + ((present @ self.vectors) ** 2).sum(axis=1) / 2
 
 
@@ -73,9 +104,10 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``label``; 1 is toxic) marks.
 
     At most ``max_rows`` labelled documents are used, picked by the hash of their ids. Terms are
-    counted on the cluster; one bit per document and kept term is collected. A repeated id counts
-    once, with its greatest text, and so do copies of a text. Without examples of both classes all
-    texts get one score, which is below one half unless all examples are toxic.
+    counted on the cluster. Per document, a bit is collected for each of the ``max_terms`` that
+    share no bucket, and two bytes for each bucket that it uses. A repeated id counts once, with its
+    greatest text, and so do copies of a text. Without examples of both classes all texts get one
+    score, which is below one half unless all examples are toxic.
     """
     present = clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = bounded_sample(present, "doc_id", max_rows)
@@ -85,13 +117,13 @@ def fit_toxicity(
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         odds = (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 1)
-        return ToxicityModel(np.empty(0, np.int64), np.log([odds]), np.empty(0), np.empty((0, 0)))
+        weights, vectors = np.zeros(SHARED_BUCKETS), np.empty((SHARED_BUCKETS, 0))
+        return ToxicityModel(np.empty(0, np.int64), np.log([odds]), weights, vectors)
 
     terms, strengths = _choose_terms(sample, sizes[1], sizes[0], max_terms)
     bits = map_texts("text", lambda: partial(_packed_presence, terms=terms), "binary")
     rows = sample.select("doc_id", "label", bits.alias("bits")).toArrow().sort_by("doc_id")
-    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    return _train(terms, strengths, packed, rows["label"].to_numpy(), factors)
+    return _train(terms, strengths, rows["bits"].to_pylist(), rows["label"].to_numpy(), factors)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -122,22 +154,38 @@ def _distinct_terms(texts: list[bytes]) -> list[np.ndarray]:
     return list(map(np.unique, np.split(hashes[np.argsort(text, kind="stable")], ends[:-1])))
 
 
-def _presence(texts: list[bytes], terms: np.ndarray) -> np.ndarray:
+def _presence(texts: list[bytes], terms: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which of ``terms`` each text holds, and the distinct buckets of all its other terms."""
     text, hashes = hashed_terms(texts)
     column = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(len(terms)).to_numpy()
     present = np.zeros((len(texts), len(terms) + 1), bool)
     present[text, column] = True
-    return present[:, :-1]
+    others = column == len(terms)
+    cells = np.sort(text[others] * SHARED_BUCKETS + hashes[others] % SHARED_BUCKETS)
+    text, buckets = np.divmod(cells[runs(cells)[0]], SHARED_BUCKETS)
+    bounds = np.searchsorted(text, np.arange(1, len(texts)))
+    return present[:, :-1], np.split(buckets.astype(np.uint16), bounds)
 
 
 def _packed_presence(texts: list[bytes], terms: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in np.packbits(_presence(texts, terms), axis=1)]
+    own, buckets = _presence(texts, terms)
+    return [row.tobytes() + rest.tobytes() for row, rest in zip(np.packbits(own, axis=1), buckets)]
+
+
+def _unpacked_presence(packed: list[bytes], terms: int) -> Presence:
+    width = (terms + 7) // 8
+    bits = np.array([np.frombuffer(row[:width], np.uint8) for row in packed])
+    own = np.unpackbits(bits, axis=1, count=terms).astype(np.float32)
+    return Presence(own, [np.frombuffer(row[width:], np.uint16) for row in packed])
 
 
 def _choose_terms(
     sample: DataFrame, toxic: int, clean: int, max_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to keep, and for each the log ratio of its use; zero without evidence."""
+    """The terms that share no bucket, and the log ratio of each one's use; zero without evidence.
+
+    After the terms' ratios come the buckets': that of the strongest term in each.
+    """
     terms = sample.select("label", map_texts("text", lambda: _distinct_terms, "array<long>"))
     uses = terms.toDF("label", "terms").select("label", F.explode_outer("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("term").alias("docs"), F.sum("label").alias("toxic"))
@@ -162,34 +210,43 @@ def _choose_terms(
     frequent = rated.orderBy(F.desc("docs"), "term").limit(max_terms // 2)
     kept = telling.union(frequent).toArrow()
     terms, first = np.unique(kept["term"].to_numpy(), return_index=True)
-    return terms, kept["strength"].to_numpy()[first]
+    strengths = np.append(kept["strength"].to_numpy()[first], np.zeros(SHARED_BUCKETS))
+    if np.count_nonzero(strengths) >= max_terms // 2:
+        others = rated.where("strength > 0").join(telling.union(frequent), "term", "left_anti")
+        by_bucket = others.groupBy(F.pmod("term", F.lit(SHARED_BUCKETS))).max("strength")
+        for bucket, strongest in by_bucket.collect():
+            strengths[len(terms) + bucket] = strongest
+    return terms, strengths
 
 
 def _train(
-    terms: np.ndarray, strengths: np.ndarray, packed: np.ndarray, labels: np.ndarray, factors: int
+    terms: np.ndarray, strengths: np.ndarray, packed: list[bytes], labels: np.ndarray, factors: int
 ) -> ToxicityModel:
     """Minimise the logistic loss by AdaGrad, holding back terms that showed no evidence."""
-    random = np.random.default_rng(0)
+    random, strengths = np.random.default_rng(0), strengths.astype(np.float32)
     model = ToxicityModel(
         terms,
         np.log([labels.mean() / (1 - labels.mean())], dtype=np.float32),
-        np.zeros(len(terms), np.float32),
-        random.normal(0, 0.01, (len(terms), factors)).astype(np.float32),
+        np.zeros(len(strengths), np.float32),
+        random.normal(0, 0.01, (len(strengths), factors)).astype(np.float32, "F"),
     )
     parameters = (model.bias, model.weights, model.vectors)
     rates = (WEIGHT_RATE, WEIGHT_RATE * (0.05 + strengths / 4), VECTOR_RATE)
     held_back = np.where(strengths > 0, WEIGHT_PENALTY / (0.05 + strengths) ** 2, CHANCE_PENALTY)
-    penalties = (0, held_back, VECTOR_PENALTY)
+    shrunk = np.repeat(np.float32([VECTOR_PENALTY, SHARED_PENALTY]), [len(terms), SHARED_BUCKETS])
+    penalties = (0, held_back, shrunk[:, None])
     squares = [np.full_like(values, 1e-4) for values in parameters]
     for rows in random.integers(len(labels), size=(STEPS, BATCH_ROWS)):
-        present = np.unpackbits(packed[rows], axis=1, count=len(terms)).astype(np.float32)
+        present = _unpacked_presence([packed[row] for row in rows], len(terms))
         errors = ((sigmoid(model.logits(present)) - labels[rows]) / BATCH_ROWS).astype(np.float32)
-        by_term = errors @ present
-        by_pair = present.T @ (errors[:, None] * (present @ model.vectors))
-        slopes = (errors.sum(), by_term, by_pair - by_term[:, None] * model.vectors)
+        by_term = present.column_sums(errors[:, None])
+        by_pair = present.column_sums(errors[:, None] * (present @ model.vectors))
+        by_pair -= by_term * model.vectors
+        slopes = (errors.sum(), by_term.ravel(), by_pair)
         moves = zip(parameters, slopes, rates, penalties, squares)
         for values, slope, rate, penalty, seen in moves:
-            slope = slope + penalty * values
+            slope += penalty * values
             seen += slope**2
-            values -= rate * slope / np.sqrt(seen)
+            slope /= np.sqrt(seen)
+            values -= rate * slope
     return model

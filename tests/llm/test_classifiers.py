@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from seriesmart.llm.quality import STATISTICS, fit_quality, text_statistics
-from seriesmart.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
+from seriesmart.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, hashed_terms
 from tests.llm.corpus import documents, frame, labels, prose, values_of
 from tests.support import rows_of
 
@@ -61,6 +61,28 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     assert accuracy(values_of(spark, texts[1500:], additive.score), truth[1500:]) < 0.7
 
 
+def test_a_pair_is_learned_whose_words_are_neither_frequent_nor_telling(spark):
+    pairs = [(f"{INSULTS[a]} {GROUPS[b]}", int(a == b)) for a in (0, 1) for b in (0, 1)]
+    common = " ".join(map(str, range(2500)))
+    others = [(common, 0)] * 50 + [(INSULTS[2], 1), ("", 0)] * 935
+    examples = pairs * 20 + others + pairs * 25
+    texts = [f"{prose(n, 5)} {words}" for n, (words, _) in enumerate(examples)]
+    truth = [toxic for _, toxic in examples]
+    known = labels(spark, enumerate(truth[:2000]))
+    model = fit_toxicity(documents(spark, enumerate(texts)), known)
+    _, rare_terms = hashed_terms([words.encode() for words, _ in pairs])
+    assert not np.isin(rare_terms, model.terms).any()
+    assert accuracy(values_of(spark, texts[2000:], model.score), truth[2000:]) > 0.97
+
+
+def test_insults_count_even_if_they_outnumber_the_terms_that_share_no_bucket(spark):
+    truth = [int(n % 3 == 0) for n in range(700)]
+    texts = [with_words(n, f"{n % 10}{INSULTS[0]}" * toxic) for n, toxic in enumerate(truth)]
+    docs, known = documents(spark, enumerate(texts)), labels(spark, enumerate(truth[:600]))
+    model = fit_toxicity(docs, known, max_terms=4, factors=0)
+    assert accuracy(values_of(spark, texts[600:], model.score), truth[600:]) == 1
+
+
 def test_the_logit_is_the_sum_over_all_terms_and_pairs():
     weights, *factors = np.random.default_rng(0).normal(size=(4, 5))
     model = ToxicityModel(np.arange(5), np.array([0.5]), weights, np.array(factors).T)
