@@ -9,22 +9,36 @@ share its part.
 Packets have one size, so a queue's deficit at any round follows from the round's number. Every task
 thus resumes the one global round-robin exactly where its own documents come up, and only token
 counts are shuffled, not tokens.
+
+Of very many sources, the lightest are merged into one queue, packet by packet, each spread evenly
+over it. They keep their proportions too, at the price of a shuffle of their tokens.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seriesmart.llm.arrays import owners, ranges, runs, sizes_of
-from seriesmart.llm.batches import Batches, binary_column, chunks, map_batches, store, unpack, utf8
+from seriesmart.llm.batches import (
+    Batches,
+    binary_column,
+    bucket_count,
+    chunks,
+    map_batches,
+    store,
+    unpack,
+    utf8,
+)
 from seriesmart.llm.tokens import Encoder
 
 WINDOW_TOKENS, PACKET_TOKENS, MAX_QUEUES = 4096, 16, 256
@@ -32,6 +46,11 @@ WINDOW_TOKENS, PACKET_TOKENS, MAX_QUEUES = 4096, 16, 256
 # Deficits are whole numbers of this part of a packet.
 PACKET_PRICE = 1 << 18
 
+# A span is ``size`` tokens from ``start`` in a document, which wait at ``place`` in their line.
+_SPANS = (
+    "doc_id long, source string, line string, start long, doc_tokens long,"
+    " place long, size long, ids binary"
+)
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long,"
     " sequence_id long, offset long, ids binary"
@@ -93,34 +112,45 @@ def pack_documents(
     its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit numbers.
 
     ``weights`` are the target proportions; sources that they leave out come last, so every token is
-    packed once. By default each window mirrors the corpus, and sources beyond the ``MAX_QUEUES``
-    most frequent share a queue. Null is a source like any other. Repeated rows and rows without an
-    id are all packed.
+    packed once. By default each window mirrors the corpus, however many sources it has. Null is a
+    source like any other. Repeated rows and rows without an id are all packed.
     """
     if min(window, packet) < 1 or not all(0 <= w < np.inf for w in (weights or {}).values()):
         raise ValueError("window and packet must be positive, and weights finite and not negative")
     source = F.col("source").cast("string")
     texts = docs.select(F.col("doc_id").cast("long"), source, utf8("text").alias("text"))
-    sources = list(weights) if weights else _frequent_sources(texts)
     largest_id = max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values())
     code = "H" if largest_id < 1 << 16 else "I"
     kit = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
-    enqueue = partial(_enqueue, kit=kit, end_id=end_id, sources=sources, code=code)
-    schema = "doc_id long, source string, block long, queue long, place long, size long, ids binary"
-    queued = store(map_batches(texts, enqueue, schema))
-
-    # One row per task and queue, whatever a source's share of the documents.
-    blocks = queued.groupBy("block", "queue").agg(F.sum("size").alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block"))
-    blocks = store(blocks.withColumn("earlier", so_far - F.col("tokens")))
-    totals = np.zeros(len(sources) + 1, np.int64)
-    for queue, tokens in blocks.groupBy("queue").sum("tokens").collect():
-        totals[queue] = tokens
-
+    enqueue = partial(_enqueue, kit=kit, end_id=end_id, listed=set(weights or ()), code=code)
+    queued = store(map_batches(texts, enqueue, f"{_SPANS}, block long"))
+
+    # One row per task and line, whatever a source's share of the documents.
+    blocks = queued.groupBy("block", "line").agg(F.sum("size").alias("tokens"))
+    so_far = F.sum("tokens").over(Window.partitionBy("line").orderBy("block"))
+    total = F.sum("tokens").over(Window.partitionBy("line"))
+    blocks = store(blocks.withColumns({"earlier": so_far - F.col("tokens"), "total": total}))
+    place = F.col("earlier") + F.col("place")
+    placed = queued.join(blocks.drop("tokens"), ["block", "line"]).withColumn("place", place)
+
+    by_line = blocks.where("earlier = 0").select("line", "total")
+    heaviest = by_line if weights else by_line.orderBy(F.desc("total"), "line").limit(MAX_QUEUES)
+    tokens, corpus = dict(heaviest.collect()), by_line.agg(F.sum("total")).first()[0] or 0
+    if sum(tokens.values()) < corpus:
+        # Many queues that earn less than a packet a round would all miss the first windows.
+        tokens = {line: n for line, n in tokens.items() if n * window >= corpus * packet}
+    lines = list(map(_line, weights) if weights else tokens)
+    totals = np.array([*(tokens.get(line, 0) for line in lines), 0], np.int64)
+    totals[-1] = corpus - totals.sum()
     shares = np.array([*weights.values(), 0], float) if weights else totals
     robin = RoundRobin(totals, shares, window, packet)
-    placed = queued.join(blocks.drop("tokens"), ["block", "queue"])
-    return map_batches(placed, partial(_cut, robin=robin, window=window, code=code), _PIECES)
+
+    if totals[-1] and not weights:
+        has_queue = F.col("line").isin(lines)
+        merged = _merge_lines(placed.where(~has_queue), packet, code)
+        placed = placed.where(has_queue).select(merged.columns).union(merged)
+    cut = partial(_cut, robin=robin, lines=lines, window=window, code=code)
+    return map_batches(placed, cut, _PIECES)
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -131,50 +161,95 @@ def assemble(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_sources(texts: DataFrame) -> list[str | None]:
-    ranked = texts.groupBy("source").count().orderBy(F.desc("count"), "source")
-    return [row.source for row in ranked.limit(MAX_QUEUES).collect()]
+def _line(source: str | None) -> str:
+    """The name, never null or empty, of the line in which a source's documents wait."""
+    return "null" if source is None else f"={source}"
+
 
+def _enqueue(batches: Batches, kit: Broadcast, end_id: int, listed: set, code: str) -> Batches:
+    """Tokenize, and give each document its place in this task's block of its line.
 
-def _enqueue(batches: Batches, kit: Broadcast, end_id: int, sources: list, code: str) -> Batches:
-    """Tokenize, and give each document its place in this task's block of its queue."""
+    If any sources are ``listed``, all others wait in one line.
+    """
     # A worker keeps a broadcast from task to task, and so the words that its encoder remembers.
     if "encoder" not in kit.value:
         kit.value["encoder"] = Encoder(kit.value["vocabulary"], code)
     encoder, end = kit.value["encoder"], np.array([end_id], f"<{code}").tobytes()
-    queue_of = {source: queue for queue, source in enumerate(sources)}
-    filled = [0] * (len(sources) + 1)
+    filled: Counter[str] = Counter()
     for batch in batches:
         for chunk in chunks(batch, "text"):
             ids = [encoder.encode(text) + end for text in chunk["text"].to_pylist()]
-            queues = [queue_of.get(name, len(sources)) for name in chunk["source"].to_pylist()]
+            sources = chunk["source"].to_pylist()
+            lines = ["" if listed and name not in listed else _line(name) for name in sources]
             sizes, places = sizes_of(ids) // len(end), []
-            for queue, size in zip(queues, sizes.tolist()):
-                places.append(filled[queue])
-                filled[queue] += size
+            for line, size in zip(lines, sizes.tolist()):
+                places.append(filled[line])
+                filled[line] += size
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "source": chunk["source"],
-                    "block": np.full(len(chunk), TaskContext.get().partitionId()),
-                    "queue": queues,
+                    "line": lines,
+                    "start": np.zeros_like(sizes),
+                    "doc_tokens": sizes,
                     "place": places,
                     "size": sizes,
                     "ids": ids,
+                    "block": np.full(len(chunk), TaskContext.get().partitionId()),
+                }
+            )
+
+
+def _merge_lines(spans: DataFrame, packet: int, code: str) -> DataFrame:
+    """The packets of all lines, placed in one by how far through its own line each is due."""
+    # A fixed chance per line, or all short lines would be due at once.
+    spans = spans.withColumn("phase", F.xxhash64("line") / 2.0**64 + 0.5)
+    split = partial(_split_into_packets, packet=packet, code=code)
+    packets = map_batches(spans, split, f"{_SPANS}, due double")
+    packets = store(packets.withColumn("stretch", F.floor(F.col("due") * bucket_count(spans))))
+
+    stretches = packets.groupBy("stretch").agg(F.sum("size").alias("size"))
+    earlier = F.sum("size").over(Window.orderBy("stretch")) - F.col("size")
+    starts = F.broadcast(stretches.select("stretch", earlier.alias("earlier")))
+    so_far = F.sum("size").over(Window.partitionBy("stretch").orderBy("due", "line", "place"))
+    place = F.col("earlier") + so_far - F.col("size")
+    merged = packets.join(starts, "stretch").withColumn("place", place)
+    return merged.drop("stretch", "due", "earlier")
+
+
+def _split_into_packets(batches: Batches, packet: int, code: str) -> Batches:
+    for batch in batches:
+        for chunk in chunks(batch, "ids"):
+            places = chunk["place"].to_numpy()
+            doc, place, size = _cut_at_multiples(places, chunk["size"].to_numpy(), packet)
+            phase, total = chunk["phase"].to_numpy()[doc], chunk["total"].to_numpy()[doc]
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"].take(doc),
+                    "source": chunk["source"].take(doc),
+                    "line": chunk["line"].take(doc),
+                    "start": place - places[doc],
+                    "doc_tokens": chunk["doc_tokens"].take(doc),
+                    "place": place,
+                    "size": size,
+                    "ids": binary_column(unpack(chunk["ids"], f"<{code}"), size),
+                    "due": (place + phase * size) / total,
                 }
             )
 
 
-def _cut(batches: Batches, robin: RoundRobin, window: int, code: str) -> Batches:
-    """Cut documents where another queue's turn comes between, and where a window ends."""
+def _cut(batches: Batches, robin: RoundRobin, lines: list[str], window: int, code: str) -> Batches:
+    """Cut spans where another queue's turn comes between, and where a window ends."""
+    named = pa.array(lines, pa.string())
     for batch in batches:
         for chunk in chunks(batch, "ids"):
-            places = chunk["earlier"].to_numpy() + chunk["place"].to_numpy()
+            places = chunk["place"].to_numpy()
             doc, place, length = _cut_at_multiples(places, chunk["size"].to_numpy(), robin.packet)
             packet, position = np.divmod(place, robin.packet)
-            queues = chunk["queue"].to_numpy()[doc]
-            for queue in chunk["queue"].unique().to_pylist():
-                own = np.flatnonzero(queues == queue)
+            queues = pc.index_in(chunk["line"], named).fill_null(len(lines))
+            queue_of = queues.to_numpy()[doc]
+            for queue in queues.unique().to_pylist():
+                own = np.flatnonzero(queue_of == queue)
                 position[own] += robin.positions(queue, packet[own])
 
             turns, _ = runs(doc, position - place)
@@ -183,13 +258,14 @@ def _cut(batches: Batches, robin: RoundRobin, window: int, code: str) -> Batches
                 position[turns], np.add.reduceat(length, turns), window
             )
             doc, ids = doc[turn], unpack(chunk["ids"], f"<{code}").astype("<u4")
+            doc_places = places - chunk["start"].to_numpy()
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(doc),
                     "source": chunk["source"].take(doc),
-                    "start": position - shift[turn] - places[doc],
+                    "start": position - shift[turn] - doc_places[doc],
                     "length": length,
-                    "doc_tokens": chunk["size"].take(doc),
+                    "doc_tokens": chunk["doc_tokens"].take(doc),
                     "sequence_id": position // window,
                     "offset": position % window,
                     "ids": binary_column(ids, length),

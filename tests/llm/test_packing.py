@@ -122,5 +122,25 @@ def test_every_window_has_the_target_mixture_while_its_sources_last(spark, vocab
     assert not any(windows[number]["d"] for number in range(last["c"]))
 
 
+def test_each_of_very_many_sources_keeps_its_proportion(spark, vocabulary):
+    rows = [(n, prose(n, 60), f"site {n // 2}" if n > 1 else None) for n in range(800)]
+    rows.append((800, prose(800, 16_000), "one long book"))
+    pieces = pack_documents(frame(spark, DOCS, rows), vocabulary, 2).collect()
+    total, position = sum(piece.length for piece in pieces), 0
+    quarters, found = defaultdict(lambda: np.zeros(4)), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert (piece.sequence_id, piece.offset) == divmod(position, 4096)
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += ids_of(piece.ids)
+        quarters[piece.source][4 * position // total] += piece.length
+        position += piece.length
+    tokenizer = Tokenizer.from_str(vocabulary)
+    assert found == {n: [*tokenizer.encode(text).ids, 2] for n, text, _ in rows}
+
+    book = quarters.pop("one long book")
+    assert book == pytest.approx(book.mean(), rel=0.1)
+    assert max(abs(sent - sent.mean()).max() for sent in quarters.values()) <= 2 * 16
+
+
 def test_no_documents(spark, vocabulary):
     assert pack_documents(frame(spark, DOCS, []), vocabulary, 2).count() == 0
